@@ -5,20 +5,18 @@ placed once, with large groups cut into shards, and from then on only models and
 """
 
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS, as_centres, cluster_sums
-from flowtally.clustering.nearest import with_nearest
+from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.functions.geometry import distance, point
 from flowtally.operators.iteration import check_rounds, iterate
 from flowtally.operators.side_input import SideInput
 from flowtally.operators.skew import ShardedRows
 
-# Both steps below read their state once, so a few rounds can share one plan.
-_SAVE_EVERY = 5
-
 # Up to this many centres per group are compared in generated code, and more in a slower loop.
 _UNROLLED_CENTRES = 8
 
@@ -43,7 +41,6 @@ def robust_centres(
             placed.rows.groupBy(group).agg(*means),
             lambda state: placed.join(state).groupBy(group).agg(n, *weighted_means),
             rounds,
-            save_every=_SAVE_EVERY,
         )
     return final.toDF(group, "n", "x", "y")
 
@@ -53,39 +50,46 @@ def fit_per_group(
 ) -> DataFrame:
     """Run k-means within each group, from the same start centres: group, `id`, `x`, `y`, `n`."""
     check_rounds(rounds)
-    start = SideInput(centres)
+    start = SideInput(centres.select("id", "x", "y"))
     if not start.is_one_block:
         raise ValueError(f"a group's model can hold at most {start.block_rows} centres")
-    label = _nearest_of_own_centres(max(start.count(), 1))
-
-    def models_from(labelled: DataFrame) -> DataFrame:
+    unpacked, nearest = _search_in_own_centres(max(start.count(), 1))
+    label = f"if(nearest.distance < double('Infinity'), nearest.id, {NO_CLUSTER}) AS cluster_id"
+    first_model = start.frame.selectExpr("collect_list(struct(*))").scalar()
+
+    def step(placed: ShardedRows, models: DataFrame) -> DataFrame:
+        labelled = (
+            placed.join(models.selectExpr(group, *unpacked))
+            .selectExpr(group, "x", "y", f"{nearest} AS nearest")
+            .selectExpr("*", label)
+        )
         moved = as_centres(cluster_sums(labelled, by=[group]))
         return moved.groupBy(group).agg(F.expr("collect_list(struct(id, x, y, n)) AS centres"))
 
     with _placed(points, group) as placed:
-
-        def step(models: DataFrame) -> DataFrame:
-            if models is centres:
-                return models_from(with_nearest(placed.rows, start))
-            return models_from(placed.join(models).selectExpr("*", f"{label} AS cluster_id"))
-
-        final = iterate(centres, step, rounds, save_every=_SAVE_EVERY)
-    return final.select(group, F.inline("centres"))
+        models = placed.rows.select(group).distinct().withColumn("centres", first_model)
+        models = iterate(models, partial(step, placed), rounds)
+    return models.select(group, F.inline("centres"))
 
 
 def _placed(points: DataFrame, group: str) -> AbstractContextManager[ShardedRows]:
     return ShardedRows.of(points, group, spread_by="point_id").pinned("x", "y")
 
 
-def _nearest_of_own_centres(k: int) -> str:
-    """SQL for the id of the nearest of the at most `k` centres in a row's array `centres`."""
+def _search_in_own_centres(k: int) -> tuple[list[str], str]:
+    """SQL that unpacks a model of at most `k` centres, and SQL for a point's nearest of them."""
 
-    def candidate(centre: str) -> str:
-        dx, dy = f"(x - {centre}.x)", f"(y - {centre}.y)"
-        return f"struct(sqrt({dx} * {dx} + {dy} * {dy}) AS distance, {centre}.id AS id)"
+    def candidate(prefix: str) -> str:
+        dx, dy = f"(x - {prefix}x)", f"(y - {prefix}y)"
+        return f"struct(sqrt({dx} * {dx} + {dy} * {dy}) AS distance, {prefix}id AS id)"
 
     if k > _UNROLLED_CENTRES:
-        return f"array_min(transform(centres, centre -> {candidate('centre')})).id"
+        return ["centres"], f"array_min(transform(centres, centre -> {candidate('centre.')}))"
     # Where centres have vanished, the last one stands in for the missing places.
-    places = (f"centres[least({place}, size(centres) - 1)]" for place in range(k))
-    return f"array_min(array({', '.join(map(candidate, places))})).id"
+    unpacked = [
+        f"get(centres, least({place}, size(centres) - 1)).{field} AS c{place}_{field}"
+        for place in range(k)
+        for field in ("id", "x", "y")
+    ]
+    candidates = ", ".join(candidate(f"c{place}_") for place in range(k))
+    return unpacked, f"array_min(array({candidates}))"

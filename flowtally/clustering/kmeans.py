@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.clustering.nearest import Centres, with_nearest
-from flowtally.functions.geometry import divide, is_usable, point
+from flowtally.functions.geometry import divide, is_usable
 from flowtally.operators.iteration import check_rounds
 from flowtally.operators.side_input import SideInput
 from flowtally.operators.skew import use_all_cores
@@ -24,6 +24,13 @@ from flowtally.sources.scratch import cached
 
 DEFAULT_ROUNDS = 10
 
+# What runs in every round is SQL text, which reaches the JVM in one call per expression.
+_SUMS = (
+    "count(*) AS n",
+    "sum(coalesce(x, double('NaN'))) AS sum_x",
+    "sum(coalesce(y, double('NaN'))) AS sum_y",
+)
+
 
 def usable_points(points: DataFrame) -> DataFrame:
     """The points whose coordinates are present and small enough to compute with."""
@@ -37,15 +44,12 @@ def cached_coordinates(points: DataFrame) -> AbstractContextManager[DataFrame]:
 
 def cluster_sums(labelled: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per `cluster_id`: `n`, `sum_x`, `sum_y` and any further aggregates. Null counts as NaN."""
-    x, y = point()
-    return labelled.groupBy(*by, "cluster_id").agg(
-        F.count("*").alias("n"), F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"), *also
-    )
+    return labelled.groupBy(*by, "cluster_id").agg(*map(F.expr, _SUMS), *also)
 
 
 def squared_error() -> Column:
     """The aggregate `sse`: the sum of the squared distances of labelled points."""
-    return F.sum(F.col("distance") * F.col("distance")).alias("sse")
+    return F.expr("sum(distance * distance) AS sse")
 
 
 def with_means(sums: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
@@ -56,7 +60,8 @@ def with_means(sums: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 
 def as_centres(sums: DataFrame) -> DataFrame:
     """Cluster sums as the centres `id`, `x`, `y` that they give, with their other columns."""
-    return with_means(sums).withColumnRenamed("cluster_id", "id").drop("sum_x", "sum_y")
+    others = "* EXCEPT (cluster_id, sum_x, sum_y)"
+    return sums.selectExpr("cluster_id AS id", "sum_x / n AS x", "sum_y / n AS y", others)
 
 
 def step(points: DataFrame, centres: Centres) -> DataFrame:
@@ -124,7 +129,6 @@ def _has_settled(before: SideInput, after: SideInput, tolerance: float) -> bool:
         old = {row.id: (row.x, row.y) for row in block}
         n_settled += sum(
             row.id in old and not math.dist(old[row.id], (row.x, row.y)) > tolerance
-            for rows in after.blocks()
-            for row in rows
+            for row in after.rows()
         )
     return n_settled == before.count()

@@ -7,7 +7,8 @@ The way depends on the number of centres, and all ways give the same result:
 - more are taken a block at a time, with each row carrying its result so far.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowtally.clustering.search import (
+    PlaneIndex,
     as_matrix,
     distance_matrix,
-    nearest_in_few_dimensions,
-    nearest_other,
+    nearest_of_all,
     row_blocks,
 )
 from flowtally.functions.names import quoted
@@ -34,10 +35,15 @@ NO_CLUSTER = -1
 
 # The most centre coordinates that go into generated code. More would push a method over the 8,000
 # bytes beyond which the JVM does not compile it.
-INLINE_COORDINATES = 56
+INLINE_COORDINATES = 64
 
 PLANE = ("x", "y")
 _INFINITY = "double('Infinity')"
+_BETTER_OF_FOUND_AND_HELD = (
+    "if(_held IS NULL OR _found < _held OR (_found = _held AND _found_id < _held_id),"
+    " _found_id, _held_id)",
+    "least(_found, _held)",
+)
 
 
 class CentreBlock(NamedTuple):
@@ -77,22 +83,17 @@ def with_nearest(
     `other_than` names a column holding an id that the row must not be given.
     """
     kept = [quoted(name) for name in rows.columns if name not in (label, distance)]
-    result = ["cast(null AS int)", "cast(null AS double)"]
+    best_id, best = "int(null)", "double(null)"
     for number, block in enumerate(_blocks(centres, coordinates)):
         if number:
-            rows = cut_lineage(
-                rows.selectExpr(*kept, f"{result[0]} AS _best_id", f"{result[1]} AS _best")
-            )
-            wins = "_best IS NULL OR _found < _best OR (_found = _best AND _found_id < _best_id)"
-            result = [f"if({wins}, _found_id, _best_id)", "least(_found, _best)"]
-        else:
-            result = ["_found_id", "_found"]
+            rows = cut_lineage(rows.selectExpr(*kept, f"{best_id} AS _held_id", f"{best} AS _held"))
         search = _search_inline if block.fits_inline else _search_batches
         rows = search(rows, block, coordinates, other_than)
+        best_id, best = _BETTER_OF_FOUND_AND_HELD if number else ("_found_id", "_found")
     return rows.selectExpr(
         *kept,
-        f"coalesce({result[0]}, {NO_CLUSTER}) AS {quoted(label)}",
-        f"{result[1]} AS {quoted(distance)}",
+        f"coalesce({best_id}, {NO_CLUSTER}) AS {quoted(label)}",
+        f"{best} AS {quoted(distance)}",
     )
 
 
@@ -130,8 +131,8 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
         measure = _measure_inline if block.fits_inline else _measure_batches
         rows = measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
             *kept,
-            "_n_near + _block_near AS _n_near",
-            "_n_finite + _block_finite AS _n_finite",
+            "_n_near + bigint(_block_near) AS _n_near",
+            "_n_finite + bigint(_block_finite) AS _n_finite",
             "_sum + _block_sum AS _sum",
         )
     return rows.selectExpr(
@@ -147,17 +148,23 @@ def _blocks(centres: Centres, coordinates: Sequence[str]) -> Iterator[CentreBloc
     return (block for block in blocks if len(block.ids))
 
 
+def _generated(columns: Mapping[str, str]) -> str:
+    """SQL that adds columns through a one-row generator, which the optimizer leaves in one piece.
+
+    That has three effects. Constants stay out of the generated code, so all k-means rounds share
+    one compiled class. Results are not copied into later filters and computed again. And each
+    generator gets a method of its own, which keeps methods small enough for the JVM to compile.
+    """
+    return f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})"
+
+
 def _inline_distances(
     rows: DataFrame, block: CentreBlock, coordinates: Sequence[str]
 ) -> tuple[DataFrame, list[str]]:
-    """Give the rows a block's coordinates as columns, and return SQL for each centre's distance.
-
-    The values come from a one-row generator and not from literals. That way every k-means round
-    generates the same code, which is compiled only once.
-    """
+    """Give the rows a block's coordinates as columns, and return SQL for each centre's distance."""
     width = len(coordinates)
-    values = ", ".join(f"{value!r}D" for value in block.positions.ravel().tolist())
-    names = ", ".join(f"_c{place}" for place in range(block.positions.size))
+    values = block.positions.ravel().tolist()
+    constants = _generated({f"_c{place}": f"{value!r}D" for place, value in enumerate(values)})
     own = (
         f"coalesce(double({quoted(name)}), double('NaN')) AS _p{axis}"
         for axis, name in enumerate(coordinates)
@@ -166,7 +173,7 @@ def _inline_distances(
     for centre in range(len(block.ids)):
         deltas = (f"(_p{axis} - _c{centre * width + axis})" for axis in range(width))
         distances.append("sqrt(" + " + ".join(f"{delta} * {delta}" for delta in deltas) + ")")
-    return rows.selectExpr("*", *own, f"inline(array(struct({values}))) AS ({names})"), distances
+    return rows.selectExpr("*", *own, constants), distances
 
 
 def _search_inline(
@@ -181,12 +188,14 @@ def _search_inline(
         ]
     ids = ", ".join(map(str, block.ids))
     first_id = f"element_at(array({ids}), int(array_position(_distances, _least)))"
-    # Coming out of a generator, the result cannot be copied into later filters and computed again.
-    found = f"inline(array(if(_least < {_INFINITY}, struct({first_id}, _least), null)))"
+    found = {
+        "_found_id": f"if(_least < {_INFINITY}, {first_id}, null)",
+        "_found": f"if(_least < {_INFINITY}, _least, null)",
+    }
     return (
         rows.selectExpr(*kept, f"array({', '.join(distances)}) AS _distances")
         .selectExpr("*", "array_min(_distances) AS _least")
-        .selectExpr(*kept, f"{found} AS (_found_id, _found)")
+        .selectExpr(*kept, _generated(found))
     )
 
 
@@ -195,14 +204,17 @@ def _search_batches(
 ) -> DataFrame:
     ids, positions = block
     width = len(coordinates)
+    tree = PlaneIndex(positions) if width == len(PLANE) and not other_than else None
 
     @F.arrow_udf("_found_id INT, _found DOUBLE")
     def search(*columns: pa.Array) -> pa.Array:
         values = as_matrix(columns)
-        if other_than:
-            index, distance = nearest_other(values[:, :width], positions, ids, values[:, width])
+        if tree:
+            index, distance = tree.nearest(values)
+        elif other_than:
+            index, distance = nearest_of_all(values[:, :width], positions, ids, values[:, width])
         else:
-            index, distance = nearest_in_few_dimensions(values, positions)
+            index, distance = nearest_of_all(values, positions)
         return pa.StructArray.from_arrays(
             [ids[index], distance], ["_found_id", "_found"], mask=pa.array(np.isinf(distance))
         )
@@ -215,15 +227,15 @@ def _measure_inline(rows: DataFrame, block: CentreBlock, radius: float) -> DataF
     kept = list(map(quoted, rows.columns))
     rows, distances = _inline_distances(rows, block, PLANE)
     names = [f"_d{place}" for place in range(len(distances))]
-    limit = min(float(radius), np.finfo(float).max.item())
-    return rows.selectExpr(
-        *kept, f"inline(array(struct({', '.join(distances)}))) AS ({', '.join(names)})"
-    ).selectExpr(
-        *kept,
-        " + ".join(f"int({name} <= {limit!r}D)" for name in names) + " AS _block_near",
-        " + ".join(f"int({name} < {_INFINITY})" for name in names) + " AS _block_finite",
-        " + ".join(f"if({name} < {_INFINITY}, {name}, 0D)" for name in names) + " AS _block_sum",
-    )
+    rows = rows.selectExpr(*kept, _generated(dict(zip(names, distances))))
+    terms = {
+        "_block_near": f"if({{0}} <= {min(float(radius), sys.float_info.max)!r}D, 1D, 0D)",
+        "_block_finite": f"if({{0}} < {_INFINITY}, 1D, 0D)",
+        "_block_sum": f"if({{0}} < {_INFINITY}, {{0}}, 0D)",
+    }
+    for total, term in terms.items():
+        rows = rows.selectExpr("*", _generated({total: " + ".join(map(term.format, names))}))
+    return rows
 
 
 def _measure_batches(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:

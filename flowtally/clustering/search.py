@@ -1,16 +1,18 @@
 """Exact nearest-centre search within one batch of rows, for searches too large for an expression.
 
-Points and centres are matrices with one row each. A search returns, per point, the row of its
-nearest centre, the first one on ties, and the distance, which is infinite if none is finite.
+Points and finite centres are matrices with one row each. A search returns, per point, the row of
+its nearest centre, the first one on ties, and the distance, which is infinite if none is finite.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+Found = tuple[np.ndarray, np.ndarray]
+
 # How many distances are computed at once: few enough to stay in the processor's cache.
-BLOCK_DISTANCES = 2**15
+_BLOCK_DISTANCES = 2**15
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -28,39 +30,28 @@ def distance_matrix(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
-def nearest_in_few_dimensions(
-    points: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Search finite centres by halving the points, and dropping centres that a half cannot need."""
-    index, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
-    finite = np.flatnonzero(np.isfinite(points).all(axis=1))
-    axes = np.ascontiguousarray(points.T)
-    pending = [(finite, np.arange(len(centres)))] if len(finite) and len(centres) else []
-    while pending:
-        members, candidates = pending.pop()
-        box = axes.take(members, axis=1)
-        low, high = box.min(axis=1), box.max(axis=1)
-        candidates = candidates[_can_be_nearest(centres[candidates], low, high)]
-        if len(members) == 1 or len(members) * len(candidates) <= BLOCK_DISTANCES:
-            best, distance[members] = _least(distance_matrix(box.T, centres[candidates]))
-            index[members] = candidates[best]
-        else:
-            half = len(members) // 2
-            members = members[np.argpartition(box[np.argmax(high / 2 - low / 2)], half)]
-            pending += [(members[:half], candidates), (members[half:], candidates)]
-    return index, distance
-
-
-def nearest_other(
-    points: np.ndarray, centres: np.ndarray, ids: np.ndarray, barred_ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Search, for each point, among the centres whose id is not the one barred for it."""
+def row_blocks(n_points: int, n_centres: int) -> list[slice]:
+    """Ranges of points whose distances to all centres fit in one block; none without centres."""
+    if not n_centres:
+        return []
+    size = max(1, _BLOCK_DISTANCES // n_centres)
+    return [slice(start, start + size) for start in range(0, n_points, size)]
+
+
+def nearest_of_all(
+    points: np.ndarray,
+    centres: np.ndarray,
+    ids: np.ndarray | None = None,
+    barred_ids: np.ndarray | None = None,
+) -> Found:
+    """Measure every centre; given `ids`, every centre but those of the id barred for a point."""
     index, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
     for rows in row_blocks(len(points), len(centres)):
         matrix = distance_matrix(points[rows], centres)
-        matrix[np.isnan(matrix) | (barred_ids[rows, None] == ids)] = np.inf
+        if ids is not None:
+            matrix[barred_ids[rows, None] == ids] = np.inf
         index[rows], distance[rows] = _least(matrix)
-    return index, distance
+    return index, np.fmin(distance, np.inf)
 
 
 def nearest_in_many_dimensions(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -71,29 +62,97 @@ def nearest_in_many_dimensions(points: np.ndarray, centres: np.ndarray) -> np.nd
         index, best = _least(scores)
         rounding = 1e-9 * (np.einsum("ij,ij->i", points, points) + centre_norms.max())
         unsure = (scores <= (best + rounding)[:, None]).sum(axis=1) != 1
-    if unsure.any():
-        index[unsure] = distance_matrix(points[unsure], centres).argmin(axis=1)
+    index[unsure] = nearest_of_all(points[unsure], centres)[0]
     return index
 
 
-def row_blocks(n_points: int, n_centres: int) -> list[slice]:
-    """Ranges of points whose distances to all centres fit in one block."""
-    size = max(1, BLOCK_DISTANCES // n_centres)
-    return [slice(start, start + size) for start in range(0, n_points, size)]
+class PlaneIndex:
+    """A quadtree over the plane whose leaves list the few centres that can be nearest in them.
 
+    Its size is proportional to the number of centres. A point costs a short descent and a handful
+    of distances, however many centres there are.
+    """
 
-def _least(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _LEAF_CENTRES = 6
+    # Many near-equal centres cannot be told apart, so splitting also ends at a depth, or at so
+    # many list entries per centre.
+    _MAX_DEPTH = 40
+    _MAX_GROWTH = 32
+    _QUADRANTS = np.array([[False, False], [True, False], [False, True], [True, True]])
+
+    def __init__(self, centres: np.ndarray):
+        self._centres = centres
+        with np.errstate(over="ignore", invalid="ignore"):
+            # The tree covers the bulk of the centres, so that a stray one cannot stretch it.
+            strays = len(centres) // 20
+            ordered = np.sort(centres, axis=0) if len(centres) else np.zeros((1, 2))
+            low, high = ordered[strays], ordered[-1 - strays]
+            margin = 1.5 * (high - low).max()
+            self._low, self._high = low - margin, high + margin
+            levels = list(self._levels())
+        self._middle, is_split, self._n_listed, self._listed = map(np.concatenate, zip(*levels))
+        self._first_listed = np.cumsum(self._n_listed) - self._n_listed
+        # A leaf is its own first child, and no point lies beyond its middle.
+        self._first_child = np.where(is_split, 4 * np.cumsum(is_split) - 3, range(len(is_split)))
+        self._middle[~is_split] = np.inf
+        self._depth = len(levels) - 1
+
+    def nearest(self, points: np.ndarray) -> Found:
+        """Search for a batch of points. The rare ones outside the tree are measured in full."""
+        x, y = np.ascontiguousarray(points.T)
+        (middle_x, middle_y), (centre_x, centre_y) = self._middle.T, self._centres.T
+        leaf = np.zeros(len(points), np.intp)
+        for _ in range(self._depth):
+            leaf = self._first_child[leaf] + (x > middle_x[leaf]) + 2 * (y > middle_y[leaf])
+        first, n_listed = self._first_listed[leaf], self._n_listed[leaf]
+        index, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for place in range(n_listed.max(initial=0)):
+                centre = self._listed[first + np.minimum(place, n_listed - 1)]
+                found = np.sqrt(np.square(x - centre_x[centre]) + np.square(y - centre_y[centre]))
+                index = np.where(found < distance, centre, index)
+                distance = np.fmin(distance, found)
+        outside = ((points < self._low) | (points > self._high)).any(axis=1)
+        index[outside], distance[outside] = nearest_of_all(points[outside], self._centres)
+        return index, distance
+
+    def _levels(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per depth: each cell's middle, whether it is split, and the centres listed in leaves."""
+        low, high = self._low[None], self._high[None]
+        listed = np.sort(np.unique(self._centres, axis=0, return_index=True)[1])
+        cell = np.zeros(len(listed), np.intp)
+        for depth in range(self._MAX_DEPTH + 1):
+            sizes, middle = np.bincount(cell, minlength=len(low)), low / 2 + high / 2
+            has_room = depth < self._MAX_DEPTH and len(cell) < self._MAX_GROWTH * len(self._centres)
+            split = (sizes > self._LEAF_CENTRES) & np.isfinite(middle).all(axis=1) & has_room
+            yield middle, split, np.where(split, 0, sizes), listed[~split[cell]]
+            if not split.any():
+                return
+            low = np.where(self._QUADRANTS, middle[split, None], low[split, None]).reshape(-1, 2)
+            high = np.where(self._QUADRANTS, high[split, None], middle[split, None]).reshape(-1, 2)
+            children = (4 * (np.cumsum(split) - 1)[cell[split[cell]], None] + range(4)).ravel()
+            order = np.argsort(children, kind="stable")
+            cell, listed = children[order], listed[split[cell]].repeat(4)[order]
+            kept = ~_is_outdone(self._centres[listed].T, low[cell].T, high[cell].T, cell)
+            cell, listed = cell[kept], listed[kept]
+
+
+def _is_outdone(at: np.ndarray, low: np.ndarray, high: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Whether a cell's best placed centre is nearer in all of it, by far more than rounding."""
+    reach = _squared_length(np.maximum(at - low, high - at))
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    best = np.flatnonzero(reach == np.minimum.reduceat(reach, starts)[cell])
+    leader = at[:, best[np.searchsorted(best, starts)][cell]]
+    # The lead changes linearly across a cell, so it is smallest at this corner.
+    corner = np.where(at > leader, high, low)
+    lead = _squared_length(corner - at) - _squared_length(corner - leader)
+    return lead > 1e-9 * reach + 1e-300
+
+
+def _squared_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors[0] * vectors[0] + vectors[1] * vectors[1]
+
+
+def _least(matrix: np.ndarray) -> Found:
     index = matrix.argmin(axis=1)
     return index, matrix[np.arange(len(matrix)), index]
-
-
-def _can_be_nearest(centres: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Whether each centre is as near to some spot of a box as another is to all of it.
-
-    Rounding never reverses an order, so these bounds also hold for the computed distances.
-    """
-    with np.errstate(over="ignore"):
-        below, above = low - centres, centres - high
-        least = np.sqrt(np.square(np.maximum(np.maximum(below, above), 0)).sum(axis=1))
-        most = np.sqrt(np.square(np.minimum(below, above)).sum(axis=1))
-    return least <= most.min()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import run_rounds, with_errors
 from flowtally.clustering.nearest import with_nearest
-from flowtally.clustering.search import distance_matrix, nearest_in_few_dimensions
+from flowtally.clustering.search import distance_matrix, nearest_of_all
 from flowtally.functions.chance import draw
 from flowtally.operators.side_input import BLOCK_ROWS
 from flowtally.operators.skew import use_all_cores
@@ -126,7 +126,7 @@ def _fit_summary(
         squares, odds = outcomes[best], outcomes[best] * weights
     centres = spots[chosen]
     for _ in range(_SUMMARY_ROUNDS):
-        nearest, distance = nearest_in_few_dimensions(spots, centres)
+        nearest, distance = nearest_of_all(spots, centres)
         mass, sum_x, sum_y = (np.bincount(nearest, weights * value) for value in (1, *spots.T))
         centres = np.column_stack([sum_x, sum_y])[mass > 0] / mass[mass > 0, None]
     return weights @ distance**2, list(map(tuple, centres.tolist()))

@@ -17,7 +17,7 @@ from flowtally.clustering.kmeans import (
     squared_error,
 )
 from flowtally.clustering.nearest import NO_CLUSTER, CentreBlock, Centres, with_nearest
-from flowtally.clustering.search import as_matrix, nearest_in_few_dimensions
+from flowtally.clustering.search import PlaneIndex, as_matrix
 from flowtally.operators.iteration import check_rounds
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.collection import from_collection
@@ -98,15 +98,16 @@ def _sums_in_one_pass(points: DataFrame, models: SideInput) -> DataFrame:
     members = defaultdict(list)
     for row in models.rows():
         members[row.set_name].append(row)
-    sets = [(name, *CentreBlock.of(rows)) for name, rows in members.items()]
+    blocks = {name: CentreBlock.of(rows) for name, rows in members.items()}
+    sets = [(name, ids, PlaneIndex(positions)) for name, (ids, positions) in blocks.items()]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each set has one more slot than centres, for the points that have no nearest centre.
         totals = [np.zeros((len(_SUMS), len(ids) + 1)) for _, ids, _ in sets]
         for batch in batches:
             matrix = as_matrix(batch.columns)
-            for (_, ids, positions), total in zip(sets, totals):
-                slot, distance = nearest_in_few_dimensions(matrix, positions)
+            for (_, ids, tree), total in zip(sets, totals):
+                slot, distance = tree.nearest(matrix)
                 unreached = np.isinf(distance)
                 slot[unreached], distance[unreached] = len(ids), 0
                 for sums, values in zip(total, (None, *matrix.T, distance * distance)):

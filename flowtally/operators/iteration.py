@@ -13,19 +13,14 @@ def check_rounds(rounds: int) -> None:
         raise ValueError(f"at least one round is needed, not {rounds}")
 
 
-def iterate(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], rounds: int, *, save_every: int = 1
-) -> DataFrame:
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], rounds: int) -> DataFrame:
     """Feed `step` its own output exactly `rounds` times, and return the last state.
 
-    The state is checkpointed every `save_every` rounds and at the end, which keeps plans short and
-    bounds the work lost with an executor. Raise it only for a step that reads its state once:
-    otherwise the plan doubles with every unsaved round.
+    Every round ends in a reliable checkpoint. So plans stay one round long, and the loss of an
+    executor costs at most part of one round.
     """
     check_rounds(rounds)
     state = start
-    for number in range(1, rounds + 1):
-        state = step(state)
-        if number % save_every == 0 or number == rounds:
-            state = cut_lineage(state)
+    for _ in range(rounds):
+        state = cut_lineage(step(state))
     return state

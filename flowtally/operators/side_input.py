@@ -79,11 +79,13 @@ class SideInput:
         return read_folders(self._table.sparkSession, files, self._table.schema)
 
 
+def fits_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> bool:
+    """Whether a table, measured on the executors, is small enough to ship in one piece."""
+    return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= max_bytes
+
+
 def collect_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> list[Row]:
-    """All rows of a table, which is measured on the executors first and refused if too large."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(
-            f"a side input of {size} bytes is over the limit of {max_bytes}; join it instead"
-        )
+    """All rows of a table that has to be seen in one piece, which is refused if too large."""
+    if not fits_whole(table, max_bytes):
+        raise ValueError(f"a side input is over the limit of {max_bytes} bytes; join it instead")
     return table.collect()

@@ -1,5 +1,7 @@
 """Even work for all tasks, also when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -7,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.side_input import SideInput
+from flowtally.functions.names import quoted
 from flowtally.session import shuffle_partitions
 from flowtally.sources.scratch import cached
 
@@ -26,31 +28,23 @@ class ShardedRows:
     """A large table prepared for joins with tables that have one row per key.
 
     A key with more than its share of the rows is cut into shards, and its partner row is copied
-    once per shard. Fewer keys than there are shards in all can exceed that share, so the list of
-    hot keys is bounded by the shuffle width whatever the data; only that list is broadcast.
+    once per shard. Only a few keys per task can exceed that share, so the list of hot keys is
+    bounded by the shuffle width whatever the data. Nothing else is collected or broadcast.
     """
 
     rows: DataFrame
     key: str
-    hot_keys: DataFrame
+    n_shards: Column
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, spread_by: str) -> "ShardedRows":
         """Shard by a column that tells a key's rows apart. `rows` is read more than once."""
-        n_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        shard_rows = rows.count() // n_shards + 1
-        hot_keys = SideInput(
-            rows.groupBy(F.xxhash64(key).alias("_hot_key"))
-            .agg(F.ceil(F.count("*") / shard_rows).alias("_n_shards"))
-            .where(F.col("_n_shards") > 1)
-        ).frame
-        shard = F.pmod(F.xxhash64(spread_by), F.col("_n_shards"))
-        return cls(_with_shard(rows, key, hot_keys, shard), key, hot_keys)
+        n_shards = _shards_per_key(rows, key)
+        return cls(_with_shard(rows, key, F.pmod(F.hash(spread_by), n_shards)), key, n_shards)
 
     def join(self, partners: DataFrame) -> DataFrame:
         """Give each row the other columns of the partner with its key; null is a key too."""
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
-        copies = _with_shard(partners, self.key, self.hot_keys, every_shard)
+        copies = _with_shard(partners, self.key, F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
         return self.rows.join(copies.drop(self.key).hint("shuffle_hash"), "_shard").drop("_shard")
 
     @contextmanager
@@ -64,11 +58,20 @@ class ShardedRows:
             yield replace(self, rows=placed)
 
 
-def _with_shard(rows: DataFrame, key: str, hot_keys: DataFrame, number: Column) -> DataFrame:
-    return (
-        rows.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_hot_key"), "left")
-        .fillna({"_n_shards": 1})
-        .withColumn("_number", number)
-        .withColumn("_shard", F.struct(key, "_number"))
-        .drop("_hot_key", "_n_shards", "_number")
-    )
+def _shards_per_key(rows: DataFrame, key: str) -> Column:
+    """A key's number of shards: a power of two, so that a few set lookups can tell it."""
+    shard_rows = rows.count() // (_SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    hot = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > shard_rows)
+    hashes_by_power = defaultdict(list)
+    for key_hash, n_rows in hot.collect():
+        hashes_by_power[math.ceil(math.log2(n_rows / shard_rows))].append(f"{key_hash}L")
+    n_shards = F.lit(1)
+    for power, hashes in sorted(hashes_by_power.items()):
+        is_listed = F.expr(f"xxhash64({quoted(key)}) IN ({', '.join(hashes)})")
+        n_shards = F.when(is_listed, 2**power).otherwise(n_shards)
+    return n_shards
+
+
+def _with_shard(rows: DataFrame, key: str, number: Column) -> DataFrame:
+    numbered = rows.select("*", number.alias("_number"))
+    return numbered.selectExpr("* EXCEPT (_number)", f"struct({quoted(key)}, _number) AS _shard")

@@ -25,7 +25,7 @@ from pyspark.sql.types import AtomicType, StructType
 from flowtally.functions.names import quoted
 from flowtally.operators.keyed import Field, field_name
 from flowtally.operators.side_input import collect_whole
-from flowtally.sources.collection import as_struct, to_columns
+from flowtally.sources.collection import as_struct, to_columns, to_values
 
 SideInputs = Mapping[str, DataFrame] | None
 
@@ -149,7 +149,7 @@ def _run(
 
 def _emit_many(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
     parents, records = [], []
-    for parent, emitted in enumerate(map(function, *(a.to_pylist() for a in arguments))):
+    for parent, emitted in enumerate(map(function, *map(to_values, arguments))):
         records.extend(emitted)
         parents.extend(repeat(parent, len(records) - len(parents)))
         if len(records) >= HELD_RECORDS:
@@ -159,7 +159,7 @@ def _emit_many(function: Callable, arguments: list[pa.Array], layout: pa.Schema)
 
 
 def _emit_one(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
-    yield None, to_columns(list(map(function, *(a.to_pylist() for a in arguments))), layout)
+    yield None, to_columns(list(map(function, *map(to_values, arguments))), layout)
 
 
 def _emit_columns(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
@@ -175,7 +175,7 @@ _NAN_KEY = float("nan")
 
 
 def _keyed_records(batch: pa.RecordBatch) -> Iterator[tuple]:
-    keys, *fields = (column.to_pylist() for column in batch.columns)
+    keys, *fields = map(to_values, batch.columns)
     groups = (key if key == key else _NAN_KEY for key in keys)
     return zip(groups, zip(*fields) if fields else repeat(()))
 

@@ -1,4 +1,4 @@
-"""Small in-memory collections as DataFrames."""
+"""Python records as Arrow columns and as DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
@@ -13,10 +13,24 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def to_columns(records: Sequence[Sequence], schema: pa.Schema) -> list[pa.Array]:
+def to_columns(records: Sequence[tuple], schema: pa.Schema) -> list[pa.Array]:
     """Records turned into Arrow columns. A record with too few or too many fields is an error."""
-    columns = zip(*records, strict=True) if records else [()] * len(schema)
-    return [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    fields = [field.with_name(str(place)) for place, field in enumerate(schema)]
+    packed = pa.array(records, pa.struct(fields))
+    if packed.null_count:
+        raise ValueError("None is not a record")
+    return packed.flatten()
+
+
+def to_values(column: pa.Array) -> list:
+    """An Arrow column as Python values. The way through NumPy is many times faster."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if not pa.types.is_integer(column.type) and not pa.types.is_floating(column.type):
+        return column.to_pylist()
+    values = column.fill_null(0).to_numpy().astype(object)
+    values[column.is_null().to_numpy(zero_copy_only=False)] = None
+    return values.tolist()
 
 
 def from_collection(
@@ -24,5 +38,5 @@ def from_collection(
 ) -> DataFrame:
     """Records as a relation inside the plan: its size is known and no Python worker reads it."""
     struct = as_struct(schema)
-    columns = to_columns(list(records), to_arrow_schema(struct))
+    columns = to_columns(list(map(tuple, records)), to_arrow_schema(struct))
     return spark.createDataFrame(pa.table(columns, names=struct.names), struct)

@@ -14,6 +14,9 @@ from flowtally.sources.scratch import scratch_path
 from flowtally.streaming.feeds import ARRIVAL, END_OF_INPUT, DropFolder, Feed, default_batch_bytes
 from flowtally.streaming.sinks import Running, stopping
 
+# With more cuts, rows are gathered by slice first, or every task would write many tiny files.
+_UNSHUFFLED_CUTS = 16
+
 
 class Replay:
     """Delivers a Parquet table, stored in any order, to a drop folder in order of arrival.
@@ -38,8 +41,7 @@ class Replay:
         self._pending = list(enumerate([*self.cuts, END_OF_INPUT]))
         self._work = Folder(spark, scratch_path(spark, "replay"))
         if self.cuts:
-            sliced = capture.withColumn("slice", _slice_number(self.cuts)).hint("rebalance", "slice")
-            sliced.write.partitionBy("slice").parquet(f"{self._work.path}/waiting")
+            _write_slices(capture, self.cuts, f"{self._work.path}/waiting")
             self._work.make("delivered")
             path = f"{self._work.path}/delivered"
         self.folder = DropFolder(spark, path, schema, f"{self._work.path}/marks")
@@ -102,6 +104,15 @@ def _even_cuts(capture: DataFrame, n_slices: int) -> list[datetime]:
     return [from_micros(int(cut)) for cut in times.approxQuantile("micros", shares, 0.1 / n_slices)]
 
 
+def _write_slices(capture: DataFrame, cuts: Sequence[datetime], path: str) -> None:
+    sliced = capture.withColumn("slice", _slice_number(cuts))
+    if len(cuts) > _UNSHUFFLED_CUTS:
+        cores = capture.sparkSession.sparkContext.defaultParallelism
+        laned = sliced.withColumn("lane", F.pmod(F.xxhash64(*capture.columns), F.lit(cores)))
+        sliced = laned.hint("rebalance", "slice", "lane").drop("lane")
+    sliced.write.partitionBy("slice").parquet(path)
+
+
 def _slice_number(cuts: Sequence[datetime], first: int = 0) -> Column:
     """A binary search for the number of cuts that lie before a row's arrival."""
     if not cuts:

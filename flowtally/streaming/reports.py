@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.text import COMMA, words
 from flowtally.functions.utc import MINUTE, interval
 from flowtally.operators.ranking import top_per_group
+from flowtally.operators.side_input import WHOLE_BYTES, fits_whole
 from flowtally.streaming.feeds import ARRIVAL
 from flowtally.streaming.windows import WINDOW, tumbling, with_bounds
 from flowtally.words.counting import listed_words, tokenize
@@ -32,7 +33,8 @@ def rank_closed_windows(counts: DataFrame, k: int = 3) -> DataFrame:
 
     All counts of a window are emitted in the same micro-batch, so ranking needs no state.
     """
-    ranked = top_per_group(counts.where(F.col("word") != ""), "window_start", most_frequent_first(), k)
+    non_empty = counts.where(F.col("word") != "")
+    ranked = top_per_group(non_empty, "window_start", most_frequent_first(), k)
     return ranked.select("window_start", "rank", "word", "count")
 
 
@@ -58,16 +60,25 @@ def trending_words(
     )
 
 
-def watchlist_counts(lines: DataFrame, watch_list: DataFrame) -> DataFrame:
+def watchlist_counts(
+    lines: DataFrame, watch_list: DataFrame, broadcast_bytes: int = WHOLE_BYTES
+) -> DataFrame:
     """Per window and watched trimmed word: its count, and from how many known senders it came.
 
-    Occurrences are merged per sender before they meet the list, so a frequent word cannot skew
-    the join when the list is too long for Spark to broadcast.
+    A short list is broadcast, and keeps other words out of the state. A long one is joined to the
+    finished counts, where a frequent word can no longer skew the join.
     """
+    watched = listed_words(watch_list)
+    occurrences = tokenize(lines, COMMA, trim=True)
+    if fits_whole(watched, broadcast_bytes):
+        return _count_with_senders(occurrences.join(F.broadcast(watched), "word", "left_semi"))
+    counts = _count_with_senders(occurrences)
+    return counts.join(watched, "word", "left_semi").select(*counts.columns)
+
+
+def _count_with_senders(occurrences: DataFrame) -> DataFrame:
     return with_bounds(
-        tokenize(lines, COMMA, trim=True)
-        .join(listed_words(watch_list), "word", "left_semi")
-        .groupBy(tumbling(), "word", "sender_id")
+        occurrences.groupBy(tumbling(), "word", "sender_id")
         .count()
         .groupBy("window", "word")
         .agg(F.sum("count").alias("count"), F.count("sender_id").alias("n_senders"))
