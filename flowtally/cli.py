@@ -11,6 +11,7 @@ from flowtally.clustering.job import cluster_files
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS
 from flowtally.functions.text import SPACE
 from flowtally.session import build_session
+from flowtally.sources.files import require_absent
 from flowtally.sources.text import print_lines, to_folder
 from flowtally.streaming.feeds import DEFAULT_PORT, folder_lines, on_wall_clock, socket_lines
 from flowtally.streaming.replay import run_until_idle
@@ -30,7 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
-    emit = print_lines if options.output is None else to_folder(options.output)
+    emit = print_lines
+    if options.output is not None:
+        require_absent(spark, options.output)
+        emit = to_folder(options.output)
     count_words_in_files(spark, options.input, emit, delimiters=options.delimiters)
 
 

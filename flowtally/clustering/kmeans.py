@@ -108,7 +108,7 @@ def fit_until_stable(
 
 
 def with_errors(centres: Centres, points: DataFrame) -> DataFrame:
-    """The centres that are nearest to some point, with those points' number `n` and `sse`."""
+    """Of centres with distinct ids, those nearest to some points, with their `n` and `sse`."""
     centres = SideInput.of(centres)
     errors = (
         with_nearest(points, centres, label="id")
@@ -118,9 +118,9 @@ def with_errors(centres: Centres, points: DataFrame) -> DataFrame:
     return centres.frame.select("id", "x", "y").join(errors, "id")
 
 
-def save_centres(centres: DataFrame, path: str) -> None:
+def save_centres(centres: Centres, path: str) -> None:
     """Save centres as lines `id x y`, from which a later fit can start."""
-    write_delimited(centres.hint("rebalance"), path, CENTRE)
+    write_delimited(SideInput.of(centres).compact, path, CENTRE)
 
 
 def _has_settled(before: SideInput, after: SideInput, tolerance: float) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.clustering.kmeans import DEFAULT_ROUNDS, cluster_sums, fit, with_means
+from flowtally.clustering.kmeans import DEFAULT_ROUNDS, fit, with_means
 from flowtally.clustering.nearest import Centres, clustered, with_nearest
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.stored import KeyedTable, newest
@@ -23,7 +23,9 @@ class ClusterTotals:
 
     def add(self, load: str, points: DataFrame) -> None:
         """Label one load of points and merge it in. A repeated or interrupted load counts once."""
-        self._table.merge(load, cluster_sums(clustered(points, self._centres)))
+        labelled = clustered(points, self._centres)
+        changes = labelled.selectExpr("cluster_id", "1 AS n", "x AS sum_x", "y AS sum_y")
+        self._table.merge(load, changes)
 
     def read(self) -> DataFrame:
         """The stored sums, with the means that they give."""

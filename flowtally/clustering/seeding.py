@@ -38,11 +38,11 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     _check_k(k)
     picked = []
     with cached(use_all_cores(points.select("point_id", "x", "y"))) as candidates:
-        pick = candidates.withColumn("distance", F.lit(None)).orderBy("point_id").first()
-        while pick is not None:
+        while len(picked) < k:
+            pick = _farthest(candidates, [(row.x, row.y) for row in picked])
+            if pick is None:
+                break
             picked.append(pick)
-            positions = [(row.x, row.y) for row in picked]
-            pick = _farthest(candidates, positions) if len(picked) < k else None
     return from_collection(
         points.sparkSession,
         [(number, *row) for number, row in enumerate(picked, start=1)],
@@ -70,8 +70,8 @@ def fit_self_seeded(points: DataFrame, k: int, rounds: int = 4, seed: int = 0) -
 
 
 def _check_k(k: int) -> None:
-    if not 1 <= k <= MAX_CENTRES:
-        raise ValueError(f"the number of centres must be from 1 to {MAX_CENTRES}, not {k}")
+    if not 0 <= k <= MAX_CENTRES:
+        raise ValueError(f"the number of centres must be from 0 to {MAX_CENTRES}, not {k}")
 
 
 def _numbered(spark: SparkSession, positions: list[Position]) -> DataFrame:
@@ -85,6 +85,8 @@ def _apart_from(points: DataFrame, positions: list[Position]) -> DataFrame:
 
 
 def _farthest(points: DataFrame, positions: list[Position]) -> Row | None:
+    if not positions:
+        return points.withColumn("distance", F.lit(None)).orderBy("point_id").first()
     return _apart_from(points, positions).orderBy(F.desc("distance"), "point_id").first()
 
 
@@ -106,8 +108,8 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> list[Position]:
 
 def _best_start(summary: list[Row], k: int, random: np.random.Generator) -> list[Position]:
     summary = sorted((row.x, row.y, row.n) for row in summary)
-    if len(summary) <= k:
-        return [(x, y) for x, y, _ in summary]
+    if not 0 < k < len(summary):
+        return [(x, y) for x, y, _ in summary[:k]]
     table = np.array(summary)
     trials = (_fit_summary(table[:, :2], table[:, 2], k, random) for _ in range(_RESTARTS))
     return min(trials)[1]
@@ -136,8 +138,8 @@ def _fill_up(points: DataFrame, positions: list[Position], k: int) -> DataFrame:
     """Replace centres that have no point by the worst served points, until `k` have some."""
     spark = points.sparkSession
     while True:
-        measured = with_errors(_numbered(spark, positions), points).select("x", "y", "n", "sse")
-        in_use = sorted(measured.take(k))
+        measured = with_errors(_numbered(spark, positions), points)
+        in_use = sorted(measured.select("x", "y", "n", "sse").take(k))
         positions = [(row.x, row.y) for row in in_use]
         extra = _farthest(points, positions) if len(in_use) < k else None
         if extra is None:

@@ -22,6 +22,11 @@ def words(line: Column | str, delimiters: str = SPACE) -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{code_points}]+"), 0)
 
 
+def words_of_text(text: Column | str) -> Column:
+    """The space-separated words of all lines of a whole text, whose lines end as in a file."""
+    return words(F.regexp_replace(text, r"\r?\n|\r\z", SPACE))
+
+
 def has_words(line: Column | str, delimiters: str = SPACE) -> Column:
     """Whether a line holds anything but delimiters; false for a null line."""
     return F.coalesce(F.btrim(line, F.lit(delimiters)) != "", F.lit(False))

@@ -149,8 +149,8 @@ def _run(
 
 def _emit_many(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
     parents, records = [], []
-    for parent, emitted in enumerate(map(function, *map(to_values, arguments))):
-        records.extend(emitted)
+    for parent, values in enumerate(zip(*map(to_values, arguments))):
+        records.extend(function(*values))
         parents.extend(repeat(parent, len(records) - len(parents)))
         if len(records) >= HELD_RECORDS:
             yield parents, to_columns(records, layout)
@@ -159,7 +159,7 @@ def _emit_many(function: Callable, arguments: list[pa.Array], layout: pa.Schema)
 
 
 def _emit_one(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
-    yield None, to_columns(list(map(function, *map(to_values, arguments))), layout)
+    yield None, to_columns([function(*row) for row in zip(*map(to_values, arguments))], layout)
 
 
 def _emit_columns(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:

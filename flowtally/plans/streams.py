@@ -322,7 +322,7 @@ CLUSTER_TRAFFIC_SQL = f"""
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres in use as they follow the points day by day, each day halving the past."""
-    replay = _replay(spark, data_dir, "points")
+    replay = _replay(spark, data_dir, "points", min_slices=2)
     centres = DriftingCentres(_output(spark), centre_set(spark, data_dir, "served"), decay=0.5)
     for _ in replay.deliveries():
         centres.catch_up(replay.folder)

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULTS = {
     # Noting the Python line of every column costs several calls to the JVM for each operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,14 +33,14 @@ _LOCAL_DEFAULTS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `settings` and options given to spark-submit beat the tuning defaults."""
-    builder = SparkSession.builder.appName("flowtally").config(map=_DEFAULTS | dict(settings or {}))
+    """Start a session. `options`, and those given to spark-submit, beat the tuning defaults."""
+    builder = SparkSession.builder.appName("flowtally").config(map=_DEFAULTS | dict(options or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        tuning = _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        tuning = _LOCAL_DEFAULTS | {SHUFFLE_PARTITIONS: cores}
     else:
         tuning = _CLUSTER_DEFAULTS
     given = spark.sparkContext.getConf()
@@ -54,16 +56,23 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffle is spread over: as set, or else to suit the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    unless_set = cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, str(unless_set)))
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -48,10 +48,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder. Checkpoints are set up along the way."""
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
         if not named and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="flowtally-"))
-    return context.getCheckpointDir()
+    return f"{(named or context.getCheckpointDir()).rstrip('/')}/{context.applicationId}"

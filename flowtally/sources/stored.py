@@ -83,7 +83,10 @@ class KeyedTable:
         return {_Version.parse(name).load for name in self._parts.finished()}
 
     def merge(self, load: str, changes: DataFrame) -> None:
-        """Update known keys and insert new ones. A load that was merged before changes nothing."""
+        """Update known keys and insert new ones. A load that was merged before changes nothing.
+
+        `changes` may repeat a key; its rows are combined by the same rules, in the same shuffle.
+        """
         if self.has(load):
             return
         current = list(self._current_versions())

@@ -21,7 +21,8 @@ def read_lines(spark: SparkSession, path: str, *, keep_byte_order_mark: bool = F
     in one piece, which only suits files that fit in a task's memory.
     """
     if keep_byte_order_mark:
-        return explode_lines(spark.read.text(path, wholetext=True), "value")
+        files = spark.read.text(path, wholetext=True)
+        return as_lines(files.select(F.explode(raw_lines(F.col("value"))).alias("value")))
     return as_lines(spark.read.text(path, lineSep="\n"))
 
 
@@ -30,12 +31,6 @@ def as_lines(source: DataFrame) -> DataFrame:
     return source.select(drop_carriage_return(F.col("value")).alias("line_text"))
 
 
-def explode_lines(files: DataFrame, column: str = "file_text") -> DataFrame:
-    """Replace a column of whole texts by one row per line, cut as `read_lines` cuts them."""
-    lines = files.withColumn("line_text", F.explode(raw_lines(F.col(column)))).drop(column)
-    return lines.withColumn("line_text", drop_carriage_return(F.col("line_text")))
-
-
 def to_folder(path: str) -> LineSink:
     """A sink that writes a new folder of text files, all tasks at once."""
     return lambda lines: lines.write.text(path)

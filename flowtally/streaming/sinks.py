@@ -12,15 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowtally.session import setting
+from flowtally.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
 from flowtally.sources.collection import from_collection
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.stored import KeyedTable
 from flowtally.sources.text import as_lines, print_lines
 
-# Merges a hot key's sessions within each task, before they are shuffled.
-_EARLY_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_SETTINGS = {
+    # Windows close without waiting for more input, but only when every clock has passed them.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # A hot key's sessions are merged within each task, before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 class Running(NamedTuple):
@@ -87,19 +92,20 @@ def start_printing(rows: DataFrame, record: Column) -> Running:
     return Running(query, lambda: from_collection(spark, [], _plain(rows)))
 
 
-def start_upserts(
-    rows: DataFrame, changes: Callable[[DataFrame], DataFrame], table: KeyedTable
-) -> Running:
-    """Merge the `changes` that each micro-batch of a stateless stream makes into a keyed table."""
+def start_upserts(changes: DataFrame, table: KeyedTable) -> Running:
+    """Merge each micro-batch of a stateless stream into a keyed table."""
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table.merge(_batch_name(number), changes(batch))
+        table.merge(_batch_name(number), batch)
 
-    return Running(_start(rows, rows.writeStream.foreachBatch(upsert), table.path), table.read)
+    writer = changes.writeStream.foreachBatch(upsert)
+    return Running(_start(changes, writer, table.path), table.read)
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, path: str) -> StreamingQuery:
-    with setting(rows.sparkSession, _EARLY_SESSION_MERGE, "true"):
+    spark = rows.sparkSession
+    # A stream keeps the settings that it was started with.
+    with settings(spark, _SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
         return writer.outputMode("append").option("checkpointLocation", f"{path}/_progress").start()
 
 

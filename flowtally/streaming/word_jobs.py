@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.records import named_record, tuple_record
 from flowtally.functions.text import COMMA
 from flowtally.functions.utc import HOUR, hour_label, period_start
+from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.user_functions import flat_map
 from flowtally.sources.stored import KeyedTable
 from flowtally.streaming.feeds import ARRIVAL, Feed
@@ -84,7 +85,7 @@ def start_corrected_counts(lines: DataFrame, output: str) -> Running:
     time = F.coalesce("sent_at", ARRIVAL)
     placed = lines.select(
         period_start(time, WINDOW).alias("window_start"),
-        (F.col(ARRIVAL) >= window_end(time)).alias("is_late"),
+        (F.col(ARRIVAL) >= window_end(time)).cast("bigint").alias("late_count"),
         "line_text",
     )
     table = KeyedTable(
@@ -94,13 +95,7 @@ def start_corrected_counts(lines: DataFrame, output: str) -> Running:
         {"count": F.sum, "late_count": F.sum},
         small_loads=True,
     )
-
-    def changes(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", "word").agg(
-            F.count("*").alias("count"), F.count_if("is_late").alias("late_count")
-        )
-
-    return start_upserts(tokenize(placed, COMMA), changes, table)
+    return start_upserts(with_unit_count(tokenize(placed, COMMA)), table)
 
 
 def start_running_totals(lines: DataFrame, output: str) -> Running:
@@ -112,16 +107,8 @@ def start_running_totals(lines: DataFrame, output: str) -> Running:
         {"count": F.sum, "first_seen": F.min, "last_seen": F.max},
         small_loads=True,
     )
-
-    def changes(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("word").agg(
-            F.count("*").alias("count"),
-            F.min(ARRIVAL).alias("first_seen"),
-            F.max(ARRIVAL).alias("last_seen"),
-        )
-
-    words = tokenize(lines.select(ARRIVAL, "line_text"), COMMA, trim=True)
-    return start_upserts(words, changes, table)
+    seen = lines.selectExpr(f"{ARRIVAL} AS first_seen", f"{ARRIVAL} AS last_seen", "line_text")
+    return start_upserts(with_unit_count(tokenize(seen, COMMA, trim=True)), table)
 
 
 def start_capture(lines: DataFrame, output: str) -> Running:

@@ -56,6 +56,8 @@ def frequent_words(words: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
             F.count("*").alias("n_words"),
         )
+        # A constant key spares tasks without rows the merge, which fails if it has no sketch.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("n_words").alias("n_words"),

@@ -6,12 +6,10 @@ A load is a table of deliveries: `delivery_id`, `file_path`, `landed_at` and `fi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.functions.text import words_of_text
 from flowtally.functions.utc import utc_day
-from flowtally.operators.ranking import top_per_group
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.stored import KeyedTable
-from flowtally.sources.text import explode_lines
-from flowtally.words.counting import count_words, tokenize
 
 
 class WordTotals:
@@ -27,17 +25,14 @@ class WordTotals:
 
     def add(self, load: str, deliveries: DataFrame) -> None:
         """Count one load and merge it in. A repeated or interrupted load counts once."""
-        lines = explode_lines(deliveries.select(utc_day("landed_at").alias("day"), "file_text"))
-        counts = (
-            tokenize(lines)
-            .groupBy("word")
-            .agg(
-                F.count("*").alias("count"),
-                F.min("day").alias("first_day"),
-                F.max("day").alias("last_day"),
-            )
+        dated = deliveries.withColumn("day", utc_day("landed_at"))
+        occurrences = dated.select(
+            F.explode(words_of_text("file_text")).alias("word"),
+            F.lit(1).alias("count"),
+            F.col("day").alias("first_day"),
+            F.col("day").alias("last_day"),
         )
-        self._table.merge(load, counts)
+        self._table.merge(load, occurrences)
 
     def read(self) -> DataFrame:
         """The stored totals."""
@@ -64,7 +59,7 @@ class CurrentWordTotals:
             f"{path}/totals",
             "word STRING, count BIGINT, n_files BIGINT",
             {"count": F.sum, "n_files": F.sum},
-            keep=F.col("count") != 0,
+            keep=(F.col("count") != 0) | (F.col("n_files") != 0),
         )
 
     def add(self, load: str, deliveries: DataFrame) -> None:
@@ -79,34 +74,31 @@ class CurrentWordTotals:
         return self._table.read()
 
     def _journal_entries(self, deliveries: DataFrame) -> DataFrame:
-        offered = _latest_per_path(deliveries, "offered")
-        earlier = self._journal.read(self._JOURNAL).where(F.col("sign") == 1)
-        held = _latest_per_path(earlier.join(offered, "file_path", "left_semi"), "held")
-        is_newer = F.col("held").isNull() | (_age("offered") > _age("held"))
-        signed = F.array(
-            F.col("offered").withField("sign", F.lit(1)), F.col("held").withField("sign", F.lit(-1))
+        earlier = (
+            self._journal.read(self._JOURNAL)
+            .where(F.col("sign") == 1)
+            .join(deliveries.select("file_path").distinct(), "file_path", "left_semi")
         )
+        # Versions compare by these fields in order, so the greatest is the current one.
+        version = F.struct("landed_at", "delivery_id", "file_text")
+        offered, held = F.col("offered"), F.col("held")
+        signed = F.array(offered.withField("sign", F.lit(1)), held.withField("sign", F.lit(-1)))
         return (
-            offered.join(held, "file_path", "left")
-            .where(is_newer)
+            deliveries.unionByName(earlier, allowMissingColumns=True)
+            .groupBy("file_path")
+            .agg(
+                F.max(F.when(F.col("sign").isNull(), version)).alias("offered"),
+                F.max(F.when(F.col("sign").isNotNull(), version)).alias("held"),
+            )
+            .where(held.isNull() | (offered > held))
             .select("file_path", F.inline(signed))
             .where(F.col("sign").isNotNull())
         )
 
 
-def _latest_per_path(deliveries: DataFrame, name: str) -> DataFrame:
-    latest = top_per_group(deliveries, "file_path", [F.desc("landed_at"), F.desc("delivery_id")], 1)
-    return latest.select("file_path", F.struct("landed_at", "delivery_id", "file_text").alias(name))
-
-
-def _age(version: str) -> Column:
-    return F.struct(f"{version}.landed_at", f"{version}.delivery_id")
-
-
 def _signed_counts(entries: DataFrame) -> DataFrame:
-    lines = explode_lines(entries.select("delivery_id", "sign", "file_text"))
-    return (
-        count_words(lines, by=["delivery_id", "sign"])
-        .groupBy("word")
-        .agg(F.sum(F.col("count") * F.col("sign")).alias("count"), F.sum("sign").alias("n_files"))
-    )
+    """One change to `count` for each occurrence, and one to `n_files` for each different word."""
+    words, sign, zero = words_of_text("file_text"), F.col("sign"), F.lit(0)
+    occurrences = entries.select(F.explode(words), sign, zero)
+    holdings = entries.select(F.explode(F.array_distinct(words)), zero, sign)
+    return occurrences.union(holdings).toDF("word", "count", "n_files")
