@@ -13,11 +13,11 @@ from flowtally.functions.text import SPACE
 from flowtally.session import build_session
 from flowtally.sources.files import require_absent
 from flowtally.sources.text import print_lines, to_folder
-from flowtally.streaming.feeds import DEFAULT_PORT, folder_lines, on_wall_clock, socket_lines
+from flowtally.streaming.feeds import DEFAULT_PORT, folder_lines, on_wall_clock
 from flowtally.streaming.replay import run_until_idle
 from flowtally.streaming.sinks import stopping
 from flowtally.streaming.windows import WINDOW
-from flowtally.streaming.word_jobs import start_word_count
+from flowtally.streaming.word_jobs import start_socket_word_count, start_word_count
 from flowtally.words.counting import count_words_in_files
 
 _OUTPUT_HELP = "the folder to write to; without it, results are printed"
@@ -39,12 +39,13 @@ def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream_word_count(spark: SparkSession, options: argparse.Namespace) -> None:
+    counting = {"trim": options.trim, "size": timedelta(seconds=options.window)}
     if options.input is None:
-        lines = socket_lines(spark, options.host, options.port)
+        address = options.host, options.port
+        stream = start_socket_word_count(spark, *address, options.output, **counting)
     else:
-        lines = folder_lines(spark, options.input)
-    size = timedelta(seconds=options.window)
-    stream = start_word_count(on_wall_clock(lines), options.output, trim=options.trim, size=size)
+        feed = on_wall_clock(folder_lines(spark, options.input))
+        stream = start_word_count(feed, options.output, **counting)
     if options.until_idle and options.input is not None:
         run_until_idle(stream)
     else:

@@ -14,12 +14,20 @@ from flowtally.clustering.kmeans import DEFAULT_ROUNDS, as_centres, cluster_sums
 from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.functions.geometry import distance, point
 from flowtally.operators.iteration import check_rounds, iterate
-from flowtally.operators.side_input import SideInput
+from flowtally.operators.side_input import with_side_input
 from flowtally.operators.skew import ShardedRows
 
 # Up to this many centres per group are compared in generated code, and more in a slower loop.
 _UNROLLED_CENTRES = 8
 
+# A model is its centres in order of id. It never has more of them than the start has.
+_MODEL = "sort_array(collect_list(struct(id, x, y, n))) AS centres"
+_FIRST_NEAREST = f"""
+    CASE WHEN array_min(distances) < double('Infinity')
+        THEN element_at(ids, int(array_position(distances, array_min(distances))))
+        ELSE {NO_CLUSTER} END AS cluster_id
+"""
+
 
 def robust_centres(
     points: DataFrame, group: str, rounds: int = DEFAULT_ROUNDS, min_distance: float = 0.001
@@ -50,24 +58,19 @@ def fit_per_group(
 ) -> DataFrame:
     """Run k-means within each group, from the same start centres: group, `id`, `x`, `y`, `n`."""
     check_rounds(rounds)
-    start = SideInput(centres.select("id", "x", "y"))
-    if not start.is_one_block:
-        raise ValueError(f"a group's model can hold at most {start.block_rows} centres")
-    unpacked, nearest = _search_in_own_centres(max(start.count(), 1))
-    label = f"if(nearest.distance < double('Infinity'), nearest.id, {NO_CLUSTER}) AS cluster_id"
-    first_model = start.frame.selectExpr("collect_list(struct(*))").scalar()
+    start = centres.selectExpr("id", "double(x) AS x", "double(y) AS y")
+    unpacked, distances = _distances_to_own_centres(max(start.count(), 1))
 
     def step(placed: ShardedRows, models: DataFrame) -> DataFrame:
         labelled = (
-            placed.join(models.selectExpr(group, *unpacked))
-            .selectExpr(group, "x", "y", f"{nearest} AS nearest")
-            .selectExpr("*", label)
+            placed.join(models.selectExpr(group, "centres.id AS ids", *unpacked))
+            .selectExpr(group, "x", "y", "ids", f"{distances} AS distances")
+            .selectExpr("*", _FIRST_NEAREST)
         )
-        moved = as_centres(cluster_sums(labelled, by=[group]))
-        return moved.groupBy(group).agg(F.expr("collect_list(struct(id, x, y, n)) AS centres"))
+        return as_centres(cluster_sums(labelled, by=[group])).groupBy(group).agg(F.expr(_MODEL))
 
     with _placed(points, group) as placed:
-        models = placed.rows.select(group).distinct().withColumn("centres", first_model)
+        models = with_side_input(placed.rows.select(group).distinct(), start, "centres")
         models = iterate(models, partial(step, placed), rounds)
     return models.select(group, F.inline("centres"))
 
@@ -76,20 +79,15 @@ def _placed(points: DataFrame, group: str) -> AbstractContextManager[ShardedRows
     return ShardedRows.of(points, group, spread_by="point_id").pinned("x", "y")
 
 
-def _search_in_own_centres(k: int) -> tuple[list[str], str]:
-    """SQL that unpacks a model of at most `k` centres, and SQL for a point's nearest of them."""
+def _distances_to_own_centres(k: int) -> tuple[list[str], str]:
+    """SQL that unpacks a model of at most `k` centres, and SQL for a point's distances to them."""
 
-    def candidate(prefix: str) -> str:
-        dx, dy = f"(x - {prefix}x)", f"(y - {prefix}y)"
-        return f"struct(sqrt({dx} * {dx} + {dy} * {dy}) AS distance, {prefix}id AS id)"
+    def to(centre: str) -> str:
+        dx, dy = f"(x - {centre}x)", f"(y - {centre}y)"
+        return f"sqrt({dx} * {dx} + {dy} * {dy})"
 
     if k > _UNROLLED_CENTRES:
-        return ["centres"], f"array_min(transform(centres, centre -> {candidate('centre.')}))"
-    # Where centres have vanished, the last one stands in for the missing places.
-    unpacked = [
-        f"get(centres, least({place}, size(centres) - 1)).{field} AS c{place}_{field}"
-        for place in range(k)
-        for field in ("id", "x", "y")
-    ]
-    candidates = ", ".join(candidate(f"c{place}_") for place in range(k))
-    return unpacked, f"array_min(array({candidates}))"
+        return ["centres"], f"transform(centres, centre -> {to('centre.')})"
+    places = range(k)
+    unpacked = [f"get(centres, {n}).{axis} AS centre{n}_{axis}" for n in places for axis in "xy"]
+    return unpacked, f"array({', '.join(to(f'centre{n}_') for n in places)})"

@@ -42,10 +42,10 @@ def assign_clusters(
     An input that is left out falls back to its built-in collection, which is logged.
     """
     if points is None:
-        logger.warning("No points were given; using the %d built-in points.", len(DEFAULT_POINTS))
+        logger.warning("No points were given; using the built-in points.")
         points = from_collection(spark, DEFAULT_POINTS, "x DOUBLE, y DOUBLE")
     if centres is None:
-        logger.warning("No centres were given; using the %d built-in centres.", len(DEFAULT_CENTRES))
+        logger.warning("No centres were given; using the built-in centres.")
         centres = default_centres(spark)
     return with_nearest(points, fit(points, centres, rounds)).drop("distance")
 

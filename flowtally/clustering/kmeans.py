@@ -70,11 +70,16 @@ def step(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def run_rounds(points: DataFrame, centres: Centres, rounds: int) -> Iterator[SideInput]:
-    """Yield the centres after each round: `id`, `x`, `y` and `n`, the points averaged."""
-    centres = SideInput.of(centres)
+    """Yield the centres after each round: `id`, `x`, `y` and `n`, the points averaged.
+
+    Once a round has changed nothing at all, no later one can, and the points are not read again.
+    """
+    centres, is_fixed = SideInput.of(centres), False
     for _ in range(rounds):
-        moved = as_centres(cluster_sums(with_nearest(points, centres)))
-        centres = SideInput(moved, centres.block_rows)
+        if not is_fixed:
+            sums = cluster_sums(with_nearest(points, centres))
+            before, centres = centres, SideInput(as_centres(sums), centres.block_rows)
+            is_fixed = before.is_one_block and _exactly(before) == _exactly(centres)
         yield centres
 
 
@@ -123,6 +128,11 @@ def save_centres(centres: Centres, path: str) -> None:
     write_delimited(SideInput.of(centres).compact, path, CENTRE)
 
 
+def _exactly(centres: SideInput) -> list[str]:
+    """Centres as text, in which NaN equals NaN."""
+    return sorted(map(repr, centres.rows()))
+
+
 def _has_settled(before: SideInput, after: SideInput, tolerance: float) -> bool:
     n_settled = 0
     for block in before.blocks():

@@ -84,7 +84,7 @@ def with_nearest(
     """
     kept = [quoted(name) for name in rows.columns if name not in (label, distance)]
     best_id, best = "int(null)", "double(null)"
-    for number, block in enumerate(_blocks(centres, coordinates)):
+    for number, block in enumerate(_blocks(rows, centres, coordinates)):
         if number:
             rows = cut_lineage(rows.selectExpr(*kept, f"{best_id} AS _held_id", f"{best} AS _held"))
         search = _search_inline if block.fits_inline else _search_batches
@@ -127,7 +127,7 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
     centres = SideInput.of(centres)
     kept = list(map(quoted, points.columns))
     rows = points.selectExpr("*", "0L AS _n_near", "0L AS _n_finite", "0D AS _sum")
-    for number, block in enumerate(_blocks(centres, PLANE)):
+    for number, block in enumerate(_blocks(points, centres, PLANE)):
         measure = _measure_inline if block.fits_inline else _measure_batches
         rows = measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
             *kept,
@@ -143,8 +143,11 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
     )
 
 
-def _blocks(centres: Centres, coordinates: Sequence[str]) -> Iterator[CentreBlock]:
-    blocks = (CentreBlock.of(rows, coordinates) for rows in SideInput.of(centres).blocks())
+def _blocks(points: DataFrame, centres: Centres, axes: Sequence[str]) -> Iterator[CentreBlock]:
+    centres = SideInput.of(centres)
+    if points.isStreaming and not centres.is_one_block:
+        raise ValueError(f"with over {centres.block_rows} centres, label a stream batch by batch")
+    blocks = (CentreBlock.of(rows, axes) for rows in centres.blocks())
     return (block for block in blocks if len(block.ids))
 
 

@@ -54,7 +54,7 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
         coordinates=("x", "y", "height"),
         other_than="cluster_id",
     )
-    own = clusters.frame.toDF("cluster_id", "n", "mean_x", "mean_y", "deviation")
+    own = clusters.for_join.toDF("cluster_id", "n", "mean_x", "mean_y", "deviation")
     n = F.col("n")
     to_own = squared_distance(point(), point("mean_x", "mean_y")) + F.pow("deviation", 2)
     inside, outside = F.try_divide(to_own * n, n - 1), F.pow("distance", 2)
@@ -72,7 +72,7 @@ def outliers(points: DataFrame, centres: Centres, factor: float = 3.0) -> DataFr
     distance, spread = F.col("distance"), F.col("spread")
     spreads = SideInput(
         labelled.groupBy("cluster_id").agg(F.sqrt(F.avg(distance * distance)).alias("spread"))
-    ).frame
+    ).for_join
     return (
         labelled.join(spreads.where(spread > 0), "cluster_id")
         .where(distance > factor * spread)

@@ -8,7 +8,7 @@ from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.clustering.vectors import cluster_vectors
 from flowtally.operators.ranking import top
 from flowtally.sources.scratch import materialize
-from flowtally.words.counting import count_words
+from flowtally.words.counting import count_words, tokenize
 from flowtally.words.reports import most_frequent_first
 
 
@@ -17,22 +17,22 @@ def file_vectors(lines: DataFrame, n_words: int) -> DataFrame:
 
     A file whose vector would be all zeros has no row.
     """
-    counts = materialize(count_words(lines, by=["file_id"]))
+    # The vocabulary, the rarities and a file's entries each have at most `n_words` elements.
+    vocabulary = top(count_words(lines), most_frequent_first(), n_words)
+    indexes = F.broadcast(vocabulary.selectExpr("word", "rank - 1 AS index"))
+    # All other words count under a null index, so that every file with words has a row.
+    indexed = tokenize(lines).join(indexes, "word", "left")
+    counts = materialize(indexed.groupBy("file_id", "index").count())
     files_with_words = counts.agg(F.count_distinct("file_id")).first()[0]
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("files"))
-    vocabulary = (
-        top(totals, most_frequent_first(), n_words)
-        .where(F.col("files") < files_with_words)
-        .select(
-            "word",
-            (F.col("rank") - 1).alias("index"),
-            F.log(files_with_words / F.col("files")).alias("rarity"),
-        )
+    rarities = (
+        counts.where(F.col("index").isNotNull())
+        .groupBy("index")
+        .agg(F.log(files_with_words / F.count("*")).alias("rarity"))
+        .where(F.col("rarity") > 0)
     )
     weight = F.col("count") * F.col("rarity")
-    # Both the vocabulary and a file's list of entries have at most `n_words` elements.
     return (
-        counts.join(F.broadcast(vocabulary), "word")
+        counts.join(F.broadcast(rarities), "index")
         .groupBy("file_id")
         .agg(
             F.collect_list(F.struct("index", weight.alias("weight"))).alias("entries"),
@@ -50,7 +50,7 @@ def file_vectors(lines: DataFrame, n_words: int) -> DataFrame:
 def group_files_by_topic(
     lines: DataFrame, k: int = 8, n_words: int = 500, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
-    """Each `file_id` with a `cluster_id` from 1 to `k`, or `NO_CLUSTER` if no word sets it apart."""
+    """Each file's `cluster_id`: from 1 to `k`, or `NO_CLUSTER` if no word sets it apart."""
     vectors = materialize(file_vectors(lines, n_words))
     topics = cluster_vectors(vectors, "file_id", n_words, k, rounds).drop("distance")
     files = lines.select("file_id").distinct()

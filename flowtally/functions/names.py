@@ -1,5 +1,13 @@
 """Column names that came from a caller."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(column: Column | str) -> Column:
+    """A column that was given either as an expression or by name."""
+    return F.col(column) if isinstance(column, str) else column
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and backticks in it are taken literally."""

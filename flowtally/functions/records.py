@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowtally.functions.geometry import coordinate
+from flowtally.functions.names import as_column
 
 # Before Java 19, a cast prints some doubles with spare digits (2e23 as 1.9999999999999998E23).
 # Jackson, which is part of every Spark installation, prints the same style with the fewest.
@@ -41,5 +42,4 @@ def assignment_record(cluster_id: Column | str = "cluster_id") -> Column:
 
 
 def _text(value: Column | str) -> Column:
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(column.cast("string"), F.lit("null"))
+    return F.coalesce(as_column(value).cast("string"), F.lit("null"))

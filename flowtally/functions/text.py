@@ -3,9 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowtally.functions.names import as_column
+
 SPACE = " "
 COMMA = ","
 
+# The JVM cuts at these without its regex engine, and they affect no neighbour's lower case.
+PLAIN_DELIMITERS = (SPACE, COMMA)
+
 # Padding is every character up to U+0020: the control characters and the plain space.
 PADDING = "".join(map(chr, range(0x21)))
 
@@ -15,8 +20,7 @@ def words(line: Column | str, delimiters: str = SPACE) -> Column:
     if not delimiters:
         raise ValueError("at least one delimiter is needed")
     lowered = F.lower(line)
-    if delimiters in (SPACE, COMMA):
-        # The JVM splits at one plain character without starting its regex engine.
+    if delimiters in PLAIN_DELIMITERS:
         return F.array_remove(F.split(lowered, delimiters), "")
     code_points = "".join(rf"\x{{{ord(character):x}}}" for character in delimiters)
     return F.regexp_extract_all(lowered, F.lit(f"[^{code_points}]+"), 0)
@@ -34,7 +38,10 @@ def has_words(line: Column | str, delimiters: str = SPACE) -> Column:
 
 def strip_padding(word: Column | str) -> Column:
     """Remove spaces and control characters from both ends. Other Unicode spaces stay."""
-    return F.btrim(word, F.lit(PADDING))
+    word = as_column(word)
+    # Trimming a set of characters is slow, so the first and the last byte are looked at before.
+    is_padded = (word < "!") | (F.substring(word.cast("binary"), -1, 1) < F.lit(b"!"))
+    return F.when(is_padded, F.btrim(word, F.lit(PADDING))).otherwise(word)
 
 
 def drop_carriage_return(line: Column) -> Column:

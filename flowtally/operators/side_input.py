@@ -60,6 +60,11 @@ class SideInput:
         """All rows in no more partitions than blocks, for writing without many tiny files."""
         return self.frame.coalesce(len(self._files) or 1)
 
+    @property
+    def for_join(self) -> DataFrame:
+        """All rows, broadcast if they are one block, and otherwise left to a shuffle join."""
+        return F.broadcast(self.frame) if self.is_one_block else self.frame
+
     def blocks(self) -> Iterator[list[Row]]:
         """Every row exactly once, in at least one block."""
         if self._rows is not None:
@@ -86,6 +91,18 @@ def fits_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> bool:
 
 def collect_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> list[Row]:
     """All rows of a table that has to be seen in one piece, which is refused if too large."""
+    return _checked(table, max_bytes).collect()
+
+
+def with_side_input(
+    rows: DataFrame, side: DataFrame, name: str, max_bytes: int = WHOLE_BYTES
+) -> DataFrame:
+    """Let every row see a whole small table, as a sorted array of structs, empty or not."""
+    whole = _checked(side, max_bytes).selectExpr("sort_array(collect_list(struct(*)))")
+    return rows.withColumn(name, whole.scalar())
+
+
+def _checked(table: DataFrame, max_bytes: int) -> DataFrame:
     if not fits_whole(table, max_bytes):
         raise ValueError(f"a side input is over the limit of {max_bytes} bytes; join it instead")
-    return table.collect()
+    return table

@@ -45,7 +45,14 @@ class ShardedRows:
     def join(self, partners: DataFrame) -> DataFrame:
         """Give each row the other columns of the partner with its key; null is a key too."""
         copies = _with_shard(partners, self.key, F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
-        return self.rows.join(copies.drop(self.key).hint("shuffle_hash"), "_shard").drop("_shard")
+        copies = copies.withColumnsRenamed({self.key: "_their_key", "_shard": "_their_shard"})
+        ours, theirs = F.col(quoted(self.key)), F.col("_their_key")
+        # The key only guards against hash collisions. Unlike `<=>`, this form of the test does not
+        # become a join key, which would make Spark shuffle rows that are already in place.
+        same_key = F.coalesce(ours == theirs, ours.isNull() & theirs.isNull())
+        matches = (F.col("_shard") == F.col("_their_shard")) & same_key
+        joined = self.rows.join(copies.hint("shuffle_hash"), matches)
+        return joined.drop("_shard", "_their_shard", "_their_key")
 
     @contextmanager
     def pinned(self, *columns: str) -> Iterator["ShardedRows"]:
@@ -74,4 +81,6 @@ def _shards_per_key(rows: DataFrame, key: str) -> Column:
 
 def _with_shard(rows: DataFrame, key: str, number: Column) -> DataFrame:
     numbered = rows.select("*", number.alias("_number"))
-    return numbered.selectExpr("* EXCEPT (_number)", f"struct({quoted(key)}, _number) AS _shard")
+    # Combining by xor keeps the shards of one key distinct.
+    shard = f"xxhash64({quoted(key)}) ^ _number AS _shard"
+    return numbered.selectExpr("* EXCEPT (_number)", shard)

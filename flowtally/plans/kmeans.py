@@ -198,7 +198,8 @@ ROBUST_ORIGIN_CENTRES_SQL = f"""
         SELECT step + 1, origin_id, count(*), sum(weight * x) / sum(weight),
             sum(weight * y) / sum(weight)
         FROM (SELECT step, p.origin_id, p.x, p.y, 1 / greatest({sql.distance()}, 0.001) AS weight
-              FROM {sql.USABLE_POINTS} p JOIN steps c ON p.origin_id IS NOT DISTINCT FROM c.origin_id
+              FROM {sql.USABLE_POINTS} p
+              JOIN steps c ON p.origin_id IS NOT DISTINCT FROM c.origin_id
               WHERE step < 10)
         GROUP BY step, origin_id
     )

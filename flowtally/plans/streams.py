@@ -13,7 +13,7 @@ from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import SCHEMAS, centre_set, read_table, table_path, word_list
 from flowtally.streaming import reports, windows, word_jobs
 from flowtally.streaming.backfill import WindowCounts, captured_hours
-from flowtally.streaming.feeds import ARRIVAL, folder_rows, on_wall_clock
+from flowtally.streaming.feeds import ARRIVAL, Feed, folder_rows, on_wall_clock, port_or_default
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
 from flowtally.streaming.replay import Replay, run_until_idle
 from flowtally.streaming.sinks import emitted_lines, start_batches, start_table
@@ -73,7 +73,8 @@ def stream_word_count_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_NAMED_RECORDS_SQL = f"""
-    SELECT window_start, word, count, 'WC{{word=''' || word || ''', count=' || count || '}}' AS record
+    SELECT window_start, word, count,
+        'WC{{word=''' || word || ''', count=' || count || '}}' AS record
     FROM ({WINDOW_WORD_COUNT_SQL})
 """
 
@@ -89,6 +90,25 @@ def stream_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_captured_connection(
+    spark: SparkSession, data_dir: str, port: int | str | None = None
+) -> DataFrame:
+    """What the socket job emits for one port, which is 9999 if it is missing or malformed.
+
+    The lines come from the capture of that port's connections, so nothing is connected to here.
+    `word_jobs.start_socket_word_count` runs the same job on a live connection.
+    """
+    replay = _replay(spark, data_dir)
+    everything = replay.feed()
+    received = everything.rows.where(F.col("port") == port_or_default(port))
+    return replay.run(word_jobs.start_word_count(Feed(received, everything.ticks), _output(spark)))
+
+
+DEFAULT_PORT_WORD_COUNT_SQL = f"""
+    SELECT {_BOUNDS}, word, count(*) AS count FROM {_WORDS} WHERE port = 9999 GROUP BY ALL
+"""
+
+
 def stream_word_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed counts in the folder of a job that is stopped inside a window and resumed."""
     stops = _inside_busiest_window(read_table(spark, data_dir, "feed_lines"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.records import named_record, tuple_record
@@ -12,7 +12,7 @@ from flowtally.functions.utc import HOUR, hour_label, period_start
 from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.user_functions import flat_map
 from flowtally.sources.stored import KeyedTable
-from flowtally.streaming.feeds import ARRIVAL, Feed
+from flowtally.streaming.feeds import ARRIVAL, Feed, on_wall_clock, socket_lines
 from flowtally.streaming.sinks import (
     Running,
     start_printing,
@@ -39,6 +39,20 @@ def start_word_count(
     return start_records(counts, record, output)
 
 
+def start_socket_word_count(
+    spark: SparkSession,
+    host: str = "localhost",
+    port: int | str | None = None,
+    output: str | None = None,
+    *,
+    trim: bool = False,
+    size: timedelta = WINDOW,
+) -> Running:
+    """The same on the wall clock, for the lines of a TCP server; a bad port falls back to 9999."""
+    feed = on_wall_clock(socket_lines(spark, host, port))
+    return start_word_count(feed, output, trim=trim, size=size)
+
+
 def start_custom_word_count(
     feed: Feed,
     output: str,

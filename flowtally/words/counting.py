@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.names import quoted
 from flowtally.functions.records import tuple_record
-from flowtally.functions.text import SPACE, strip_padding, words
+from flowtally.functions.text import PLAIN_DELIMITERS, SPACE, strip_padding, words
 from flowtally.sources.scratch import materialize
 from flowtally.sources.text import LineSink, print_lines, read_lines
 
@@ -21,12 +21,15 @@ def tokenize(
     word. `positions` adds each word's `position` among the words of its line, from 1.
     """
     others = [quoted(name) for name in lines.columns if name != "line_text"]
-    pieces = words("line_text", delimiters)
     if positions:
-        tokens = lines.select(*others, F.posexplode(pieces).alias("position", "word"))
-        tokens = tokens.withColumn("position", F.col("position") + 1)
+        placed = F.posexplode(words("line_text", delimiters)).alias("position", "word")
+        tokens = lines.select(*others, placed).withColumn("position", F.col("position") + 1)
+    elif delimiters in PLAIN_DELIMITERS:
+        # Cutting first lets each ASCII word be lower-cased the fast way, whatever its line holds.
+        pieces = lines.select(*others, F.explode(F.split("line_text", delimiters)).alias("word"))
+        tokens = pieces.where(F.col("word") != "").withColumn("word", F.lower("word"))
     else:
-        tokens = lines.select(*others, F.explode(pieces).alias("word"))
+        tokens = lines.select(*others, F.explode(words("line_text", delimiters)).alias("word"))
     return tokens.withColumn("word", strip_padding("word")) if trim else tokens
 
 

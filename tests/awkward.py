@@ -22,8 +22,9 @@ MIDNIGHT = datetime(2024, 3, 10, tzinfo=UTC)
 _WORDS = [
     *["the"] * 12,
     *("The", "cat", "CAT", "cat,", "cat.", "hat", "a|b", "a\\b", "a\tb", "a\rb", "it's", '"q"'),
-    *("ÉTÉ", "été", "été", "Straße", "ЖУК", "ΑΛΦΑ", "词", "Ａ", "～", "😀", "null"),
-    *("", "", " ", "\t", " x ", "\x01y\x1f", " ", "　z", "p q", "a，b", "%s", "\\N"),
+    *("ÉTÉ", "été", "e\N{COMBINING ACUTE ACCENT}", "Straße", "ЖУК", "ΑΛΦΑ", "null", "%s", "\\N"),
+    *("词", "Ａ", "～", "😀", "a，b", "", "", " ", "\t", " x ", "\x01y\x1f"),
+    *("\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}z", "p\N{LINE SEPARATOR}q"),
 ]
 _NUMBERS = ["1", "-2.5", "+3.", ".5", "1e1", "2.5E-1", "007", "40.25", "-38.5", "-0.0"]
 _ODD_POINT_LINES = [
@@ -98,7 +99,7 @@ def _text_files(chance):
     ]
     return [
         *rows,
-        (50, "marked", at(0), "﻿marked start\n"),
+        (50, "marked", at(0), "\N{BYTE ORDER MARK}marked start\n"),
         (51, "gone", at(-5), "vanishing"),
         (52, "gone", at(5), None),
         (53, "blank", at(5), "\n"),
@@ -144,8 +145,8 @@ def _points(chance):
         placed += [(chance.gauss(x, 6), chance.gauss(y, 6), given) for given in labels]
     times = [at(-1e-6), at(0), at(3599.999999), at(3600), at(3 * 86400)]
     rows = [
-        (number - 3, chance.choice([1, 1, 1, None, -4, 10 + number % 9]), chance.choice(times), *rest)
-        for number, rest in enumerate(chance.sample(placed, len(placed)))
+        (n - 3, chance.choice([1, 1, 1, None, -4, 10 + n % 9]), chance.choice(times), *rest)
+        for n, rest in enumerate(chance.sample(placed, len(placed)))
     ]
     return [*rows, (900, 50, at(0), 7.0, 8.0, None), (901, 51, at(86400), NAN, NAN, "lost")]
 
@@ -177,7 +178,7 @@ def _centroids(chance):
 def _centroid_lines(chance):
     files = {
         "start.txt": ["+1 5 5", "002 -30 -30", "", None, "2 30 -3e1", "-7 5.0E5 0", "id x y"],
-        "edge ids.txt": ["2147483647 1 2", "2147483648 1 2", "-2147483648 NaN -Infinity", "1.0 1 2"],
+        "i d.txt": ["2147483647 1 2", "2147483648 1 2", "-2147483648 NaN -Infinity", "1.0 1 2"],
         "broken.txt": [None if text is None else f"1 {text}" for text in _ODD_POINT_LINES],
     }
     return [(file, no, text) for file, texts in files.items() for no, text in enumerate(texts, 1)]

@@ -12,7 +12,9 @@ QUERIES = [
     function
     for module in (clusters, files, kmeans, streams, user_functions, words)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"] and name[0] != "_"
+    if function.__module__ == module.__name__
+    and not name.startswith("_")
+    and "data_dir" in inspect.signature(function).parameters
 ]
 
 # These report on the whole table or on each round, and so have rows whatever the data.

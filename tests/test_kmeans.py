@@ -40,6 +40,11 @@ def test_the_rules_of_a_round(points, centres, positions, start, expected):
     assert_same_rows(kmeans.fit(points(*positions), centres(*start), rounds=2), expected)
 
 
+def test_rounds_after_a_fixed_point_cost_nothing(points, centres):
+    rounds = list(kmeans.run_rounds(points((0, 0), (2, 0), (None, 1)), centres((1, 5, 5)), 1000))
+    assert len(rounds) == 1000 and rounds[-1] is rounds[1]
+
+
 def test_a_fit_needs_a_round(points, centres):
     with pytest.raises(ValueError, match="at least one round"):
         kmeans.fit(points((0, 0)), centres((1, 0, 0)), rounds=0)
@@ -64,7 +69,8 @@ def test_a_fit_that_runs_out_of_rounds_says_so(points, centres):
 
 
 def test_saved_centres_start_a_later_fit(spark, awkward_dir, tmp_path):
-    points, start = read_table(spark, awkward_dir, "points"), centre_set(spark, awkward_dir, "small")
+    points = read_table(spark, awkward_dir, "points")
+    start = centre_set(spark, awkward_dir, "small")
     kmeans.save_centres(kmeans.fit(points, start, 1), f"{tmp_path}/centres")
     continued = kmeans.fit(points, read_delimited(spark, f"{tmp_path}/centres", CENTRE), 1)
     assert_same_rows(continued, kmeans.fit(points, start, 2))
@@ -72,7 +78,8 @@ def test_saved_centres_start_a_later_fit(spark, awkward_dir, tmp_path):
 
 def test_a_resumed_fit_repeats_only_a_half_written_round(spark, awkward_dir, cloud, tmp_path):
     start, saved = centre_set(spark, awkward_dir, "small"), tmp_path / "stopped"
-    assert fit_resumably(cloud, start, str(saved), 4, stop_after=3).agg(F.max("round")).first()[0] == 3
+    stopped = fit_resumably(cloud, start, str(saved), 4, stop_after=3)
+    assert stopped.agg(F.max("round")).first()[0] == 3
     marker = next(saved.glob("round-000003/*/_SUCCESS"))
     marker.unlink()
     resumed = fit_resumably(cloud, start.limit(0), str(saved), 4)
@@ -111,7 +118,8 @@ def test_only_the_missing_input_falls_back(spark, points, caplog):
 
 @pytest.mark.parametrize("set_name", ["main", "trial_c", "missing"])
 def test_each_group_is_fitted_as_if_it_were_alone(spark, awkward_dir, cloud, set_name):
-    start, rows, expected = plain.centre_set(awkward_dir, set_name), plain.usable_rows(awkward_dir), []
+    start, rows = plain.centre_set(awkward_dir, set_name), plain.usable_rows(awkward_dir)
+    expected = []
     for origin in {row.origin_id for row in rows}:
         own = [(row.x, row.y) for row in rows if row.origin_id == origin]
         expected += [(origin, label, *position) for label, position in plain.lloyd(own, start, 3)]
@@ -138,7 +146,8 @@ def test_seeding_stops_when_positions_run_out(points):
 
 def test_silhouettes_of_lone_points_and_lone_clusters_are_zero(points, centres):
     three = points((0, 0), (0, 0), (9, 9))
-    assert_same_rows(reports.silhouettes(three, centres((1, 0, 0), (2, 9, 9))), [(1, 2, 1), (2, 1, 0)])
+    two_clusters = reports.silhouettes(three, centres((1, 0, 0), (2, 9, 9)))
+    assert_same_rows(two_clusters, [(1, 2, 1), (2, 1, 0)])
     assert_same_rows(reports.silhouettes(three, centres((1, 0, 0))), [(1, 3, 0)])
 
 

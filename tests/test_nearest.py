@@ -87,7 +87,8 @@ POSITIONS = st.lists(st.tuples(COORDINATES, COORDINATES), min_size=8, max_size=8
 @given(POSITIONS, POSITIONS, st.sampled_from([1.0, 1e-160, 1e-12]))
 def test_the_index_agrees_with_measuring_everything(positions, spots, scale):
     batch, centres = np.array(positions + spots) * scale, np.array(spots) * scale
-    np.testing.assert_array_equal(PlaneIndex(centres).nearest(batch), nearest_of_all(batch, centres))
+    found = PlaneIndex(centres).nearest(batch)
+    np.testing.assert_array_equal(found, nearest_of_all(batch, centres))
 
 
 def test_close_calls_in_many_dimensions_are_measured_directly():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.iteration import iterate
 from flowtally.operators.keyed import group_sum
 from flowtally.operators.ranking import rank_all
-from flowtally.operators.side_input import SideInput, collect_whole
+from flowtally.operators.side_input import SideInput, collect_whole, with_side_input
 from flowtally.operators.skew import ShardedRows
 from tests.comparing import assert_same_rows
 
@@ -42,6 +42,12 @@ def test_a_side_input_needed_whole_is_measured_in_bytes(lines):
         collect_whole(lines("x" * 2000), max_bytes=1000)
 
 
+@pytest.mark.parametrize("texts", [[], ["b", "a", "b"]])
+def test_every_row_sees_a_whole_side_input_and_stays_one_row(spark, lines, texts):
+    seen = with_side_input(spark.range(3), lines(*texts), "side").select("id", "side.line_text")
+    assert_same_rows(seen, [(number, sorted(texts)) for number in range(3)])
+
+
 @pytest.mark.parametrize("hot_key", ["7", "null"])
 def test_a_hot_key_is_spread_over_all_tasks_and_loses_no_row(spark, hot_key):
     rows = spark.range(30_000).selectExpr("id", f"if(id < 20000, {hot_key}, id % 500) AS key")

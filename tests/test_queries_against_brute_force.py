@@ -26,8 +26,8 @@ def assert_measured_on_all_points(result, points):
     """Returns the total error of centres whose `n` and `sse` have been found right."""
     centres = {row.cluster_id: (row.x, row.y) for row in result}
     expected = [
-        (label, *centres[label], len(members), sum(plain.squared(p, centres[label]) for p in members))
-        for label, members in plain.clusters(points, list(centres.items())).items()
+        (label, *centres[label], len(own), sum(plain.squared(p, centres[label]) for p in own))
+        for label, own in plain.clusters(points, list(centres.items())).items()
     ]
     assert_same_rows(result, expected)
     return sum(row.sse for row in result)
@@ -56,9 +56,10 @@ def test_frequent_word_estimates(spark, data_dir):
 
 def test_word_lookups(spark, data_dir):
     truth = archive_counts(data_dir)[None]
-    entries = [row.word for row in plain.rows_of(data_dir, "word_lists") if row.list_name == "watch"]
+    entries = [e.word for e in plain.rows_of(data_dir, "word_lists") if e.list_name == "watch"]
+    watched = {entry.lower() for entry in entries if entry is not None}
     result = words.approx_word_lookup(spark, data_dir).collect()
-    assert sorted(row.word for row in result) == sorted({e.lower() for e in entries if e is not None})
+    assert sorted(row.word for row in result) == sorted(watched)
     assert {row.n_words for row in result} == {truth.total()}
     excess = [row.estimate - truth[row.word] for row in result]
     assert min(excess) >= 0
@@ -158,7 +159,8 @@ def test_self_seeded_fit_is_as_good_as_the_centres_in_use(spark, data_dir):
     result = sorted(kmeans.kmeans_self_seeded(spark, data_dir).collect(), key=lambda row: row[1:3])
     k = len({position for _, position in in_use})
     assert [row.cluster_id for row in result] == list(range(1, k + 1))
-    assert assert_measured_on_all_points(result, points) <= 1.15 * plain.squared_error(points, in_use)
+    error = assert_measured_on_all_points(result, points)
+    assert error <= 1.15 * plain.squared_error(points, in_use)
 
 
 def test_farthest_first_seeds(spark, data_dir):
@@ -183,7 +185,8 @@ def test_file_topics_cost_no_more_than_plain_kmeans(spark, data_dir):
     vectors = weights[non_zero] / np.linalg.norm(weights[non_zero], axis=1, keepdims=True)
 
     def cost(labels):
-        return sum(vectors[labels == c].var(axis=0).sum() * (labels == c).sum() for c in set(labels))
+        groups = (vectors[labels == label] for label in set(labels))
+        return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
     centres = vectors[:8]
     for _ in range(10):

@@ -59,6 +59,7 @@ STATEMENTS = {
     streams.stream_word_count_trim: streams.WINDOW_TRIMMED_WORD_COUNT_SQL,
     streams.stream_emitted_lines: streams.EMITTED_LINES_SQL,
     streams.stream_word_count_named: streams.WINDOW_NAMED_RECORDS_SQL,
+    streams.stream_captured_connection: streams.DEFAULT_PORT_WORD_COUNT_SQL,
     streams.stream_word_count_restart: streams.WINDOW_WORD_COUNT_SQL,
     streams.stream_word_count_event_time: streams.EVENT_TIME_WORD_COUNT_SQL,
     streams.stream_late_corrections: streams.CORRECTED_WORD_COUNT_SQL,

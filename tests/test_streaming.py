@@ -192,7 +192,8 @@ def test_the_wall_clock_closes_an_idle_window_and_drops_its_state(spark, tmp_pat
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines/a.txt").write_bytes(b"a,b\r\na\n")
     feed = on_wall_clock(folder_lines(spark, str(tmp_path / "lines")))
-    stream = start_table(windows.windowed_word_count(feed.timed(), size=timedelta(seconds=1)), output)
+    counts = windows.windowed_word_count(feed.timed(), size=timedelta(seconds=1))
+    stream = start_table(counts, output)
     assert_same_rows(run_until_idle(stream).select("word", "count"), [("a", 2), ("b", 1)])
     states = [batch.stateOperators for batch in stream.query.recentProgress if batch.stateOperators]
     assert (states[0][0].numRowsTotal, states[-1][0].numRowsTotal) == (2, 0)
@@ -200,7 +201,7 @@ def test_the_wall_clock_closes_an_idle_window_and_drops_its_state(spark, tmp_pat
 
 @pytest.mark.parametrize(
     ("given", "port"),
-    [(8888, 8888), ("+80", 80), (None, 9999), ("", 9999), ("8o", 9999), ("-1", 9999), (70000, 9999)],
+    [(8888, 8888), ("+80", 80), *((bad, 9999) for bad in (None, "", "8o", "-1", 70000))],
 )
 def test_a_missing_or_malformed_port_falls_back(given, port):
     assert port_or_default(given) == port
@@ -258,7 +259,7 @@ def test_every_labelled_point_is_stored_once(spark, centres, tmp_path, output):
     assert_same_rows(points, [(at(0), 3, 4, 1, 5), (at(1), None, 0, -1, None)])
 
 
-def test_a_day_moves_the_centres_once_and_only_when_it_is_complete(spark, centres, tmp_path, output):
+def test_a_day_moves_the_centres_once_and_only_when_complete(spark, centres, tmp_path, output):
     producer, day = Producer(spark, tmp_path / "input", POINTS), 86_400
 
     def history():
