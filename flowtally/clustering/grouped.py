@@ -4,29 +4,24 @@ The models grow in number with the data, so they stay in a distributed table. Th
 placed once, with large groups cut into shards, and from then on only models and sums move.
 """
 
+import math
 from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.clustering import unrolled
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS, as_centres, cluster_sums
-from flowtally.clustering.nearest import NO_CLUSTER
+from flowtally.clustering.nearest import NO_CLUSTER, PLANE
+from flowtally.clustering.unrolled import centre_column
 from flowtally.functions.geometry import distance, point
 from flowtally.operators.iteration import check_rounds, iterate
 from flowtally.operators.side_input import with_side_input
 from flowtally.operators.skew import ShardedRows
 
-# Up to this many centres per group are compared in generated code, and more in a slower loop.
-_UNROLLED_CENTRES = 8
-
-# A model is its centres in order of id. It never has more of them than the start has.
+# A model is a group's centres in order of id. It never has more of them than the start has.
 _MODEL = "sort_array(collect_list(struct(id, x, y, n))) AS centres"
-_FIRST_NEAREST = f"""
-    CASE WHEN array_min(distances) < double('Infinity')
-        THEN element_at(ids, int(array_position(distances, array_min(distances))))
-        ELSE {NO_CLUSTER} END AS cluster_id
-"""
 
 
 def robust_centres(
@@ -59,15 +54,11 @@ def fit_per_group(
     """Run k-means within each group, from the same start centres: group, `id`, `x`, `y`, `n`."""
     check_rounds(rounds)
     start = centres.selectExpr("id", "double(x) AS x", "double(y) AS y")
-    unpacked, distances = _distances_to_own_centres(max(start.count(), 1))
+    k = max(start.count(), 1)
 
     def step(placed: ShardedRows, models: DataFrame) -> DataFrame:
-        labelled = (
-            placed.join(models.selectExpr(group, "centres.id AS ids", *unpacked))
-            .selectExpr(group, "x", "y", "ids", f"{distances} AS distances")
-            .selectExpr("*", _FIRST_NEAREST)
-        )
-        return as_centres(cluster_sums(labelled, by=[group])).groupBy(group).agg(F.expr(_MODEL))
+        sums = cluster_sums(_label_by_own_model(placed, models, k), by=[group])
+        return as_centres(sums).groupBy(group).agg(F.expr(_MODEL))
 
     with _placed(points, group) as placed:
         models = with_side_input(placed.rows.select(group).distinct(), start, "centres")
@@ -79,15 +70,23 @@ def _placed(points: DataFrame, group: str) -> AbstractContextManager[ShardedRows
     return ShardedRows.of(points, group, spread_by="point_id").pinned("x", "y")
 
 
-def _distances_to_own_centres(k: int) -> tuple[list[str], str]:
-    """SQL that unpacks a model of at most `k` centres, and SQL for a point's distances to them."""
+def _label_by_own_model(placed: ShardedRows, models: DataFrame, k: int) -> DataFrame:
+    """Give each point the `cluster_id` of the nearest of its group's at most `k` centres."""
+    if k * len(PLANE) > unrolled.MAX_COORDINATES:
+        return placed.join(models).withColumn("cluster_id", _nearest_by_looping("centres"))
+    ids = [f"_id{place}" for place in range(k)]
+    fields = [f"get(centres, {place}).id AS {name}" for place, name in enumerate(ids)] + [
+        f"coalesce(get(centres, {place}).{name}, double('NaN')) AS {centre_column(place, axis)}"
+        for place in range(k)
+        for axis, name in enumerate(PLANE)
+    ]
+    found = unrolled.search(placed.join(models.selectExpr(placed.key, *fields)), ids, PLANE)
+    return found.selectExpr("*", f"coalesce(_found_id, {NO_CLUSTER}) AS cluster_id")
+
 
-    def to(centre: str) -> str:
-        dx, dy = f"(x - {centre}x)", f"(y - {centre}y)"
-        return f"sqrt({dx} * {dx} + {dy} * {dy})"
+def _nearest_by_looping(centres: str) -> Column:
+    def measure(centre: Column) -> Column:
+        gap = distance(point(), point(centre.x, centre.y))
+        return F.when(gap < math.inf, F.struct(gap.alias("distance"), centre.id.alias("id")))
 
-    if k > _UNROLLED_CENTRES:
-        return ["centres"], f"transform(centres, centre -> {to('centre.')})"
-    places = range(k)
-    unpacked = [f"get(centres, {n}).{axis} AS centre{n}_{axis}" for n in places for axis in "xy"]
-    return unpacked, f"array({', '.join(to(f'centre{n}_') for n in places)})"
+    return F.coalesce(F.array_min(F.transform(centres, measure)).id, F.lit(NO_CLUSTER))

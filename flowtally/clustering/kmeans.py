@@ -18,7 +18,6 @@ from flowtally.clustering.nearest import Centres, with_nearest
 from flowtally.functions.geometry import divide, is_usable
 from flowtally.operators.iteration import check_rounds
 from flowtally.operators.side_input import SideInput
-from flowtally.operators.skew import use_all_cores
 from flowtally.sources.delimited import CENTRE, write_delimited
 from flowtally.sources.scratch import cached
 
@@ -39,7 +38,7 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 def cached_coordinates(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """Just `x` and `y`, cached for the length of a fit."""
-    return cached(use_all_cores(points.select("x", "y")))
+    return cached(points.select("x", "y"))
 
 
 def cluster_sums(labelled: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:

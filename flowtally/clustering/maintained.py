@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.clustering.kmeans import DEFAULT_ROUNDS, fit, with_means
+from flowtally.clustering.kmeans import with_means
 from flowtally.clustering.nearest import Centres, clustered, with_nearest
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.stored import KeyedTable, newest
@@ -33,34 +33,28 @@ class ClusterTotals:
 
 
 class PointLabels:
-    """The `cluster_id` of every `point_id`, to which a refit adds only what it changes."""
-
-    _FIRST_LOAD = "before-first-refit"
+    """The `cluster_id` of every `point_id` under the centres in use."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "point_id BIGINT, cluster_id INT"
         self._table = KeyedTable(spark, path, schema, {"cluster_id": newest}, small_loads=True)
 
-    def refit(
-        self, name: str, points: DataFrame, centres: Centres, rounds: int = DEFAULT_ROUNDS
-    ) -> DataFrame:
-        """Refit from the centres in use, and merge the labels that differ from the stored ones.
+    def add(self, load: str, points: DataFrame, centres: Centres) -> None:
+        """Label one load of points by the centres in use. A repeated load changes nothing."""
+        self._table.merge(load, with_nearest(points, centres), unique_keys=True)
+
+    def relabel(self, load: str, points: DataFrame, old: Centres, new: Centres) -> DataFrame:
+        """Switch the stored points from the `old` centres to the `new`, as one more load.
 
-        Returns how many points, `n`, went from each `old_id` to each `new_id`. Repeating a refit
-        of the same name changes nothing.
+        Only changed labels are merged. They are found by labelling each point twice in one scan,
+        which is far cheaper than joining all points to the table. Returns how many points, `n`,
+        went from each `old_id` to each `new_id`.
         """
-        old = SideInput.of(centres)
-        new = SideInput(fit(points, old, rounds))
-        self._table.merge(self._FIRST_LOAD, _labels(points, old))
-        changed = _labels(points, new).join(self.read(), ["point_id", "cluster_id"], "left_anti")
-        self._table.merge(name, changed)
         both = with_nearest(with_nearest(points, old, label="old_id"), new, label="new_id")
+        changed = both.where(F.col("old_id") != F.col("new_id"))
+        self._table.merge(load, changed.withColumnRenamed("new_id", "cluster_id"), unique_keys=True)
         return both.groupBy("old_id", "new_id").agg(F.count("*").alias("n"))
 
     def read(self) -> DataFrame:
         """The stored labels."""
         return self._table.read()
-
-
-def _labels(points: DataFrame, centres: Centres) -> DataFrame:
-    return with_nearest(points, centres).select("point_id", "cluster_id")

@@ -2,13 +2,12 @@
 
 The way depends on the number of centres, and all ways give the same result:
 
-- a few dozen are compiled into the stage that reads the rows;
-- up to a side input's block size are searched in Arrow batches;
+- a few dozen are compiled into the stage that reads the rows (`unrolled`);
+- up to a side input's block size are searched in Arrow batches (`search`);
 - more are taken a block at a time, with each row carrying its result so far.
 """
 
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,13 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowtally.clustering.search import (
-    PlaneIndex,
-    as_matrix,
-    distance_matrix,
-    nearest_of_all,
-    row_blocks,
-)
+from flowtally.clustering import search, unrolled
 from flowtally.functions.names import quoted
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.scratch import cut_lineage
@@ -33,13 +26,10 @@ Centres = DataFrame | SideInput
 # The label of a point that has no centre at a finite distance.
 NO_CLUSTER = -1
 
-# The most centre coordinates that go into generated code. More would push a method over the 8,000
-# bytes beyond which the JVM does not compile it.
-INLINE_COORDINATES = 64
-
 PLANE = ("x", "y")
-_INFINITY = "double('Infinity')"
-_BETTER_OF_FOUND_AND_HELD = (
+
+# The id and the distance of the nearer of two centres: one held from earlier blocks, one just found.
+_NEARER = (
     "if(_held IS NULL OR _found < _held OR (_found = _held AND _found_id < _held_id),"
     " _found_id, _held_id)",
     "least(_found, _held)",
@@ -62,9 +52,9 @@ class CentreBlock(NamedTuple):
         return cls(ids[finite], positions[finite])
 
     @property
-    def fits_inline(self) -> bool:
+    def can_unroll(self) -> bool:
         """Whether the block is small enough for generated code."""
-        return self.positions.size <= INLINE_COORDINATES
+        return self.positions.size <= unrolled.MAX_COORDINATES
 
 
 def with_nearest(
@@ -87,9 +77,8 @@ def with_nearest(
     for number, block in enumerate(_blocks(rows, centres, coordinates)):
         if number:
             rows = cut_lineage(rows.selectExpr(*kept, f"{best_id} AS _held_id", f"{best} AS _held"))
-        search = _search_inline if block.fits_inline else _search_batches
-        rows = search(rows, block, coordinates, other_than)
-        best_id, best = _BETTER_OF_FOUND_AND_HELD if number else ("_found_id", "_found")
+        rows = _search(rows, block, coordinates, other_than)
+        best_id, best = _NEARER if number else ("_found_id", "_found")
     return rows.selectExpr(
         *kept,
         f"coalesce({best_id}, {NO_CLUSTER}) AS {quoted(label)}",
@@ -126,20 +115,19 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
     """
     centres = SideInput.of(centres)
     kept = list(map(quoted, points.columns))
-    rows = points.selectExpr("*", "0L AS _n_near", "0L AS _n_finite", "0D AS _sum")
+    rows = points.selectExpr("*", "0L AS n_near", "0L AS _n_finite", "0D AS _total")
     for number, block in enumerate(_blocks(points, centres, PLANE)):
-        measure = _measure_inline if block.fits_inline else _measure_batches
-        rows = measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
+        rows = _measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
             *kept,
-            "_n_near + bigint(_block_near) AS _n_near",
-            "_n_finite + bigint(_block_finite) AS _n_finite",
-            "_sum + _block_sum AS _sum",
+            "n_near + bigint(_near) AS n_near",
+            "_n_finite + bigint(_finite) AS _n_finite",
+            "_total + _finite_sum AS _total",
         )
     return rows.selectExpr(
         *kept,
         f"{centres.count()}L AS n_centres",
-        "_n_near AS n_near",
-        "try_divide(_sum, _n_finite) AS mean_distance",
+        "n_near",
+        "try_divide(_total, _n_finite) AS mean_distance",
     )
 
 
@@ -151,115 +139,49 @@ def _blocks(points: DataFrame, centres: Centres, axes: Sequence[str]) -> Iterato
     return (block for block in blocks if len(block.ids))
 
 
-def _generated(columns: Mapping[str, str]) -> str:
-    """SQL that adds columns through a one-row generator, which the optimizer leaves in one piece.
-
-    That has three effects. Constants stay out of the generated code, so all k-means rounds share
-    one compiled class. Results are not copied into later filters and computed again. And each
-    generator gets a method of its own, which keeps methods small enough for the JVM to compile.
-    """
-    return f"inline(array(struct({', '.join(columns.values())}))) AS ({', '.join(columns)})"
-
-
-def _inline_distances(
-    rows: DataFrame, block: CentreBlock, coordinates: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """Give the rows a block's coordinates as columns, and return SQL for each centre's distance."""
-    width = len(coordinates)
-    values = block.positions.ravel().tolist()
-    constants = _generated({f"_c{place}": f"{value!r}D" for place, value in enumerate(values)})
-    own = (
-        f"coalesce(double({quoted(name)}), double('NaN')) AS _p{axis}"
-        for axis, name in enumerate(coordinates)
-    )
-    distances = []
-    for centre in range(len(block.ids)):
-        deltas = (f"(_p{axis} - _c{centre * width + axis})" for axis in range(width))
-        distances.append("sqrt(" + " + ".join(f"{delta} * {delta}" for delta in deltas) + ")")
-    return rows.selectExpr("*", *own, constants), distances
-
-
-def _search_inline(
-    rows: DataFrame, block: CentreBlock, coordinates: Sequence[str], other_than: str | None
-) -> DataFrame:
-    kept = list(map(quoted, rows.columns))
-    rows, distances = _inline_distances(rows, block, coordinates)
-    if other_than:
-        distances = [
-            f"if({quoted(other_than)} <=> {centre_id}, {_INFINITY}, {distance})"
-            for centre_id, distance in zip(block.ids, distances)
-        ]
-    ids = ", ".join(map(str, block.ids))
-    first_id = f"element_at(array({ids}), int(array_position(_distances, _least)))"
-    found = {
-        "_found_id": f"if(_least < {_INFINITY}, {first_id}, null)",
-        "_found": f"if(_least < {_INFINITY}, _least, null)",
-    }
-    return (
-        rows.selectExpr(*kept, f"array({', '.join(distances)}) AS _distances")
-        .selectExpr("*", "array_min(_distances) AS _least")
-        .selectExpr(*kept, _generated(found))
-    )
-
-
-def _search_batches(
+def _search(
     rows: DataFrame, block: CentreBlock, coordinates: Sequence[str], other_than: str | None
 ) -> DataFrame:
+    """Add the nearest centre of one block as `_found_id`, and its distance as `_found`."""
     ids, positions = block
+    if block.can_unroll:
+        with_centres = unrolled.with_centre_columns(rows, positions)
+        return unrolled.search(with_centres, ids, coordinates, other_than)
+
     width = len(coordinates)
-    tree = PlaneIndex(positions) if width == len(PLANE) and not other_than else None
+    tree = search.PlaneIndex(positions) if width == len(PLANE) and not other_than else None
 
     @F.arrow_udf("_found_id INT, _found DOUBLE")
-    def search(*columns: pa.Array) -> pa.Array:
-        values = as_matrix(columns)
+    def search_batch(*columns: pa.Array) -> pa.Array:
+        points = search.as_matrix(columns[:width])
         if tree:
-            index, distance = tree.nearest(values)
+            index, distance = tree.nearest(points)
         elif other_than:
-            index, distance = nearest_of_all(values[:, :width], positions, ids, values[:, width])
+            barred = columns[width].to_numpy(zero_copy_only=False)
+            index, distance = search.nearest_of_all(points, positions, ids, barred)
         else:
-            index, distance = nearest_of_all(values, positions)
+            index, distance = search.nearest_of_all(points, positions)
         return pa.StructArray.from_arrays(
             [ids[index], distance], ["_found_id", "_found"], mask=pa.array(np.isinf(distance))
         )
 
     inputs = [*coordinates, other_than] if other_than else coordinates
-    return _with_fields(rows, search(*map(quoted, inputs)))
-
-
-def _measure_inline(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:
-    kept = list(map(quoted, rows.columns))
-    rows, distances = _inline_distances(rows, block, PLANE)
-    names = [f"_d{place}" for place in range(len(distances))]
-    rows = rows.selectExpr(*kept, _generated(dict(zip(names, distances))))
-    terms = {
-        "_block_near": f"if({{0}} <= {min(float(radius), sys.float_info.max)!r}D, 1D, 0D)",
-        "_block_finite": f"if({{0}} < {_INFINITY}, 1D, 0D)",
-        "_block_sum": f"if({{0}} < {_INFINITY}, {{0}}, 0D)",
-    }
-    for total, term in terms.items():
-        rows = rows.selectExpr("*", _generated({total: " + ".join(map(term.format, names))}))
-    return rows
+    return _with_fields(rows, search_batch(*map(quoted, inputs)))
 
 
-def _measure_batches(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:
+def _measure(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:
+    """Add how many centres of one block are `_near`, and the count and sum of finite distances."""
     positions = block.positions
+    if block.can_unroll:
+        with_centres = unrolled.with_centre_columns(rows, positions)
+        return unrolled.measure(with_centres, len(positions), PLANE, radius)
 
-    @F.arrow_udf("_block_near BIGINT, _block_finite BIGINT, _block_sum DOUBLE")
-    def measure(x: pa.Array, y: pa.Array) -> pa.Array:
-        points = as_matrix([x, y])
-        n_near, n_finite = np.zeros((2, len(points)), np.int64)
-        total = np.zeros(len(points))
-        for part in row_blocks(len(points), len(positions)):
-            distances = distance_matrix(points[part], positions)
-            finite = np.isfinite(distances)
-            n_near[part] = (finite & (distances <= radius)).sum(axis=1)
-            n_finite[part] = finite.sum(axis=1)
-            total[part] = distances.sum(axis=1, where=finite)
-        return pa.StructArray.from_arrays(
-            [n_near, n_finite, total], ["_block_near", "_block_finite", "_block_sum"]
-        )
+    @F.arrow_udf("_near BIGINT, _finite BIGINT, _finite_sum DOUBLE")
+    def measure_batch(x: pa.Array, y: pa.Array) -> pa.Array:
+        totals = search.distance_totals(search.as_matrix([x, y]), positions, radius)
+        return pa.StructArray.from_arrays(totals, ["_near", "_finite", "_finite_sum"])
 
-    return _with_fields(rows, measure(*PLANE))
+    return _with_fields(rows, measure_batch(*PLANE))
 
 
 def _with_fields(rows: DataFrame, record: Column) -> DataFrame:

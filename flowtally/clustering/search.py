@@ -30,14 +30,6 @@ def distance_matrix(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
-def row_blocks(n_points: int, n_centres: int) -> list[slice]:
-    """Ranges of points whose distances to all centres fit in one block; none without centres."""
-    if not n_centres:
-        return []
-    size = max(1, _BLOCK_DISTANCES // n_centres)
-    return [slice(start, start + size) for start in range(0, n_points, size)]
-
-
 def nearest_of_all(
     points: np.ndarray,
     centres: np.ndarray,
@@ -46,7 +38,7 @@ def nearest_of_all(
 ) -> Found:
     """Measure every centre; given `ids`, every centre but those of the id barred for a point."""
     index, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
-    for rows in row_blocks(len(points), len(centres)):
+    for rows in _row_blocks(len(points), len(centres)):
         matrix = distance_matrix(points[rows], centres)
         if ids is not None:
             matrix[barred_ids[rows, None] == ids] = np.inf
@@ -54,6 +46,19 @@ def nearest_of_all(
     return index, np.fmin(distance, np.inf)
 
 
+def distance_totals(points: np.ndarray, centres: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Per point: the centres within `radius`, and the count and sum of its finite distances."""
+    n_near, n_finite = np.zeros((2, len(points)), np.int64)
+    total = np.zeros(len(points))
+    for rows in _row_blocks(len(points), len(centres)):
+        distances = distance_matrix(points[rows], centres)
+        finite = np.isfinite(distances)
+        n_near[rows] = (finite & (distances <= radius)).sum(axis=1)
+        n_finite[rows] = finite.sum(axis=1)
+        total[rows] = distances.sum(axis=1, where=finite)
+    return [n_near, n_finite, total]
+
+
 def nearest_in_many_dimensions(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The nearest centre's row, found by one matrix product; close calls are measured directly."""
     with np.errstate(over="ignore", invalid="ignore"):
@@ -153,6 +158,14 @@ def _squared_length(vectors: np.ndarray) -> np.ndarray:
     return vectors[0] * vectors[0] + vectors[1] * vectors[1]
 
 
+def _row_blocks(n_points: int, n_centres: int) -> list[slice]:
+    """Ranges of points whose distances to all centres fit in one block; none without centres."""
+    if not n_centres:
+        return []
+    size = max(1, _BLOCK_DISTANCES // n_centres)
+    return [slice(start, start + size) for start in range(0, n_points, size)]
+
+
 def _least(matrix: np.ndarray) -> Found:
     index = matrix.argmin(axis=1)
     return index, matrix[np.arange(len(matrix)), index]

@@ -11,7 +11,6 @@ from flowtally.clustering.nearest import with_nearest
 from flowtally.clustering.search import distance_matrix, nearest_of_all
 from flowtally.functions.chance import draw
 from flowtally.operators.side_input import BLOCK_ROWS
-from flowtally.operators.skew import use_all_cores
 from flowtally.sources.collection import from_collection
 from flowtally.sources.scratch import cached
 
@@ -37,7 +36,7 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     """
     _check_k(k)
     picked = []
-    with cached(use_all_cores(points.select("point_id", "x", "y"))) as candidates:
+    with cached(points.select("point_id", "x", "y")) as candidates:
         while len(picked) < k:
             pick = _farthest(candidates, [(row.x, row.y) for row in picked])
             if pick is None:
@@ -60,7 +59,7 @@ def fit_self_seeded(points: DataFrame, k: int, rounds: int = 4, seed: int = 0) -
     """
     _check_k(k)
     spark = points.sparkSession
-    with cached(use_all_cores(points.select("point_id", "x", "y"))) as located:
+    with cached(points.select("point_id", "x", "y")) as located:
         candidates = _numbered(spark, _draw_candidates(located, k, seed))
         summary = next(run_rounds(located, candidates, 1))
         positions = _best_start(list(summary.rows()), k, np.random.default_rng(seed))

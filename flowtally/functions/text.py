@@ -15,20 +15,25 @@ PLAIN_DELIMITERS = (SPACE, COMMA)
 PADDING = "".join(map(chr, range(0x21)))
 
 
-def words(line: Column | str, delimiters: str = SPACE) -> Column:
-    """The lower-case, non-empty pieces of a line. Each delimiter character is taken literally."""
+def pieces(line: Column | str, delimiters: str = SPACE) -> Column:
+    """The non-empty pieces of a line, as written. Each delimiter character is taken literally."""
     if not delimiters:
         raise ValueError("at least one delimiter is needed")
-    lowered = F.lower(line)
     if delimiters in PLAIN_DELIMITERS:
-        return F.array_remove(F.split(lowered, delimiters), "")
+        return F.array_remove(F.split(line, delimiters), "")
     code_points = "".join(rf"\x{{{ord(character):x}}}" for character in delimiters)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{code_points}]+"), 0)
+    return F.regexp_extract_all(line, F.lit(f"[^{code_points}]+"), 0)
+
+
+def words(line: Column | str, delimiters: str = SPACE) -> Column:
+    """The words of a line: its non-empty pieces in lower case."""
+    return pieces(F.lower(line), delimiters)
 
 
-def words_of_text(text: Column | str) -> Column:
-    """The space-separated words of all lines of a whole text, whose lines end as in a file."""
-    return words(F.regexp_replace(text, r"\r?\n|\r\z", SPACE))
+def as_one_line(text: Column | str) -> Column:
+    """A whole text with a space for each line end, and so with the same space-separated words."""
+    ended = F.concat(text, F.lit("\n"))
+    return F.replace(F.replace(ended, F.lit("\r\n"), F.lit(SPACE)), F.lit("\n"), F.lit(SPACE))
 
 
 def has_words(line: Column | str, delimiters: str = SPACE) -> Column:

@@ -1,4 +1,8 @@
-"""Even work for all tasks, also when one key holds a large share of the rows."""
+"""Joins that keep all tasks evenly busy, also when one key holds a large share of the rows.
+
+Both join a large table to partners that have one row per key. `join_skewed` is for a single join,
+and `ShardedRows` for a loop that joins the same rows to new partners in every round.
+"""
 
 import math
 from collections import defaultdict
@@ -11,16 +15,35 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.names import quoted
 from flowtally.session import shuffle_partitions
-from flowtally.sources.scratch import cached
+from flowtally.sources.scratch import cached, materialize
+
+# What the partners of hot keys may come to, and what each is reckoned at besides its key.
+HOT_PARTNER_BYTES = 4 * 2**20
+_PARTNER_OVERHEAD = 48
 
 # Shards are several times smaller than a task's share, so that hashing deals them out evenly.
 _SHARDS_PER_TASK = 4
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy every core. A larger one is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+def join_skewed(
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str,
+    n_rows: str,
+    broadcast_bytes: int = HOT_PARTNER_BYTES,
+) -> DataFrame:
+    """Join rows on a text key to partners of a few numbers, whose `n_rows` counts the key's rows.
+
+    A partner is broadcast if its share of the rows is at least its share of `broadcast_bytes`.
+    Shares add up to 1, so the broadcast stays within that size whatever the data. The rows of hot
+    keys never move, and only those of rare keys, which cannot skew anything, are shuffled.
+    """
+    partners = materialize(partners)
+    share = F.col(n_rows) / partners.agg(F.sum(n_rows)).scalar()
+    is_hot = share >= (F.octet_length(key) + _PARTNER_OVERHEAD) / broadcast_bytes
+    hot = F.broadcast(partners.where(is_hot))
+    rare = rows.join(hot, key, "left_anti").join(partners.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(rare)
 
 
 @dataclass(frozen=True)
@@ -47,9 +70,9 @@ class ShardedRows:
         copies = _with_shard(partners, self.key, F.explode(F.sequence(F.lit(0), self.n_shards - 1)))
         copies = copies.withColumnsRenamed({self.key: "_their_key", "_shard": "_their_shard"})
         ours, theirs = F.col(quoted(self.key)), F.col("_their_key")
-        # The key only guards against hash collisions. Unlike `<=>`, this form of the test does not
-        # become a join key, which would make Spark shuffle rows that are already in place.
-        same_key = F.coalesce(ours == theirs, ours.isNull() & theirs.isNull())
+        # The key only guards against hash collisions. Written as an equality, the test would become
+        # a join key, and Spark would shuffle rows that are already in place.
+        same_key = F.coalesce(ours.between(theirs, theirs), ours.isNull() & theirs.isNull())
         matches = (F.col("_shard") == F.col("_their_shard")) & same_key
         joined = self.rows.join(copies.hint("shuffle_hash"), matches)
         return joined.drop("_shard", "_their_shard", "_their_key")

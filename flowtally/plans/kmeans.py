@@ -11,6 +11,7 @@ from flowtally.clustering.sampled import fit_sampled
 from flowtally.clustering.topics import group_files_by_topic
 from flowtally.clustering.vectors import cluster_vectors, valid_or_null
 from flowtally.operators.keyed import with_unit_count
+from flowtally.operators.side_input import SideInput
 from flowtally.plans import sql
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import centre_set, read_table
@@ -229,8 +230,10 @@ KMEANS_COMPARE_STARTS_SQL = f"""
 
 def kmeans_refit_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which points move where when the centres in use are refitted and stored labels updated."""
+    points, in_use = _usable(spark, data_dir), SideInput(centre_set(spark, data_dir, "served"))
     labels = PointLabels(spark, scratch_path(spark, "point-labels"))
-    return labels.refit("refit", _usable(spark, data_dir), centre_set(spark, data_dir, "served"))
+    labels.add("in-use", points, in_use)
+    return labels.relabel("refit", points, in_use, kmeans.fit(points, in_use))
 
 
 KMEANS_REFIT_MERGE_SQL = f"""

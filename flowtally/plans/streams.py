@@ -16,7 +16,7 @@ from flowtally.streaming.backfill import WindowCounts, captured_hours
 from flowtally.streaming.feeds import ARRIVAL, Feed, folder_rows, on_wall_clock, port_or_default
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
 from flowtally.streaming.replay import Replay, run_until_idle
-from flowtally.streaming.sinks import emitted_lines, start_batches, start_table
+from flowtally.streaming.sinks import emitted_lines, start_table
 
 _WORDS = sql.words_of("feed_lines", ",")
 _TRIMMED_WORDS = sql.words_of("feed_lines", ",", trim=True)
@@ -150,7 +150,9 @@ CORRECTED_WORD_COUNT_SQL = f"""
 
 def stream_word_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed word counts in which a line that the capture repeats counts once."""
-    return _report(spark, data_dir, reports.count_distinct_lines).drop("window_end")
+    replay = _replay(spark, data_dir)
+    job = word_jobs.start_distinct_line_count(replay.feed(), _output(spark))
+    return replay.run(job).drop("window_end")
 
 
 DISTINCT_LINE_WORD_COUNT_SQL = f"""
@@ -224,8 +226,7 @@ SENDER_SESSIONS_SQL = f"""
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent trimmed words of every window, published when it closes."""
     replay = _replay(spark, data_dir)
-    counts = windows.windowed_word_count(replay.feed().timed(), trim=True)
-    return replay.run(start_batches(counts, _output(spark), reports.rank_closed_windows))
+    return replay.run(word_jobs.start_top_words(replay.feed(), _output(spark), k=3))
 
 
 WINDOW_TOP_WORDS_SQL = f"""

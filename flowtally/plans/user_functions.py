@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from flowtally.clustering.kmeans import usable_points
 from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.functions.text import PADDING
-from flowtally.operators.skew import use_all_cores
 from flowtally.operators.user_functions import flat_map, map_records, reduce_by_key
 from flowtally.plans import sql
-from flowtally.sources.tables import centre_set, read_table, word_list
+from flowtally.sources.tables import centre_set, read_table, use_all_cores, word_list
 
 
 def count_line_words(line: str | None) -> Iterable[tuple[str, int]]:

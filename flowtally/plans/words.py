@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import COMMA, strip_padding, words
+from flowtally.functions.text import COMMA, pieces, strip_padding
 from flowtally.operators import keyed
 from flowtally.plans import sql
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.stored import daily_loads
-from flowtally.sources.tables import read_table, word_list
+from flowtally.sources.tables import read_table, use_all_cores, word_list
 from flowtally.words import reports, sketches
 from flowtally.words.counting import count_words, listed_words, tokenize
 from flowtally.words.totals import CurrentWordTotals, WordTotals
@@ -63,7 +63,7 @@ def line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no",
         strip_padding(F.lower("line_text")).alias("cleaned"),
         F.length("line_text").alias("n_characters"),
-        F.array_size(words("line_text")).alias("n_words"),
+        F.array_size(pieces("line_text")).alias("n_words"),
     )
 
 
@@ -252,5 +252,5 @@ def _load_day_by_day(totals: WordTotals | CurrentWordTotals, deliveries: DataFra
     """Add every day, and the last one twice, as a scheduler's retry would."""
     loads = daily_loads(deliveries, "landed_at")
     for day, load in loads + loads[-1:]:
-        totals.add(day.isoformat(), load)
+        totals.add(day.isoformat(), use_all_cores(load))
     return totals.read()

@@ -15,38 +15,14 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On a cluster, window state lives on disk and only its changes are uploaded with each batch.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On a local disk, Spark's usual checkpoint manager starts a process for every file it renames.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. `options`, and those given to spark-submit, beat the tuning defaults."""
+    """Start a session, with shuffles as wide as suits its cores unless their width is set."""
     builder = SparkSession.builder.appName("flowtally").config(map=_DEFAULTS | dict(options or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        tuning = _LOCAL_DEFAULTS | {SHUFFLE_PARTITIONS: cores}
-    else:
-        tuning = _CLUSTER_DEFAULTS
-    given = spark.sparkContext.getConf()
-    for key, value in tuning.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
     return spark
 
 
@@ -55,11 +31,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_set(spark: SparkSession, key: str) -> bool:
+    """Whether someone has chosen a value for a setting, in place of Spark's default."""
+    return spark.conf.get(key, None) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over: as set, or else to suit the cores."""
-    cores = spark.sparkContext.defaultParallelism
-    unless_set = cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, str(unless_set)))
+    width, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if is_set(spark, SHUFFLE_PARTITIONS):
+        return width
+    return cores if is_local(spark) else max(width, 2 * cores)
 
 
 @contextmanager

@@ -8,7 +8,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        # PySpark has no file API of its own, so this goes to the Hadoop client that Spark uses.
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._at("").getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -16,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the machine's own file system."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         """Whether an entry exists; without a name, whether the folder itself does."""
         return self._system.exists(self._at(name))
@@ -24,7 +31,11 @@ class Folder:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
+        listing = self._system.listStatus(self._at(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        # Fetched as one text: a stream's output has many entries, and each would cost three calls.
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        names = (path.rpartition("/")[2] for path in listed.mkString("\0").split("\0") if path)
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
     def size(self) -> int:

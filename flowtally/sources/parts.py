@@ -12,6 +12,9 @@ from flowtally.sources.files import Folder
 
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+_FEW_VALUES = 16
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 class PartFolder:
     """A folder laid out as `<part>/<attempt>/<files>`.
@@ -65,6 +68,19 @@ class PartFolder:
         return read_folders(self._spark, self.locations(names), schema)
 
 
+def divided_by(rows: DataFrame, column: str, n_values: int = 1) -> DataFrameWriter:
+    """A Parquet writer with a subfolder for each of about `n_values` values of a column.
+
+    With many values, every task would write a tiny file for each, so the rows are gathered by
+    value first; Spark splits the values that are too large for one task. A subfolder may then be a
+    few files, and small row groups let many tasks share the reading of it all the same.
+    """
+    if n_values > _FEW_VALUES:
+        rows = rows.hint("rebalance", column)
+    writer = rows.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
+    return writer.partitionBy(column)
+
+
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
     paths = list(paths)

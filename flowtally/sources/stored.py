@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.utc import hour_label, label_of_hour, utc_day
 from flowtally.sources.collection import as_struct
 from flowtally.sources.files import Folder
-from flowtally.sources.parts import PartFolder, read_folders
+from flowtally.sources.parts import PartFolder, divided_by, read_folders
 from flowtally.sources.scratch import scratch_path
 
 _LOAD_NUMBER = "_load_number"
@@ -82,10 +82,11 @@ class KeyedTable:
         """The names of all loads that have been merged in full."""
         return {_Version.parse(name).load for name in self._parts.finished()}
 
-    def merge(self, load: str, changes: DataFrame) -> None:
+    def merge(self, load: str, changes: DataFrame, *, unique_keys: bool = False) -> None:
         """Update known keys and insert new ones. A load that was merged before changes nothing.
 
         `changes` may repeat a key; its rows are combined by the same rules, in the same shuffle.
+        `unique_keys` promises that it does not, which spares the shuffle if nothing is rewritten.
         """
         if self.has(load):
             return
@@ -98,7 +99,9 @@ class KeyedTable:
                 break
             version = version._replace(first=earlier.first)
             layers.append(self._layer(earlier))
-        self._parts.add_rows(version.name, self._merged(layers))
+        is_merged = unique_keys and len(layers) == 1
+        rows = layers[0].drop(_LOAD_NUMBER) if is_merged else self._merged(layers)
+        self._parts.add_rows(version.name, rows)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later loads do not change the returned rows."""
@@ -144,12 +147,10 @@ class HourlyTable:
 
     def replace(self, hours: Iterable[datetime], rows: DataFrame) -> None:
         """Make `rows` the whole content of `hours`; an hour without rows becomes empty."""
-        by_hour = rows.withColumn("hour", hour_label(self._time_column)).hint("rebalance", "hour")
-        self._runs.add(
-            f"{max(map(int, self._runs.started()), default=0) + 1:010d}",
-            by_hour.write.format("parquet").partitionBy("hour"),
-            subfolders=[f"hour={label_of_hour(hour)}" for hour in hours],
-        )
+        run = f"{max(map(int, self._runs.started()), default=0) + 1:010d}"
+        folders = [f"hour={label_of_hour(hour)}" for hour in hours]
+        labelled = rows.withColumn("hour", hour_label(self._time_column))
+        self._runs.add(run, divided_by(labelled, "hour", len(folders)), subfolders=folders)
 
     def read(self) -> DataFrame:
         """The current rows of every hour."""
@@ -163,7 +164,7 @@ def daily_loads(rows: DataFrame, time_column: str) -> list[tuple[date, DataFrame
     """Divide a backlog by UTC day in one pass, so that each load reads only its own rows."""
     spark = rows.sparkSession
     path = scratch_path(spark, "daily-loads")
-    rows.withColumn("load_day", utc_day(time_column)).write.partitionBy("load_day").parquet(path)
+    divided_by(rows.withColumn("load_day", utc_day(time_column)), "load_day").save(path)
     return [
         (
             date.fromisoformat(name.removeprefix("load_day=")),

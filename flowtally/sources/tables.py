@@ -33,6 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to occupy every core. A larger one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def centre_set(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame:
     """One named set of centres, as `id`, `x`, `y`."""
     centroids = read_table(spark, data_dir, "centroids")

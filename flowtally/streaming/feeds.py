@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType
 
 from flowtally.functions.names import quoted
-from flowtally.functions.utc import from_micros, interval, to_micros
+from flowtally.functions.utc import EPOCH, from_micros, interval, to_micros
 from flowtally.sources.files import Folder
 from flowtally.sources.text import as_lines
 
@@ -41,7 +41,7 @@ class Feed:
         # Each tick becomes no rows. A generator does this because, unlike a filter or null
         # columns, it stops the optimizer from moving later filters in front of the watermark.
         no_rows = F.array().cast(ArrayType(self.rows.drop(column).schema))
-        timed = clock.select(column, F.inline(no_rows)).unionByName(self.rows)
+        timed = clock.select(column, F.inline(no_rows)).unionByName(_since_epoch(self.rows, column))
         return timed.select(*map(quoted, self.rows.columns))
 
 
@@ -114,6 +114,12 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return 32 * 2**20 * spark.sparkContext.defaultParallelism
 
 
+def _since_epoch(rows: DataFrame, column: str) -> DataFrame:
+    """Fail on a row from before 1970. Watermarks begin there, and would drop it in silence."""
+    refusal = F.raise_error(f"a stream cannot be timed by a value of {column} before 1970")
+    return rows.withColumn(column, F.when(F.col(column) < EPOCH, refusal).otherwise(F.col(column)))
+
+
 def _paced_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(
         maxBytesPerTrigger=default_batch_bytes(spark), recursiveFileLookup=True

@@ -10,13 +10,11 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flowtally.functions.utc import from_micros
 from flowtally.sources.files import Folder
+from flowtally.sources.parts import divided_by
 from flowtally.sources.scratch import scratch_path
 from flowtally.streaming.feeds import ARRIVAL, END_OF_INPUT, DropFolder, Feed, default_batch_bytes
 from flowtally.streaming.sinks import Running, stopping
 
-# With more cuts, rows are gathered by slice first, or every task would write many tiny files.
-_UNSHUFFLED_CUTS = 16
-
 
 class Replay:
     """Delivers a Parquet table, stored in any order, to a drop folder in order of arrival.
@@ -41,7 +39,8 @@ class Replay:
         self._pending = list(enumerate([*self.cuts, END_OF_INPUT]))
         self._work = Folder(spark, scratch_path(spark, "replay"))
         if self.cuts:
-            _write_slices(capture, self.cuts, f"{self._work.path}/waiting")
+            sliced = capture.withColumn("slice", _slice_number(self.cuts))
+            divided_by(sliced, "slice", len(self._pending)).save(f"{self._work.path}/waiting")
             self._work.make("delivered")
             path = f"{self._work.path}/delivered"
         self.folder = DropFolder(spark, path, schema, f"{self._work.path}/marks")
@@ -99,18 +98,9 @@ def _is_idle(batch: StreamingQueryProgress | None) -> bool:
 def _even_cuts(capture: DataFrame, n_slices: int) -> list[datetime]:
     if n_slices <= 1:
         return []
-    times = capture.select(F.unix_micros(ARRIVAL).alias("micros"))
     shares = [number / n_slices for number in range(1, n_slices)]
-    return [from_micros(int(cut)) for cut in times.approxQuantile("micros", shares, 0.1 / n_slices)]
-
-
-def _write_slices(capture: DataFrame, cuts: Sequence[datetime], path: str) -> None:
-    sliced = capture.withColumn("slice", _slice_number(cuts))
-    if len(cuts) > _UNSHUFFLED_CUTS:
-        cores = capture.sparkSession.sparkContext.defaultParallelism
-        laned = sliced.withColumn("lane", F.pmod(F.xxhash64(*capture.columns), F.lit(cores)))
-        sliced = laned.hint("rebalance", "slice", "lane").drop("lane")
-    sliced.write.partitionBy("slice").parquet(path)
+    (cuts,) = capture.agg(F.percentile_approx(F.unix_micros(ARRIVAL), shares, 20 * n_slices)).first()
+    return list(map(from_micros, cuts or []))
 
 
 def _slice_number(cuts: Sequence[datetime], first: int = 0) -> Column:

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import COMMA, words
+from flowtally.functions.text import COMMA, pieces
 from flowtally.functions.utc import MINUTE, interval
 from flowtally.operators.ranking import top_per_group
 from flowtally.operators.side_input import WHOLE_BYTES, fits_whole
@@ -18,14 +18,14 @@ from flowtally.words.reports import most_frequent_first
 from flowtally.words.sketches import distinct_sketch
 
 
-def count_distinct_lines(lines: DataFrame) -> DataFrame:
-    """Windowed word counts in which all copies of a `line_id` count as one line.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row for all copies of a `line_id`. A stream emits a window's lines when it closes.
 
     Copies are merged by grouping and not by `dropDuplicates`, because grouping also works before
     the shuffle: a line that is repeated without end does not swamp one task.
     """
-    distinct = lines.groupBy(tumbling(), "line_id", "line_text").count().drop("count")
-    return with_bounds(tokenize(distinct, COMMA).groupBy("window", "word").count())
+    copies = lines.groupBy(tumbling(), "line_id", "line_text")
+    return copies.agg(F.min(ARRIVAL).alias(ARRIVAL)).drop("window")
 
 
 def rank_closed_windows(counts: DataFrame, k: int = 3) -> DataFrame:
@@ -122,7 +122,7 @@ def compare_streams(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def sender_sessions(lines: DataFrame, silence: timedelta = timedelta(seconds=30)) -> DataFrame:
     """Lines and words per burst of a known sender; a gap of more than `silence` ends a burst."""
-    n_words = F.coalesce(F.array_size(words("line_text", COMMA)), F.lit(0))
+    n_words = F.coalesce(F.array_size(pieces("line_text", COMMA)), F.lit(0))
     return (
         lines.where(F.col("sender_id").isNotNull())
         .select("sender_id", ARRIVAL, n_words.alias("n_words"))

@@ -12,20 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from flowtally.session import SHUFFLE_PARTITIONS, settings, shuffle_partitions
+from flowtally.session import settings
 from flowtally.sources.collection import from_collection
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.stored import KeyedTable
 from flowtally.sources.text import as_lines, print_lines
-
-_SETTINGS = {
-    # Windows close without waiting for more input, but only when every clock has passed them.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # A hot key's sessions are merged within each task, before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+from flowtally.streaming.tuning import stream_settings
 
 
 class Running(NamedTuple):
@@ -103,10 +96,9 @@ def start_upserts(changes: DataFrame, table: KeyedTable) -> Running:
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, path: str) -> StreamingQuery:
-    spark = rows.sparkSession
-    # A stream keeps the settings that it was started with.
-    with settings(spark, _SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
-        return writer.outputMode("append").option("checkpointLocation", f"{path}/_progress").start()
+    spark, progress = rows.sparkSession, f"{path}/_progress"
+    with settings(spark, stream_settings(spark, progress)):
+        return writer.outputMode("append").option("checkpointLocation", progress).start()
 
 
 def _add_batch(parts: PartFolder, number: int, batch: DataFrame) -> str:

@@ -13,8 +13,10 @@ from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.user_functions import flat_map
 from flowtally.sources.stored import KeyedTable
 from flowtally.streaming.feeds import ARRIVAL, Feed, on_wall_clock, socket_lines
+from flowtally.streaming.reports import distinct_lines, rank_closed_windows
 from flowtally.streaming.sinks import (
     Running,
+    start_batches,
     start_printing,
     start_records,
     start_table,
@@ -71,6 +73,21 @@ def start_custom_word_count(
     return start_records(counts.withColumn("record", named_record()), F.col("record"), output)
 
 
+def start_distinct_line_count(feed: Feed, output: str) -> Running:
+    """Count words per window, with all copies of a `line_id` counting as one line.
+
+    The only state is the lines of open windows. A window's lines leave it in the same micro-batch,
+    so their words are counted there and then.
+    """
+    return start_batches(distinct_lines(feed.timed()), output, windowed_word_count)
+
+
+def start_top_words(feed: Feed, output: str, k: int = 3) -> Running:
+    """Publish the `k` most frequent trimmed words of each window, once, when it closes."""
+    counts = windowed_word_count(feed.timed(), trim=True)
+    return start_batches(counts, output, lambda closed: rank_closed_windows(closed, k))
+
+
 def start_event_time_count(
     feed: Feed, output: str, wait: timedelta = timedelta(seconds=10)
 ) -> tuple[Running, Running]:

@@ -30,7 +30,10 @@ def tokenize(
         tokens = pieces.where(F.col("word") != "").withColumn("word", F.lower("word"))
     else:
         tokens = lines.select(*others, F.explode(words("line_text", delimiters)).alias("word"))
-    return tokens.withColumn("word", strip_padding("word")) if trim else tokens
+    if not trim:
+        return tokens
+    # Through a generator, so that later filters and joins on the word do not trim it again.
+    return tokens.withColumn("word", F.explode(F.array(strip_padding("word"))))
 
 
 def count_words(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.text import has_words, words
 from flowtally.operators.ranking import Order, rank_all, top, top_per_group
-from flowtally.operators.skew import ShardedRows
+from flowtally.operators.skew import join_skewed
 from flowtally.sources.scratch import materialize
 from flowtally.words.counting import count_words, listed_words
 
@@ -17,8 +17,9 @@ def most_frequent_first() -> Order:
 
 def top_words(lines: DataFrame, stop_list: DataFrame, k: int = 100) -> DataFrame:
     """The `k` most frequent words that are not on the stop list."""
-    # Counting first leaves the join one row per word, so frequent stop words cannot skew it.
-    counts = count_words(lines).join(listed_words(stop_list), "word", "left_anti")
+    # Spark would move an anti join in front of the count, and look up every single occurrence.
+    marked = listed_words(stop_list).withColumn("is_stop_word", F.lit(True))
+    counts = count_words(lines).join(marked, "word", "left").where(F.col("is_stop_word").isNull())
     return top(counts, most_frequent_first(), k).select("rank", "word", "count")
 
 
@@ -67,24 +68,23 @@ def count_pairs(lines: DataFrame) -> DataFrame:
         .groupBy("word", "next_word")
         .count()
     )
-    totals = pairs.groupBy("word").agg(F.sum("count").alias("total"))
-    return (
-        ShardedRows.of(pairs, "word", spread_by="next_word")
-        .join(totals)
-        .select("word", "next_word", "count", (F.col("count") / F.col("total")).alias("share"))
-    )
+    totals = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.count("*").alias("n_pairs"))
+    share = F.col("count") / F.col("total")
+    return join_skewed(pairs, totals, "word", "n_pairs").select(*pairs.columns, share.alias("share"))
+
+
+def count_files_with_words(lines: DataFrame) -> int:
+    """The number of different `file_id`s that have at least one word."""
+    return lines.where(has_words("line_text")).select("file_id").distinct().count()
 
 
 def file_word_weights(lines: DataFrame) -> DataFrame:
     """Each file's word counts times ln(files with words / files with this word): tf-idf."""
     counts = materialize(count_words(lines, by=["file_id"]))
-    files_with_words = counts.agg(F.count_distinct("file_id")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
-    weight = F.col("count") * F.log(files_with_words / F.col("n_files"))
-    return (
-        ShardedRows.of(counts, "word", spread_by="file_id")
-        .join(spread)
-        .select("file_id", "word", "count", "n_files", weight.alias("weight"))
+    weight = F.col("count") * F.log(count_files_with_words(lines) / F.col("n_files"))
+    return join_skewed(counts, spread, "word", "n_files").select(
+        *counts.columns, "n_files", weight.alias("weight")
     )
 
 

@@ -6,10 +6,12 @@ A load is a table of deliveries: `delivery_id`, `file_path`, `landed_at` and `fi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import words_of_text
+from flowtally.functions.text import as_one_line, words
 from flowtally.functions.utc import utc_day
+from flowtally.operators.keyed import with_unit_count
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.stored import KeyedTable
+from flowtally.words.counting import tokenize
 
 
 class WordTotals:
@@ -25,14 +27,13 @@ class WordTotals:
 
     def add(self, load: str, deliveries: DataFrame) -> None:
         """Count one load and merge it in. A repeated or interrupted load counts once."""
-        dated = deliveries.withColumn("day", utc_day("landed_at"))
-        occurrences = dated.select(
-            F.explode(words_of_text("file_text")).alias("word"),
-            F.lit(1).alias("count"),
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
+        day = utc_day("landed_at")
+        texts = deliveries.select(
+            as_one_line("file_text").alias("line_text"),
+            day.alias("first_day"),
+            day.alias("last_day"),
         )
-        self._table.merge(load, occurrences)
+        self._table.merge(load, with_unit_count(tokenize(texts)))
 
     def read(self) -> DataFrame:
         """The stored totals."""
@@ -98,7 +99,15 @@ class CurrentWordTotals:
 
 def _signed_counts(entries: DataFrame) -> DataFrame:
     """One change to `count` for each occurrence, and one to `n_files` for each different word."""
-    words, sign, zero = words_of_text("file_text"), F.col("sign"), F.lit(0)
-    occurrences = entries.select(F.explode(words), sign, zero)
-    holdings = entries.select(F.explode(F.array_distinct(words)), zero, sign)
-    return occurrences.union(holdings).toDF("word", "count", "n_files")
+    occurrences_then_different = F.concat("words", F.array_distinct("words"))
+    is_occurrence, sign = F.col("place") < F.col("n_words"), F.col("sign")
+    return (
+        entries.select("sign", words(as_one_line("file_text")).alias("words"))
+        .select("sign", F.size("words").alias("n_words"), occurrences_then_different.alias("listed"))
+        .select("sign", "n_words", F.posexplode("listed").alias("place", "word"))
+        .select(
+            "word",
+            F.when(is_occurrence, sign).otherwise(0).alias("count"),
+            F.when(is_occurrence, 0).otherwise(sign).alias("n_files"),
+        )
+    )

@@ -7,7 +7,7 @@ from flowtally.operators.iteration import iterate
 from flowtally.operators.keyed import group_sum
 from flowtally.operators.ranking import rank_all
 from flowtally.operators.side_input import SideInput, collect_whole, with_side_input
-from flowtally.operators.skew import ShardedRows
+from flowtally.operators.skew import ShardedRows, join_skewed
 from tests.comparing import assert_same_rows
 
 RECORDS = "`the.word` STRING, amount INT"
@@ -59,6 +59,14 @@ def test_a_hot_key_is_spread_over_all_tasks_and_loses_no_row(spark, hot_key):
         assert_same_rows(joined.drop("task"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1, 1000, 2**30])
+def test_a_skewed_join_loses_no_row_however_much_is_broadcast(spark, broadcast_bytes):
+    key = "CASE WHEN id < 3000 THEN 'hot' WHEN id < 6000 THEN repeat('long', 500) ELSE hex(id) END"
+    rows = spark.range(9000).selectExpr(f"{key} AS key", "id")
+    joined = join_skewed(rows, rows.groupBy("key").count(), "key", "count", broadcast_bytes)
+    assert_same_rows(joined, rows.selectExpr("*", "count(*) OVER (PARTITION BY key)"))
+
+
 def test_ranks_run_on_across_ranges(spark):
     ranked = rank_all(spark.range(1, 1001).repartition(7), [F.desc("id")], "id")
     expected = [(n, 1001 - n, sum(range(n, 1001)), 500_500) for n in range(1, 1001)]

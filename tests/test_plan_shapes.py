@@ -7,13 +7,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from flowtally.clustering.kmeans import step
-from flowtally.clustering.nearest import (
-    INLINE_COORDINATES,
-    clustered,
-    with_proximity,
-    with_runner_up,
-)
+from flowtally.clustering.nearest import clustered, with_proximity, with_runner_up
 from flowtally.clustering.reports import silhouettes
+from flowtally.clustering.unrolled import MAX_COORDINATES
 from flowtally.operators.skew import ShardedRows
 from flowtally.plans import clusters, files, kmeans, streams, words
 from flowtally.sources.tables import read_table
@@ -65,7 +61,7 @@ def test_a_filter_on_the_distance_does_not_compute_it_again(points, centres):
     assert plan(clustered(points((0, 0)), centres((1, 0, 0), (2, 1, 1)))).count("SQRT") == 2
 
 
-@pytest.mark.parametrize("k", [INLINE_COORDINATES // 3, INLINE_COORDINATES // 2])
+@pytest.mark.parametrize("k", [MAX_COORDINATES // 3, MAX_COORDINATES // 2])
 @pytest.mark.parametrize("measure", [step, with_runner_up, silhouettes, with_proximity])
 def test_generated_methods_are_small_enough_to_be_compiled(spark, awkward_dir, centres, measure, k):
     points = read_table(spark, awkward_dir, "points")

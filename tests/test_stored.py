@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally.clustering.kmeans import fit
 from flowtally.clustering.maintained import ClusterTotals, PointLabels
 from flowtally.session import settings
 from flowtally.sources.scratch import cached, scratch_path
@@ -111,11 +112,15 @@ def test_cluster_totals_update_and_insert(spark, points, centres, tmp_path):
 
 def test_a_refit_updates_stored_labels_once(spark, points, centres, tmp_path):
     labels = PointLabels(spark, str(tmp_path))
-    inputs = points((0, 0), (2, 0), (10, 0), (12, 0)), centres((1, 0, 0), (2, 3, 0))
-    assert_same_rows(labels.refit("march", *inputs, 3), [(1, 1, 1), (2, 1, 1), (2, 2, 2)])
+    stored, old = points((0, 0), (2, 0), (10, 0), (12, 0)), centres((1, 0, 0), (2, 3, 0))
+    labels.add("february", stored, old)
+    assert_same_rows(labels.read(), [(1, 1), (2, 2), (3, 2), (4, 2)])
+    new = fit(stored, old, 3)
+    assert_same_rows(labels.relabel("march", stored, old, new), [(1, 1, 1), (2, 1, 1), (2, 2, 2)])
     assert_same_rows(labels.read(), [(1, 1), (2, 1), (3, 2), (4, 2)])
     before = data_files(tmp_path)
-    labels.refit("march", *inputs, 3)
+    labels.add("february", stored, old)
+    labels.relabel("march", stored, old, new)
     assert data_files(tmp_path) == before
 
 

@@ -158,11 +158,20 @@ def test_a_window_waits_for_the_stream_that_is_behind(spark, tmp_path, output):
 
 def test_repeats_are_recognised_across_restarts(spark, tmp_path, output):
     producer = Producer(spark, tmp_path / "input", f"{LINES}, line_id BIGINT")
-    counts = reports.count_distinct_lines(producer.folder.feed().timed())
-    producer.send((1, "a", 1))
-    run_once(start_table(counts, output))
-    producer.send((1, "a", 1), (1, "a", 2), mark=END_OF_INPUT)
-    assert_same_rows(run_once(start_table(counts, output)), [(at(0), at(5), "a", 2)])
+
+    def run():
+        return run_once(word_jobs.start_distinct_line_count(producer.folder.feed(), output))
+
+    producer.send((1, "a", 1), mark=at(2))
+    assert run().isEmpty()
+    producer.send((1, "a", 1), (3, "a", 2), mark=END_OF_INPUT)
+    assert_same_rows(run(), [(at(0), at(5), "a", 2)])
+
+
+def test_a_row_that_the_first_watermark_would_drop_fails_the_stream(producer, output):
+    producer.send((-at(60).timestamp(), "a"), mark=END_OF_INPUT)
+    with pytest.raises(StreamingQueryException, match="before 1970"):
+        run_once(word_jobs.start_word_count(producer.folder.feed(), output))
 
 
 def test_a_tokenizer_may_have_hooks_and_its_own_field_names(producer, output):
