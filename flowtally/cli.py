@@ -1,25 +1,32 @@
-"""Count words in files or streams, or cluster points, from the command line."""
+"""Count words in files or streams, cluster points, and keep the results up to date."""
 
 import argparse
 import logging
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowtally.clustering.job import cluster_files
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS
 from flowtally.functions.text import SPACE
+from flowtally.plans.catalogue import all_queries, summary
 from flowtally.session import build_session
+from flowtally.sources.delimited import CENTRE, POINT, audit_files, load_table
 from flowtally.sources.files import require_absent
-from flowtally.sources.text import print_lines, to_folder
+from flowtally.sources.tables import SCHEMAS
+from flowtally.sources.text import print_lines, read_numbered_lines, to_folder
+from flowtally.streaming.backfill import WindowCounts, captured_hours
 from flowtally.streaming.feeds import DEFAULT_PORT, folder_lines, on_wall_clock
-from flowtally.streaming.replay import run_until_idle
-from flowtally.streaming.sinks import stopping
+from flowtally.streaming.sinks import run_until_idle, stopping
 from flowtally.streaming.windows import WINDOW
 from flowtally.streaming.word_jobs import start_socket_word_count, start_word_count
 from flowtally.words.counting import count_words_in_files
+from flowtally.words.totals import CurrentWordTotals, WordTotals
 
+_LAYOUTS = {"points": POINT, "centroids": CENTRE}
+_INPUT_HELP = "a text file or a folder of them"
 _OUTPUT_HELP = "the folder to write to; without it, results are printed"
 
 
@@ -27,18 +34,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Any failure is raised, so the process ends with an error status."""
     logging.basicConfig(format="%(message)s")
     options = _parser().parse_args(arguments)
-    options.job(build_session(), options)
+    options.job(options)
 
 
-def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
-    emit = print_lines
+def _word_count(options: argparse.Namespace) -> None:
+    """Count the words of text files."""
+    spark, emit = build_session(), print_lines
     if options.output is not None:
         require_absent(spark, options.output)
         emit = to_folder(options.output)
     count_words_in_files(spark, options.input, emit, delimiters=options.delimiters)
 
 
-def _stream_word_count(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream_word_count(options: argparse.Namespace) -> None:
+    """Count the comma-separated words of arriving lines, window by window."""
+    spark = build_session()
     counting = {"trim": options.trim, "size": timedelta(seconds=options.window)}
     if options.input is None:
         address = options.host, options.port
@@ -53,36 +63,124 @@ def _stream_word_count(spark: SparkSession, options: argparse.Namespace) -> None
             stream.query.awaitTermination()
 
 
-def _kmeans(spark: SparkSession, options: argparse.Namespace) -> None:
-    cluster_files(spark, options.points, options.centroids, options.output, options.iterations)
+def _kmeans(options: argparse.Namespace) -> None:
+    """Cluster points from given start centres, and label every point."""
+    paths = options.points, options.centroids, options.output
+    cluster_files(build_session(), *paths, options.iterations)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """Tell which point or centre files would fail a clustering run, where and why."""
+    lines = read_numbered_lines(build_session(), options.input)
+    _deliver(audit_files(lines, _LAYOUTS[options.layout], "file"), options.output)
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Load point or centre files into a Parquet table, setting malformed lines aside."""
+    lines = read_numbered_lines(build_session(), options.input)
+    layout = _LAYOUTS[options.layout]
+    load_table(lines, layout, options.output, options.quarantine, strict=options.strict)
+
+
+def _update_totals(options: argparse.Namespace) -> None:
+    """Merge one load of delivered files into stored word totals, once however often it is run."""
+    spark = build_session()
+    totals = (CurrentWordTotals if options.revisions else WordTotals)(spark, options.table)
+    totals.add(options.load, spark.read.schema(SCHEMAS["text_files"]).parquet(options.input))
+    if options.export is not None:
+        totals.read().write.parquet(options.export)
+
+
+def _backfill(options: argparse.Namespace) -> None:
+    """Rebuild stored window counts from captured lines, replacing only the hours asked for."""
+    spark = build_session()
+    lines = spark.read.schema(SCHEMAS["feed_lines"]).parquet(options.input)
+    counts = WindowCounts(spark, options.table)
+    counts.rebuild(lines, options.hours or captured_hours(lines))
+    if options.export is not None:
+        counts.read().write.parquet(options.export)
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of the standard tables."""
+    _deliver(all_queries()[options.name](build_session(), options.data), options.output)
+
+
+def _list_queries(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {summary(query)}")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output is None:
+        print_lines(rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+    else:
+        rows.write.parquet(output)
+
+
+def _utc_hour(text: str) -> datetime:
+    return datetime.strptime(text, "%Y-%m-%dT%H").replace(tzinfo=UTC)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowtally", description=__doc__)
-    jobs = parser.add_subparsers(required=True, title="jobs")
-
-    batch = jobs.add_parser("word-count", help="count the words of text files")
-    batch.add_argument("--input", required=True, help="a text file or a folder of them")
-    batch.add_argument("--output", help=_OUTPUT_HELP)
-    batch.add_argument("--delimiters", default=SPACE, help="the characters that separate words")
-    batch.set_defaults(job=_word_count)
-
-    stream = jobs.add_parser("stream-word-count", help="count comma-separated words per window")
-    stream.add_argument("--input", help="a folder of text files to follow, in place of a socket")
-    stream.add_argument("--host", default="localhost", help="the server that sends lines")
-    stream.add_argument("--port", nargs="?", help=f"{DEFAULT_PORT} if missing or malformed")
-    stream.add_argument("--output", help=_OUTPUT_HELP)
-    stream.add_argument("--trim", action="store_true", help="strip the padding around words")
-    stream.add_argument("--window", type=float, default=WINDOW.total_seconds(), help="in seconds")
-    stream.add_argument(
-        "--until-idle", action="store_true", help="with --input: stop once all files are counted"
-    )
-    stream.set_defaults(job=_stream_word_count)
-
-    kmeans = jobs.add_parser("kmeans", help="cluster points from given start centres")
-    kmeans.add_argument("--points", help="files of lines 'x y'; built-in points if left out")
-    kmeans.add_argument("--centroids", help="files of lines 'id x y'; built-in if left out")
-    kmeans.add_argument("--output", help=_OUTPUT_HELP)
-    kmeans.add_argument("--iterations", type=int, default=DEFAULT_ROUNDS, help="rounds to run")
-    kmeans.set_defaults(job=_kmeans)
+    commands = parser.add_subparsers(required=True, title="jobs", metavar="JOB")
+
+    def command(name: str, job: Callable[[argparse.Namespace], None]) -> Callable:
+        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        return subparser.add_argument
+
+    option = command("word-count", _word_count)
+    option("--input", required=True, help=_INPUT_HELP)
+    option("--output", help=_OUTPUT_HELP)
+    option("--delimiters", default=SPACE, help="the characters that separate words")
+
+    option = command("stream-word-count", _stream_word_count)
+    option("--input", help="a folder of text files to follow, in place of a socket")
+    option("--host", default="localhost", help="the server that sends lines")
+    option("--port", nargs="?", help=f"{DEFAULT_PORT} if missing or malformed")
+    option("--output", help=_OUTPUT_HELP)
+    option("--trim", action="store_true", help="strip the padding around words")
+    option("--window", type=float, default=WINDOW.total_seconds(), help="in seconds")
+    option("--until-idle", action="store_true", help="with --input: stop once all is counted")
+
+    option = command("kmeans", _kmeans)
+    option("--points", help="files of lines 'x y'; built-in points if left out")
+    option("--centroids", help="files of lines 'id x y'; built-in centres if left out")
+    option("--output", help=_OUTPUT_HELP)
+    option("--iterations", type=int, default=DEFAULT_ROUNDS, help="rounds to run")
+
+    option = command("audit", _audit)
+    option("layout", choices=_LAYOUTS, help="what the files hold")
+    option("--input", required=True, help=_INPUT_HELP)
+    option("--output", help=_OUTPUT_HELP)
+
+    option = command("load", _load)
+    option("layout", choices=_LAYOUTS, help="what the files hold")
+    option("--input", required=True, help=_INPUT_HELP)
+    option("--output", required=True, help="the table to make")
+    option("--quarantine", required=True, help="the table to make of malformed lines")
+    option("--strict", action="store_true", help="fail if there is a malformed line")
+
+    option = command("update-totals", _update_totals)
+    option("--input", required=True, help="a Parquet table laid out like text_files")
+    option("--table", required=True, help="the folder of the stored totals")
+    option("--load", required=True, help="the name of this load, such as its day")
+    option("--revisions", action="store_true", help="count only each path's latest delivery")
+    option("--export", help="a new folder for a plain Parquet copy of the result")
+
+    option = command("backfill", _backfill)
+    option("--input", required=True, help="a Parquet table laid out like feed_lines")
+    option("--table", required=True, help="the folder of the stored counts")
+    option("--hours", nargs="+", type=_utc_hour, help="in UTC, as 2025-03-05T23; all if left out")
+    option("--export", help="a new folder for a plain Parquet copy of the result")
+
+    option = command("query", _query)
+    option("name", choices=all_queries(), metavar="NAME", help="as shown by list-queries")
+    option("--data", required=True, help="the folder that holds <table>.parquet")
+    option("--output", help=_OUTPUT_HELP)
+
+    command("list-queries", _list_queries)
     return parser

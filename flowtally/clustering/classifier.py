@@ -7,7 +7,7 @@ from flowtally.clustering.kmeans import usable_points
 from flowtally.clustering.nearest import with_nearest
 from flowtally.functions.geometry import is_usable
 from flowtally.operators.ranking import rank_all
-from flowtally.operators.side_input import SideInput
+from flowtally.operators.side_input import broadcast_if_small
 
 _MODEL = "id INT, label STRING, x DOUBLE, y DOUBLE, n BIGINT"
 
@@ -27,10 +27,10 @@ def train(points: DataFrame, label: str, model_path: str) -> None:
 
 def predict(points: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted`: the label of the nearest saved class, or null for an unusable point."""
-    classes = SideInput(points.sparkSession.read.schema(_MODEL).parquet(model_path))
-    names = classes.for_join.selectExpr("id AS _class", "label AS predicted")
+    classes = points.sparkSession.read.schema(_MODEL).parquet(model_path)
+    names = broadcast_if_small(classes.selectExpr("id AS _class", "label AS predicted"))
     return (
-        with_nearest(points, classes, label="_class", distance="_distance")
+        with_nearest(points, classes.drop("label"), label="_class", distance="_distance")
         .join(names, "_class", "left")
         .withColumn("predicted", F.when(is_usable(), F.col("predicted")))
         .drop("_class", "_distance")

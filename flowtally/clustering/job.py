@@ -2,6 +2,7 @@
 
 import logging
 import math
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from flowtally.functions.records import assignment_record
 from flowtally.sources.collection import from_collection
 from flowtally.sources.delimited import ASSIGNMENT, CENTRE, POINT, read_delimited, write_delimited
 from flowtally.sources.files import require_absent
+from flowtally.sources.scratch import cached
 from flowtally.sources.text import LineSink, print_lines
 
 logger = logging.getLogger(__name__)
@@ -87,7 +89,9 @@ def cluster_files(
     """
     points = None if points_path is None else read_delimited(spark, points_path, POINT)
     centres = None if centres_path is None else read_delimited(spark, centres_path, CENTRE)
-    assigned = cluster_tables(spark, points, centres, rounds, output_path=output_path)
+    # One cache serves the rounds and the last labelling, so that the text is parsed only once.
+    with nullcontext() if points is None else cached(points):
+        assigned = cluster_tables(spark, points, centres, rounds, output_path=output_path)
     if output_path is None:
         return assigned.select(*ASSIGNMENT)
     return read_delimited(spark, output_path, ASSIGNMENT)

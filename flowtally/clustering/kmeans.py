@@ -38,7 +38,7 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 def cached_coordinates(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """Just `x` and `y`, cached for the length of a fit."""
-    return cached(points.select("x", "y"))
+    return cached(points if points.columns == ["x", "y"] else points.select("x", "y"))
 
 
 def cluster_sums(labelled: DataFrame, *also: Column, by: Sequence[str] = ()) -> DataFrame:

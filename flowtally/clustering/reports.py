@@ -1,11 +1,12 @@
 """Describing the clusters that a given set of centres makes of the points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import squared_error, usable_points
-from flowtally.clustering.nearest import Centres, clustered, with_nearest
+from flowtally.clustering.nearest import Centres, clustered, with_nearest, with_runner_up
 from flowtally.functions.geometry import point, squared_distance
+from flowtally.functions.utc import utc_day
 from flowtally.operators.ranking import top_per_group
 from flowtally.operators.side_input import SideInput
 
@@ -86,6 +87,35 @@ def exemplars(points: DataFrame, centres: Centres, k: int = 5) -> DataFrame:
     return closest.select("cluster_id", "rank", "point_id", "x", "y", "distance")
 
 
+def borders(points: DataFrame, centres: Centres, width: float = 1.0) -> DataFrame:
+    """Per pair of neighbouring clusters: the points to which they are the two nearest.
+
+    `n_close` counts those whose two distances differ by at most `width`. A high `close_share` means
+    that the border runs through a cloud, and that the two clusters may really be one.
+    """
+    pair = "cluster_id", "second_id"
+    return (
+        with_runner_up(points.select("x", "y"), centres)
+        .where(F.col("margin").isNotNull())
+        .groupBy(F.least(*pair).alias("low_id"), F.greatest(*pair).alias("high_id"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("margin") <= width).alias("n_close"))
+        .withColumn("close_share", F.col("n_close") / F.col("n"))
+    )
+
+
+def daily_drift(points: DataFrame, centres: Centres) -> DataFrame:
+    """Each cluster's mean per UTC day of `arrived_at`, and its `shift` since its last such day."""
+    mean = F.col("mean_x"), F.col("mean_y")
+    days = Window.partitionBy("cluster_id").orderBy("day")
+    earlier_mean = F.lag("mean_x").over(days), F.lag("mean_y").over(days)
+    return (
+        clustered(points, centres)
+        .groupBy("cluster_id", utc_day("arrived_at").alias("day"))
+        .agg(F.count("*").alias("n"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
+        .withColumn("shift", F.sqrt(squared_distance(mean, earlier_mean)))
+    )
+
+
 def label_agreement(points: DataFrame, centres: Centres, label: str) -> DataFrame:
     """Each cluster's most common label, the first on ties, and its share of the labelled points."""
     votes = F.when(F.col(label).isNotNull(), F.col("count"))

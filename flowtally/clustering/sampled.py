@@ -46,14 +46,14 @@ def weighted_sample(
     """A random sample of `x`, `y` and `weight`, the number of points that each stands for.
 
     Half of a point's chance is the same for all, and half grows with its squared distance to the
-    centres. So the few far points that can dominate the error are not missed.
+    centres. So the few far points that can dominate the error are not missed. No chance is below
+    what it takes to draw about `min_points`.
     """
     labelled = clustered(points, centres)
     square = F.col("distance") * F.col("distance")
     n, mean_square = labelled.agg(F.count("*"), F.avg(square)).first()
-    share = max(fraction, min_points / max(n, 1))
-    importance = (1 + square / mean_square) / 2 if mean_square and share < 1 else F.lit(1.0)
-    chance = F.least(share * importance, F.lit(1.0))
+    importance = (1 + square / mean_square) / 2 if mean_square else F.lit(1.0)
+    chance = F.least(F.greatest(fraction * importance, F.lit(min_points / max(n, 1))), F.lit(1.0))
     return labelled.where(draw("point_id", seed) < chance).select(
         "x", "y", (1 / chance).alias("weight")
     )

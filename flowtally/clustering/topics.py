@@ -1,57 +1,75 @@
-"""Grouping files into topics by the words they use."""
+"""Grouping files into topics by the words they use.
 
-from pyspark.sql import DataFrame
+Only the `n_words` most frequent words are looked at. That bounds what is broadcast here, and what
+is gathered for one file, however large the archive or the file is.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS
 from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.clustering.vectors import cluster_vectors
-from flowtally.operators.ranking import top
+from flowtally.operators.ranking import top, top_per_group
+from flowtally.operators.side_input import SideInput
 from flowtally.sources.scratch import materialize
 from flowtally.words.counting import count_words, tokenize
-from flowtally.words.reports import most_frequent_first
+from flowtally.words.reports import count_files_with_words, most_frequent_first
+
+
+class Topics:
+    """At most `k` topics, found by k-means on the files' tf-idf vectors."""
+
+    def __init__(
+        self, lines: DataFrame, k: int = 8, n_words: int = 500, rounds: int = DEFAULT_ROUNDS
+    ):
+        frequent = top(count_words(lines), most_frequent_first(), n_words)
+        self._lines = lines
+        self._vocabulary = SideInput(frequent.selectExpr("word", "rank - 1 AS index")).for_join
+        vectors = materialize(file_vectors(lines, self._vocabulary))
+        self._clustered = cluster_vectors(vectors, "file_id", n_words, k, rounds)
+
+    def of_files(self) -> DataFrame:
+        """Each file's `cluster_id`: from 1 to `k`, or `NO_CLUSTER` if no word sets it apart."""
+        files = self._lines.select("file_id").distinct()
+        topics = self._clustered.select("file_id", "cluster_id")
+        return files.join(topics, "file_id", "left").fillna({"cluster_id": NO_CLUSTER})
+
+    def typical_words(self, n: int = 10) -> DataFrame:
+        """The `n` words with the most `weight` in each topic, and how many of its files use them."""
+        weights = (
+            self._clustered.select("cluster_id", F.inline("vector"))
+            .groupBy("cluster_id", "index")
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_files"))
+            .join(self._vocabulary, "index")
+        )
+        heaviest = top_per_group(weights, "cluster_id", [F.desc("weight"), "word"], n)
+        return heaviest.select("cluster_id", "rank", "word", "weight", "n_files")
 
 
-def file_vectors(lines: DataFrame, n_words: int) -> DataFrame:
-    """Each file's sparse tf-idf `vector` over the most frequent words, scaled to length 1.
+def file_vectors(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each file's sparse tf-idf `vector` over a table of `word` and `index`, scaled to length 1.
 
     A file whose vector would be all zeros has no row.
     """
-    # The vocabulary, the rarities and a file's entries each have at most `n_words` elements.
-    vocabulary = top(count_words(lines), most_frequent_first(), n_words)
-    indexes = F.broadcast(vocabulary.selectExpr("word", "rank - 1 AS index"))
-    # All other words count under a null index, so that every file with words has a row.
-    indexed = tokenize(lines).join(indexes, "word", "left")
-    counts = materialize(indexed.groupBy("file_id", "index").count())
-    files_with_words = counts.agg(F.count_distinct("file_id")).first()[0]
-    rarities = (
-        counts.where(F.col("index").isNotNull())
-        .groupBy("index")
-        .agg(F.log(files_with_words / F.count("*")).alias("rarity"))
+    known = tokenize(lines).join(vocabulary, "word")
+    counts = materialize(known.groupBy("file_id", "index").count())
+    rarities = SideInput(
+        counts.groupBy("index")
+        .agg(F.log(count_files_with_words(lines) / F.count("*")).alias("rarity"))
         .where(F.col("rarity") > 0)
     )
     weight = F.col("count") * F.col("rarity")
+
+    def scaled(entry: Column) -> Column:
+        return entry.withField("weight", entry.weight / F.col("length"))
+
     return (
-        counts.join(F.broadcast(rarities), "index")
+        counts.join(rarities.for_join, "index")
         .groupBy("file_id")
         .agg(
             F.collect_list(F.struct("index", weight.alias("weight"))).alias("entries"),
             F.sqrt(F.sum(weight * weight)).alias("length"),
         )
-        .select(
-            "file_id",
-            F.transform(
-                "entries", lambda entry: entry.withField("weight", entry.weight / F.col("length"))
-            ).alias("vector"),
-        )
+        .select("file_id", F.transform("entries", scaled).alias("vector"))
     )
-
-
-def group_files_by_topic(
-    lines: DataFrame, k: int = 8, n_words: int = 500, rounds: int = DEFAULT_ROUNDS
-) -> DataFrame:
-    """Each file's `cluster_id`: from 1 to `k`, or `NO_CLUSTER` if no word sets it apart."""
-    vectors = materialize(file_vectors(lines, n_words))
-    topics = cluster_vectors(vectors, "file_id", n_words, k, rounds).drop("distance")
-    files = lines.select("file_id").distinct()
-    return files.join(topics, "file_id", "left").fillna({"cluster_id": NO_CLUSTER})

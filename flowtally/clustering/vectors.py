@@ -43,7 +43,7 @@ def valid_or_null(vector: str, dimensions: int) -> Column:
 def cluster_vectors(
     rows: DataFrame, key: str, dimensions: int, k: int, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
-    """Cluster the column `vector`, and return each key's `cluster_id` and `distance`.
+    """Cluster the column `vector`, and add each row's `cluster_id` and `distance`.
 
     The start centres are the `k` vectors with the lowest keys, numbered from 1. A row whose vector
     is null moves no centre, and gets `NO_CLUSTER` and no distance.
@@ -56,7 +56,7 @@ def cluster_vectors(
         model = _Model(np.arange(1, len(start) + 1, dtype=np.int32), start)
         for _ in range(rounds if len(start) else 0):
             model = _move_centres(present.select("vector"), model)
-    return rows.select(key, F.inline(F.array(_nearest(model))))
+    return rows.select("*", F.inline(F.array(_nearest(model))))
 
 
 def _move_centres(vectors: DataFrame, model: _Model) -> _Model:

@@ -1,16 +1,17 @@
 """Small tables that every task sees, shipped only after their size has been checked."""
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from itertools import chain
 
+from pyarrow.parquet import ParquetFile
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowtally.sources.collection import from_collection
-from flowtally.sources.files import Folder
 from flowtally.sources.parts import read_folders
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import TemporaryFolder, materialize
 
 # The most rows of a few numbers each that are held in memory or shipped at a time.
 BLOCK_ROWS = 100_000
@@ -32,11 +33,11 @@ class SideInput:
         self._rows: list[Row] | None = table.take(block_rows + 1)
         self._files: list[str] = []
         if len(self._rows) > block_rows:
-            spark = table.sparkSession
-            path = scratch_path(spark, "side-input")
-            table.hint("rebalance").write.option("maxRecordsPerFile", block_rows).parquet(path)
+            folder = TemporaryFolder(table.sparkSession, "side-input")
+            writer = table.hint("rebalance").write.option("maxRecordsPerFile", block_rows)
+            writer.parquet(f"{folder.path}/blocks")
             self._rows = None
-            self._files = [f"{path}/{name}" for name in Folder(spark, path).entries()]
+            self._files = [f"{folder.path}/blocks/{name}" for name in folder.entries("blocks")]
 
     @classmethod
     def of(cls, table: "DataFrame | SideInput") -> "SideInput":
@@ -89,20 +90,37 @@ def fits_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> bool:
     return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= max_bytes
 
 
-def collect_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> list[Row]:
-    """All rows of a table that has to be seen in one piece, which is refused if too large."""
-    return _checked(table, max_bytes).collect()
+def broadcast_if_small(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """A table marked for a broadcast join if it fits, and otherwise left to a shuffle join."""
+    return F.broadcast(table) if fits_whole(table, max_bytes) else table
+
+
+def ship_rows(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> Callable[[], Iterable[Row]]:
+    """Make a table readable inside Python tasks; returns the function that they read it with.
+
+    A small table is broadcast as a list. A larger one goes to the executors' disks as Parquet
+    files, which a task reads a batch at a time, so that it need only hold what it takes from them.
+    """
+    context = table.sparkSession.sparkContext
+    if fits_whole(table, max_bytes):
+        shipped = context.broadcast(table.collect())
+        return lambda: shipped.value
+    files = materialize(table).inputFiles()
+    for file in files:
+        context.addFile(file)
+    return partial(_read_shipped, [file.rpartition("/")[2] for file in files])
 
 
 def with_side_input(
     rows: DataFrame, side: DataFrame, name: str, max_bytes: int = WHOLE_BYTES
 ) -> DataFrame:
     """Let every row see a whole small table, as a sorted array of structs, empty or not."""
-    whole = _checked(side, max_bytes).selectExpr("sort_array(collect_list(struct(*)))")
-    return rows.withColumn(name, whole.scalar())
+    if not fits_whole(side, max_bytes):
+        raise ValueError(f"a side input is over the limit of {max_bytes} bytes; join it instead")
+    return rows.withColumn(name, side.selectExpr("sort_array(collect_list(struct(*)))").scalar())
 
 
-def _checked(table: DataFrame, max_bytes: int) -> DataFrame:
-    if not fits_whole(table, max_bytes):
-        raise ValueError(f"a side input is over the limit of {max_bytes} bytes; join it instead")
-    return table
+def _read_shipped(names: list[str]) -> Iterator[Row]:
+    for name in names:
+        for batch in ParquetFile(SparkFiles.get(name)).iter_batches():
+            yield from (Row(**fields) for fields in batch.to_pylist())

@@ -7,7 +7,8 @@ around it untouched. An error in a function fails the job.
 A function may be any callable. Each task works on an instance of its own, and calls two hooks if
 the instance has them:
 
-- `setup(side_inputs)`, once before the first row, with the rows of each side input by name;
+- `setup(side_inputs)`, once before the first row, with the rows of each side input by name: a
+  list, or an iterator if they are too many to broadcast;
 - `teardown()`, once after the last row, also when a row has failed.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from flowtally.functions.names import quoted
 from flowtally.operators.keyed import Field, field_name
-from flowtally.operators.side_input import collect_whole
+from flowtally.operators.side_input import ship_rows
 from flowtally.sources.collection import as_struct, to_columns, to_values
 
 SideInputs = Mapping[str, DataFrame] | None
@@ -125,12 +126,11 @@ def _run(
     layout = to_arrow_schema(record)
     output = StructType([*(rows.schema[name] for name in keep), *record])
     names, n_kept = output.names, len(keep)
-    side_rows = {name: collect_whole(table) for name, table in (side_inputs or {}).items()}
-    shipped = rows.sparkSession.sparkContext.broadcast(side_rows) if side_rows else None
+    readers = {name: ship_rows(table) for name, table in (side_inputs or {}).items()}
 
     def run_instance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if hasattr(function, "setup"):
-            function.setup(shipped.value if shipped else {})
+            function.setup({name: read() for name, read in readers.items()})
         try:
             for batch in batches:
                 for parents, fields in emit(function, batch.columns[n_kept:], layout):

@@ -69,12 +69,7 @@ def second_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_runner_up(points, centre_set(spark, data_dir, "main")).drop("x", "y")
 
 
-SECOND_NEAREST_CENTROID_SQL = f"""
-    SELECT point_id, cluster_id, c.id AS second_id, {sql.distance()} - distance AS margin
-    FROM {sql.labelled("points", sql.centre_set("main"))} p
-    LEFT JOIN {sql.centre_set("main")} c ON c.id <> cluster_id AND isfinite({sql.distance()})
-    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {sql.distance()}, c.id) = 1
-"""
+SECOND_NEAREST_CENTROID_SQL = f"FROM {sql.with_runner_up('main')}"
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +116,33 @@ CLUSTER_EXEMPLARS_SQL = f"""
 """
 
 
+def cluster_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How crowded each border between two clusters in use is, to find those that could be one."""
+    return reports.borders(*_in_use(spark, data_dir), width=1.0)
+
+
+CLUSTER_BORDERS_SQL = f"""
+    SELECT least(cluster_id, second_id) AS low_id, greatest(cluster_id, second_id) AS high_id,
+        count(*) AS n, count(*) FILTER (margin <= 1) AS n_close, n_close / n AS close_share
+    FROM {sql.with_runner_up("served")} WHERE margin NOTNULL GROUP BY low_id, high_id
+"""
+
+
+def cluster_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mean of each cluster in use moves from day to day, to tell when to refit."""
+    return reports.daily_drift(*_in_use(spark, data_dir))
+
+
+CLUSTER_DAILY_DRIFT_SQL = f"""
+    SELECT *, sqrt((mean_x - lag(mean_x) OVER days) ^ 2 + (mean_y - lag(mean_y) OVER days) ^ 2)
+        AS shift
+    FROM (SELECT cluster_id, {sql.utc("arrived_at")}::DATE AS day, count(*) AS n,
+              avg(x) AS mean_x, avg(y) AS mean_y
+          FROM {_IN_USE} GROUP BY ALL)
+    WINDOW days AS (PARTITION BY cluster_id ORDER BY day)
+"""
+
+
 def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster in use, named after its most common hand label, and how pure it is."""
     return reports.label_agreement(*_in_use(spark, data_dir), label="hand_label")
@@ -145,9 +167,9 @@ def cluster_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sums per cluster in use, merged day by day; the last day is retried."""
     points, centres = _in_use(spark, data_dir)
     totals = ClusterTotals(spark, scratch_path(spark, "cluster-totals"), centres)
-    loads = daily_loads(points.select("arrived_at", "x", "y"), "arrived_at")
-    for day, load in loads + loads[-1:]:
-        totals.add(day.isoformat(), load)
+    with daily_loads(points.select("arrived_at", "x", "y"), "arrived_at") as loads:
+        for day, load in loads + loads[-1:]:
+            totals.add(day.isoformat(), load)
     return totals.read()
 
 

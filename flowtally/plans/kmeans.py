@@ -8,7 +8,7 @@ from flowtally.clustering.maintained import PointLabels
 from flowtally.clustering.nearest import with_nearest
 from flowtally.clustering.resumable import fit_resumably
 from flowtally.clustering.sampled import fit_sampled
-from flowtally.clustering.topics import group_files_by_topic
+from flowtally.clustering.topics import Topics
 from flowtally.clustering.vectors import cluster_vectors, valid_or_null
 from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.side_input import SideInput
@@ -250,7 +250,7 @@ def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", valid_or_null("embedding", 64).alias("vector")
     )
-    return cluster_vectors(vectors, "vec_id", dimensions=64, k=10)
+    return cluster_vectors(vectors, "vec_id", dimensions=64, k=10).drop("vector")
 
 
 def kmeans_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,12 @@ def seed_farthest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_files_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's files grouped into eight topics by its 500 most frequent words."""
-    return group_files_by_topic(read_table(spark, data_dir, "text_lines"), k=8, n_words=500)
+    return Topics(read_table(spark, data_dir, "text_lines"), k=8, n_words=500).of_files()
+
+
+def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that weigh most in each of the archive's eight topics, to name them by."""
+    return Topics(read_table(spark, data_dir, "text_lines"), k=8, n_words=500).typical_words(10)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,17 @@ def clustered(set_name: str) -> str:
     return f"(FROM {labelled('points', centre_set(set_name))} WHERE distance NOTNULL)"
 
 
+def with_runner_up(set_name: str) -> str:
+    """Each point's nearest and next nearest cluster in a named set, and the margin between them."""
+    centres = centre_set(set_name)
+    return f"""(
+        SELECT point_id, cluster_id, c.id AS second_id, {distance()} - distance AS margin
+        FROM {labelled("points", centres)} p
+        LEFT JOIN {centres} c ON c.id <> cluster_id AND isfinite({distance()})
+        QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {distance()}, c.id) = 1
+    )"""
+
+
 def with_rounds(points: str, start: str, rounds: int = 10, group: str | None = None) -> str:
     """A WITH clause of `fitted_points`, and of `centres_<n>`, the centres after n rounds."""
     tables = [f"fitted_points AS MATERIALIZED (FROM {points})", f"centres_0 AS (FROM {start})"]

@@ -1,6 +1,7 @@
 """Streaming jobs, run by replaying the captured tables."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import SCHEMAS, centre_set, read_table, table_path, word_list
 from flowtally.streaming import reports, windows, word_jobs
 from flowtally.streaming.backfill import WindowCounts, captured_hours
-from flowtally.streaming.feeds import ARRIVAL, Feed, folder_rows, on_wall_clock, port_or_default
+from flowtally.streaming.feeds import ARRIVAL, folder_rows, on_wall_clock, port_or_default
+from flowtally.streaming.lateness import wait_profile
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
-from flowtally.streaming.replay import Replay, run_until_idle
-from flowtally.streaming.sinks import emitted_lines, start_table
+from flowtally.streaming.replay import Replay, replaying
+from flowtally.streaming.sinks import Running, emitted_lines, run_until_idle, start_table
+
+# The waits for stragglers among which one is usually chosen.
+WAIT_SECONDS = [0, 1, 2, 5, 10, 30, 60, 300, 3600]
 
 _WORDS = sql.words_of("feed_lines", ",")
 _TRIMMED_WORDS = sql.words_of("feed_lines", ",", trim=True)
@@ -28,8 +33,8 @@ _HOUR = sql.window_start(seconds=3600)
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's word counts per 5-second window, also emitted as lines `(word,count)`."""
-    replay = _replay(spark, data_dir)
-    return replay.run(word_jobs.start_word_count(replay.feed(), _output(spark)))
+    with _replay(spark, data_dir) as replay:
+        return replay.run(word_jobs.start_word_count(replay.feed(), _output(spark)))
 
 
 WINDOW_WORD_COUNT_SQL = f"SELECT {_BOUNDS}, word, count(*) AS count FROM {_WORDS} GROUP BY ALL"
@@ -37,8 +42,8 @@ WINDOW_WORD_COUNT_SQL = f"SELECT {_BOUNDS}, word, count(*) AS count FROM {_WORDS
 
 def stream_word_count_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for trimmed words, emitted as lines `WC{word='a', count=2}`."""
-    replay = _replay(spark, data_dir)
-    return replay.run(word_jobs.start_word_count(replay.feed(), _output(spark), trim=True))
+    with _replay(spark, data_dir) as replay:
+        return replay.run(word_jobs.start_word_count(replay.feed(), _output(spark), trim=True))
 
 
 WINDOW_TRIMMED_WORD_COUNT_SQL = f"""
@@ -48,8 +53,9 @@ WINDOW_TRIMMED_WORD_COUNT_SQL = f"""
 
 def stream_emitted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text lines that the streaming word count emits, as a consumer of its output sees them."""
-    replay, output = _replay(spark, data_dir), _output(spark)
-    replay.run(word_jobs.start_word_count(replay.feed(), output))
+    output = _output(spark)
+    with _replay(spark, data_dir) as replay:
+        replay.run(word_jobs.start_word_count(replay.feed(), output))
     return emitted_lines(spark, output)
 
 
@@ -65,11 +71,11 @@ def comma_tokenizer(line: str | None) -> list[tuple[str, int]]:
 
 def stream_word_count_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed counts from a tokenizer written in Python, each with its named record."""
-    replay = _replay(spark, data_dir)
-    job = word_jobs.start_custom_word_count(
-        replay.feed(), _output(spark), comma_tokenizer, key_field="word", count_field="count"
-    )
-    return replay.run(job).drop("window_end")
+    with _replay(spark, data_dir) as replay:
+        job = word_jobs.start_custom_word_count(
+            replay.feed(), _output(spark), comma_tokenizer, key_field="word", count_field="count"
+        )
+        return replay.run(job).drop("window_end")
 
 
 WINDOW_NAMED_RECORDS_SQL = f"""
@@ -82,12 +88,9 @@ WINDOW_NAMED_RECORDS_SQL = f"""
 def stream_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bare lines on the wall clock until the last window closes, and sum up per word."""
     lines = folder_rows(spark, table_path(data_dir, "feed_lines"), "line_text STRING")
-    counts = windows.windowed_word_count(on_wall_clock(lines).timed())
-    return (
-        run_until_idle(start_table(counts, _output(spark)))
-        .groupBy("word")
-        .agg(F.sum("count").alias("total"), F.count("*").alias("n_windows"))
-    )
+    emitted = run_until_idle(word_jobs.start_stored_counts(on_wall_clock(lines), _output(spark)))
+    totals = F.sum("count").alias("total"), F.count("*").alias("n_windows")
+    return emitted.groupBy("word").agg(*totals)
 
 
 def stream_captured_connection(
@@ -98,10 +101,9 @@ def stream_captured_connection(
     The lines come from the capture of that port's connections, so nothing is connected to here.
     `word_jobs.start_socket_word_count` runs the same job on a live connection.
     """
-    replay = _replay(spark, data_dir)
-    everything = replay.feed()
-    received = everything.rows.where(F.col("port") == port_or_default(port))
-    return replay.run(word_jobs.start_word_count(Feed(received, everything.ticks), _output(spark)))
+    with _replay(spark, data_dir) as replay:
+        received = replay.feed().where(F.col("port") == port_or_default(port))
+        return replay.run(word_jobs.start_word_count(received, _output(spark)))
 
 
 DEFAULT_PORT_WORD_COUNT_SQL = f"""
@@ -112,18 +114,18 @@ DEFAULT_PORT_WORD_COUNT_SQL = f"""
 def stream_word_count_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed counts in the folder of a job that is stopped inside a window and resumed."""
     stops = _inside_busiest_window(read_table(spark, data_dir, "feed_lines"))
-    replay, output = _replay(spark, data_dir, cuts=stops), _output(spark)
-    counts = windows.windowed_word_count(replay.feed().timed())
-    for stop in stops:
-        replay.run(start_table(counts, output), until=stop)
-    return replay.run(start_table(counts, output))
+    output = _output(spark)
+    with _replay(spark, data_dir, cuts=stops) as replay:
+        for stop in stops:
+            replay.run(word_jobs.start_stored_counts(replay.feed(), output), until=stop)
+        return replay.run(word_jobs.start_stored_counts(replay.feed(), output))
 
 
 def stream_word_count_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per window of the senders' clocks, waiting ten seconds for stragglers."""
-    replay = _replay(spark, data_dir)
-    counts, set_aside = word_jobs.start_event_time_count(replay.feed(), _output(spark))
-    return replay.run(counts, set_aside).drop("window_end")
+    with _replay(spark, data_dir) as replay:
+        counts, set_aside = word_jobs.start_event_time_count(replay.feed(), _output(spark))
+        return replay.run(counts, set_aside).drop("window_end")
 
 
 EVENT_TIME_WORD_COUNT_SQL = f"""
@@ -132,10 +134,26 @@ EVENT_TIME_WORD_COUNT_SQL = f"""
 """
 
 
+def feed_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each port's lines that would be late, for waits from none to an hour."""
+    return wait_profile(read_table(spark, data_dir, "feed_lines"), WAIT_SECONDS)
+
+
+WAIT_PROFILE_SQL = f"""
+    SELECT port, count(*) AS n_lines, wait_seconds,
+        count(*) FILTER (
+            {sql.utc("arrived_at")} >= {sql.window_start("sent_at")} + to_seconds(5 + wait_seconds)
+        ) AS n_late,
+        n_late / n_lines AS late_share
+    FROM (SELECT *, unnest({WAIT_SECONDS}) AS wait_seconds FROM feed_lines WHERE sent_at NOTNULL)
+    GROUP BY port, wait_seconds
+"""
+
+
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts per window of the senders' clocks, corrected by every late line."""
-    replay = _replay(spark, data_dir, min_slices=2)
-    return replay.run(word_jobs.start_corrected_counts(replay.feed().rows, _output(spark)))
+    with _replay(spark, data_dir, min_slices=2) as replay:
+        return replay.run(word_jobs.start_corrected_counts(replay.feed().rows, _output(spark)))
 
 
 _SENT_WINDOW = sql.window_start("coalesce(sent_at, arrived_at)")
@@ -150,9 +168,9 @@ CORRECTED_WORD_COUNT_SQL = f"""
 
 def stream_word_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed word counts in which a line that the capture repeats counts once."""
-    replay = _replay(spark, data_dir)
-    job = word_jobs.start_distinct_line_count(replay.feed(), _output(spark))
-    return replay.run(job).drop("window_end")
+    with _replay(spark, data_dir) as replay:
+        job = word_jobs.start_distinct_line_count(replay.feed(), _output(spark))
+        return replay.run(job).drop("window_end")
 
 
 DISTINCT_LINE_WORD_COUNT_SQL = f"""
@@ -163,9 +181,7 @@ DISTINCT_LINE_WORD_COUNT_SQL = f"""
 
 def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored running total of each trimmed word, from a job that is stopped and resumed."""
-    replay, output = _replay(spark, data_dir, min_slices=2), _output(spark)
-    replay.run(word_jobs.start_running_totals(replay.feed().rows, output), until=replay.midway)
-    return replay.run(word_jobs.start_running_totals(replay.feed().rows, output))
+    return _with_a_stop_midway(spark, data_dir, word_jobs.start_running_totals)
 
 
 RUNNING_WORD_TOTALS_SQL = f"""
@@ -177,9 +193,7 @@ RUNNING_WORD_TOTALS_SQL = f"""
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as it is landed, by hour, by a job that is stopped midway and resumed."""
-    replay, output = _replay(spark, data_dir, min_slices=2), _output(spark)
-    replay.run(word_jobs.start_capture(replay.feed().rows, output), until=replay.midway)
-    return replay.run(word_jobs.start_capture(replay.feed().rows, output)).drop("hour")
+    return _with_a_stop_midway(spark, data_dir, word_jobs.start_capture).drop("hour")
 
 
 LANDED_LINES_SQL = f"""
@@ -192,7 +206,9 @@ LANDED_LINES_SQL = f"""
 def stream_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five seconds, the trimmed word counts of the last thirty."""
     length = timedelta(seconds=30)
-    return _report(spark, data_dir, windows.sliding_word_count, length=length, trim=True)
+    with _replay(spark, data_dir, windows_per_row=length // windows.WINDOW) as replay:
+        counts = windows.sliding_word_count(replay.feed().timed(), length, trim=True)
+        return replay.run(start_table(counts, _output(spark)))
 
 
 SLIDING_WORD_COUNT_SQL = f"""
@@ -225,8 +241,8 @@ SENDER_SESSIONS_SQL = f"""
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent trimmed words of every window, published when it closes."""
-    replay = _replay(spark, data_dir)
-    return replay.run(word_jobs.start_top_words(replay.feed(), _output(spark), k=3))
+    with _replay(spark, data_dir) as replay:
+        return replay.run(word_jobs.start_top_words(replay.feed(), _output(spark), k=3))
 
 
 WINDOW_TOP_WORDS_SQL = f"""
@@ -280,9 +296,11 @@ MINUTE_ROLLUP_SQL = f"""
 
 def stream_port_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windowed word counts of port 8888 beside those of all other ports."""
-    replay, is_a = _replay(spark, data_dir), F.col("port") == 8888
-    a, b = replay.feed().timed().where(is_a), replay.feed().timed().where(~is_a)
-    return replay.run(start_table(reports.compare_streams(a, b), _output(spark))).drop("window_end")
+    is_a = F.col("port") == 8888
+    with _replay(spark, data_dir) as replay:
+        a, b = replay.feed().where(is_a), replay.feed().where(~is_a)
+        compared = reports.compare_streams(a.timed(), b.timed())
+        return replay.run(start_table(compared, _output(spark))).drop("window_end")
 
 
 PORT_COMPARE_SQL = f"""
@@ -328,9 +346,10 @@ HOURLY_WINDOW_COUNT_SQL = f"""
 
 def stream_cluster_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic and mean position of each cluster in use; labelled points are stored."""
-    replay, centres = _replay(spark, data_dir, "points"), centre_set(spark, data_dir, "served")
-    traffic, stored_points = start_cluster_traffic(replay.feed(), centres, _output(spark))
-    return replay.run(traffic, stored_points).drop("window_end")
+    centres = centre_set(spark, data_dir, "served")
+    with _replay(spark, data_dir, "points") as replay:
+        traffic, stored_points = start_cluster_traffic(replay.feed(), centres, _output(spark))
+        return replay.run(traffic, stored_points).drop("window_end")
 
 
 CLUSTER_TRAFFIC_SQL = f"""
@@ -343,15 +362,17 @@ CLUSTER_TRAFFIC_SQL = f"""
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres in use as they follow the points day by day, each day halving the past."""
-    replay = _replay(spark, data_dir, "points", min_slices=2)
     centres = DriftingCentres(_output(spark), centre_set(spark, data_dir, "served"), decay=0.5)
-    for _ in replay.deliveries():
-        centres.catch_up(replay.folder)
+    with _replay(spark, data_dir, "points", min_slices=2) as replay:
+        for _ in replay.deliveries():
+            centres.catch_up(replay.folder)
     return centres.history().withColumnRenamed("id", "cluster_id")
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str = "feed_lines", **slicing) -> Replay:
-    return Replay(spark, table_path(data_dir, table), SCHEMAS[table], **slicing)
+def _replay(
+    spark: SparkSession, data_dir: str, table: str = "feed_lines", **slicing
+) -> AbstractContextManager[Replay]:
+    return replaying(spark, table_path(data_dir, table), SCHEMAS[table], **slicing)
 
 
 def _output(spark: SparkSession) -> str:
@@ -366,8 +387,18 @@ def _report(
     **parameters,
 ) -> DataFrame:
     """Stream a table through a windowed report into a folder, and return what the folder holds."""
-    replay = _replay(spark, data_dir, table)
-    return replay.run(start_table(report(replay.feed().timed(), **parameters), _output(spark)))
+    with _replay(spark, data_dir, table) as replay:
+        return replay.run(start_table(report(replay.feed().timed(), **parameters), _output(spark)))
+
+
+def _with_a_stop_midway(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], Running]
+) -> DataFrame:
+    """Run a job on the first half of the feed, stop it, and start it again on the same output."""
+    output = _output(spark)
+    with _replay(spark, data_dir, min_slices=2) as replay:
+        replay.run(start(replay.feed().rows, output), until=replay.midway)
+        return replay.run(start(replay.feed().rows, output))
 
 
 def _inside_busiest_window(lines: DataFrame) -> list[datetime]:

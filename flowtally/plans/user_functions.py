@@ -36,7 +36,7 @@ UDF_FLAT_MAP_SQL = f"""
 class StopWordTokenizer:
     """Emits the trimmed comma-separated words of a line that are not in the side input `stop`."""
 
-    def setup(self, side_inputs: Mapping[str, list[Row]]) -> None:
+    def setup(self, side_inputs: Mapping[str, Iterable[Row]]) -> None:
         self._stop_words = {row.word.lower() for row in side_inputs["stop"] if row.word is not None}
 
     def __call__(self, line: str | None) -> list[tuple[str]]:
@@ -90,7 +90,7 @@ UDF_MAP_SQL = f"""
 class NearestByCityBlocks:
     """Finds, for arrays of points, the nearest of the side input `centres` by |dx| + |dy|."""
 
-    def setup(self, side_inputs: Mapping[str, list[Row]]) -> None:
+    def setup(self, side_inputs: Mapping[str, Iterable[Row]]) -> None:
         self._centres = sorted(side_inputs["centres"], key=lambda centre: centre.id)
 
     def __call__(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -250,7 +250,7 @@ def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_day_by_day(totals: WordTotals | CurrentWordTotals, deliveries: DataFrame) -> DataFrame:
     """Add every day, and the last one twice, as a scheduler's retry would."""
-    loads = daily_loads(deliveries, "landed_at")
-    for day, load in loads + loads[-1:]:
-        totals.add(day.isoformat(), use_all_cores(load))
+    with daily_loads(deliveries, "landed_at") as loads:
+        for day, load in loads + loads[-1:]:
+            totals.add(day.isoformat(), use_all_cores(load))
     return totals.read()

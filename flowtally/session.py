@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every column costs several calls to the JVM for each operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +32,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shared_heap_bytes(spark: SparkSession) -> int | None:
+    """The heap of this session's JVM if all tasks run in it; None if executors have their own."""
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        return None
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 def is_set(spark: SparkSession, key: str) -> bool:
     """Whether someone has chosen a value for a setting, in place of Spark's default."""
     return spark.conf.get(key, None) is not None

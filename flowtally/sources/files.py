@@ -1,4 +1,4 @@
-"""Folder operations on any file system that the session can reach. Nothing here deletes."""
+"""Folder operations on any file system that the session can reach."""
 
 from pyspark.sql import SparkSession
 

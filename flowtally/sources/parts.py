@@ -13,7 +13,7 @@ from flowtally.sources.files import Folder
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 _FEW_VALUES = 16
-_ROW_GROUP_BYTES = 8 * 2**20
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class PartFolder:

@@ -1,8 +1,7 @@
 """Intermediate results, kept where the loss of an executor cannot take them away.
 
-Everything goes below the shared folder named by `spark.checkpoint.dir`. Results are lazy and may
-read these files for as long as the application lives, so they are left to that folder's
-retention rules.
+Everything goes into new, randomly named folders below the shared folder that
+`spark.checkpoint.dir` names. Those folders are the only things that the library ever deletes.
 """
 
 import tempfile
@@ -13,13 +12,30 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.session import is_local
+from flowtally.sources.files import Folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """A path in the shared folder that nothing has used yet. What is written there is kept."""
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class TemporaryFolder(Folder):
+    """A new folder, removed at the end of its `with` block or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, scratch_path(spark, purpose))
+        self.make()
+        self._system.deleteOnExit(self._at(""))
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        recursive = True
+        self._system.delete(self._at(""), recursive)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute rows now and return them with a plan that starts at a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
@@ -28,7 +44,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, which then get column pruning and true sizes."""
-    path = scratch_path(rows.sparkSession, "table")
+    path = f"{TemporaryFolder(rows.sparkSession, 'table').path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,7 @@
 """Parquet tables that are kept up to date load by load."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from flowtally.functions.utc import hour_label, label_of_hour, utc_day
 from flowtally.sources.collection import as_struct
 from flowtally.sources.files import Folder
 from flowtally.sources.parts import PartFolder, divided_by, read_folders
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import TemporaryFolder
 
 _LOAD_NUMBER = "_load_number"
 
@@ -160,15 +161,20 @@ class HourlyTable:
         return read_folders(self._spark, latest.values(), self._schema)
 
 
-def daily_loads(rows: DataFrame, time_column: str) -> list[tuple[date, DataFrame]]:
-    """Divide a backlog by UTC day in one pass, so that each load reads only its own rows."""
+@contextmanager
+def daily_loads(rows: DataFrame, time_column: str) -> Iterator[list[tuple[date, DataFrame]]]:
+    """Divide a backlog by UTC day in one pass, so that each load reads only its own rows.
+
+    The loads are a copy, which is removed when the block ends.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "daily-loads")
-    divided_by(rows.withColumn("load_day", utc_day(time_column)), "load_day").save(path)
-    return [
-        (
-            date.fromisoformat(name.removeprefix("load_day=")),
-            read_folders(spark, [f"{path}/{name}"], rows.schema),
-        )
-        for name in Folder(spark, path).entries()
-    ]
+    with TemporaryFolder(spark, "daily-loads") as copy:
+        dated = rows.withColumn("load_day", utc_day(time_column))
+        divided_by(dated, "load_day").save(f"{copy.path}/days")
+        yield [
+            (
+                date.fromisoformat(name.removeprefix("load_day=")),
+                read_folders(spark, [f"{copy.path}/days/{name}"], rows.schema),
+            )
+            for name in copy.entries("days")
+        ]

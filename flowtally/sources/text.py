@@ -4,7 +4,7 @@ import sys
 from collections.abc import Callable
 from typing import TextIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import drop_carriage_return, raw_lines
@@ -26,6 +26,27 @@ def read_lines(spark: SparkSession, path: str, *, keep_byte_order_mark: bool = F
     return as_lines(spark.read.text(path, lineSep="\n"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read files as `file`, `line_no` and `line_text`, with each file's lines numbered from 1.
+
+    A large file is still split among tasks. Lines are numbered within their split, and shifted by
+    the lines in the file's earlier splits; only those counts, one per split, are put in order.
+    """
+    lines = read_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        "line_text",
+    )
+    n_lines = F.count("*")
+    lines_before = F.sum(n_lines).over(Window.partitionBy("file").orderBy("split")) - n_lines
+    shifts = lines.groupBy("file", "split").agg((lines_before + 1 - F.min("serial")).alias("shift"))
+    line_no = F.col("serial") + F.col("shift")
+    return lines.join(shifts, ["file", "split"]).select(
+        "file", line_no.alias("line_no"), "line_text"
+    )
+
+
 def as_lines(source: DataFrame) -> DataFrame:
     """The `value` column of one of Spark's line sources as `line_text`, without a final CR."""
     return source.select(drop_carriage_return(F.col("value")).alias("line_text"))

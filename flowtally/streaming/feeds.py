@@ -9,7 +9,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType
@@ -18,6 +18,7 @@ from flowtally.functions.names import quoted
 from flowtally.functions.utc import EPOCH, from_micros, interval, to_micros
 from flowtally.sources.files import Folder
 from flowtally.sources.text import as_lines
+from flowtally.streaming.tuning import batch_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,10 @@ class Feed:
     rows: DataFrame
     ticks: DataFrame
 
+    def where(self, condition: Column) -> "Feed":
+        """The rows that meet a condition, on the same clock."""
+        return Feed(self.rows.where(condition), self.ticks)
+
     def timed(self, column: str = ARRIVAL, wait: timedelta = timedelta(0)) -> DataFrame:
         """The rows, with a watermark on `column` that runs `wait` behind the clock."""
         clock = self.ticks.select(F.col("tick").alias(column)).withWatermark(column, interval(wait))
@@ -109,11 +114,6 @@ def port_or_default(port: int | str | None) -> int:
     return DEFAULT_PORT
 
 
-def default_batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch takes on: 32 MiB of files per core."""
-    return 32 * 2**20 * spark.sparkContext.defaultParallelism
-
-
 def _since_epoch(rows: DataFrame, column: str) -> DataFrame:
     """Fail on a row from before 1970. Watermarks begin there, and would drop it in silence."""
     refusal = F.raise_error(f"a stream cannot be timed by a value of {column} before 1970")
@@ -121,6 +121,4 @@ def _since_epoch(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _paced_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(
-        maxBytesPerTrigger=default_batch_bytes(spark), recursiveFileLookup=True
-    )
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), recursiveFileLookup=True)

@@ -2,48 +2,59 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flowtally.functions.utc import from_micros
 from flowtally.sources.files import Folder
 from flowtally.sources.parts import divided_by
-from flowtally.sources.scratch import scratch_path
-from flowtally.streaming.feeds import ARRIVAL, END_OF_INPUT, DropFolder, Feed, default_batch_bytes
+from flowtally.sources.scratch import TemporaryFolder
+from flowtally.streaming.feeds import ARRIVAL, END_OF_INPUT, DropFolder, Feed
 from flowtally.streaming.sinks import Running, stopping
+from flowtally.streaming.tuning import batch_bytes
 
 
-class Replay:
-    """Delivers a Parquet table, stored in any order, to a drop folder in order of arrival.
+@contextmanager
+def replaying(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    *,
+    min_slices: int = 1,
+    cuts: Sequence[datetime] = (),
+    windows_per_row: int = 1,
+) -> Iterator["Replay"]:
+    """Prepare a Parquet table, stored in any order, to be streamed in order of arrival.
 
     The table is cut in time into slices of about one micro-batch, at least `min_slices` of them,
-    or right after the instants in `cuts`. Windows close after every slice, so a job's state stays
-    as small as on a live stream. A table that is one slice is read where it lies.
+    and right after the instants in `cuts`. Windows close after every slice, so a job's state stays
+    as small as on a live stream; for windows that overlap, `windows_per_row` makes slices smaller.
+    The slices are a copy, which is removed when the block ends. A single slice is read in place.
     """
+    capture = spark.read.schema(schema).parquet(path)
+    n_slices = math.ceil(windows_per_row * Folder(spark, path).size() / batch_bytes(spark))
+    cuts = sorted({*cuts, *_even_cuts(capture, max(n_slices, min_slices))})
+    with TemporaryFolder(spark, "replay") as work:
+        source = path
+        if cuts:
+            sliced = capture.withColumn("slice", _slice_number(cuts))
+            divided_by(sliced, "slice", len(cuts) + 1).save(f"{work.path}/waiting")
+            work.make("delivered")
+            source = f"{work.path}/delivered"
+        yield Replay(DropFolder(spark, source, schema, f"{work.path}/marks"), work, cuts)
+
+
+class Replay:
+    """Moves the slices of a capture into a drop folder, one after another."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        *,
-        min_slices: int = 1,
-        cuts: Sequence[datetime] = (),
-    ):
-        capture = spark.read.schema(schema).parquet(path)
-        n_slices = math.ceil(Folder(spark, path).size() / default_batch_bytes(spark))
-        self.cuts = sorted({*cuts, *_even_cuts(capture, max(n_slices, min_slices))})
-        self._pending = list(enumerate([*self.cuts, END_OF_INPUT]))
-        self._work = Folder(spark, scratch_path(spark, "replay"))
-        if self.cuts:
-            sliced = capture.withColumn("slice", _slice_number(self.cuts))
-            divided_by(sliced, "slice", len(self._pending)).save(f"{self._work.path}/waiting")
-            self._work.make("delivered")
-            path = f"{self._work.path}/delivered"
-        self.folder = DropFolder(spark, path, schema, f"{self._work.path}/marks")
+    def __init__(self, folder: DropFolder, work: TemporaryFolder, cuts: Sequence[datetime]):
+        self.folder = folder
+        self.cuts = cuts
+        self._work = work
+        self._pending = list(enumerate([*cuts, END_OF_INPUT]))
 
     @property
     def midway(self) -> datetime:
@@ -71,36 +82,23 @@ class Replay:
         streams = (main, *others)
         with stopping(*streams):
             for _ in self.deliveries(until):
-                for stream in streams:
-                    stream.query.processAllAvailable()
-            for stream in streams:
-                stream.query.processAllAvailable()
+                _wait_for(streams)
+            # A wait can be ended by a trigger that had looked for files just before the delivery.
+            _wait_for(streams)
         return main.read()
 
 
-def run_until_idle(stream: Running, poll_seconds: float = 0.05) -> DataFrame:
-    """Run a wall-clock stream until its files are read and its last window is out; return all."""
-    with stopping(stream):
-        while not stream.query.awaitTermination(poll_seconds):
-            if _is_idle(stream.query.lastProgress):
-                break
-    return stream.read()
-
-
-def _is_idle(batch: StreamingQueryProgress | None) -> bool:
-    if batch is None or not batch.stateOperators:
-        return False
-    files = (source for source in batch.sources if "FileStream" in source.description)
-    read_files = any(source.startOffset != source.endOffset for source in files)
-    return not read_files and not any(state.numRowsTotal for state in batch.stateOperators)
+def _wait_for(streams: Sequence[Running]) -> None:
+    for stream in streams:
+        stream.query.processAllAvailable()
 
 
 def _even_cuts(capture: DataFrame, n_slices: int) -> list[datetime]:
     if n_slices <= 1:
         return []
     shares = [number / n_slices for number in range(1, n_slices)]
-    (cuts,) = capture.agg(F.percentile_approx(F.unix_micros(ARRIVAL), shares, 20 * n_slices)).first()
-    return list(map(from_micros, cuts or []))
+    quantiles = F.percentile_approx(F.unix_micros(ARRIVAL), shares, accuracy=20 * n_slices)
+    return [from_micros(cut) for cut in capture.agg(quantiles).first()[0] or []]
 
 
 def _slice_number(cuts: Sequence[datetime], first: int = 0) -> Column:

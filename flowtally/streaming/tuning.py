@@ -1,10 +1,16 @@
-"""The session settings that a stream is started with, and keeps for as long as it runs."""
+"""The size of a stream's batches, and the settings that it is started with and then keeps."""
 
 from pyspark.sql import SparkSession
 
-from flowtally.session import SHUFFLE_PARTITIONS, is_local, is_set, shuffle_partitions
+from flowtally.session import SHUFFLE_PARTITIONS, is_set, shared_heap_bytes, shuffle_partitions
 from flowtally.sources.files import Folder
 
+_BATCH_BYTES_PER_CORE = 32 * 2**20
+
+# In local mode, state stays in the heap, which is twice as fast. There, a byte of compressed lines
+# grows to about a dozen bytes of window counts, and those should fill a fifth of it at most.
+_HEAP_PER_BATCH_BYTE = 64
+
 _REQUIRED = {
     # Windows close without waiting for more input, but only when every clock has passed them.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -30,10 +36,17 @@ _ON_A_MOUNTED_DISK = {
 }
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch takes on."""
+    by_cores = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    heap = shared_heap_bytes(spark)
+    return by_cores if heap is None else min(by_cores, heap // _HEAP_PER_BATCH_BYTE)
+
+
 def stream_settings(spark: SparkSession, progress_path: str) -> dict[str, str]:
     """What the results depend on, and tuning for whatever the session leaves unset."""
     tuning = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-    if not is_local(spark):
+    if shared_heap_bytes(spark) is None:
         tuning |= _ON_A_CLUSTER
     if Folder(spark, progress_path).is_mounted:
         tuning |= _ON_A_MOUNTED_DISK

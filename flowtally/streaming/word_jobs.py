@@ -13,6 +13,7 @@ from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.user_functions import flat_map
 from flowtally.sources.stored import KeyedTable
 from flowtally.streaming.feeds import ARRIVAL, Feed, on_wall_clock, socket_lines
+from flowtally.streaming.lateness import is_late
 from flowtally.streaming.reports import distinct_lines, rank_closed_windows
 from flowtally.streaming.sinks import (
     Running,
@@ -22,7 +23,7 @@ from flowtally.streaming.sinks import (
     start_table,
     start_upserts,
 )
-from flowtally.streaming.windows import WINDOW, window_end, windowed_sum, windowed_word_count
+from flowtally.streaming.windows import WINDOW, windowed_sum, windowed_word_count
 from flowtally.words.counting import tokenize
 
 
@@ -73,6 +74,11 @@ def start_custom_word_count(
     return start_records(counts.withColumn("record", named_record()), F.col("record"), output)
 
 
+def start_stored_counts(feed: Feed, output: str) -> Running:
+    """Append each closed window's word counts to a Parquet folder, exactly once across restarts."""
+    return start_table(windowed_word_count(feed.timed()), output)
+
+
 def start_distinct_line_count(feed: Feed, output: str) -> Running:
     """Count words per window, with all copies of a `line_id` counting as one line.
 
@@ -96,10 +102,8 @@ def start_event_time_count(
     A line is late if it arrives `wait` or more after its window's end. That depends on the line
     alone, not on how batches fall. Late and untimed lines go to `output/set_aside` with a `reason`.
     """
-    reason = F.when(F.col("sent_at").isNull(), "untimed").when(
-        F.col(ARRIVAL) >= window_end("sent_at") + wait, "late"
-    )
-    on_time = Feed(feed.rows.where(reason.isNull()), feed.ticks).timed("sent_at", wait)
+    reason = F.when(F.col("sent_at").isNull(), "untimed").when(is_late("sent_at", wait), "late")
+    on_time = feed.where(reason.isNull()).timed("sent_at", wait)
     set_aside = feed.rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return (
         start_table(windowed_word_count(on_time, time="sent_at"), f"{output}/counts"),
@@ -116,7 +120,7 @@ def start_corrected_counts(lines: DataFrame, output: str) -> Running:
     time = F.coalesce("sent_at", ARRIVAL)
     placed = lines.select(
         period_start(time, WINDOW).alias("window_start"),
-        (F.col(ARRIVAL) >= window_end(time)).cast("bigint").alias("late_count"),
+        is_late(time).cast("bigint").alias("late_count"),
         "line_text",
     )
     table = KeyedTable(

@@ -1,10 +1,15 @@
-"""The three jobs of the command line."""
+"""The jobs of the command line."""
+
+import json
 
 import pytest
 
 from flowtally.cli import main
+from flowtally.plans import streams, words
+from flowtally.plans.catalogue import all_queries
+from flowtally.sources.tables import table_path
 from flowtally.streaming.sinks import emitted_lines
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,3 +34,52 @@ def test_stream_word_count_follows_a_folder(spark, tmp_path):
     paths = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
     main(["stream-word-count", *paths, "--trim", "--window", "1", "--until-idle"])
     assert_same_rows(emitted_lines(spark, f"{tmp_path}/out"), [("WC{word='a', count=2}",)])
+
+
+@pytest.fixture
+def point_file(tmp_path):
+    # The corrupted third line is made up for the tests.
+    (tmp_path / "points.txt").write_text("1 2\n\n3,5 4\n5 6\n")
+    return str(tmp_path / "points.txt")
+
+
+def test_audit_names_the_first_bad_line(point_file, capsys):
+    main(["audit", "points", "--input", point_file])
+    report = json.loads(capsys.readouterr().out)
+    assert report["file"].endswith("points.txt")
+    assert (report["n_well_formed"], report["first_bad_line"], report["loadable"]) == (2, 3, False)
+
+
+def test_load_sets_bad_lines_aside(spark, point_file, tmp_path):
+    table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    main(["load", "points", "--input", point_file, "--output", table, "--quarantine", quarantine])
+    assert_same_rows(spark.read.parquet(table).drop("file"), [(1, 1.0, 2.0), (4, 5.0, 6.0)])
+    assert_same_rows(spark.read.parquet(quarantine).drop("file"), [(3, "3,5 4", "bad_number")])
+
+
+@pytest.mark.parametrize(
+    ("mode", "statement"),
+    [([], words.WORD_COUNT_INCREMENTAL_SQL), (["--revisions"], words.WORD_COUNT_REVISIONS_SQL)],
+    ids=["all deliveries", "current versions"],
+)
+def test_update_totals_can_be_run_twice(spark, awkward_dir, tmp_path, mode, statement):
+    paths = ["--input", table_path(awkward_dir, "text_files"), "--table", f"{tmp_path}/totals"]
+    main(["update-totals", *paths, *mode, "--load", "week-10"])
+    main(["update-totals", *paths, *mode, "--load", "week-10", "--export", f"{tmp_path}/copy"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/copy"), statement, awkward_dir)
+
+
+def test_backfill_rebuilds_all_hours_or_those_named(spark, awkward_dir, tmp_path):
+    paths = ["--input", table_path(awkward_dir, "feed_lines"), "--table", f"{tmp_path}/counts"]
+    main(["backfill", *paths])
+    main(["backfill", *paths, "--hours", "2024-03-09T23", "--export", f"{tmp_path}/copy"])
+    stored = spark.read.parquet(f"{tmp_path}/copy")
+    assert_matches_sql(stored, streams.HOURLY_WINDOW_COUNT_SQL, awkward_dir)
+
+
+def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
+    main(["list-queries"])
+    listed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(all_queries())
+    main(["query", "top_words", "--data", awkward_dir, "--output", f"{tmp_path}/top"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), words.TOP_WORDS_SQL, awkward_dir)

@@ -1,22 +1,12 @@
 """No ready-made query trips over tables without rows."""
 
-import inspect
-
 import pytest
 
-from flowtally.plans import clusters, files, kmeans, streams, user_functions, words
+from flowtally.plans import kmeans, words
+from flowtally.plans.catalogue import all_queries
 from flowtally.sources.tables import SCHEMAS
 from tests.awkward import write_rows
 
-QUERIES = [
-    function
-    for module in (clusters, files, kmeans, streams, user_functions, words)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "data_dir" in inspect.signature(function).parameters
-]
-
 # These report on the whole table or on each round, and so have rows whatever the data.
 FIXED_ROWS = {words.approx_vocabulary_size: 1, kmeans.kmeans_round_history: 10}
 
@@ -29,6 +19,6 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", all_queries().values())
 def test_query_on_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query, 0)

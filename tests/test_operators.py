@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.iteration import iterate
 from flowtally.operators.keyed import group_sum
 from flowtally.operators.ranking import rank_all
-from flowtally.operators.side_input import SideInput, collect_whole, with_side_input
+from flowtally.operators.side_input import SideInput, ship_rows, with_side_input
 from flowtally.operators.skew import ShardedRows, join_skewed
 from tests.comparing import assert_same_rows
 
@@ -37,9 +37,16 @@ def test_side_input_blocks_are_bounded_and_whole_even_for_equal_rows(spark, n_ro
     assert_same_rows(side.frame, rows)
 
 
-def test_a_side_input_needed_whole_is_measured_in_bytes(lines):
+def test_a_side_input_needed_whole_is_measured_in_bytes(spark, lines):
     with pytest.raises(ValueError, match="over the limit"):
-        collect_whole(lines("x" * 2000), max_bytes=1000)
+        with_side_input(spark.range(1), lines("x" * 2000), "side", max_bytes=1000)
+
+
+@pytest.mark.parametrize("max_bytes", [10, 10_000])
+def test_tasks_read_all_shipped_rows_whether_or_not_they_fit_a_broadcast(spark, lines, max_bytes):
+    read = ship_rows(lines("b", None, "a", "b"), max_bytes)
+    seen = F.udf(lambda: ",".join(sorted(str(row.line_text) for row in read())))
+    assert_same_rows(spark.range(2).select(seen()), [("None,a,b,b",)] * 2)
 
 
 @pytest.mark.parametrize("texts", [[], ["b", "a", "b"]])

@@ -175,7 +175,8 @@ def test_farthest_first_seeds(spark, data_dir):
     assert_same_rows(kmeans.seed_farthest_first(spark, data_dir), expected)
 
 
-def test_file_topics_cost_no_more_than_plain_kmeans(spark, data_dir):
+def file_vectors(data_dir):
+    """The sorted files, the vocabulary, which files have a vector, and those vectors."""
     by_file = archive_counts(data_dir, lambda line: line.file_id)
     totals = archive_counts(data_dir)[None]
     vocabulary = sorted(totals, key=lambda word: (-totals[word], word))[:500]
@@ -183,6 +184,11 @@ def test_file_topics_cost_no_more_than_plain_kmeans(spark, data_dir):
     weights = counts * np.log(sum(map(bool, by_file.values())) / (counts > 0).sum(axis=0))
     non_zero = weights.any(axis=1)
     vectors = weights[non_zero] / np.linalg.norm(weights[non_zero], axis=1, keepdims=True)
+    return sorted(by_file), vocabulary, non_zero, vectors
+
+
+def test_file_topics_cost_no_more_than_plain_kmeans(spark, data_dir):
+    all_files, _, non_zero, vectors = file_vectors(data_dir)
 
     def cost(labels):
         groups = (vectors[labels == label] for label in set(labels))
@@ -194,12 +200,27 @@ def test_file_topics_cost_no_more_than_plain_kmeans(spark, data_dir):
         centres = [vectors[plain_labels == c].mean(axis=0) for c in np.unique(plain_labels)]
 
     file_ids, labels = np.array(sorted(kmeans.cluster_files_by_words(spark, data_dir).collect())).T
-    assert list(file_ids) == sorted(by_file)
+    assert list(file_ids) == all_files
     assert list(labels != -1) == list(non_zero)
     assert set(labels[non_zero]) <= set(range(1, 9))
     assert cost(labels[non_zero]) <= 1.1 * cost(plain_labels)
 
 
+def test_topic_words_are_the_heaviest_of_their_topic(spark, data_dir):
+    _, vocabulary, non_zero, vectors = file_vectors(data_dir)
+    _, labels = np.array(sorted(kmeans.cluster_files_by_words(spark, data_dir).collect())).T
+    result = sorted(kmeans.topic_words(spark, data_dir).collect())
+    assert {row.cluster_id for row in result} == set(labels[non_zero])
+    for label, rows in groupby(result, lambda row: row.cluster_id):
+        own = vectors[labels[non_zero] == label]
+        _, ranks, listed, weights, n_files = zip(*rows)
+        columns = own[:, [vocabulary.index(word) for word in listed]]
+        heaviest = sorted(filter(None, own.sum(axis=0)), reverse=True)[:10]
+        assert list(ranks) == list(range(1, len(heaviest) + 1))
+        assert list(n_files) == list((columns > 0).sum(axis=0))
+        np.testing.assert_allclose([weights, columns.sum(axis=0)], [heaviest, heaviest])
+
+
 def test_live_counts_add_up(spark, data_dir):
     feed = plain.rows_of(data_dir, "feed_lines")
     truth = Counter(word for line in feed for word in plain.words(line.line_text, ","))

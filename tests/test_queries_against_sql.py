@@ -37,6 +37,8 @@ STATEMENTS = {
     clusters.cluster_profile: clusters.CLUSTER_PROFILE_SQL,
     clusters.cluster_outliers: clusters.CLUSTER_OUTLIERS_SQL,
     clusters.cluster_exemplars: clusters.CLUSTER_EXEMPLARS_SQL,
+    clusters.cluster_borders: clusters.CLUSTER_BORDERS_SQL,
+    clusters.cluster_daily_drift: clusters.CLUSTER_DAILY_DRIFT_SQL,
     clusters.cluster_label_agreement: clusters.CLUSTER_LABEL_AGREEMENT_SQL,
     clusters.cluster_totals_merge: clusters.CLUSTER_TOTALS_MERGE_SQL,
     clusters.nearest_centroid_classifier: clusters.NEAREST_CENTROID_CLASSIFIER_SQL,
@@ -62,6 +64,7 @@ STATEMENTS = {
     streams.stream_captured_connection: streams.DEFAULT_PORT_WORD_COUNT_SQL,
     streams.stream_word_count_restart: streams.WINDOW_WORD_COUNT_SQL,
     streams.stream_word_count_event_time: streams.EVENT_TIME_WORD_COUNT_SQL,
+    streams.feed_wait_profile: streams.WAIT_PROFILE_SQL,
     streams.stream_late_corrections: streams.CORRECTED_WORD_COUNT_SQL,
     streams.stream_word_count_once: streams.DISTINCT_LINE_WORD_COUNT_SQL,
     streams.stream_word_totals: streams.RUNNING_WORD_TOTALS_SQL,

@@ -99,7 +99,8 @@ def test_loads_follow_utc_days_in_any_time_zone(spark, table):
     long_ago = at(-1) - timedelta(days=30_000)
     rows = table(TIMED_LINES, [(at(-1e-6), "a"), (at(0), "b"), (at(86399), "c"), (long_ago, "d")])
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        sizes = [(day, load.count()) for day, load in daily_loads(rows, "arrived_at")]
+        with daily_loads(rows, "arrived_at") as loads:
+            sizes = [(day, load.count()) for day, load in loads]
     assert sizes == [(long_ago.date(), 1), (date(2024, 3, 9), 1), (date(2024, 3, 10), 2)]
 
 

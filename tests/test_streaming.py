@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from flowtally.plans import streams
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.tables import SCHEMAS, read_table, table_path, word_list
-from flowtally.streaming import replay as replaying
 from flowtally.streaming import reports, windows, word_jobs
 from flowtally.streaming.feeds import (
     END_OF_INPUT,
@@ -20,8 +19,8 @@ from flowtally.streaming.feeds import (
     socket_lines,
 )
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
-from flowtally.streaming.replay import Replay, run_until_idle
-from flowtally.streaming.sinks import emitted_lines, start_table, stopping
+from flowtally.streaming.replay import replaying
+from flowtally.streaming.sinks import emitted_lines, run_until_idle, start_table, stopping
 from tests.awkward import at, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_queries_against_sql import STATEMENTS
@@ -55,6 +54,12 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def replay(spark, awkward_dir):
+    with replaying(spark, table_path(awkward_dir, "feed_lines"), SCHEMAS["feed_lines"]) as prepared:
+        yield prepared
+
+
 def current(stream):
     stream.query.processAllAvailable()
     return stream.read()
@@ -189,8 +194,7 @@ def test_a_tokenizer_may_have_hooks_and_its_own_field_names(producer, output):
     assert_same_rows(run_once(stream).select("record"), [("WC{word='a', count=20}",)])
 
 
-def test_a_failure_reaches_the_caller_and_stops_the_stream(spark, awkward_dir, output):
-    replay = Replay(spark, table_path(awkward_dir, "feed_lines"), SCHEMAS["feed_lines"])
+def test_a_failure_reaches_the_caller_and_stops_the_stream(spark, replay, output):
     failing = word_jobs.start_custom_word_count(replay.feed(), output, int, "word", "count")
     with pytest.raises(StreamingQueryException):
         replay.run(failing)
@@ -224,37 +228,36 @@ def test_the_socket_job_is_planned_like_any_other(spark):
 
 @pytest.mark.parametrize("query", [query for query in STATEMENTS if "stream" in query.__name__])
 def test_results_do_not_depend_on_how_the_stream_is_cut(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(replaying, "_even_cuts", lambda *_: [at(2), at(60), at(329.9995)])
+    cuts = [at(2), at(60), at(329.9995)]
+    monkeypatch.setattr("flowtally.streaming.replay._even_cuts", lambda *_: cuts)
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 
 def test_a_large_capture_is_replayed_in_slices_with_little_state(
     spark, awkward_dir, output, monkeypatch
 ):
-    monkeypatch.setattr(replaying, "default_batch_bytes", lambda _: 600)
-    replay = Replay(spark, table_path(awkward_dir, "feed_lines"), SCHEMAS["feed_lines"])
-    stream = start_table(windows.windowed_word_count(replay.feed().timed()), output)
-    assert_matches_sql(replay.run(stream), streams.WINDOW_WORD_COUNT_SQL, awkward_dir)
+    monkeypatch.setattr("flowtally.streaming.replay.batch_bytes", lambda _: 600)
+    with replaying(spark, table_path(awkward_dir, "feed_lines"), SCHEMAS["feed_lines"]) as replay:
+        stream = word_jobs.start_stored_counts(replay.feed(), output)
+        assert_matches_sql(replay.run(stream), streams.WINDOW_WORD_COUNT_SQL, awkward_dir)
     held = [s.numRowsTotal for batch in stream.query.recentProgress for s in batch.stateOperators]
     assert len(replay.cuts) > 16
     assert max(held) < stream.read().count() / 4
 
 
-def test_a_watch_list_too_long_to_broadcast_gives_the_same_counts(spark, awkward_dir, output):
-    replay = Replay(spark, table_path(awkward_dir, "feed_lines"), SCHEMAS["feed_lines"])
+def test_a_watch_list_too_long_to_broadcast_gives_equal_counts(spark, awkward_dir, replay, output):
     watched = word_list(spark, awkward_dir, "watch")
     counts = reports.watchlist_counts(replay.feed().timed(), watched, broadcast_bytes=0)
     result = replay.run(start_table(counts.drop("window_end"), output))
     assert_matches_sql(result, streams.WATCHLIST_COUNT_SQL, awkward_dir)
 
 
-def test_a_landed_capture_is_divided_by_hour_and_can_be_replayed(spark, awkward_dir, tmp_path):
-    schema, landed = SCHEMAS["feed_lines"], tmp_path / "landed"
-    first = Replay(spark, table_path(awkward_dir, "feed_lines"), schema)
-    first.run(word_jobs.start_capture(first.feed().rows, str(landed)))
+def test_a_capture_is_divided_by_hour_and_can_be_replayed(spark, awkward_dir, replay, tmp_path):
+    landed = tmp_path / "landed"
+    replay.run(word_jobs.start_capture(replay.feed().rows, str(landed)))
     assert {f.name for f in landed.glob("hour=*")} == {"hour=2024-03-09T23", "hour=2024-03-10T00"}
-    second = Replay(spark, str(landed), schema)
-    copy = second.run(start_table(second.feed().rows, str(tmp_path / "copy")))
+    with replaying(spark, str(landed), SCHEMAS["feed_lines"]) as again:
+        copy = again.run(start_table(again.feed().rows, str(tmp_path / "copy")))
     assert_same_rows(copy, read_table(spark, awkward_dir, "feed_lines"))
 
 

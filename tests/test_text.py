@@ -7,8 +7,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from flowtally import session
 from flowtally.functions.text import COMMA
-from flowtally.sources.text import print_lines, read_lines, to_folder
+from flowtally.sources.text import print_lines, read_lines, read_numbered_lines, to_folder
 from flowtally.words.counting import count_words, count_words_in_files, tokenize
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows
@@ -68,6 +69,22 @@ def test_lines_end_at_lf_or_crlf_and_never_join_files(spark, tmp_path, whole):
     assert_same_rows(found, zip(expected))
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, broadcast_bytes):
+    texts = {"long.txt": ["x" * (number % 7) ** 3 for number in range(200)], "short.txt": ["a", ""]}
+    for name, own in texts.items():
+        (tmp_path / name).write_text("".join(f"{text}\r\n" for text in own))
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "200",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+    }
+    expected = [
+        (f"file:{tmp_path}/{name}", *line) for name in texts for line in enumerate(texts[name], 1)
+    ]
+    with session.settings(spark, small_splits):
+        assert_same_rows(read_numbered_lines(spark, str(tmp_path)), expected)
+
+
 def test_a_byte_order_mark_is_kept_on_request(spark, tmp_path):
     (tmp_path / "a.txt").write_text("word", encoding="utf-8-sig")
     assert_same_rows(read_lines(spark, str(tmp_path)), [("word",)])
