@@ -26,7 +26,7 @@ from flowtally.words.counting import count_words_in_files
 from flowtally.words.totals import CurrentWordTotals, WordTotals
 
 _LAYOUTS = {"points": POINT, "centroids": CENTRE}
-_INPUT_HELP = "a text file or a folder of them"
+_INPUT_HELP = "a text file, a folder of them or a glob; subfolders are not read"
 _OUTPUT_HELP = "the folder to write to; without it, results are printed"
 
 

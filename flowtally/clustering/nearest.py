@@ -28,7 +28,7 @@ NO_CLUSTER = -1
 
 PLANE = ("x", "y")
 
-# The id and the distance of the nearer of two centres: one held from earlier blocks, one just found.
+# The id and distance of the nearer of two centres: one held from earlier blocks, one just found.
 _NEARER = (
     "if(_held IS NULL OR _found < _held OR (_found = _held AND _found_id < _held_id),"
     " _found_id, _held_id)",

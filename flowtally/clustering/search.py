@@ -75,12 +75,13 @@ class PlaneIndex:
     """A quadtree over the plane whose leaves list the few centres that can be nearest in them.
 
     Its size is proportional to the number of centres. A point costs a short descent and a handful
-    of distances, however many centres there are.
+    of distances, however many centres there are. The tree is a few flat arrays, with the cells
+    numbered depth by depth, so that a whole batch of points descends at once.
     """
 
     _LEAF_CENTRES = 6
     # Many near-equal centres cannot be told apart, so splitting also ends at a depth, or at so
-    # many list entries per centre.
+    # many list entries per centre. Leaves then list more centres; none is ever left out.
     _MAX_DEPTH = 40
     _MAX_GROWTH = 32
     _QUADRANTS = np.array([[False, False], [True, False], [False, True], [True, True]])
@@ -88,12 +89,7 @@ class PlaneIndex:
     def __init__(self, centres: np.ndarray):
         self._centres = centres
         with np.errstate(over="ignore", invalid="ignore"):
-            # The tree covers the bulk of the centres, so that a stray one cannot stretch it.
-            strays = len(centres) // 20
-            ordered = np.sort(centres, axis=0) if len(centres) else np.zeros((1, 2))
-            low, high = ordered[strays], ordered[-1 - strays]
-            margin = 1.5 * (high - low).max()
-            self._low, self._high = low - margin, high + margin
+            self._low, self._high = _box_around_bulk(centres)
             levels = list(self._levels())
         self._middle, is_split, self._n_listed, self._listed = map(np.concatenate, zip(*levels))
         self._first_listed = np.cumsum(self._n_listed) - self._n_listed
@@ -105,24 +101,36 @@ class PlaneIndex:
     def nearest(self, points: np.ndarray) -> Found:
         """Search for a batch of points. The rare ones outside the tree are measured in full."""
         x, y = np.ascontiguousarray(points.T)
-        (middle_x, middle_y), (centre_x, centre_y) = self._middle.T, self._centres.T
-        leaf = np.zeros(len(points), np.intp)
+        index, distance = self._nearest_listed(x, y, self._leaves(x, y))
+        outside = ((points < self._low) | (points > self._high)).any(axis=1)
+        index[outside], distance[outside] = nearest_of_all(points[outside], self._centres)
+        return index, distance
+
+    def _leaves(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        middle_x, middle_y = self._middle.T
+        cell = np.zeros(len(x), np.intp)
         for _ in range(self._depth):
-            leaf = self._first_child[leaf] + (x > middle_x[leaf]) + 2 * (y > middle_y[leaf])
+            cell = self._first_child[cell] + (x > middle_x[cell]) + 2 * (y > middle_y[cell])
+        return cell
+
+    def _nearest_listed(self, x: np.ndarray, y: np.ndarray, leaf: np.ndarray) -> Found:
+        """Walk all points' lists in step; a list that has run out repeats its last centre."""
+        centre_x, centre_y = self._centres.T
         first, n_listed = self._first_listed[leaf], self._n_listed[leaf]
-        index, distance = np.zeros(len(points), np.intp), np.full(len(points), np.inf)
+        index, distance = np.zeros(len(x), np.intp), np.full(len(x), np.inf)
         with np.errstate(over="ignore", invalid="ignore"):
             for place in range(n_listed.max(initial=0)):
                 centre = self._listed[first + np.minimum(place, n_listed - 1)]
                 found = np.sqrt(np.square(x - centre_x[centre]) + np.square(y - centre_y[centre]))
                 index = np.where(found < distance, centre, index)
                 distance = np.fmin(distance, found)
-        outside = ((points < self._low) | (points > self._high)).any(axis=1)
-        index[outside], distance[outside] = nearest_of_all(points[outside], self._centres)
         return index, distance
 
     def _levels(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per depth: each cell's middle, whether it is split, and the centres listed in leaves."""
+        """Per depth: each cell's middle, whether it is split, and the centres listed in leaves.
+
+        `cell` and `listed` pair each cell of a depth with its centres, sorted by both.
+        """
         low, high = self._low[None], self._high[None]
         listed = np.sort(np.unique(self._centres, axis=0, return_index=True)[1])
         cell = np.zeros(len(listed), np.intp)
@@ -133,15 +141,26 @@ class PlaneIndex:
             yield middle, split, np.where(split, 0, sizes), listed[~split[cell]]
             if not split.any():
                 return
+            # Each split cell hands its whole list to its four quadrants.
             low = np.where(self._QUADRANTS, middle[split, None], low[split, None]).reshape(-1, 2)
             high = np.where(self._QUADRANTS, high[split, None], middle[split, None]).reshape(-1, 2)
             children = (4 * (np.cumsum(split) - 1)[cell[split[cell]], None] + range(4)).ravel()
             order = np.argsort(children, kind="stable")
             cell, listed = children[order], listed[split[cell]].repeat(4)[order]
+            # A quadrant then drops the centres that cannot be nearest anywhere in it.
             kept = ~_is_outdone(self._centres[listed].T, low[cell].T, high[cell].T, cell)
             cell, listed = cell[kept], listed[kept]
 
 
+def _box_around_bulk(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of a wide box around most centres, which a stray one cannot stretch."""
+    strays = len(centres) // 20
+    ordered = np.sort(centres, axis=0) if len(centres) else np.zeros((1, 2))
+    low, high = ordered[strays], ordered[-1 - strays]
+    margin = 1.5 * (high - low).max()
+    return low - margin, high + margin
+
+
 def _is_outdone(at: np.ndarray, low: np.ndarray, high: np.ndarray, cell: np.ndarray) -> np.ndarray:
     """Whether a cell's best placed centre is nearer in all of it, by far more than rounding."""
     reach = _squared_length(np.maximum(at - low, high - at))

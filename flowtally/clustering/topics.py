@@ -36,7 +36,7 @@ class Topics:
         return files.join(topics, "file_id", "left").fillna({"cluster_id": NO_CLUSTER})
 
     def typical_words(self, n: int = 10) -> DataFrame:
-        """The `n` words with the most `weight` in each topic, and how many of its files use them."""
+        """Each topic's `n` words with the most `weight`, and how many of its files use them."""
         weights = (
             self._clustered.select("cluster_id", F.inline("vector"))
             .groupBy("cluster_id", "index")

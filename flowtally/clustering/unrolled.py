@@ -65,7 +65,9 @@ def search(
     )
 
 
-def measure(rows: DataFrame, n_centres: int, coordinates: Sequence[str], radius: float) -> DataFrame:
+def measure(
+    rows: DataFrame, n_centres: int, coordinates: Sequence[str], radius: float
+) -> DataFrame:
     """Add `_near`, the centres within `radius`, and the count and sum of the finite distances."""
     distances = _distances(n_centres, len(coordinates))
     reach = f"{min(float(radius), sys.float_info.max)!r}D"

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.session import shuffle_partitions
+from flowtally.sources.collection import from_collection
 from flowtally.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_OFFSETS = "_range INT, _rows_before BIGINT, _total_before BIGINT"
+
 
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows with their `rank`. Each task passes on only its own first `k`."""
-    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(_overall(order)))
+    first = rows.orderBy(*order).limit(k)
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
@@ -26,34 +30,30 @@ def top_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFram
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def rank_all(rows: DataFrame, order: Order, value: str) -> DataFrame:
-    """Add each row's `rank`, the `running_total` of a value up to it, and the `grand_total`.
+def rank_all(rows: DataFrame, order: Order, count: str) -> DataFrame:
+    """Add each row's `rank`, the `running_total` of a count up to it, and the `grand_total`.
 
     The rows are cut into ordered ranges that are ranked side by side. Only one summary row per
     range, of which there are as many as shuffle partitions, is looked at centrally.
     """
-    n_ranges = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    n_ranges = shuffle_partitions(spark)
     # Range borders are drawn at random, so they are fixed by writing the ranges down.
     ranged = materialize(
         rows.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
     )
-    size, total = F.count("*"), F.sum(value)
-    so_far = _overall(["_range"])
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = ranged.groupBy("_range").agg(
-        (F.sum(size).over(so_far) - size).alias("_rows_before"),
-        (F.sum(total).over(so_far) - total).alias("_total_before"),
-        F.sum(total).over(everything).alias("grand_total"),
-    )
+    summaries = sorted(ranged.groupBy("_range").agg(F.count("*"), F.sum(count)).collect())
+    starts, n_rows, total = [], 0, 0
+    for number, range_rows, range_total in summaries:
+        starts.append((number, n_rows, total))
+        n_rows, total = n_rows + range_rows, total + range_total
+    offsets = from_collection(spark, starts, _OFFSETS)
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(offsets), "_range").select(
+    # Placed by number, every range gets a task of its own; hashing would give some tasks several.
+    placed = ranged.repartitionById(n_ranges, "_range")
+    return placed.join(F.broadcast(offsets), "_range").select(
         *rows.columns,
         (F.col("_rows_before") + F.count("*").over(within)).alias("rank"),
-        (F.col("_total_before") + F.sum(value).over(within)).alias("running_total"),
-        "grand_total",
+        (F.col("_total_before") + F.sum(count).over(within)).alias("running_total"),
+        F.lit(total).cast("bigint").alias("grand_total"),
     )
-
-
-def _overall(order: Order):
-    """A window over all rows, for inputs whose size is bounded."""
-    return Window.orderBy(*order)

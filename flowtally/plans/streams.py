@@ -41,7 +41,7 @@ WINDOW_WORD_COUNT_SQL = f"SELECT {_BOUNDS}, word, count(*) AS count FROM {_WORDS
 
 
 def stream_word_count_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for trimmed words, emitted as lines `WC{word='a', count=2}`."""
+    """Windowed counts in which padding does not split a word, emitted as `WC{word='a', ...}`."""
     with _replay(spark, data_dir) as replay:
         return replay.run(word_jobs.start_word_count(replay.feed(), _output(spark), trim=True))
 
@@ -321,7 +321,7 @@ def stream_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals computed in batch, with the fields chosen by name."""
+    """The total amount per word and window in batch, to check or rebuild what a stream gave."""
     return windows.windowed_sum(read_table(spark, data_dir, "word_records"), "word", "amount")
 
 

@@ -32,6 +32,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is still split among tasks. Lines are numbered within their split, and shifted by
     the lines in the file's earlier splits; only those counts, one per split, are put in order.
     """
+    # Both sides of the join come from one listing of the files, so their serial numbers agree.
     lines = read_lines(spark, path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.utc import HOUR, from_micros, period_start, to_micros
@@ -45,5 +45,5 @@ def captured_hours(lines: DataFrame) -> list[datetime]:
     return sorted(from_micros(micros) for (micros,) in hours.collect())
 
 
-def _hour_micros():
+def _hour_micros() -> Column:
     return F.unix_micros(period_start(ARRIVAL, HOUR))

@@ -58,20 +58,15 @@ class DriftingCentres:
 
     def catch_up(self, source: DropFolder) -> None:
         """Take in what has arrived, and apply each complete day that has not been applied yet."""
-        complete_through = source.complete_through()
-        points = usable_points(source.feed().rows).select("x", "y", utc_day(ARRIVAL).alias("day"))
-        landing = start_table(points, self._landed.path, partition_by=["day"])
-        with stopping(landing):
-            landing.query.processAllAvailable()
-        if complete_through is None:
-            return
-        landed = landing.read()
-        latest = self._saved.finished()[-1:]
-        centres = SideInput(self._saved.read(self._SAVED, latest) if latest else self._unweighted())
-        for name in self._landed.entries():
-            day = date.fromisoformat(name.removeprefix("day="))
-            is_complete = datetime.combine(day, time.max, UTC) <= complete_through
-            if is_complete and [day.isoformat()] > latest:
+        # The mark is read first, so that every point that it vouches for gets landed.
+        mark = source.complete_through()
+        landed = self._land(source)
+        last_day = max(map(date.fromisoformat, self._saved.finished()), default=None)
+        centres = SideInput(self._after(last_day) if last_day else self._unweighted())
+        for day in self._landed_days():
+            is_applied = last_day is not None and day <= last_day
+            is_complete = mark is not None and datetime.combine(day, time.max, UTC) <= mark
+            if is_complete and not is_applied:
                 centres = SideInput(self._moved(centres, landed.where(F.col("day") == day)))
                 self._saved.add_rows(day.isoformat(), centres.compact.withColumn("day", F.lit(day)))
 
@@ -79,6 +74,19 @@ class DriftingCentres:
         """The centres after each day, with their `weight` and the `n` points they got that day."""
         return self._saved.read(self._SAVED)
 
+    def _land(self, source: DropFolder) -> DataFrame:
+        points = usable_points(source.feed().rows).select("x", "y", utc_day(ARRIVAL).alias("day"))
+        landing = start_table(points, self._landed.path, partition_by=["day"])
+        with stopping(landing):
+            landing.query.processAllAvailable()
+        return landing.read()
+
+    def _landed_days(self) -> list[date]:
+        return [date.fromisoformat(name.removeprefix("day=")) for name in self._landed.entries()]
+
+    def _after(self, day: date) -> DataFrame:
+        return self._saved.read(self._SAVED, [day.isoformat()])
+
     def _unweighted(self) -> DataFrame:
         finite = self._start.where((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
         return finite.groupBy("id").agg(
@@ -86,15 +94,13 @@ class DriftingCentres:
         )
 
     def _moved(self, centres: SideInput, points: DataFrame) -> DataFrame:
+        """Fade all weights, and move each centre that wins points to the weighted mean."""
         sums = cluster_sums(clustered(points, centres)).withColumnRenamed("cluster_id", "id")
-        faded, n = F.col("weight") * self._decay, F.coalesce("n", F.lit(0))
-        position = (
-            F.coalesce((faded * F.col(axis) + F.col(f"sum_{axis}")) / (faded + F.col("n")), axis)
-            for axis in "xy"
-        )
-        return (
-            centres.frame.drop("n")
-            .join(sums, "id", "left")
-            .select("id", *position, faded + n, n)
-            .toDF("id", "x", "y", "weight", "n")
+        faded = centres.frame.drop("n").withColumn("weight", F.col("weight") * self._decay)
+        return faded.join(sums, "id", "left").selectExpr(
+            "id",
+            "coalesce((weight * x + sum_x) / (weight + n), x) AS x",
+            "coalesce((weight * y + sum_y) / (weight + n), y) AS y",
+            "weight + coalesce(n, 0) AS weight",
+            "coalesce(n, 0) AS n",
         )

@@ -41,9 +41,13 @@ def stopping(*streams: Running) -> Iterator[None]:
 
 def run_until_idle(stream: Running, poll_seconds: float = 0.05) -> DataFrame:
     """Run a wall-clock stream until its files are read and its last window is out; return all."""
+    first_batch = None
     with stopping(stream):
         while not stream.query.awaitTermination(poll_seconds):
-            if _is_idle(stream.query.lastProgress):
+            batch = stream.query.lastProgress
+            # After a restart, the first batch may repeat an old one, and look for no new files.
+            first_batch = first_batch or batch
+            if batch and batch.batchId > first_batch.batchId and _is_idle(batch):
                 break
     return stream.read()
 
@@ -75,7 +79,10 @@ def start_records(rows: DataFrame, record: Column, path: str) -> Running:
 
     def emit(batch: DataFrame, number: int) -> None:
         name = _add_batch(stored, number, batch)
-        lines.add(name, stored.read(schema, [name]).select(record).write.format("text"))
+        closed = stored.read(schema, [name])
+        # Most batches of a live stream close no window, and should not litter the output.
+        if not closed.isEmpty():
+            lines.add(name, closed.select(record).write.format("text"))
 
     writer = rows.writeStream.foreachBatch(emit)
     return Running(_start(rows, writer, path), lambda: stored.read(schema))
@@ -111,8 +118,8 @@ def _start(rows: DataFrame, writer: DataStreamWriter, path: str) -> StreamingQue
         return writer.outputMode("append").option("checkpointLocation", progress).start()
 
 
-def _is_idle(batch: StreamingQueryProgress | None) -> bool:
-    if batch is None or not batch.stateOperators:
+def _is_idle(batch: StreamingQueryProgress) -> bool:
+    if not batch.stateOperators:
         return False
     files = (source for source in batch.sources if "FileStream" in source.description)
     read_files = any(source.startOffset != source.endOffset for source in files)

@@ -27,6 +27,9 @@ _ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Otherwise the windows that a batch has emitted would stay in memory until after the next one.
+_IN_ONE_HEAP = {"spark.sql.streaming.maxBatchesToRetainInMemory": "1"}
+
 # On a mounted disk, Spark's usual checkpoint manager starts a process for every file it renames.
 _ON_A_MOUNTED_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -46,8 +49,7 @@ def batch_bytes(spark: SparkSession) -> int:
 def stream_settings(spark: SparkSession, progress_path: str) -> dict[str, str]:
     """What the results depend on, and tuning for whatever the session leaves unset."""
     tuning = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-    if shared_heap_bytes(spark) is None:
-        tuning |= _ON_A_CLUSTER
+    tuning |= _ON_A_CLUSTER if shared_heap_bytes(spark) is None else _IN_ONE_HEAP
     if Folder(spark, progress_path).is_mounted:
         tuning |= _ON_A_MOUNTED_DISK
     return {key: value for key, value in tuning.items() if not is_set(spark, key)} | _REQUIRED

@@ -51,7 +51,7 @@ def start_socket_word_count(
     trim: bool = False,
     size: timedelta = WINDOW,
 ) -> Running:
-    """The same on the wall clock, for the lines of a TCP server; a bad port falls back to 9999."""
+    """Count the words that a TCP server sends, on the wall clock; a bad port becomes 9999."""
     feed = on_wall_clock(socket_lines(spark, host, port))
     return start_word_count(feed, output, trim=trim, size=size)
 
@@ -64,7 +64,7 @@ def start_custom_word_count(
     count_field: str,
     record_schema: str = "word STRING, count BIGINT",
 ) -> Running:
-    """The same with the caller's tokenizer, which may have `setup` and `teardown` hooks.
+    """Count per window with the caller's tokenizer, which may have `setup` and `teardown` hooks.
 
     Its records are keyed by one named field, another is summed, and results are named records.
     """

@@ -69,8 +69,8 @@ def count_pairs(lines: DataFrame) -> DataFrame:
         .count()
     )
     totals = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.count("*").alias("n_pairs"))
-    share = F.col("count") / F.col("total")
-    return join_skewed(pairs, totals, "word", "n_pairs").select(*pairs.columns, share.alias("share"))
+    share = (F.col("count") / F.col("total")).alias("share")
+    return join_skewed(pairs, totals, "word", "n_pairs").select(*pairs.columns, share)
 
 
 def count_files_with_words(lines: DataFrame) -> int:

@@ -99,15 +99,9 @@ class CurrentWordTotals:
 
 def _signed_counts(entries: DataFrame) -> DataFrame:
     """One change to `count` for each occurrence, and one to `n_files` for each different word."""
-    occurrences_then_different = F.concat("words", F.array_distinct("words"))
-    is_occurrence, sign = F.col("place") < F.col("n_words"), F.col("sign")
     return (
         entries.select("sign", words(as_one_line("file_text")).alias("words"))
-        .select("sign", F.size("words").alias("n_words"), occurrences_then_different.alias("listed"))
-        .select("sign", "n_words", F.posexplode("listed").alias("place", "word"))
-        .select(
-            "word",
-            F.when(is_occurrence, sign).otherwise(0).alias("count"),
-            F.when(is_occurrence, 0).otherwise(sign).alias("n_files"),
-        )
+        .selectExpr("stack(2, words, sign, 0, array_distinct(words), 0, sign)")
+        .toDF("words", "count", "n_files")
+        .select(F.explode("words").alias("word"), "count", "n_files")
     )

@@ -28,7 +28,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     shared = tmp_path_factory.mktemp("shared")
     settings = {"spark.checkpoint.dir": str(shared), "spark.driver.memory": "6g"}
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts for every task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

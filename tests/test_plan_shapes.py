@@ -47,6 +47,16 @@ def test_scans_read_only_the_columns_they_need(spark, awkward_dir):
     assert "struct<x:double,y:double>" in plan(kmeans.kmeans_step(spark, awkward_dir))
 
 
+def test_stop_words_are_looked_up_after_counting(spark, awkward_dir):
+    text = plan(words.top_words(spark, awkward_dir))
+    assert text.index("Join") < text.index("HashAggregate")
+
+
+def test_a_filter_on_trimmed_words_does_not_trim_them_again(spark, awkward_dir):
+    trimmed = words.tokenize_comma_trim(spark, awkward_dir)
+    assert plan(trimmed.where("word > 'a'")).count("trim(") == 1
+
+
 def test_many_centres_are_searched_once_and_without_a_shuffle(spark, awkward_dir):
     text = plan(clusters.nearest_centroid(spark, awkward_dir).where("distance > 1"))
     assert text.count("ArrowEvalPython") == 1 and "Exchange" not in text

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowtally.clustering.kmeans import fit
 from flowtally.clustering.maintained import ClusterTotals, PointLabels
 from flowtally.session import settings
-from flowtally.sources.scratch import cached, scratch_path
+from flowtally.sources.scratch import TemporaryFolder, cached, scratch_path
 from flowtally.sources.stored import KeyedTable, daily_loads, newest
 from flowtally.sources.tables import SCHEMAS
 from flowtally.streaming.backfill import WindowCounts
@@ -50,6 +50,20 @@ def test_small_loads_are_rewritten_only_a_few_times(spark, table, tmp_path):
     assert everything.where("word = '0'").count() == 3
 
 
+@pytest.mark.parametrize("small_loads", [False, True])
+def test_files_that_a_read_does_not_use_may_be_retired(spark, table, tmp_path, small_loads):
+    stored = KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum}, small_loads=small_loads)
+    for load in "abc":
+        stored.merge(load, table(COUNTS, [("word", 1)]))
+    retired = [f for f in data_files(tmp_path) if f.as_uri() not in stored.read().inputFiles()]
+    for file in retired:
+        file.unlink()
+    for load in "abcd":
+        stored.merge(load, table(COUNTS, [("word", 1)]))
+    assert retired
+    assert_same_rows(stored.read(), [("word", 4)])
+
+
 def test_a_load_name_cannot_leave_the_table(spark, table, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
         KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum}).merge("../x", table(COUNTS, []))
@@ -129,6 +143,15 @@ def test_scratch_files_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_path(spark, "anything")
 
 
+def test_a_temporary_folder_removes_itself_and_nothing_else(spark):
+    neighbour = TemporaryFolder(spark, "copy")
+    with pytest.raises(OSError, match="stopped"), TemporaryFolder(spark, "copy") as folder:
+        folder.publish("note", "text")
+        assert folder.entries() == ["note"]
+        raise OSError("stopped")
+    assert neighbour.exists() and not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -110,6 +110,22 @@ def test_a_restart_resumes_an_open_window_and_adds_nothing_twice(producer, outpu
         assert_same_rows(run(), [(at(-5), "a", 1), (at(0), "a", 2)])
 
 
+def test_state_on_disk_as_on_a_cluster_survives_a_restart(producer, output, monkeypatch):
+    monkeypatch.setattr("flowtally.streaming.tuning.shared_heap_bytes", lambda _: None)
+    for seconds, mark in [(1, at(1)), (2, END_OF_INPUT)]:
+        producer.send((seconds, "a"), mark=mark)
+        stream = word_jobs.start_stored_counts(producer.folder.feed(), output)
+        counts = run_once(stream)
+    assert "rocksdbPutCount" in stream.query.lastProgress.stateOperators[0].customMetrics
+    assert_same_rows(counts, [(at(0), at(5), "a", 2)])
+
+
+def test_a_stream_leaves_the_session_s_settings_as_they_were(spark, producer, output):
+    before = spark.conf.getAll
+    run_once(word_jobs.start_stored_counts(producer.folder.feed(), output))
+    assert spark.conf.getAll == before
+
+
 def test_a_batch_that_is_run_again_is_not_emitted_again(spark, producer, output, tmp_path):
     producer.send((-1, "a"), (1, "a"), mark=at(1))
     run_once(word_jobs.start_word_count(producer.folder.feed(), output))
@@ -212,6 +228,20 @@ def test_the_wall_clock_closes_an_idle_window_and_drops_its_state(spark, tmp_pat
     assert (states[0][0].numRowsTotal, states[-1][0].numRowsTotal) == (2, 0)
 
 
+def test_a_repeated_idle_batch_does_not_end_the_run_too_early(spark, tmp_path, output):
+    def run():
+        feed = on_wall_clock(folder_lines(spark, str(tmp_path / "lines")))
+        return run_until_idle(word_jobs.start_word_count(feed, output, size=timedelta(seconds=1)))
+
+    (tmp_path / "lines").mkdir()
+    assert run().isEmpty()
+    forget_last_commit(tmp_path)
+    (tmp_path / "lines/a.txt").write_text("a")
+    run()
+    assert_same_rows(emitted_lines(spark, output), [("(a,1)",)])
+    assert len(PartFolder(spark, f"{output}/lines").started()) == 1
+
+
 @pytest.mark.parametrize(
     ("given", "port"),
     [(8888, 8888), ("+80", 80), *((bad, 9999) for bad in (None, "", "8o", "-1", 70000))],
