@@ -148,19 +148,15 @@ def _search(
         with_centres = unrolled.with_centre_columns(rows, positions)
         return unrolled.search(with_centres, ids, coordinates, other_than)
 
-    width = len(coordinates)
-    tree = search.PlaneIndex(positions) if width == len(PLANE) and not other_than else None
+    find = None if other_than else search.searcher(positions)
 
     @F.arrow_udf("_found_id INT, _found DOUBLE")
     def search_batch(*columns: pa.Array) -> pa.Array:
-        points = search.as_matrix(columns[:width])
-        if tree:
-            index, distance = tree.nearest(points)
-        elif other_than:
-            barred = columns[width].to_numpy(zero_copy_only=False)
-            index, distance = search.nearest_of_all(points, positions, ids, barred)
+        values = search.as_matrix(columns)
+        if other_than:
+            index, distance = search.nearest_of_all(values[:, :-1], positions, ids, values[:, -1])
         else:
-            index, distance = search.nearest_of_all(points, positions)
+            index, distance = find(values)
         return pa.StructArray.from_arrays(
             [ids[index], distance], ["_found_id", "_found"], mask=pa.array(np.isinf(distance))
         )

@@ -27,9 +27,9 @@ def profile(points: DataFrame, centres: Centres) -> DataFrame:
             F.min("y").alias("min_y"),
             F.max("y").alias("max_y"),
         )
-    ).frame
-    share = F.col("n") / clusters.agg(F.sum("n")).scalar()
-    return clusters.select("cluster_id", "n", share.alias("share"), *clusters.columns[2:])
+    )
+    share = (F.col("n") / sum(cluster.n for cluster in clusters.rows())).alias("share")
+    return clusters.frame.select("cluster_id", "n", share, *clusters.frame.columns[2:])
 
 
 def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:

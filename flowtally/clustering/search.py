@@ -4,7 +4,8 @@ Points and finite centres are matrices with one row each. A search returns, per
 its nearest centre, the first one on ties, and the distance, which is infinite if none is finite.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,10 @@ Found = tuple[np.ndarray, np.ndarray]
 
 # How many distances are computed at once: few enough to stay in the processor's cache.
 _BLOCK_DISTANCES = 2**15
+_BLOCK_PRODUCTS = 2**17
+
+# Up to this many centres in a plane, a matrix product is faster than a tree.
+_FEW_CENTRES = 48
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -20,6 +25,13 @@ def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], float).T
 
 
+def searcher(centres: np.ndarray) -> Callable[[np.ndarray], Found]:
+    """The fastest search for these centres, prepared once for any number of batches."""
+    if centres.shape[1] == 2 and len(centres) > _FEW_CENTRES:
+        return PlaneIndex(centres).nearest
+    return partial(_measured_by_product if len(centres) else nearest_of_all, centres=centres)
+
+
 def distance_matrix(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The distance from every point to every centre, rounded as the column expressions round."""
     squares = np.zeros((len(points), len(centres)))
@@ -42,7 +54,8 @@ def nearest_of_all(
         matrix = distance_matrix(points[rows], centres)
         if ids is not None:
             matrix[barred_ids[rows, None] == ids] = np.inf
-        index[rows], distance[rows] = _least(matrix)
+        index[rows] = matrix.argmin(axis=1)
+        distance[rows] = matrix[np.arange(len(matrix)), index[rows]]
     return index, np.fmin(distance, np.inf)
 
 
@@ -59,15 +72,22 @@ def distance_totals(points: np.ndarray, centres: np.ndarray, radius: float) -> l
     return [n_near, n_finite, total]
 
 
-def nearest_in_many_dimensions(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre's row, found by one matrix product; close calls are measured directly."""
+def nearest_by_product(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre's row, found by a matrix product; close calls are measured directly."""
+    index, is_sure = np.zeros(len(points), np.intp), np.zeros(len(points), bool)
+    numbers = np.arange(len(centres), dtype=np.min_scalar_type(len(centres)))[:, None]
     with np.errstate(over="ignore", invalid="ignore"):
-        centre_norms = np.einsum("ij,ij->i", centres, centres)
-        scores = centre_norms - 2 * (points @ centres.T)
-        index, best = _least(scores)
-        rounding = 1e-9 * (np.einsum("ij,ij->i", points, points) + centre_norms.max())
-        unsure = (scores <= (best + rounding)[:, None]).sum(axis=1) != 1
-    index[unsure] = nearest_of_all(points[unsure], centres)[0]
+        point_norms, centre_norms = (np.einsum("ij,ij->i", m, m) for m in (points, centres))
+        doubled = -2 * centres
+        for rows in _row_blocks(len(points), len(centres), _BLOCK_PRODUCTS):
+            # Squared distances, less the point's own norm, which is the same for every centre.
+            scores = doubled @ points[rows].T
+            scores += centre_norms[:, None]
+            margin = _rounding_margin(point_norms[rows] + centre_norms.max())
+            in_the_running = scores <= scores.min(axis=0) + margin
+            index[rows] = (in_the_running * numbers).max(axis=0)
+            is_sure[rows] = in_the_running.sum(axis=0, dtype=numbers.dtype) == 1
+    index[~is_sure] = nearest_of_all(points[~is_sure], centres)[0]
     return index
 
 
@@ -170,21 +190,28 @@ def _is_outdone(at: np.ndarray, low: np.ndarray, high: np.ndarray, cell: np.ndar
     # The lead changes linearly across a cell, so it is smallest at this corner.
     corner = np.where(at > leader, high, low)
     lead = _squared_length(corner - at) - _squared_length(corner - leader)
-    return lead > 1e-9 * reach + 1e-300
+    return lead > _rounding_margin(reach)
+
+
+def _rounding_margin(squares: np.ndarray) -> np.ndarray:
+    """Far more than rounding or underflow can do to sums of squares of this size."""
+    return 1e-9 * squares + 1e-300
+
+
+def _measured_by_product(points: np.ndarray, centres: np.ndarray) -> Found:
+    index = nearest_by_product(points, centres)
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares = sum(np.square(own - theirs[index]) for own, theirs in zip(points.T, centres.T))
+    return index, np.fmin(np.sqrt(squares), np.inf)
 
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
     return vectors[0] * vectors[0] + vectors[1] * vectors[1]
 
 
-def _row_blocks(n_points: int, n_centres: int) -> list[slice]:
+def _row_blocks(n_points: int, n_centres: int, entries: int = _BLOCK_DISTANCES) -> list[slice]:
     """Ranges of points whose distances to all centres fit in one block; none without centres."""
     if not n_centres:
         return []
-    size = max(1, _BLOCK_DISTANCES // n_centres)
+    size = max(1, entries // n_centres)
     return [slice(start, start + size) for start in range(0, n_points, size)]
-
-
-def _least(matrix: np.ndarray) -> Found:
-    index = matrix.argmin(axis=1)
-    return index, matrix[np.arange(len(matrix)), index]

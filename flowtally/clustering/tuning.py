@@ -17,14 +17,18 @@ from flowtally.clustering.kmeans import (
     squared_error,
 )
 from flowtally.clustering.nearest import NO_CLUSTER, CentreBlock, Centres, with_nearest
-from flowtally.clustering.search import PlaneIndex, as_matrix
+from flowtally.clustering.search import as_matrix, searcher
 from flowtally.operators.iteration import check_rounds
 from flowtally.operators.side_input import SideInput
+from flowtally.session import settings
 from flowtally.sources.collection import from_collection
 
 # Errors within this factor of the least differ only by rounding, and are all best.
 _TIE = 1.000001
 
+# Spark sizes an Arrow batch after every row, which for two doubles costs more than the search.
+_NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 _SUMS = ("n", "sum_x", "sum_y", "sse")
 
 
@@ -59,7 +63,7 @@ def compare_starts(points: DataFrame, starts: Centres, rounds: int = DEFAULT_ROU
     """
     check_rounds(rounds)
     starts = models = SideInput.of(starts)
-    with cached_coordinates(points) as coordinates:
+    with cached_coordinates(points) as coordinates, settings(points.sparkSession, _NARROW_ROWS):
         for _ in range(rounds):
             models = SideInput(as_centres(_sums_per_set(coordinates, models)))
         errors = SideInput(_sums_per_set(coordinates, models))
@@ -99,15 +103,15 @@ def _sums_in_one_pass(points: DataFrame, models: SideInput) -> DataFrame:
     for row in models.rows():
         members[row.set_name].append(row)
     blocks = {name: CentreBlock.of(rows) for name, rows in members.items()}
-    sets = [(name, ids, PlaneIndex(positions)) for name, (ids, positions) in blocks.items()]
+    sets = [(name, ids, searcher(positions)) for name, (ids, positions) in blocks.items()]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each set has one more slot than centres, for the points that have no nearest centre.
         totals = [np.zeros((len(_SUMS), len(ids) + 1)) for _, ids, _ in sets]
         for batch in batches:
             matrix = as_matrix(batch.columns)
-            for (_, ids, tree), total in zip(sets, totals):
-                slot, distance = tree.nearest(matrix)
+            for (_, ids, find), total in zip(sets, totals):
+                slot, distance = find(matrix)
                 unreached = np.isinf(distance)
                 slot[unreached], distance[unreached] = len(ids), 0
                 for sums, values in zip(total, (None, *matrix.T, distance * distance)):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS
 from flowtally.clustering.nearest import NO_CLUSTER
-from flowtally.clustering.search import nearest_in_many_dimensions
+from flowtally.clustering.search import nearest_by_product
 from flowtally.operators.iteration import check_rounds
 from flowtally.sources.scratch import cached
 
@@ -67,7 +67,7 @@ def _move_centres(vectors: DataFrame, model: _Model) -> _Model:
         sizes, sums = np.zeros(k, np.int64), np.zeros(centres.shape)
         for batch in batches:
             matrix = _as_matrix(batch.column(0), dimensions)
-            nearest = nearest_in_many_dimensions(matrix, centres)
+            nearest = nearest_by_product(matrix, centres)
             sizes += np.bincount(nearest, minlength=k)
             for centre in np.unique(nearest):
                 sums[centre] += matrix[nearest == centre].sum(axis=0)
@@ -102,7 +102,7 @@ def _nearest(model: _Model) -> Column:
         labels, distance = np.full(len(vectors), NO_CLUSTER, np.int32), np.zeros(len(vectors))
         if present.any():
             matrix = _as_matrix(vectors.drop_null(), centres.shape[1])
-            nearest = nearest_in_many_dimensions(matrix, centres)
+            nearest = nearest_by_product(matrix, centres)
             labels[present] = ids[nearest]
             distance[present] = np.linalg.norm(matrix - centres[nearest], axis=1)
         return pa.StructArray.from_arrays(

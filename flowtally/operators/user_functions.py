@@ -18,7 +18,7 @@ from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructType
@@ -33,9 +33,6 @@ SideInputs = Mapping[str, DataFrame] | None
 # The most records that a task holds as Python objects before it hands them back to Spark.
 HELD_RECORDS = 100_000
 
-# What is made of one batch: the input row that each result came from, and the results' columns.
-_Results = Iterator[tuple[Sequence[int] | None, list[pa.Array]]]
-
 
 def flat_map(
     rows: DataFrame,
@@ -46,7 +43,18 @@ def flat_map(
     side_inputs: SideInputs = None,
 ) -> DataFrame:
     """Turn each row of a batch or a stream into zero or more records."""
-    return _run(rows, function, _emit_many, schema, inputs, keep, side_inputs)
+    record, n_kept = as_struct(schema), len(keep)
+    layout, instance = to_arrow_schema(record), _Instance(function, side_inputs)
+    output = StructType([*(rows.schema[name] for name in keep), *record])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with instance as emit:
+            for batch in batches:
+                for parents, records in _emitted(emit, batch.columns[n_kept:]):
+                    kept = [column.take(parents) for column in batch.columns[:n_kept]]
+                    yield pa.record_batch([*kept, *to_columns(records, layout)], output.names)
+
+    return rows.select(*map(quoted, keep), *_arguments(inputs)).mapInArrow(run, output)
 
 
 def map_records(
@@ -64,8 +72,19 @@ def map_records(
     A `vectorized` function is given many rows at once, as one NumPy array per input in which null
     numbers are NaN, and returns one equally long array per field.
     """
-    emit = _emit_columns if vectorized else _emit_one
-    return _run(rows, function, emit, schema, inputs, keep, side_inputs)
+    record = as_struct(schema)
+    layout, instance = to_arrow_schema(record), _Instance(function, side_inputs)
+    call = _call_on_arrays if vectorized else _call_on_rows
+
+    @F.arrow_udf(record)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with instance as convert:
+            for batch in batches:
+                # Several inputs arrive as a tuple of arrays, and a single one bare.
+                columns = batch if isinstance(batch, tuple) else [batch]
+                yield pa.StructArray.from_arrays(call(convert, columns, layout), layout.names)
+
+    return rows.select(*map(quoted, keep), F.inline(F.array(run(*_arguments(inputs)))))
 
 
 def reduce_by_key(
@@ -111,63 +130,51 @@ def reduce_by_key(
     )
 
 
-def _run(
-    rows: DataFrame,
-    function: Callable,
-    emit: Callable[[Callable, list[pa.Array], pa.Schema], _Results],
-    schema: StructType | str,
-    inputs: Sequence[str],
-    keep: Sequence[str],
-    side_inputs: SideInputs,
-) -> DataFrame:
-    if not inputs:
-        raise ValueError("a function needs at least one input column")
-    record = as_struct(schema)
-    layout = to_arrow_schema(record)
-    output = StructType([*(rows.schema[name] for name in keep), *record])
-    names, n_kept = output.names, len(keep)
-    readers = {name: ship_rows(table) for name, table in (side_inputs or {}).items()}
+class _Instance:
+    """A function with its side inputs. A task enters it to run the hooks around its rows."""
 
-    def run_instance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if hasattr(function, "setup"):
-            function.setup({name: read() for name, read in readers.items()})
-        try:
-            for batch in batches:
-                for parents, fields in emit(function, batch.columns[n_kept:], layout):
-                    kept = batch.columns[:n_kept]
-                    if parents is not None:
-                        places = pa.array(parents, pa.int64())
-                        kept = [column.take(places) for column in kept]
-                    yield pa.record_batch([*kept, *fields], names=names)
-        finally:
-            if hasattr(function, "teardown"):
-                function.teardown()
+    def __init__(self, function: Callable, side_inputs: SideInputs):
+        self._function = function
+        self._readers = {name: ship_rows(table) for name, table in (side_inputs or {}).items()}
 
-    arguments = (F.col(quoted(name)).alias(f"_input{place}") for place, name in enumerate(inputs))
-    return rows.select(*map(quoted, keep), *arguments).mapInArrow(run_instance, output)
+    def __enter__(self) -> Callable:
+        if hasattr(self._function, "setup"):
+            self._function.setup({name: read() for name, read in self._readers.items()})
+        return self._function
+
+    def __exit__(self, *_) -> None:
+        if hasattr(self._function, "teardown"):
+            self._function.teardown()
+
+
+def _arguments(inputs: Sequence[str]) -> list[Column]:
+    if not inputs:
+        raise ValueError("a function needs at least one input column")
+    return [F.col(quoted(name)).alias(f"_input{place}") for place, name in enumerate(inputs)]
 
 
-def _emit_many(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
+def _emitted(function: Callable, columns: Sequence[pa.Array]) -> Iterator[tuple[pa.Array, list]]:
+    """A batch's records in portions of bounded size, with the row that each came from."""
     parents, records = [], []
-    for parent, values in enumerate(zip(*map(to_values, arguments))):
+    for parent, values in enumerate(zip(*map(to_values, columns))):
         records.extend(function(*values))
         parents.extend(repeat(parent, len(records) - len(parents)))
         if len(records) >= HELD_RECORDS:
-            yield parents, to_columns(records, layout)
+            yield pa.array(parents, pa.int64()), records
             parents, records = [], []
-    yield parents, to_columns(records, layout)
+    yield pa.array(parents, pa.int64()), records
 
 
-def _emit_one(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
-    yield None, to_columns([function(*row) for row in zip(*map(to_values, arguments))], layout)
+def _call_on_rows(function: Callable, columns: Sequence[pa.Array], layout: pa.Schema) -> list:
+    return to_columns([function(*row) for row in zip(*map(to_values, columns))], layout)
 
 
-def _emit_columns(function: Callable, arguments: list[pa.Array], layout: pa.Schema) -> _Results:
-    results = function(*(argument.to_numpy(zero_copy_only=False) for argument in arguments))
+def _call_on_arrays(function: Callable, columns: Sequence[pa.Array], layout: pa.Schema) -> list:
+    results = function(*(column.to_numpy(zero_copy_only=False) for column in columns))
     fields = [pa.array(values, field.type) for values, field in zip(results, layout, strict=True)]
-    if any(len(field) != len(arguments[0]) for field in fields):
+    if any(len(field) != len(columns[0]) for field in fields):
         raise ValueError("a vectorized function must return one value per row in every field")
-    yield None, fields
+    return fields
 
 
 # NaN equals nothing, but Python compares by identity first, so all NaN keys become this one.

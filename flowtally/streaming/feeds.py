@@ -28,6 +28,9 @@ DEFAULT_PORT = 9999
 # The mark that ends a finite stream, and so closes all of its windows.
 END_OF_INPUT = datetime(9999, 12, 31, tzinfo=UTC)
 
+# The tick that it stands for, in microseconds: later even than a sender's clock stuck in 9999.
+_LAST_TICK = 2**62
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -71,7 +74,7 @@ class DropFolder:
         """Declare that every row that arrived at or before `instant` is in the folder."""
         micros = str(to_micros(instant))
         if not self._marks.exists(micros):
-            self._marks.publish(micros, micros)
+            self._marks.publish(micros, str(_LAST_TICK) if instant == END_OF_INPUT else micros)
 
     def complete_through(self) -> datetime | None:
         """The latest instant that has been marked."""

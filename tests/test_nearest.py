@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flowtally.clustering.nearest import clustered, with_nearest, with_proximity, with_runner_up
-from flowtally.clustering.search import PlaneIndex, nearest_in_many_dimensions, nearest_of_all
+from flowtally.clustering.search import PlaneIndex, nearest_by_product, nearest_of_all, searcher
 from flowtally.operators.side_input import BLOCK_ROWS, SideInput
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows
@@ -91,9 +91,18 @@ def test_the_index_agrees_with_measuring_everything(positions, spots, scale):
     np.testing.assert_array_equal(found, nearest_of_all(batch, centres))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(POSITIONS, POSITIONS, st.integers(0, 40), st.sampled_from([1.0, 1e-160, 1e-12]))
+def test_the_product_agrees_with_measuring_everything(positions, spots, k, scale):
+    batch, centres = np.array(positions + spots + ODD, float) * scale, np.array(spots)[:k] * scale
+    (index, distance), expected = searcher(centres)(batch), nearest_of_all(batch, centres)
+    np.testing.assert_array_equal(distance, expected[1])
+    np.testing.assert_array_equal(index[distance < np.inf], expected[0][distance < np.inf])
+
+
 def test_close_calls_in_many_dimensions_are_measured_directly():
     chance = np.random.default_rng(0)
     batch, centres = 1e8 + chance.normal(size=(200, 16)), 1e8 + chance.normal(size=(5, 16))
     centres = np.concatenate([centres, centres])
-    found = nearest_in_many_dimensions(batch, centres)
+    found = nearest_by_product(batch, centres)
     np.testing.assert_array_equal(found, nearest_of_all(batch, centres)[0])

@@ -166,6 +166,14 @@ def test_stragglers_count_and_later_lines_are_set_aside(spark, tmp_path, output)
         assert_same_rows(reasons, [(at(3), "untimed"), (at(15), "late")])
 
 
+def test_the_end_of_input_closes_a_window_however_far_ahead(spark, tmp_path, output):
+    producer = Producer(spark, tmp_path / "input", f"{LINES}, sent_at TIMESTAMP")
+    producer.send((0, "a", END_OF_INPUT + timedelta(hours=23)), mark=END_OF_INPUT)
+    counts, set_aside = word_jobs.start_event_time_count(producer.folder.feed(), output)
+    with stopping(set_aside):
+        assert_same_rows(run_once(counts).select("word", "count"), [("a", 1)])
+
+
 def test_a_window_waits_for_the_stream_that_is_behind(spark, tmp_path, output):
     a, b = Producer(spark, tmp_path / "a"), Producer(spark, tmp_path / "b")
     compared = reports.compare_streams(a.folder.feed().timed(), b.folder.feed().timed())
