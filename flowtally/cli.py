@@ -8,12 +8,21 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.clustering import kmeans
 from flowtally.clustering.job import cluster_files
-from flowtally.clustering.kmeans import DEFAULT_ROUNDS
+from flowtally.clustering.resumable import fit_resumably
+from flowtally.clustering.seeding import fit_self_seeded
 from flowtally.functions.text import SPACE
 from flowtally.plans.catalogue import all_queries, summary
 from flowtally.session import build_session
-from flowtally.sources.delimited import CENTRE, POINT, audit_files, load_table
+from flowtally.sources.delimited import (
+    CENTRE,
+    POINT,
+    audit_files,
+    load_table,
+    parse_lines,
+    read_delimited,
+)
 from flowtally.sources.files import require_absent
 from flowtally.sources.tables import SCHEMAS
 from flowtally.sources.text import print_lines, read_numbered_lines, to_folder
@@ -69,6 +78,31 @@ def _kmeans(options: argparse.Namespace) -> None:
     cluster_files(build_session(), *paths, options.iterations)
 
 
+def _seed(options: argparse.Namespace) -> None:
+    """Learn a given number of centres from the points alone, and save them as a start."""
+    spark = build_session()
+    require_absent(spark, options.output)
+    points = parse_lines(read_numbered_lines(spark, options.points), POINT, strict=True)
+    identified = kmeans.usable_points(points).withColumn("point_id", F.xxhash64("file", "line_no"))
+    kmeans.save_centres(fit_self_seeded(identified, options.clusters), options.output)
+
+
+def _fit(options: argparse.Namespace) -> None:
+    """Fit k-means from given start centres, and save the centres in place of the labels."""
+    spark, rounds = build_session(), options.iterations
+    require_absent(spark, options.output)
+    points = read_delimited(spark, options.points, POINT)
+    start = read_delimited(spark, options.centroids, CENTRE)
+    if options.progress is not None:
+        saved = fit_resumably(points, start, options.progress, rounds)
+        fitted = saved.where(F.col("round") == rounds)
+    elif options.tolerance is not None:
+        fitted = kmeans.fit_until_stable(points, start, options.tolerance, rounds)
+    else:
+        fitted = kmeans.fit(points, start, rounds)
+    kmeans.save_centres(fitted, options.output)
+
+
 def _audit(options: argparse.Namespace) -> None:
     """Tell which point or centre files would fail a clustering run, where and why."""
     lines = read_numbered_lines(build_session(), options.input)
@@ -150,7 +184,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--points", help="files of lines 'x y'; built-in points if left out")
     option("--centroids", help="files of lines 'id x y'; built-in centres if left out")
     option("--output", help=_OUTPUT_HELP)
-    option("--iterations", type=int, default=DEFAULT_ROUNDS, help="rounds to run")
+    option("--iterations", type=int, default=kmeans.DEFAULT_ROUNDS, help="rounds to run")
+
+    option = command("seed", _seed)
+    option("--points", required=True, help="files of lines 'x y'")
+    option("--clusters", required=True, type=int, help="how many centres to learn")
+    option("--output", required=True, help="the folder for lines 'id x y'")
+
+    option = command("fit", _fit)
+    option("--points", required=True, help="files of lines 'x y'")
+    option("--centroids", required=True, help="files of lines 'id x y'")
+    option("--output", required=True, help="the folder for lines 'id x y'")
+    option("--iterations", type=int, default=kmeans.DEFAULT_ROUNDS, help="the most rounds to run")
+    either = commands.choices["fit"].add_mutually_exclusive_group().add_argument
+    either("--tolerance", type=float, help="stop once no centre moves further than this")
+    either("--progress", help="a folder in which rounds are saved, and from which a rerun resumes")
 
     option = command("audit", _audit)
     option("layout", choices=_LAYOUTS, help="what the files hold")

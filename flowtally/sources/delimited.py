@@ -59,8 +59,9 @@ def parse_lines(lines: DataFrame, layout: Layout, *, strict: bool = False) -> Da
         accepted = (
             F.when(_is_skipped(), False).when(accepted, True).otherwise(F.raise_error(message))
         )
-    fields = (field.alias(name) for name, field in _fields(layout).items())
-    return lines.where(accepted).select(*_other_columns(lines), *fields)
+    record = F.struct(*(field.alias(name) for name, field in _fields(layout).items()))
+    # Not a filter: Spark could put a caller's filter on the fields first, and so skip the check.
+    return lines.select(*_other_columns(lines), F.inline(F.when(accepted, F.array(record))))
 
 
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -13,7 +13,7 @@ from flowtally.operators.side_input import SideInput
 from flowtally.sources.files import Folder
 from flowtally.sources.parts import PartFolder
 from flowtally.streaming.feeds import ARRIVAL, DropFolder, Feed
-from flowtally.streaming.sinks import Running, start_table, stopping
+from flowtally.streaming.sinks import Running, start_table, start_tables, stopping
 from flowtally.streaming.windows import tumbling, with_bounds
 
 
@@ -34,10 +34,7 @@ def start_cluster_traffic(feed: Feed, centres: Centres, output: str) -> tuple[Ru
         .groupBy(tumbling(HOUR), "cluster_id")
         .agg(F.count("*").alias("n"), *means)
     )
-    return (
-        start_table(with_bounds(traffic), f"{output}/traffic"),
-        start_table(labelled, f"{output}/points"),
-    )
+    return start_tables(output, traffic=with_bounds(traffic), points=labelled)
 
 
 class DriftingCentres:

@@ -5,7 +5,7 @@ be separated. Starting a job again with the same output resumes it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 
 from flowtally.session import settings
 from flowtally.sources.collection import from_collection
+from flowtally.sources.files import Folder
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.stored import KeyedTable
 from flowtally.sources.text import as_lines, print_lines
-from flowtally.streaming.tuning import stream_settings
+from flowtally.streaming.tuning import stream_settings, trigger_interval
 
 
 class Running(NamedTuple):
@@ -59,6 +60,17 @@ def start_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return Running(_start(rows, writer, path), lambda: reader.parquet(path))
 
 
+def start_tables(path: str, **tables: DataFrame) -> tuple[Running, ...]:
+    """Append streams to subfolders of their names. If one cannot start, none is left running."""
+    started = []
+    with ExitStack() as on_failure:
+        for name, rows in tables.items():
+            started.append(start_table(rows, f"{path}/{name}"))
+            on_failure.callback(started[-1].query.stop)
+        on_failure.pop_all()
+    return tuple(started)
+
+
 def start_batches(rows: DataFrame, path: str, finish: Callable[[DataFrame], DataFrame]) -> Running:
     """Store each micro-batch after a last step that only works on batches, such as ranking."""
     parts = PartFolder(rows.sparkSession, path)
@@ -113,9 +125,10 @@ def start_upserts(changes: DataFrame, table: KeyedTable) -> Running:
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, path: str) -> StreamingQuery:
-    spark, progress = rows.sparkSession, f"{path}/_progress"
-    with settings(spark, stream_settings(spark, progress)):
-        return writer.outputMode("append").option("checkpointLocation", progress).start()
+    progress = Folder(rows.sparkSession, f"{path}/_progress")
+    writer = writer.outputMode("append").trigger(processingTime=trigger_interval(progress))
+    with settings(rows.sparkSession, stream_settings(rows.sparkSession, progress)):
+        return writer.option("checkpointLocation", progress.path).start()
 
 
 def _is_idle(batch: StreamingQueryProgress) -> bool:

@@ -46,10 +46,15 @@ def batch_bytes(spark: SparkSession) -> int:
     return by_cores if heap is None else min(by_cores, heap // _HEAP_PER_BATCH_BYTE)
 
 
-def stream_settings(spark: SparkSession, progress_path: str) -> dict[str, str]:
+def trigger_interval(progress: Folder) -> str:
+    """How often to look for input. Left alone, Spark lists a folder a hundred times a second."""
+    return "0 seconds" if progress.is_mounted else "1 second"
+
+
+def stream_settings(spark: SparkSession, progress: Folder) -> dict[str, str]:
     """What the results depend on, and tuning for whatever the session leaves unset."""
     tuning = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     tuning |= _ON_A_CLUSTER if shared_heap_bytes(spark) is None else _IN_ONE_HEAP
-    if Folder(spark, progress_path).is_mounted:
+    if progress.is_mounted:
         tuning |= _ON_A_MOUNTED_DISK
     return {key: value for key, value in tuning.items() if not is_set(spark, key)} | _REQUIRED

@@ -21,6 +21,7 @@ from flowtally.streaming.sinks import (
     start_printing,
     start_records,
     start_table,
+    start_tables,
     start_upserts,
 )
 from flowtally.streaming.windows import WINDOW, windowed_sum, windowed_word_count
@@ -105,10 +106,8 @@ def start_event_time_count(
     reason = F.when(F.col("sent_at").isNull(), "untimed").when(is_late("sent_at", wait), "late")
     on_time = feed.where(reason.isNull()).timed("sent_at", wait)
     set_aside = feed.rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return (
-        start_table(windowed_word_count(on_time, time="sent_at"), f"{output}/counts"),
-        start_table(set_aside, f"{output}/set_aside"),
-    )
+    counts = windowed_word_count(on_time, time="sent_at")
+    return start_tables(output, counts=counts, set_aside=set_aside)
 
 
 def start_corrected_counts(lines: DataFrame, output: str) -> Running:

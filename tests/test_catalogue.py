@@ -26,4 +26,5 @@ def test_each_package_uses_only_those_listed_above_it():
         later = tuple(f"flowtally.{name}" for name in packages[place + 1 :])
         for file in ROOT.glob(f"flowtally/{package}/*.py"):
             for node in ast.walk(ast.parse(file.read_text())):
-                assert not (isinstance(node, ast.ImportFrom) and node.module.startswith(later)), file
+                if isinstance(node, ast.ImportFrom):
+                    assert not node.module.startswith(later), file

@@ -8,6 +8,7 @@ from flowtally.cli import main
 from flowtally.plans import streams, words
 from flowtally.plans.catalogue import all_queries
 from flowtally.sources.tables import table_path
+from flowtally.sources.text import read_lines
 from flowtally.streaming.sinks import emitted_lines
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -36,6 +37,18 @@ def test_stream_word_count_follows_a_folder(spark, tmp_path):
     assert_same_rows(emitted_lines(spark, f"{tmp_path}/out"), [("WC{word='a', count=2}",)])
 
 
+@pytest.mark.parametrize("way", [[], ["--tolerance", "0.1"], ["--progress", "{}/saved"]])
+def test_seeded_centres_start_a_fit(spark, tmp_path, way):
+    (tmp_path / "old.txt").write_text("0 0\n2 0\n10 0\nNaN 0\n")
+    (tmp_path / "new.txt").write_text("3 0\n11 0\n13 2\n")
+    start, fitted = f"{tmp_path}/start", f"{tmp_path}/fitted"
+    main(["seed", "--points", f"{tmp_path}/old.txt", "--clusters", "2", "--output", start])
+    assert_same_rows(read_lines(spark, start), zip(["1 1.0 0.0", "2 10.0 0.0"]))
+    paths = ["--points", f"{tmp_path}/new.txt", "--centroids", start, "--output", fitted]
+    main(["fit", *paths, "--iterations", "3", *(word.format(tmp_path) for word in way)])
+    assert_same_rows(read_lines(spark, fitted), zip(["1 3.0 0.0", "2 12.0 1.0"]))
+
+
 @pytest.fixture
 def point_file(tmp_path):
     # The corrupted third line is made up for the tests.
@@ -43,6 +56,11 @@ def point_file(tmp_path):
     return str(tmp_path / "points.txt")
 
 
+def test_a_malformed_line_fails_seeding_although_unusable_points_are_skipped(point_file, tmp_path):
+    with pytest.raises(Exception, match="malformed line"):
+        main(["seed", "--points", point_file, "--clusters", "1", "--output", f"{tmp_path}/start"])
+
+
 def test_audit_names_the_first_bad_line(point_file, capsys):
     main(["audit", "points", "--input", point_file])
     report = json.loads(capsys.readouterr().out)

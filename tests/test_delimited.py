@@ -40,6 +40,11 @@ def test_a_malformed_line_fails_the_read_even_if_no_field_is_used(spark, tmp_pat
         read(spark, tmp_path, f"1 2\n{line}\n").count()
 
 
+def test_a_later_filter_cannot_hide_a_malformed_line(spark, tmp_path):
+    with pytest.raises(PySparkException, match="malformed line"):
+        read(spark, tmp_path, "1 2\nx y\n").where("x > 0").collect()
+
+
 def test_a_strict_load_names_the_file_with_an_id_beyond_32_bits(table):
     lines = table(LINES, [("wide.txt", 9, "2147483648 1 2")])
     with pytest.raises(PySparkException, match=r"wide\.txt.*9"):

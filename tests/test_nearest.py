@@ -2,11 +2,14 @@
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from flowtally.clustering.nearest import clustered, with_nearest, with_proximity, with_runner_up
 from flowtally.clustering.search import PlaneIndex, nearest_by_product, nearest_of_all, searcher
@@ -100,6 +103,13 @@ def test_the_product_agrees_with_measuring_everything(positions, spots, k, scale
     np.testing.assert_array_equal(index[distance < np.inf], expected[0][distance < np.inf])
 
 
+def test_a_search_travels_to_executors_that_do_not_have_the_package(tmp_path):
+    task = cloudpickle.dumps((searcher(np.arange(200.0).reshape(-1, 2)), np.array([[4.0, 5.0]])))
+    run = "import pickle, sys; find, batch = pickle.load(sys.stdin.buffer); print(find(batch)[0])"
+    printed = subprocess.check_output([sys.executable, "-E", "-c", run], input=task, cwd=tmp_path)
+    assert printed.strip() == b"[2]"
+
+
 def test_close_calls_in_many_dimensions_are_measured_directly():
     chance = np.random.default_rng(0)
     batch, centres = 1e8 + chance.normal(size=(200, 16)), 1e8 + chance.normal(size=(5, 16))

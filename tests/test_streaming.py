@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowtally.plans import streams
@@ -20,7 +20,13 @@ from flowtally.streaming.feeds import (
 )
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
 from flowtally.streaming.replay import replaying
-from flowtally.streaming.sinks import emitted_lines, run_until_idle, start_table, stopping
+from flowtally.streaming.sinks import (
+    emitted_lines,
+    run_until_idle,
+    start_table,
+    start_tables,
+    stopping,
+)
 from tests.awkward import at, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_queries_against_sql import STATEMENTS
@@ -225,6 +231,13 @@ def test_a_failure_reaches_the_caller_and_stops_the_stream(spark, replay, output
     assert not spark.streams.active
 
 
+def test_no_stream_is_left_running_if_its_companion_cannot_start(spark, producer, output):
+    rows = producer.folder.feed().rows
+    with pytest.raises(AnalysisException):
+        start_tables(output, sound=rows, never_final=rows.groupBy("line_text").count())
+    assert not spark.streams.active
+
+
 def test_the_wall_clock_closes_an_idle_window_and_drops_its_state(spark, tmp_path, output):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines/a.txt").write_bytes(b"a,b\r\na\n")
