@@ -81,7 +81,9 @@ class ShardedRows:
     def pinned(self, *columns: str) -> Iterator["ShardedRows"]:
         """Cache the key and `columns` by shard, so that repeated joins move only the partners."""
         tasks = shuffle_partitions(self.rows.sparkSession)
-        placed = self.rows.select(self.key, *columns, "_shard").repartition(tasks, "_shard")
+        narrow = self.rows.select(self.key, *columns, "_shard")
+        # Sorted, a key's rows hit the same entries of a join and of an aggregate one after another.
+        placed = narrow.repartition(tasks, "_shard").sortWithinPartitions("_shard")
         with cached(placed):
             # Joins can rely on the layout of a cache only after it has been filled.
             placed.count()

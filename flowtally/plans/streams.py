@@ -206,7 +206,7 @@ LANDED_LINES_SQL = f"""
 def stream_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five seconds, the trimmed word counts of the last thirty."""
     length = timedelta(seconds=30)
-    with _replay(spark, data_dir, windows_per_row=length // windows.WINDOW) as replay:
+    with _replay(spark, data_dir, state_weight=length / windows.WINDOW) as replay:
         counts = windows.sliding_word_count(replay.feed().timed(), length, trim=True)
         return replay.run(start_table(counts, _output(spark)))
 
@@ -312,7 +312,7 @@ PORT_COMPARE_SQL = f"""
 
 def stream_approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, estimates of how many different words and senders the feed carries."""
-    return _report(spark, data_dir, reports.distinct_per_minute).drop("window_end")
+    return _report(spark, data_dir, reports.distinct_per_minute, state_weight=0).drop("window_end")
 
 
 def stream_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ HOURLY_WINDOW_COUNT_SQL = f"""
 def stream_cluster_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic and mean position of each cluster in use; labelled points are stored."""
     centres = centre_set(spark, data_dir, "served")
-    with _replay(spark, data_dir, "points") as replay:
+    with _replay(spark, data_dir, "points", state_weight=0) as replay:
         traffic, stored_points = start_cluster_traffic(replay.feed(), centres, _output(spark))
         return replay.run(traffic, stored_points).drop("window_end")
 
@@ -384,10 +384,11 @@ def _report(
     data_dir: str,
     report: Callable[..., DataFrame],
     table: str = "feed_lines",
+    state_weight: float = 1,
     **parameters,
 ) -> DataFrame:
     """Stream a table through a windowed report into a folder, and return what the folder holds."""
-    with _replay(spark, data_dir, table) as replay:
+    with _replay(spark, data_dir, table, state_weight=state_weight) as replay:
         return replay.run(start_table(report(replay.feed().timed(), **parameters), _output(spark)))
 
 

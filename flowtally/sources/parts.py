@@ -7,13 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from flowtally.session import settings
 from flowtally.sources.collection import from_collection
 from flowtally.sources.files import Folder
 
 _PART_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 _FEW_VALUES = 16
-_ROW_GROUP_BYTES = 4 * 2**20
+
+# Small row groups let many tasks share a subfolder of few files. Dictionaries would not pay off.
+_READ_ONCE = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": False}
 
 
 class PartFolder:
@@ -72,13 +75,19 @@ def divided_by(rows: DataFrame, column: str, n_values: int = 1) -> DataFrameWrit
     """A Parquet writer with a subfolder for each of about `n_values` values of a column.
 
     With many values, every task would write a tiny file for each, so the rows are gathered by
-    value first; Spark splits the values that are too large for one task. A subfolder may then be a
-    few files, and small row groups let many tasks share the reading of it all the same.
+    value first. Spark splits the values that are too large for one task.
     """
     if n_values > _FEW_VALUES:
         rows = rows.hint("rebalance", column)
-    writer = rows.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES)
-    return writer.partitionBy(column)
+    return rows.write.format("parquet").partitionBy(column)
+
+
+def copy_divided(rows: DataFrame, column: str, path: str, n_values: int = 1) -> None:
+    """Write a divided copy whose subfolders will each be read once, one after another."""
+    # With a file open for each value, a task need not sort its rows first.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_VALUES)}
+    with settings(rows.sparkSession, unsorted):
+        divided_by(rows, column, n_values).options(**_READ_ONCE).save(path)
 
 
 def read_folders(spark: SparkSession, paths: Iterable[str], schema: StructType | str) -> DataFrame:

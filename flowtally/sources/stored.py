@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.utc import hour_label, label_of_hour, utc_day
 from flowtally.sources.collection import as_struct
 from flowtally.sources.files import Folder
-from flowtally.sources.parts import PartFolder, divided_by, read_folders
+from flowtally.sources.parts import PartFolder, copy_divided, divided_by, read_folders
 from flowtally.sources.scratch import TemporaryFolder
 
 _LOAD_NUMBER = "_load_number"
@@ -170,7 +170,7 @@ def daily_loads(rows: DataFrame, time_column: str) -> Iterator[list[tuple[date,
     spark = rows.sparkSession
     with TemporaryFolder(spark, "daily-loads") as copy:
         dated = rows.withColumn("load_day", utc_day(time_column))
-        divided_by(dated, "load_day").save(f"{copy.path}/days")
+        copy_divided(dated, "load_day", f"{copy.path}/days")
         yield [
             (
                 date.fromisoformat(name.removeprefix("load_day=")),

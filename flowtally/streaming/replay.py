@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.utc import from_micros
 from flowtally.sources.files import Folder
-from flowtally.sources.parts import divided_by
+from flowtally.sources.parts import copy_divided
 from flowtally.sources.scratch import TemporaryFolder
 from flowtally.streaming.feeds import ARRIVAL, END_OF_INPUT, DropFolder, Feed
 from flowtally.streaming.sinks import Running, stopping
@@ -25,23 +25,26 @@ def replaying(
     *,
     min_slices: int = 1,
     cuts: Sequence[datetime] = (),
-    windows_per_row: int = 1,
+    state_weight: float = 1,
 ) -> Iterator["Replay"]:
     """Prepare a Parquet table, stored in any order, to be streamed in order of arrival.
 
     The table is cut in time into slices of about one micro-batch, at least `min_slices` of them,
     and right after the instants in `cuts`. Windows close after every slice, so a job's state stays
-    as small as on a live stream; for windows that overlap, `windows_per_row` makes slices smaller.
-    The slices are a copy, which is removed when the block ends. A single slice is read in place.
+    as small as on a live stream. The slices are a copy, which is removed when the block ends; a
+    single slice is read in place.
+
+    `state_weight` is the state that a row causes, compared with a tumbling word count: more for
+    windows that overlap, and 0 if state does not grow with the rows, so that no slices are needed.
     """
     capture = spark.read.schema(schema).parquet(path)
-    n_slices = math.ceil(windows_per_row * Folder(spark, path).size() / batch_bytes(spark))
+    n_slices = math.ceil(state_weight * Folder(spark, path).size() / batch_bytes(spark))
     cuts = sorted({*cuts, *_even_cuts(capture, max(n_slices, min_slices))})
     with TemporaryFolder(spark, "replay") as work:
         source = path
         if cuts:
             sliced = capture.withColumn("slice", _slice_number(cuts))
-            divided_by(sliced, "slice", len(cuts) + 1).save(f"{work.path}/waiting")
+            copy_divided(sliced, "slice", f"{work.path}/waiting", n_values=len(cuts) + 1)
             work.make("delivered")
             source = f"{work.path}/delivered"
         yield Replay(DropFolder(spark, source, schema, f"{work.path}/marks"), work, cuts)
