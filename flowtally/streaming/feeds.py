@@ -31,6 +31,9 @@ END_OF_INPUT = datetime(9999, 12, 31, tzinfo=UTC)
 # The tick that it stands for, in microseconds: later even than a sender's clock stuck in 9999.
 _LAST_TICK = 2**62
 
+# Left alone, Spark skips subfolders, and files that are dated a week before the newest one.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -82,7 +85,7 @@ class DropFolder:
 
     def feed(self) -> Feed:
         """A new stream of the folder. Each batch takes all new files, so no mark overtakes them."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        reader = self._spark.readStream.schema(self._schema).options(**_EVERY_FILE)
         marks = self._spark.readStream.text(self._marks.path)
         ticks = marks.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("tick"))
         return Feed(reader.parquet(self._path), ticks)
@@ -124,4 +127,4 @@ def _since_epoch(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _paced_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), recursiveFileLookup=True)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), **_EVERY_FILE)

@@ -75,7 +75,7 @@ class DriftingCentres:
         points = usable_points(source.feed().rows).select("x", "y", utc_day(ARRIVAL).alias("day"))
         landing = start_table(points, self._landed.path, partition_by=["day"])
         with stopping(landing):
-            landing.query.processAllAvailable()
+            landing.catch_up()
         return landing.read()
 
     def _landed_days(self) -> list[date]:

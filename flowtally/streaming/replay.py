@@ -85,17 +85,14 @@ class Replay:
         streams = (main, *others)
         with stopping(*streams):
             for _ in self.deliveries(until):
-                _wait_for(streams)
-            # A wait can be ended by a trigger that had looked for files just before the delivery.
-            _wait_for(streams)
+                for stream in streams:
+                    stream.catch_up()
+            # With nothing left to deliver, a restarted stream may still have a batch to repeat.
+            for stream in streams:
+                stream.query.processAllAvailable()
         return main.read()
 
 
-def _wait_for(streams: Sequence[Running]) -> None:
-    for stream in streams:
-        stream.query.processAllAvailable()
-
-
 def _even_cuts(capture: DataFrame, n_slices: int) -> list[datetime]:
     if n_slices <= 1:
         return []

@@ -29,6 +29,12 @@ class Running(NamedTuple):
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
+    def catch_up(self) -> None:
+        """Wait until all input that is there now has been processed; raise the stream's error."""
+        # The first wait can be ended by a trigger that looked for input just before it arrived.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
+
 
 @contextmanager
 def stopping(*streams: Running) -> Iterator[None]:

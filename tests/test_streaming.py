@@ -1,5 +1,6 @@
 """When windows close, and what survives a restart."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -67,7 +68,7 @@ def replay(spark, awkward_dir):
 
 
 def current(stream):
-    stream.query.processAllAvailable()
+    stream.catch_up()
     return stream.read()
 
 
@@ -97,6 +98,18 @@ def test_a_window_is_emitted_once_when_the_clock_passes_it(spark, producer, outp
     assert_same_rows(emitted_lines(spark, output), zip(["(a,3)", "(b,1)", "(a,1)", "(b,1)"]))
 
 
+def test_a_file_moved_in_with_an_old_date_is_still_read(spark, tmp_path, output):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/new.txt").write_text("new")
+    (tmp_path / "old.txt").write_text("old")
+    os.utime(tmp_path / "old.txt", (1, 1))
+    stream = start_table(folder_lines(spark, str(tmp_path / "lines")), output)
+    with stopping(stream):
+        assert_same_rows(current(stream), [("new",)])
+        (tmp_path / "old.txt").rename(tmp_path / "lines/old.txt")
+        assert_same_rows(current(stream), [("new",), ("old",)])
+
+
 def test_trimmed_counts_are_printed_as_named_records(producer, capsys):
     producer.send((0, " a, ,A"), mark=END_OF_INPUT)
     run_once(word_jobs.start_word_count(producer.folder.feed(), trim=True))
