@@ -1,12 +1,13 @@
 """Small tables that every task sees, shipped only after their size has been checked."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import chain
 
 from pyarrow.parquet import ParquetFile
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast, SparkFiles, cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.sources.collection import from_collection
@@ -95,6 +96,21 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> DataFr
     return F.broadcast(table) if fits_whole(table, max_bytes) else table
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors may lack."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled:
+    """Unpickles to the object that its bytes stand for."""
+
+    def __init__(self, payload: bytes):
+        self._payload = payload
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._payload,)
+
+
 def ship_rows(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> Callable[[], Iterable[Row]]:
     """Make a table readable inside Python tasks; returns the function that they read it with.
 

@@ -32,7 +32,7 @@ def join_skewed(
     n_rows: str,
     broadcast_bytes: int = HOT_PARTNER_BYTES,
 ) -> DataFrame:
-    """Join rows on a text key to partners of a few numbers, whose `n_rows` counts the key's rows.
+    """Join rows on a key to partners of a few numbers, whose `n_rows` counts the key's rows.
 
     A partner is broadcast if its share of the rows is at least its share of `broadcast_bytes`.
     Shares add up to 1, so the broadcast stays within that size whatever the data. The rows of hot
@@ -40,7 +40,8 @@ def join_skewed(
     """
     partners = materialize(partners)
     share = F.col(n_rows) / partners.agg(F.sum(n_rows)).scalar()
-    is_hot = share >= (F.octet_length(key) + _PARTNER_OVERHEAD) / broadcast_bytes
+    key_bytes = F.octet_length(F.col(key).cast("string"))
+    is_hot = share >= (key_bytes + _PARTNER_OVERHEAD) / broadcast_bytes
     hot = F.broadcast(partners.where(is_hot))
     rare = rows.join(hot, key, "left_anti").join(partners.where(~is_hot), key)
     return rows.join(hot, key).unionByName(rare)

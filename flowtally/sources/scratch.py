@@ -11,9 +11,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.session import is_local
+from flowtally.session import is_local, settings
 from flowtally.sources.files import Folder
 
+# Once a table is written, nothing needs the shuffles that led to it.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet. What is written there is kept."""
@@ -45,7 +48,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, which then get column pruning and true sizes."""
     path = f"{TemporaryFolder(rows.sparkSession, 'table').path}/rows"
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,16 @@ from flowtally.sources.collection import from_collection
 from tests.awkward import write_awkward_tables
 
 
+def tables_folder(name):
+    """One of the given data folders, such as `sf0.01`."""
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -45,7 +55,7 @@ def awkward_dir(spark, tmp_path_factory):
 def data_dir(request, awkward_dir):
     if request.param == "awkward":
         return awkward_dir
-    return str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return tables_folder(request.param)
 
 
 @pytest.fixture
