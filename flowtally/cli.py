@@ -1,6 +1,7 @@
 """Count words in files or streams, cluster points, and keep the results up to date."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -137,7 +138,11 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of the standard tables."""
-    _deliver(all_queries()[options.name](build_session(), options.data), options.output)
+    query = all_queries()[options.name]
+    saving = {} if options.save_to is None else {"save_to": options.save_to}
+    if not saving.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} saves nothing, so it takes no --save-to")
+    _deliver(query(build_session(), options.data, **saving), options.output)
 
 
 def _list_queries(_: argparse.Namespace) -> None:
@@ -228,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", _query)
     option("name", choices=all_queries(), metavar="NAME", help="as shown by list-queries")
     option("--data", required=True, help="the folder that holds <table>.parquet")
+    option("--save-to", help="a new folder for the centres, model or quarantine that it saves")
     option("--output", help=_OUTPUT_HELP)
 
     command("list-queries", _list_queries)

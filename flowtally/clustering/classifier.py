@@ -7,7 +7,8 @@ from flowtally.clustering.kmeans import usable_points
 from flowtally.clustering.nearest import with_nearest
 from flowtally.functions.geometry import is_usable
 from flowtally.operators.ranking import rank_all
-from flowtally.operators.side_input import broadcast_if_small
+from flowtally.operators.side_input import fits_whole
+from flowtally.operators.skew import look_up
 
 _MODEL = "id INT, label STRING, x DOUBLE, y DOUBLE, n BIGINT"
 
@@ -28,10 +29,10 @@ def train(points: DataFrame, label: str, model_path: str) -> None:
 def predict(points: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted`: the label of the nearest saved class, or null for an unusable point."""
     classes = points.sparkSession.read.schema(_MODEL).parquet(model_path)
-    names = broadcast_if_small(classes.selectExpr("id AS _class", "label AS predicted"))
+    names = classes.selectExpr("id AS _class", "label AS predicted")
+    labelled = with_nearest(points, classes.drop("label"), label="_class", distance="_distance")
     return (
-        with_nearest(points, classes.drop("label"), label="_class", distance="_distance")
-        .join(names, "_class", "left")
+        look_up(labelled, names, "_class", fits_whole(names))
         .withColumn("predicted", F.when(is_usable(), F.col("predicted")))
         .drop("_class", "_distance")
     )

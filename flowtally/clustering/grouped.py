@@ -6,21 +6,21 @@ placed once, with large groups cut into shards, and from then on only models and
 
 import math
 from contextlib import AbstractContextManager
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.clustering import unrolled
 from flowtally.clustering.kmeans import DEFAULT_ROUNDS, as_centres, cluster_sums
-from flowtally.clustering.nearest import NO_CLUSTER, PLANE
+from flowtally.clustering.nearest import NO_CLUSTER, PLANE, Centres, with_nearest
 from flowtally.clustering.unrolled import centre_column
 from flowtally.functions.geometry import distance, point
 from flowtally.operators.iteration import check_rounds, iterate
-from flowtally.operators.side_input import with_side_input
+from flowtally.operators.side_input import SideInput
 from flowtally.operators.skew import ShardedRows
+from flowtally.sources.scratch import cut_lineage
 
-# A model is a group's centres in order of id. It never has more of them than the start has.
+# A model is a group's centres in order of id. Beyond a side input's block size, it is several rows.
 _MODEL = "sort_array(collect_list(struct(id, x, y, n))) AS centres"
 
 
@@ -49,31 +49,44 @@ def robust_centres(
 
 
 def fit_per_group(
-    points: DataFrame, group: str, centres: DataFrame, rounds: int = DEFAULT_ROUNDS
+    points: DataFrame, group: str, centres: Centres, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
     """Run k-means within each group, from the same start centres: group, `id`, `x`, `y`, `n`."""
     check_rounds(rounds)
-    start = centres.selectExpr("id", "double(x) AS x", "double(y) AS y")
+    start = SideInput.of(centres)
     k = max(start.count(), 1)
+    block = F.pmod(F.hash("id"), F.lit(math.ceil(k / start.block_rows))).alias("_block")
 
-    def step(placed: ShardedRows, models: DataFrame) -> DataFrame:
-        sums = cluster_sums(_label_by_own_model(placed, models, k), by=[group])
-        return as_centres(sums).groupBy(group).agg(F.expr(_MODEL))
+    def models_of(labelled: DataFrame) -> DataFrame:
+        moved = as_centres(cluster_sums(labelled, by=[group]))
+        return moved.groupBy(group, block).agg(F.expr(_MODEL)).drop("_block")
 
-    with _placed(points, group) as placed:
-        models = with_side_input(placed.rows.select(group).distinct(), start, "centres")
-        models = iterate(models, partial(step, placed), rounds)
+    def step(models: DataFrame) -> DataFrame:
+        if start.is_one_block:
+            return models_of(_label_by_own_model(placed, models, k))
+        return models_of(_label_by_own_blocks(placed, models))
+
+    with _placed(points, group, *([] if start.is_one_block else ["point_id"])) as placed:
+        models = cut_lineage(models_of(with_nearest(placed.rows, start)))
+        if rounds > 1:
+            models = iterate(models, step, rounds - 1)
     return models.select(group, F.inline("centres"))
 
 
-def _placed(points: DataFrame, group: str) -> AbstractContextManager[ShardedRows]:
-    return ShardedRows.of(points, group, spread_by="point_id").pinned("x", "y")
+def _placed(points: DataFrame, group: str, *also: str) -> AbstractContextManager[ShardedRows]:
+    return ShardedRows.of(points, group, spread_by="point_id").pinned("x", "y", *also)
+
+
+def _label_by_own_blocks(placed: ShardedRows, models: DataFrame) -> DataFrame:
+    """Let each point meet every block of its group's model, and keep the best of them."""
+    met = placed.join(models).groupBy(placed.key, "point_id", "x", "y")
+    return met.agg(_id_of(F.min(_nearest_by_looping("centres"))))
 
 
 def _label_by_own_model(placed: ShardedRows, models: DataFrame, k: int) -> DataFrame:
     """Give each point the `cluster_id` of the nearest of its group's at most `k` centres."""
     if k * len(PLANE) > unrolled.MAX_COORDINATES:
-        return placed.join(models).withColumn("cluster_id", _nearest_by_looping("centres"))
+        return placed.join(models).select("*", _id_of(_nearest_by_looping("centres")))
     ids = [f"_id{place}" for place in range(k)]
     fields = [f"get(centres, {place}).id AS {name}" for place, name in enumerate(ids)] + [
         f"coalesce(get(centres, {place}).{name}, double('NaN')) AS {centre_column(place, axis)}"
@@ -89,4 +102,8 @@ def _nearest_by_looping(centres: str) -> Column:
         gap = distance(point(), point(centre.x, centre.y))
         return F.when(gap < math.inf, F.struct(gap.alias("distance"), centre.id.alias("id")))
 
-    return F.coalesce(F.array_min(F.transform(centres, measure)).id, F.lit(NO_CLUSTER))
+    return F.array_min(F.transform(centres, measure))
+
+
+def _id_of(nearest: Column) -> Column:
+    return F.coalesce(nearest.id, F.lit(NO_CLUSTER)).alias("cluster_id")

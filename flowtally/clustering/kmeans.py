@@ -112,14 +112,14 @@ def fit_until_stable(
 
 
 def with_errors(centres: Centres, points: DataFrame) -> DataFrame:
-    """Of centres with distinct ids, those nearest to some points, with their `n` and `sse`."""
+    """Centres with distinct ids, with the `n` points nearest to each and their `sse`, or zeros."""
     centres = SideInput.of(centres)
     errors = (
         with_nearest(points, centres, label="id")
         .groupBy("id")
         .agg(F.count("*").alias("n"), squared_error())
     )
-    return centres.frame.select("id", "x", "y").join(errors, "id")
+    return centres.frame.select("id", "x", "y").join(errors, "id", "left").fillna(0, ["n", "sse"])
 
 
 def save_centres(centres: Centres, path: str) -> None:

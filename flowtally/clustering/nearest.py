@@ -4,10 +4,13 @@ The way depends on the number of centres, and all ways give the same result:
 
 - a few dozen are compiled into the stage that reads the rows (`unrolled`);
 - up to a side input's block size are searched in Arrow batches (`search`);
-- more are taken a block at a time, with each row carrying its result so far.
+- more are taken a block at a time, with each row carrying its result so far. A stream cannot stop
+  between blocks, so there each task goes through the stored blocks itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowtally.clustering import search, unrolled
 from flowtally.functions.names import quoted
-from flowtally.operators.side_input import SideInput
+from flowtally.operators.side_input import SideInput, SideRows
 from flowtally.sources.scratch import cut_lineage
 
 Centres = DataFrame | SideInput
@@ -28,6 +31,11 @@ NO_CLUSTER = -1
 
 PLANE = ("x", "y")
 
+_FOUND = "_found_id INT, _found DOUBLE"
+_TOTALS = "_near BIGINT, _finite BIGINT, _finite_sum DOUBLE"
+# So many Arrow batches of a stream share one pass over the stored blocks.
+_BATCHES_PER_PASS = 100
+
 # The id and distance of the nearer of two centres: one held from earlier blocks, one just found.
 _NEARER = (
     "if(_held IS NULL OR _found < _held OR (_found = _held AND _found_id < _held_id),"
@@ -77,7 +85,8 @@ def with_nearest(
     for number, block in enumerate(_blocks(rows, centres, coordinates)):
         if number:
             rows = cut_lineage(rows.selectExpr(*kept, f"{best_id} AS _held_id", f"{best} AS _held"))
-        rows = _search(rows, block, coordinates, other_than)
+        find = _search_stored if isinstance(block, SideRows) else _search
+        rows = find(rows, block, coordinates, other_than)
         best_id, best = _NEARER if number else ("_found_id", "_found")
     return rows.selectExpr(
         *kept,
@@ -117,7 +126,8 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
     kept = list(map(quoted, points.columns))
     rows = points.selectExpr("*", "0L AS n_near", "0L AS _n_finite", "0D AS _total")
     for number, block in enumerate(_blocks(points, centres, PLANE)):
-        rows = _measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
+        measure = _measure_stored if isinstance(block, SideRows) else _measure
+        rows = measure(cut_lineage(rows) if number else rows, block, radius).selectExpr(
             *kept,
             "n_near + bigint(_near) AS n_near",
             "_n_finite + bigint(_finite) AS _n_finite",
@@ -131,12 +141,17 @@ def with_proximity(points: DataFrame, centres: Centres, radius: float) -> DataFr
     )
 
 
-def _blocks(points: DataFrame, centres: Centres, axes: Sequence[str]) -> Iterator[CentreBlock]:
+def _blocks(
+    points: DataFrame, centres: Centres, axes: Sequence[str]
+) -> Iterable[CentreBlock | SideRows]:
     centres = SideInput.of(centres)
     if points.isStreaming and not centres.is_one_block:
-        raise ValueError(f"with over {centres.block_rows} centres, label a stream batch by batch")
-    blocks = (CentreBlock.of(rows, axes) for rows in centres.blocks())
-    return (block for block in blocks if len(block.ids))
+        return [SideRows(centres.frame, max_bytes=0, batch_rows=centres.block_rows)]
+    return _usable_blocks(centres.blocks(), axes)
+
+
+def _usable_blocks(blocks: Iterable[Sequence[Row]], axes: Sequence[str]) -> Iterator[CentreBlock]:
+    return (block for rows in blocks if len((block := CentreBlock.of(rows, axes)).ids))
 
 
 def _search(
@@ -148,23 +163,45 @@ def _search(
         with_centres = unrolled.with_centre_columns(rows, positions)
         return unrolled.search(with_centres, ids, coordinates, other_than)
 
-    find = None if other_than else search.searcher(positions)
+    find = _finder(block, other_than)
 
-    @F.arrow_udf("_found_id INT, _found DOUBLE")
+    @F.arrow_udf(_FOUND)
     def search_batch(*columns: pa.Array) -> pa.Array:
-        values = search.as_matrix(columns)
-        if other_than:
-            index, distance = search.nearest_of_all(values[:, :-1], positions, ids, values[:, -1])
-        else:
-            index, distance = find(values)
-        return pa.StructArray.from_arrays(
-            [ids[index], distance], ["_found_id", "_found"], mask=pa.array(np.isinf(distance))
-        )
+        index, distance = find(search.as_matrix(columns))
+        return _as_found(ids[index], distance)
 
     inputs = [*coordinates, other_than] if other_than else coordinates
     return _with_fields(rows, search_batch(*map(quoted, inputs)))
 
 
+def _search_stored(
+    rows: DataFrame, stored: SideRows, coordinates: Sequence[str], other_than: str | None
+) -> DataFrame:
+    def search_all(values: np.ndarray, blocks: Iterator[CentreBlock]) -> pa.Array:
+        best_ids, best = np.zeros(len(values), np.int32), np.full(len(values), np.inf)
+        for block in blocks:
+            index, distance = _finder(block, other_than)(values)
+            wins = (distance < best) | ((distance == best) & (block.ids[index] < best_ids))
+            best_ids[wins], best[wins] = block.ids[index[wins]], distance[wins]
+        return _as_found(best_ids, best)
+
+    inputs = [*coordinates, other_than] if other_than else coordinates
+    return _with_fields(rows, _in_passes(search_all, _FOUND, stored, coordinates, inputs))
+
+
+def _finder(block: CentreBlock, other_than: str | None) -> Callable[[np.ndarray], search.Found]:
+    """A search over rows of coordinates, each followed by its barred id if there are such."""
+    if not other_than:
+        return search.searcher(block.positions)
+    find = search.barring_searcher(block.positions, block.ids)
+    return lambda values: find(values[:, :-1], values[:, -1])
+
+
+def _as_found(ids: np.ndarray, distance: np.ndarray) -> pa.Array:
+    is_lost = pa.array(np.isinf(distance))
+    return pa.StructArray.from_arrays([ids, distance], ["_found_id", "_found"], mask=is_lost)
+
+
 def _measure(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:
     """Add how many centres of one block are `_near`, and the count and sum of finite distances."""
     positions = block.positions
@@ -172,13 +209,38 @@ def _measure(rows: DataFrame, block: CentreBlock, radius: float) -> DataFrame:
         with_centres = unrolled.with_centre_columns(rows, positions)
         return unrolled.measure(with_centres, len(positions), PLANE, radius)
 
-    @F.arrow_udf("_near BIGINT, _finite BIGINT, _finite_sum DOUBLE")
+    @F.arrow_udf(_TOTALS)
     def measure_batch(x: pa.Array, y: pa.Array) -> pa.Array:
-        totals = search.distance_totals(search.as_matrix([x, y]), positions, radius)
-        return pa.StructArray.from_arrays(totals, ["_near", "_finite", "_finite_sum"])
+        return _totals(search.as_matrix([x, y]), [block], radius)
 
     return _with_fields(rows, measure_batch(*PLANE))
 
 
+def _measure_stored(rows: DataFrame, stored: SideRows, radius: float) -> DataFrame:
+    measure = partial(_totals, radius=radius)
+    return _with_fields(rows, _in_passes(measure, _TOTALS, stored, PLANE, PLANE))
+
+
+def _totals(values: np.ndarray, blocks: Iterable[CentreBlock], radius: float) -> pa.Array:
+    totals = search.distance_totals(values, np.empty((0, len(PLANE))), radius)
+    for block in blocks:
+        totals = list(map(np.add, totals, search.distance_totals(values, block.positions, radius)))
+    return pa.StructArray.from_arrays(totals, ["_near", "_finite", "_finite_sum"])
+
+
+def _in_passes(
+    compute: Callable, fields: str, stored: SideRows, axes: Sequence[str], inputs: Sequence[str]
+) -> Column:
+    """The record that `compute` makes of a matrix of many rows' inputs and of all blocks."""
+
+    @F.arrow_udf(fields)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for group in batched(batches, _BATCHES_PER_PASS):
+            blocks = _usable_blocks((batch.to_pylist() for batch in stored.batches()), axes)
+            yield compute(search.as_matrix(pa.concat_arrays(group).flatten()), blocks)
+
+    return run(F.struct(*map(quoted, inputs)))
+
+
 def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))

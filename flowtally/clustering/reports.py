@@ -9,6 +9,7 @@ from flowtally.functions.geometry import point, squared_distance
 from flowtally.functions.utc import utc_day
 from flowtally.operators.ranking import top_per_group
 from flowtally.operators.side_input import SideInput
+from flowtally.operators.skew import look_up
 
 
 def profile(points: DataFrame, centres: Centres) -> DataFrame:
@@ -55,13 +56,13 @@ def silhouettes(points: DataFrame, centres: Centres) -> DataFrame:
         coordinates=("x", "y", "height"),
         other_than="cluster_id",
     )
-    own = clusters.for_join.toDF("cluster_id", "n", "mean_x", "mean_y", "deviation")
+    own = clusters.frame.toDF("cluster_id", "n", "mean_x", "mean_y", "deviation")
     n = F.col("n")
     to_own = squared_distance(point(), point("mean_x", "mean_y")) + F.pow("deviation", 2)
     inside, outside = F.try_divide(to_own * n, n - 1), F.pow("distance", 2)
     score = F.coalesce(F.try_divide(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
     return (
-        with_neighbour.join(own, "cluster_id")
+        look_up(with_neighbour, own, "cluster_id", clusters.is_one_block)
         .groupBy("cluster_id")
         .agg(F.count("*").alias("n"), F.avg(score).alias("silhouette"))
     )
@@ -73,10 +74,10 @@ def outliers(points: DataFrame, centres: Centres, factor: float = 3.0) -> DataFr
     distance, spread = F.col("distance"), F.col("spread")
     spreads = SideInput(
         labelled.groupBy("cluster_id").agg(F.sqrt(F.avg(distance * distance)).alias("spread"))
-    ).for_join
+    )
     return (
-        labelled.join(spreads.where(spread > 0), "cluster_id")
-        .where(distance > factor * spread)
+        look_up(labelled, spreads.frame, "cluster_id", spreads.is_one_block)
+        .where((spread > 0) & (distance > factor * spread))
         .select("point_id", "cluster_id", "distance", (distance / spread).alias("ratio"))
     )
 

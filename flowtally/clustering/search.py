@@ -32,6 +32,13 @@ def searcher(centres: np.ndarray) -> Callable[[np.ndarray], Found]:
     return partial(_measured_by_product if len(centres) else nearest_of_all, centres=centres)
 
 
+def barring_searcher(centres: np.ndarray, ids: np.ndarray) -> Callable[..., Found]:
+    """A prepared search that also takes, per point, an id that it must not be given."""
+    if centres.shape[1] in (2, 3):
+        return PlaneIndex(centres, ids).nearest
+    return lambda points, barred_ids: nearest_of_all(points, centres, ids, barred_ids)
+
+
 def distance_matrix(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The distance from every point to every centre, rounded as the column expressions round."""
     squares = np.zeros((len(points), len(centres)))
@@ -97,6 +104,9 @@ class PlaneIndex:
     Its size is proportional to the number of centres. A point costs a short descent and a handful
     of distances, however many centres there are. The tree is a few flat arrays, with the cells
     numbered depth by depth, so that a whole batch of points descends at once.
+
+    Given the centres' `ids`, leaves also list those that can be nearest once any one id is barred.
+    Centres may have a third coordinate, their height above the plane.
     """
 
     _LEAF_CENTRES = 6
@@ -106,10 +116,12 @@ class PlaneIndex:
     _MAX_GROWTH = 32
     _QUADRANTS = np.array([[False, False], [True, False], [False, True], [True, True]])
 
-    def __init__(self, centres: np.ndarray):
-        self._centres = centres
+    def __init__(self, centres: np.ndarray, ids: np.ndarray | None = None):
+        self._centres, self._ids = centres, ids
+        self._leaf_centres = self._LEAF_CENTRES * (1 if ids is None else 2)
         with np.errstate(over="ignore", invalid="ignore"):
-            self._low, self._high = _box_around_bulk(centres)
+            self._lift = np.square(centres[:, 2:]).sum(axis=1)
+            self._low, self._high = _box_around_bulk(centres[:, :2])
             levels = list(self._levels())
         self._middle, is_split, self._n_listed, self._listed = map(np.concatenate, zip(*levels))
         self._first_listed = np.cumsum(self._n_listed) - self._n_listed
@@ -118,12 +130,14 @@ class PlaneIndex:
         self._middle[~is_split] = np.inf
         self._depth = len(levels) - 1
 
-    def nearest(self, points: np.ndarray) -> Found:
+    def nearest(self, points: np.ndarray, barred_ids: np.ndarray | None = None) -> Found:
         """Search for a batch of points. The rare ones outside the tree are measured in full."""
-        x, y = np.ascontiguousarray(points.T)
-        index, distance = self._nearest_listed(x, y, self._leaves(x, y))
-        outside = ((points < self._low) | (points > self._high)).any(axis=1)
-        index[outside], distance[outside] = nearest_of_all(points[outside], self._centres)
+        flat = points[:, :2]
+        x, y = np.ascontiguousarray(flat.T)
+        index, distance = self._nearest_listed(x, y, self._leaves(x, y), barred_ids)
+        outside = ((flat < self._low) | (flat > self._high)).any(axis=1) | points[:, 2:].any(axis=1)
+        barring = () if barred_ids is None else (self._ids, barred_ids[outside])
+        index[outside], distance[outside] = nearest_of_all(points[outside], self._centres, *barring)
         return index, distance
 
     def _leaves(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -133,15 +147,20 @@ class PlaneIndex:
             cell = self._first_child[cell] + (x > middle_x[cell]) + 2 * (y > middle_y[cell])
         return cell
 
-    def _nearest_listed(self, x: np.ndarray, y: np.ndarray, leaf: np.ndarray) -> Found:
+    def _nearest_listed(
+        self, x: np.ndarray, y: np.ndarray, leaf: np.ndarray, barred_ids: np.ndarray | None
+    ) -> Found:
         """Walk all points' lists in step; a list that has run out repeats its last centre."""
-        centre_x, centre_y = self._centres.T
+        centre_x, centre_y, *heights = self._centres.T
         first, n_listed = self._first_listed[leaf], self._n_listed[leaf]
         index, distance = np.zeros(len(x), np.intp), np.full(len(x), np.inf)
         with np.errstate(over="ignore", invalid="ignore"):
             for place in range(n_listed.max(initial=0)):
                 centre = self._listed[first + np.minimum(place, n_listed - 1)]
-                found = np.sqrt(np.square(x - centre_x[centre]) + np.square(y - centre_y[centre]))
+                square = np.square(x - centre_x[centre]) + np.square(y - centre_y[centre])
+                found = np.sqrt(square + self._lift[centre] if heights else square)
+                if barred_ids is not None:
+                    found = np.where(self._ids[centre] == barred_ids, np.inf, found)
                 index = np.where(found < distance, centre, index)
                 distance = np.fmin(distance, found)
         return index, distance
@@ -152,12 +171,13 @@ class PlaneIndex:
         `cell` and `listed` pair each cell of a depth with its centres, sorted by both.
         """
         low, high = self._low[None], self._high[None]
-        listed = np.sort(np.unique(self._centres, axis=0, return_index=True)[1])
+        told_by = self._centres if self._ids is None else np.c_[self._centres, self._ids]
+        listed = np.sort(np.unique(told_by, axis=0, return_index=True)[1])
         cell = np.zeros(len(listed), np.intp)
         for depth in range(self._MAX_DEPTH + 1):
             sizes, middle = np.bincount(cell, minlength=len(low)), low / 2 + high / 2
             has_room = depth < self._MAX_DEPTH and len(cell) < self._MAX_GROWTH * len(self._centres)
-            split = (sizes > self._LEAF_CENTRES) & np.isfinite(middle).all(axis=1) & has_room
+            split = (sizes > self._leaf_centres) & np.isfinite(middle).all(axis=1) & has_room
             yield middle, split, np.where(split, 0, sizes), listed[~split[cell]]
             if not split.any():
                 return
@@ -168,9 +188,36 @@ class PlaneIndex:
             order = np.argsort(children, kind="stable")
             cell, listed = children[order], listed[split[cell]].repeat(4)[order]
             # A quadrant then drops the centres that cannot be nearest anywhere in it.
-            kept = ~_is_outdone(self._centres[listed].T, low[cell].T, high[cell].T, cell)
+            kept = ~self._is_outdone(listed, low[cell].T, high[cell].T, cell)
             cell, listed = cell[kept], listed[kept]
 
+    def _is_outdone(
+        self, listed: np.ndarray, low: np.ndarray, high: np.ndarray, cell: np.ndarray
+    ) -> np.ndarray:
+        """Whether a cell's best placed centre is nearer in all of it, by far more than rounding.
+
+        As that one may be barred, the best placed centre with another id must be nearer too.
+        """
+        at, lift = self._centres[listed, :2].T, self._lift[listed]
+        reach = _squared_length(np.maximum(at - low, high - at)) + lift
+        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+
+        def leader(reaches: np.ndarray) -> np.ndarray:
+            best = np.flatnonzero(reaches == np.minimum.reduceat(reaches, starts)[cell])
+            return best[np.searchsorted(best, starts)][cell]
+
+        def trails(rival: np.ndarray) -> np.ndarray:
+            # The lead changes linearly across a cell, so it is smallest at this corner.
+            corner = np.where(at > at[:, rival], high, low)
+            lead = _squared_length(corner - at) - _squared_length(corner - at[:, rival])
+            return lead + (lift - lift[rival]) > _rounding_margin(reach)
+
+        first = leader(reach)
+        if self._ids is None:
+            return trails(first)
+        shares_id = self._ids[listed] == self._ids[listed[first]]
+        return trails(first) & (shares_id | trails(leader(np.where(shares_id, np.inf, reach))))
+
 
 def _box_around_bulk(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The corners of a wide box around most centres, which a stray one cannot stretch."""
@@ -181,18 +228,6 @@ def _box_around_bulk(centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low - margin, high + margin
 
 
-def _is_outdone(at: np.ndarray, low: np.ndarray, high: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """Whether a cell's best placed centre is nearer in all of it, by far more than rounding."""
-    reach = _squared_length(np.maximum(at - low, high - at))
-    starts = np.flatnonzero(np.diff(cell, prepend=-1))
-    best = np.flatnonzero(reach == np.minimum.reduceat(reach, starts)[cell])
-    leader = at[:, best[np.searchsorted(best, starts)][cell]]
-    # The lead changes linearly across a cell, so it is smallest at this corner.
-    corner = np.where(at > leader, high, low)
-    lead = _squared_length(corner - at) - _squared_length(corner - leader)
-    return lead > _rounding_margin(reach)
-
-
 def _rounding_margin(squares: np.ndarray) -> np.ndarray:
     """Far more than rounding or underflow can do to sums of squares of this size."""
     return 1e-9 * squares + 1e-300

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import run_rounds, with_errors
 from flowtally.clustering.nearest import with_nearest
-from flowtally.clustering.search import distance_matrix, nearest_of_all
+from flowtally.clustering.search import searcher
 from flowtally.functions.chance import draw
-from flowtally.operators.side_input import BLOCK_ROWS
 from flowtally.sources.collection import from_collection
 from flowtally.sources.scratch import cached
 
@@ -20,12 +19,12 @@ Position = tuple[float, float]
 _PASSES = 3
 _MIN_DRAW = 128
 
-# The most centres that can be asked for, so that all candidates fit in one block.
-MAX_CENTRES = BLOCK_ROWS // (2 * _PASSES)
-
 # How hard the weighted candidates are searched for a good start.
 _RESTARTS = 12
 _SUMMARY_ROUNDS = 15
+_OPTIONS = 4
+# More centres than this are picked several at a time, so that the cost does not grow with k².
+_MAX_PICKS = 64
 
 
 def farthest_first(points: DataFrame, k: int) -> DataFrame:
@@ -62,15 +61,15 @@ def fit_self_seeded(points: DataFrame, k: int, rounds: int = 4, seed: int = 0) -
     with cached(points.select("point_id", "x", "y")) as located:
         candidates = _numbered(spark, _draw_candidates(located, k, seed))
         summary = next(run_rounds(located, candidates, 1))
-        positions = _best_start(list(summary.rows()), k, np.random.default_rng(seed))
+        positions = _best_start(spark, list(summary.rows()), k, seed)
         for fitted in run_rounds(located, _numbered(spark, positions), rounds):
             positions = [(row.x, row.y) for row in fitted.rows()]
         return _fill_up(located, positions, k)
 
 
 def _check_k(k: int) -> None:
-    if not 0 <= k <= MAX_CENTRES:
-        raise ValueError(f"the number of centres must be from 0 to {MAX_CENTRES}, not {k}")
+    if k < 0:
+        raise ValueError(f"the number of centres cannot be {k}")
 
 
 def _numbered(spark: SparkSession, positions: list[Position]) -> DataFrame:
@@ -105,39 +104,46 @@ def _draw_candidates(points: DataFrame, k: int, seed: int) -> list[Position]:
             return list(found)
 
 
-def _best_start(summary: list[Row], k: int, random: np.random.Generator) -> list[Position]:
+def _best_start(spark: SparkSession, summary: list[Row], k: int, seed: int) -> list[Position]:
+    """The best of several fits to the summary, each of which runs as a task."""
     summary = sorted((row.x, row.y, row.n) for row in summary)
     if not 0 < k < len(summary):
         return [(x, y) for x, y, _ in summary[:k]]
     table = np.array(summary)
-    trials = (_fit_summary(table[:, :2], table[:, 2], k, random) for _ in range(_RESTARTS))
-    return min(trials)[1]
+
+    @F.udf("error DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+    def trial(number: int) -> tuple[float, list[list[float]]]:
+        return _fit_summary(table[:, :2], table[:, 2], k, np.random.default_rng([seed, number]))
+
+    trials = spark.range(_RESTARTS).select(trial("id").alias("trial"))
+    return list(map(tuple, trials.agg(F.min("trial")).first()[0].centres))
 
 
 def _fit_summary(
     spots: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[Position]]:
+) -> tuple[float, list[list[float]]]:
     """The error and centres of weighted k-means on the summary, from a greedy k-means++ start."""
     chosen, squares, odds = [], np.full(len(spots), np.inf), weights
     while len(chosen) < k and odds.sum() > 0:
-        options = random.choice(len(spots), size=4, p=odds / odds.sum())
-        outcomes = np.minimum(squares, distance_matrix(spots[options], spots) ** 2)
+        n_picks = min(k // _MAX_PICKS + 1, k - len(chosen), len(chosen) + 1)
+        options = random.choice(len(spots), size=(_OPTIONS, n_picks), p=odds / odds.sum())
+        outcomes = np.minimum(squares, [searcher(spots[some])(spots)[1] ** 2 for some in options])
         best = (outcomes @ weights).argmin()
-        chosen.append(options[best])
+        chosen.extend(np.unique(options[best]))
         squares, odds = outcomes[best], outcomes[best] * weights
     centres = spots[chosen]
     for _ in range(_SUMMARY_ROUNDS):
-        nearest, distance = nearest_of_all(spots, centres)
+        nearest, distance = searcher(centres)(spots)
         mass, sum_x, sum_y = (np.bincount(nearest, weights * value) for value in (1, *spots.T))
         centres = np.column_stack([sum_x, sum_y])[mass > 0] / mass[mass > 0, None]
-    return weights @ distance**2, list(map(tuple, centres.tolist()))
+    return float(weights @ distance**2), centres.tolist()
 
 
 def _fill_up(points: DataFrame, positions: list[Position], k: int) -> DataFrame:
     """Replace centres that have no point by the worst served points, until `k` have some."""
     spark = points.sparkSession
     while True:
-        measured = with_errors(_numbered(spark, positions), points)
+        measured = with_errors(_numbered(spark, positions), points).where("n > 0")
         in_use = sorted(measured.select("x", "y", "n", "sse").take(k))
         positions = [(row.x, row.y) for row in in_use]
         extra = _farthest(points, positions) if len(in_use) < k else None

@@ -13,8 +13,8 @@ from flowtally.clustering.vectors import cluster_vectors
 from flowtally.operators.ranking import top, top_per_group
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.scratch import materialize
-from flowtally.words.counting import count_words, tokenize
-from flowtally.words.reports import count_files_with_words, most_frequent_first
+from flowtally.words.counting import count_words
+from flowtally.words.reports import count_files, most_frequent_first
 
 
 class Topics:
@@ -23,10 +23,12 @@ class Topics:
     def __init__(
         self, lines: DataFrame, k: int = 8, n_words: int = 500, rounds: int = DEFAULT_ROUNDS
     ):
-        frequent = top(count_words(lines), most_frequent_first(), n_words)
+        counts = materialize(count_words(lines, by=["file_id"]))
+        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        frequent = top(totals, most_frequent_first(), n_words)
         self._lines = lines
         self._vocabulary = SideInput(frequent.selectExpr("word", "rank - 1 AS index")).for_join
-        vectors = materialize(file_vectors(lines, self._vocabulary))
+        vectors = materialize(file_vectors(counts, self._vocabulary))
         self._clustered = cluster_vectors(vectors, "file_id", n_words, k, rounds)
 
     def of_files(self) -> DataFrame:
@@ -47,16 +49,15 @@ class Topics:
         return heaviest.select("cluster_id", "rank", "word", "weight", "n_files")
 
 
-def file_vectors(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def file_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each file's sparse tf-idf `vector` over a table of `word` and `index`, scaled to length 1.
 
-    A file whose vector would be all zeros has no row.
+    `counts` has `file_id`, `word` and `count`. A file whose vector would be all zeros has no row.
     """
-    known = tokenize(lines).join(vocabulary, "word")
-    counts = materialize(known.groupBy("file_id", "index").count())
+    known = counts.join(vocabulary, "word")
     rarities = SideInput(
-        counts.groupBy("index")
-        .agg(F.log(count_files_with_words(lines) / F.count("*")).alias("rarity"))
+        known.groupBy("index")
+        .agg(F.log(count_files(counts) / F.count("*")).alias("rarity"))
         .where(F.col("rarity") > 0)
     )
     weight = F.col("count") * F.col("rarity")
@@ -65,7 +66,7 @@ def file_vectors(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return entry.withField("weight", entry.weight / F.col("length"))
 
     return (
-        counts.join(rarities.for_join, "index")
+        known.join(rarities.for_join, "index")
         .groupBy("file_id")
         .agg(
             F.collect_list(F.struct("index", weight.alias("weight"))).alias("entries"),

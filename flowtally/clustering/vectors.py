@@ -2,10 +2,11 @@
 
 A vector is either an array of numbers or, if most of it is zero, an array of `(index, weight)`
 structs. Tasks work on Arrow batches with matrix products and send one sum per centre and round.
+A model too large to ship stays in the shared folder, and tasks go through it block by block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,11 @@ from flowtally.clustering.kmeans import DEFAULT_ROUNDS
 from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.clustering.search import nearest_by_product
 from flowtally.operators.iteration import check_rounds
-from flowtally.sources.scratch import cached
+from flowtally.operators.ranking import rank_all
+from flowtally.operators.side_input import SideRows
+from flowtally.sources.scratch import cached, materialize
 
-# The most numbers, centres times dimensions, in a model that is shipped to every task: 64 MiB.
+# The most numbers, centres times dimensions, that a task holds of a model: 64 MiB.
 MAX_MODEL_NUMBERS = 2**23
 
 
@@ -28,6 +31,12 @@ class _Model(NamedTuple):
     centres: np.ndarray
 
 
+# A model of any size: something that gives its blocks, as often as it is called.
+_Blocks = Callable[[], Iterable[_Model]]
+
+_SUMS = "id INT, axis BIGINT, n BIGINT, total DOUBLE"
+
+
 def valid_or_null(vector: str, dimensions: int) -> Column:
     """An array if it holds exactly so many finite numbers, and otherwise null."""
     # The search for NaN gives null, which is not true either, if an element is null.
@@ -49,14 +58,37 @@ def cluster_vectors(
     is null moves no centre, and gets `NO_CLUSTER` and no distance.
     """
     check_rounds(rounds)
-    if not 1 <= k * dimensions <= MAX_MODEL_NUMBERS:
-        raise ValueError(f"centres times dimensions must be from 1 to {MAX_MODEL_NUMBERS}")
+    if k < 1 or dimensions < 1:
+        raise ValueError("at least one centre and one dimension are needed")
+    fit = _fit_whole if k * dimensions <= MAX_MODEL_NUMBERS else _fit_in_blocks
     with cached(rows.where(F.col("vector").isNotNull()).select(key, "vector")) as present:
-        start = _as_matrix(present.orderBy(key).limit(k).toArrow()["vector"], dimensions)
-        model = _Model(np.arange(1, len(start) + 1, dtype=np.int32), start)
-        for _ in range(rounds if len(start) else 0):
-            model = _move_centres(present.select("vector"), model)
-    return rows.select("*", F.inline(F.array(_nearest(model))))
+        blocks = fit(present.toDF("key", "vector"), dimensions, k, rounds)
+    return rows.select("*", F.inline(F.array(_nearest(blocks, dimensions))))
+
+
+def _fit_whole(present: DataFrame, dimensions: int, k: int, rounds: int) -> _Blocks:
+    start = _as_matrix(present.orderBy("key").limit(k).toArrow()["vector"], dimensions)
+    model = _Model(np.arange(1, len(start) + 1, dtype=np.int32), start)
+    for _ in range(rounds if len(start) else 0):
+        model = _move_centres(present.select("vector"), model)
+    return lambda: [model]
+
+
+def _fit_in_blocks(present: DataFrame, dimensions: int, k: int, rounds: int) -> _Blocks:
+    def stored(model: DataFrame) -> _Blocks:
+        rows = SideRows(materialize(model), 0, batch_rows=max(MAX_MODEL_NUMBERS // dimensions, 1))
+        return lambda: (
+            _Model(batch["id"].to_numpy(), _as_matrix(batch["vector"], dimensions))
+            for batch in (unordered.sort_by("id") for unordered in rows.batches())
+        )
+
+    ranked = rank_all(present.withColumn("n", F.lit(1)), ["key"], "n")
+    blocks = stored(ranked.where(F.col("rank") <= k).selectExpr("int(rank) AS id", "vector"))
+    as_vector = F.expr("sort_array(collect_list(struct(axis, mean))).mean AS vector")
+    for _ in range(rounds):
+        sums = _sums_by_batch(present.select("vector"), blocks, dimensions)
+        blocks = stored(_means(sums).groupBy("id").agg(as_vector))
+    return blocks
 
 
 def _move_centres(vectors: DataFrame, model: _Model) -> _Model:
@@ -71,40 +103,62 @@ def _move_centres(vectors: DataFrame, model: _Model) -> _Model:
             sizes += np.bincount(nearest, minlength=k)
             for centre in np.unique(nearest):
                 sums[centre] += matrix[nearest == centre].sum(axis=0)
-        used, axes = sizes > 0, np.arange(dimensions)
-        yield pa.record_batch(
-            {
-                "id": ids[used].repeat(dimensions),
-                "axis": np.tile(axes, used.sum()),
-                "n": sizes[used].repeat(dimensions),
-                "total": sums[used].ravel(),
-            }
-        )
+        yield _as_sums(ids[sizes > 0], sizes[sizes > 0], sums[sizes > 0])
 
-    means = (
-        vectors.mapInArrow(add_up, "id INT, axis BIGINT, n BIGINT, total DOUBLE")
-        .groupBy("id", "axis")
-        .agg(F.expr("sum(total) / sum(n) AS mean"))
-        .toArrow()
-        .sort_by([("id", "ascending"), ("axis", "ascending")])
-    )
+    means = _means(vectors.mapInArrow(add_up, _SUMS)).toArrow()
+    means = means.sort_by([("id", "ascending"), ("axis", "ascending")])
     return _Model(
         means["id"].to_numpy()[::dimensions], means["mean"].to_numpy().reshape(-1, dimensions)
     )
 
 
-def _nearest(model: _Model) -> Column:
-    ids, centres = model
+def _sums_by_batch(vectors: DataFrame, blocks: _Blocks, dimensions: int) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = _as_matrix(batch.column(0), dimensions)
+            ids, nearest = np.unique(_label(matrix, blocks)[0], return_inverse=True)
+            sums = np.zeros((len(ids), dimensions))
+            np.add.at(sums, nearest, matrix)
+            yield _as_sums(ids, np.bincount(nearest), sums)
+
+    return vectors.mapInArrow(add_up, _SUMS)
+
+
+def _as_sums(ids: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    dimensions = sums.shape[1]
+    return pa.record_batch(
+        {
+            "id": ids.repeat(dimensions),
+            "axis": np.tile(np.arange(dimensions), len(ids)),
+            "n": sizes.repeat(dimensions),
+            "total": sums.ravel(),
+        }
+    )
+
 
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("id", "axis").agg(F.expr("sum(total) / sum(n) AS mean"))
+
+
+def _label(matrix: np.ndarray, blocks: _Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, the lowest id on a tie, and the distance to it."""
+    labels, least = np.full(len(matrix), NO_CLUSTER, np.int32), np.zeros(len(matrix))
+    for ids, centres in blocks():
+        nearest = nearest_by_product(matrix, centres)
+        found, distance = ids[nearest], np.linalg.norm(matrix - centres[nearest], axis=1)
+        wins = (labels == NO_CLUSTER) | (distance < least) | (distance == least) & (found < labels)
+        labels[wins], least[wins] = found[wins], distance[wins]
+    return labels, least
+
+
+def _nearest(blocks: _Blocks, dimensions: int) -> Column:
     @F.arrow_udf("cluster_id INT, distance DOUBLE")
     def label(vectors: pa.Array) -> pa.Array:
         present = vectors.is_valid().to_numpy(zero_copy_only=False)
         labels, distance = np.full(len(vectors), NO_CLUSTER, np.int32), np.zeros(len(vectors))
         if present.any():
-            matrix = _as_matrix(vectors.drop_null(), centres.shape[1])
-            nearest = nearest_by_product(matrix, centres)
-            labels[present] = ids[nearest]
-            distance[present] = np.linalg.norm(matrix - centres[nearest], axis=1)
+            matrix = _as_matrix(vectors.drop_null(), dimensions)
+            labels[present], distance[present] = _label(matrix, blocks)
         return pa.StructArray.from_arrays(
             [labels, pa.array(distance, mask=~present)], ["cluster_id", "distance"]
         )

@@ -51,13 +51,4 @@ def strip_padding(word: Column | str) -> Column:
 
 def drop_carriage_return(line: Column) -> Column:
     """Remove the one CR that a CRLF line end leaves behind."""
-    return _drop_last(line, "\r")
-
-
-def raw_lines(text: Column) -> Column:
-    """A whole text cut at LF. A final LF opens no further line; an empty text gives null."""
-    return F.when(text != "", F.split(_drop_last(text, "\n"), "\n"))
-
-
-def _drop_last(text: Column, character: str) -> Column:
-    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

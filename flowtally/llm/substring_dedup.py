@@ -8,6 +8,10 @@ window's anchor is the least hash among its short word runs (Schleimer et al., 2
 have equal anchors, and neighbouring windows mostly do. So a document falls into passages, one per
 anchor, and each goes to its anchor's shard, unless the anchor occurs only once. Every shard indexes
 its passages and streams them through the index. Hashes only route; matches are found on the words.
+
+A crowded anchor would overload its shard. Its passages are spread by their own words and over
+several lanes, which settles the many that repeat as a whole. The rest go round once more, window by
+window.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from flowtally.llm import batches as arrays
-from flowtally.llm.documents import doc_key, once, whole_text, words_of
+from flowtally.llm.documents import doc_key, once, whole_text, window_starts, words_of
 from flowtally.llm.fm_index import FmIndex
 from flowtally.operators.skew import join_skewed
 from flowtally.session import shuffle_partitions
@@ -31,11 +35,14 @@ WINDOW_WORDS = 13
 # The words that a shard is meant to hold. While it is indexed, each takes about 100 bytes.
 SHARD_WORDS = 500_000
 
-# One anchor may fill this part of a shard. The windows of a more frequent one are routed singly.
+# An anchor is crowded if its passages would fill more than this part of a shard.
 _ANCHORS_PER_SHARD = 256
 _ANCHORS = "row BIGINT, anchor BIGINT, start INT, n_windows INT"
-_MATCHES = "doc_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, start INT, end INT"
-_RESULT = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
+_OUTCOMES = (
+    "doc_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, start INT, end INT, "
+    "passage STRING, n_lanes BIGINT"
+)
+_RESULT = "n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,7 +59,7 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError(f"a window needs a word, not {window_words}")
     texts = docs.select(doc_key(), whole_text())
-    matches = materialize(_matches(texts.where("doc_key.doc_id IS NOT NULL"), window_words, shard_words))
+    matches = _matches(texts.where("doc_key.doc_id IS NOT NULL"), window_words, shard_words)
     found = matches.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     marked = texts.join(found, "doc_key", "left").select("doc_key.doc_id", "text", "found")
     return arrays.map_slices(marked, _cut_out, _RESULT, reads=("text", "found"))
@@ -61,29 +68,50 @@ def remove_repeated_passages(
 def _matches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
     """Intervals of words, which may overlap, that an earlier document has."""
     crowd = max(shard_words // (_ANCHORS_PER_SHARD * width), 2)
-    passages = materialize(_passages(texts, width, crowd))
-    n_words = passages.agg(F.sum("n_words")).first()[0] or 0
-    n_tasks = shuffle_partitions(texts.sparkSession)
-    n_shards = n_tasks * (n_words // (n_tasks * shard_words) + 1)
+    outcomes = _search(_passages(texts, width, crowd), width, shard_words)
+    words = F.col("words")
+    windows = F.transform(
+        window_starts(words, width), lambda at: F.array_join(F.slice(words, at, width), " ")
+    )
+    unsettled = (
+        outcomes.where("passage IS NOT NULL")
+        .select("doc_key", "start", "n_lanes", once(F.split("passage", " ").alias("words")))
+        .select("doc_key", "start", "n_lanes", F.posexplode(windows).alias("shift", "passage"))
+        .withColumns({"start": F.expr("start + shift"), "n_words": F.lit(width)})
+        .withColumn("route", _spread_route())
+    )
+    settled = outcomes.where("passage IS NULL")
+    return settled.union(_search(unsettled, width, shard_words)).select("doc_key", "start", "end")
 
-    # The copies of a frequent window are spread over routes, and each route needs the earliest.
-    routes = passages.where("is_crowded").groupBy("passage", "route")
-    earliest = routes.agg(F.min("doc_key.doc_id").alias("owner")).withColumn(
-        "owner", F.min("owner").over(Window.partitionBy("passage"))
+
+def _search(passages: DataFrame, width: int, shard_words: int) -> DataFrame:
+    """Bring passages to their shards. Each outcome is a match, or else an unsettled `passage`."""
+    passages = materialize(passages)
+    n_words = passages.agg(F.sum("n_words")).first()[0] or 0
+    n_shards = n_words // shard_words + passages.sparkSession.sparkContext.defaultParallelism
+    streamed = passages.selectExpr(
+        "passage", "route", "doc_key.doc_id AS owner", "doc_key.text_hash", "start", "n_lanes"
     )
-    streamed = passages.selectExpr("passage", "route", "doc_key.doc_id AS owner", "doc_key.text_hash", "start")
-    return (
+    # The copies of a crowded passage lie in several lanes, and each lane must index the earliest.
+    lanes = streamed.where("n_lanes > 1").groupBy("passage", "route")
+    earliest = lanes.agg(F.min(F.min("owner")).over(Window.partitionBy("passage")).alias("owner"))
+    return materialize(
         streamed.unionByName(earliest, allowMissingColumns=True)
         .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
         .drop("route")
-        .repartitionById(n_tasks, "shard")
+        .repartitionById(min(n_shards, shuffle_partitions(passages.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, width), _MATCHES)
+        .applyInArrow(lambda shard: _search_shard(shard, width), _OUTCOMES)
     )
 
 
+def _spread_route() -> Column:
+    """A route by a passage's own words. Any lane will do, as long as it is written down."""
+    return F.xxhash64("passage", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_lanes"))
+
+
 def _passages(texts: DataFrame, width: int, crowd: int) -> DataFrame:
-    """The passages whose anchor occurs twice, each with a `route` that at most about `crowd` have."""
+    """The passages whose anchor occurs twice. At most about `crowd` of them share a `route`."""
     # Rows whose hashes collide would only send some more of their own passages.
     keyed = texts.withColumn("row", F.xxhash64("doc_key"))
     anchors = materialize(
@@ -96,30 +124,19 @@ def _passages(texts: DataFrame, width: int, crowd: int) -> DataFrame:
         .groupBy("row")
         .agg(F.collect_set(F.struct("anchor", "start", "n_windows", "n_lanes")).alias("runs"))
     )
-    runs = (
-        keyed.join(wanted, "row")
-        .select("doc_key", "row", "runs", once(words_of(F.col("text")).alias("words")))
-        .select("doc_key", "row", F.inline(F.transform("runs", lambda run: _cut_run(run, width))))
-    )
-    is_crowded = F.col("n_lanes") > 1
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size("words") - width + 1), lambda at: F.slice("words", at, width)
-    )
-    parts = F.posexplode(F.when(is_crowded, windows).otherwise(F.array("words")))
-    lane = F.xxhash64("part", F.pmod("row", "n_lanes"))
-    return runs.select("*", parts.alias("shift", "part")).select(
-        "doc_key",
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.array_join("part", " ").alias("passage"),
-        F.size("part").alias("n_words"),
-        is_crowded.alias("is_crowded"),
-        F.when(is_crowded, lane).otherwise(F.col("anchor")).alias("route"),
-    )
 
+    def cut(run: Column) -> Column:
+        n_words = run["n_windows"] + width - 1
+        passage = F.array_join(F.slice("words", run["start"] + 1, n_words), " ")
+        return run.withField("n_words", n_words).withField("passage", passage)
 
-def _cut_run(run: Column, width: int) -> Column:
-    words = F.slice("words", run["start"] + 1, run["n_windows"] + width - 1)
-    return run.withField("words", words)
+    return (
+        keyed.join(wanted, "row")
+        .select("doc_key", "runs", once(words_of(F.col("text")).alias("words")))
+        .select("doc_key", F.inline(F.transform("runs", cut)))
+        .withColumn("route", F.coalesce(F.when(F.col("n_lanes") > 1, _spread_route()), "anchor"))
+        .drop("anchor", "n_windows")
+    )
 
 
 def _anchor(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -182,15 +199,17 @@ def _search_shard(shard: pa.Table, width: int) -> pa.Table:
     n_found = np.bincount(search, minlength=len(searches))
     row, nth = arrays.spread(n_found[search_of_row])
     interval = arrays.offsets_of(n_found)[search_of_row[row]] + nth
-    hit = shard.select(["owner", "text_hash", "start"]).take(rows[row])
-    doc_id, text_hash, origin = (column.to_numpy() for column in hit.columns)
-    return pa.table(
-        {
-            "doc_key": pa.StructArray.from_arrays([doc_id, text_hash], ["doc_id", "text_hash"]),
-            "start": (origin + starts[interval]).astype(np.int32),
-            "end": (origin + ends[interval]).astype(np.int32),
-        }
-    )
+    matched = shard.select(["owner", "text_hash", "start"]).take(rows[row])
+    origin = matched["start"].to_numpy()
+    matched = matched.set_column(2, "start", pa.array(origin + starts[interval], pa.int32()))
+    matched = matched.append_column("end", pa.array(origin + ends[interval], pa.int32()))
+
+    # A crowded passage has met only its equals, so its single windows may yet occur elsewhere.
+    is_crowded = shard["n_lanes"].take(rows).to_numpy() > 1
+    is_unsettled = is_crowded & ~is_later & (np.diff(offsets)[passage[rows]] > width)
+    both = pa.concat_tables([matched, shard.take(rows[is_unsettled])], promote_options="default")
+    key = pc.make_struct(both["owner"], both["text_hash"], field_names=["doc_id", "text_hash"])
+    return both.select(["start", "end", "passage", "n_lanes"]).add_column(0, "doc_key", key)
 
 
 def _cut_out(texts: pa.Array, found: pa.ListArray) -> tuple:

@@ -1,16 +1,20 @@
-"""Small tables that every task sees, shipped only after their size has been checked."""
+"""Tables that every task sees. They are shipped whole only after their size has been checked."""
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, starmap
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyarrow.parquet import ParquetFile
 from pyspark import Broadcast, SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from flowtally.sources.collection import from_collection
+from flowtally.sources.collection import from_collection, to_values
+from flowtally.sources.files import python_can_open
 from flowtally.sources.parts import read_folders
 from flowtally.sources.scratch import TemporaryFolder, materialize
 
@@ -86,6 +90,48 @@ class SideInput:
         return read_folders(self._table.sparkSession, files, self._table.schema)
 
 
+class SideRows:
+    """All rows of a table, for Python tasks to count and to go through as often as they like.
+
+    It behaves alike at every size. A table within `max_bytes` is broadcast. A larger one stays in
+    the shared folder, and every pass reads it from there, `batch_rows` at a time. Only if Python
+    cannot reach that folder does Spark copy the files to the executors.
+    """
+
+    def __init__(self, table: DataFrame, max_bytes: int | None = None, batch_rows: int = 10_000):
+        context = table.sparkSession.sparkContext
+        self._kept: list[Row] | None = None
+        self._is_small = fits_whole(table, WHOLE_BYTES if max_bytes is None else max_bytes)
+        self._read: Callable[[], Iterable[pa.RecordBatch]]
+        if self._is_small:
+            whole = table.toArrow()
+            shipped = context.broadcast(whole)
+            self._n_rows, self._read = len(whole), lambda: shipped.value.to_batches(batch_rows)
+            return
+        stored = materialize(table)
+        files = sorted(stored.inputFiles())
+        is_reachable = all(map(python_can_open, files[:1]))
+        if not is_reachable:
+            for file in files:
+                context.addFile(file)
+        layout = to_arrow_schema(table.schema)
+        self._n_rows = stored.count()
+        self._read = partial(_read_files, files, is_reachable, layout, batch_rows)
+
+    def __len__(self) -> int:
+        return self._n_rows
+
+    def __iter__(self) -> Iterator[Row]:
+        rows = chain.from_iterable(map(_as_rows, self.batches()))
+        if self._is_small and self._kept is None:
+            self._kept = list(rows)
+        return iter(self._kept) if self._is_small else rows
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """A pass in Arrow batches, which is many times faster than one row by row."""
+        yield from self._read()
+
+
 def fits_whole(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> bool:
     """Whether a table, measured on the executors, is small enough to ship in one piece."""
     return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= max_bytes
@@ -111,32 +157,15 @@ class _Pickled:
         return pickle.loads, (self._payload,)
 
 
-def ship_rows(table: DataFrame, max_bytes: int = WHOLE_BYTES) -> Callable[[], Iterable[Row]]:
-    """Make a table readable inside Python tasks; returns the function that they read it with.
-
-    A small table is broadcast as a list. A larger one goes to the executors' disks as Parquet
-    files, which a task reads a batch at a time, so that it need only hold what it takes from them.
-    """
-    context = table.sparkSession.sparkContext
-    if fits_whole(table, max_bytes):
-        shipped = context.broadcast(table.collect())
-        return lambda: shipped.value
-    files = materialize(table).inputFiles()
+def _read_files(
+    files: list[str], is_reachable: bool, layout: pa.Schema, batch_rows: int
+) -> Iterator[pa.RecordBatch]:
     for file in files:
-        context.addFile(file)
-    return partial(_read_shipped, [file.rpartition("/")[2] for file in files])
-
-
-def with_side_input(
-    rows: DataFrame, side: DataFrame, name: str, max_bytes: int = WHOLE_BYTES
-) -> DataFrame:
-    """Let every row see a whole small table, as a sorted array of structs, empty or not."""
-    if not fits_whole(side, max_bytes):
-        raise ValueError(f"a side input is over the limit of {max_bytes} bytes; join it instead")
-    return rows.withColumn(name, side.selectExpr("sort_array(collect_list(struct(*)))").scalar())
+        place = file if is_reachable else SparkFiles.get(file.rpartition("/")[2])
+        system, path = FileSystem.from_uri(place)
+        with ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us") as reader:
+            yield from (batch.cast(layout) for batch in reader.iter_batches(batch_rows))
 
 
-def _read_shipped(names: list[str]) -> Iterator[Row]:
-    for name in names:
-        for batch in ParquetFile(SparkFiles.get(name)).iter_batches():
-            yield from (Row(**fields) for fields in batch.to_pylist())
+def _as_rows(batch: pa.RecordBatch) -> Iterator[Row]:
+    return starmap(Row(*batch.schema.names), zip(*map(to_values, batch.columns)))

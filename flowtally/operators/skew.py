@@ -1,7 +1,7 @@
 """Joins that keep all tasks evenly busy, also when one key holds a large share of the rows.
 
-Both join a large table to partners that have one row per key. `join_skewed` is for a single join,
-and `ShardedRows` for a loop that joins the same rows to new partners in every round.
+All join a large table to partners that have one row per key. `join_skewed` and `look_up` are for a
+single join, and `ShardedRows` for a loop that joins the same rows to new partners in every round.
 """
 
 import math
@@ -36,7 +36,8 @@ def join_skewed(
 
     A partner is broadcast if its share of the rows is at least its share of `broadcast_bytes`.
     Shares add up to 1, so the broadcast stays within that size whatever the data. The rows of hot
-    keys never move, and only those of rare keys, which cannot skew anything, are shuffled.
+    keys never move, and only those of rare keys, which cannot skew anything, are shuffled. A key
+    may have several partners if they agree in `n_rows`.
     """
     partners = materialize(partners)
     share = F.col(n_rows) / partners.agg(F.sum(n_rows)).scalar()
@@ -47,6 +48,15 @@ def join_skewed(
     return rows.join(hot, key).unionByName(rare)
 
 
+def look_up(rows: DataFrame, partners: DataFrame, key: str, are_few: bool) -> DataFrame:
+    """A left join on a key that is never null. Partners that were found to be few are broadcast."""
+    if are_few:
+        return rows.join(F.broadcast(partners), key, "left")
+    rows = materialize(rows)
+    wanted = rows.groupBy(key).agg(F.count("*").alias("_n_rows")).join(partners, key, "left")
+    return join_skewed(rows, wanted, key, "_n_rows").drop("_n_rows")
+
+
 @dataclass(frozen=True)
 class ShardedRows:
     """A large table prepared for joins with tables that have one row per key.
@@ -93,10 +103,12 @@ class ShardedRows:
 
 def _shards_per_key(rows: DataFrame, key: str) -> Column:
     """A key's number of shards: a power of two, so that a few set lookups can tell it."""
-    shard_rows = rows.count() // (_SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
-    hot = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > shard_rows)
+    with cached(rows.groupBy(F.xxhash64(key)).count()) as sizes:
+        total = sizes.agg(F.sum("count")).first()[0] or 0
+        shard_rows = total // (_SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+        hot = sizes.where(F.col("count") > shard_rows).collect()
     hashes_by_power = defaultdict(list)
-    for key_hash, n_rows in hot.collect():
+    for key_hash, n_rows in hot:
         hashes_by_power[math.ceil(math.log2(n_rows / shard_rows))].append(f"{key_hash}L")
     n_shards = F.lit(1)
     for power, hashes in sorted(hashes_by_power.items()):

@@ -7,8 +7,8 @@ around it untouched. An error in a function fails the job.
 A function may be any callable. Each task works on an instance of its own, and calls two hooks if
 the instance has them:
 
-- `setup(side_inputs)`, once before the first row, with the rows of each side input by name: a
-  list, or an iterator if they are too many to broadcast;
+- `setup(side_inputs)`, once before the first row, with each side input by name, as `SideRows` that
+  the function may keep and go through for every row, whatever their size;
 - `teardown()`, once after the last row, also when a row has failed.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from flowtally.functions.names import quoted
 from flowtally.operators.keyed import Field, field_name
-from flowtally.operators.side_input import ship_rows
+from flowtally.operators.side_input import SideRows
 from flowtally.sources.collection import as_struct, to_columns, to_values
 
 SideInputs = Mapping[str, DataFrame] | None
@@ -135,11 +135,11 @@ class _Instance:
 
     def __init__(self, function: Callable, side_inputs: SideInputs):
         self._function = function
-        self._readers = {name: ship_rows(table) for name, table in (side_inputs or {}).items()}
+        self._sides = {name: SideRows(table) for name, table in (side_inputs or {}).items()}
 
     def __enter__(self) -> Callable:
         if hasattr(self._function, "setup"):
-            self._function.setup({name: read() for name, read in self._readers.items()})
+            self._function.setup(self._sides)
         return self._function
 
     def __exit__(self, *_) -> None:

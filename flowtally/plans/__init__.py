@@ -1,6 +1,7 @@
 """Ready-made queries over the standard tables, each a function of `(spark, data_dir)`.
 
-A query only wires tables and parameters to the library. What it writes goes to a new folder below
-`spark.checkpoint.dir`. Where SQL can state its result, a DuckDB statement stands beside it, and
-the tests hold the two against each other.
+A query only wires tables and parameters to the library. One that saves a result for later use takes
+the path as `save_to`; all else that is written goes to a new folder below `spark.checkpoint.dir`.
+Where SQL can state a query's result, a DuckDB statement stands beside it, and the tests hold the
+two against each other.
 """

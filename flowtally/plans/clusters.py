@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.clustering import classifier, reports
+from flowtally.clustering.kmeans import usable_points
 from flowtally.clustering.maintained import ClusterTotals
 from flowtally.clustering.nearest import with_nearest, with_proximity, with_runner_up
+from flowtally.clustering.neighbours import nearest_examples
 from flowtally.functions import geometry
 from flowtally.plans import sql
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import saving_path, scratch_path
 from flowtally.sources.stored import daily_loads
 from flowtally.sources.tables import centre_set, read_table
 
@@ -180,10 +182,12 @@ CLUSTER_TOTALS_MERGE_SQL = f"""
 """
 
 
-def nearest_centroid_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_centroid_classifier(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Every point's class by a model saved from the hand labels, and whether the two agree."""
     points = read_table(spark, data_dir, "points")
-    model = scratch_path(spark, "class-centres")
+    model = saving_path(spark, save_to, "class-centres")
     classifier.train(points, "hand_label", model)
     agrees = F.col("predicted") == F.col("hand_label")
     return classifier.predict(points, model).select("point_id", "predicted", agrees.alias("agrees"))
@@ -202,5 +206,33 @@ NEAREST_CENTROID_CLASSIFIER_SQL = f"""
 """
 
 
+def spread_hand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point with the hand label of its nearest labelled neighbour, and whether they agree."""
+    points = read_table(spark, data_dir, "points").withColumnRenamed("hand_label", "label")
+    usable = usable_points(points)
+    found = nearest_examples(usable, usable.where(F.col("label").isNotNull()))
+    return points.join(found.withColumnRenamed("label", "theirs"), "point_id", "left").selectExpr(
+        "point_id",
+        "neighbour_id",
+        "theirs AS neighbour_label",
+        "distance",
+        "theirs = label AS agrees",
+    )
+
+
+NEAREST_LABELLED_NEIGHBOURS_SQL = f"""
+    WITH found AS (
+        SELECT p.point_id,
+            min(struct_pack(d := {sql.distance()}, id := c.point_id, l := c.hand_label)) AS best
+        FROM {sql.USABLE_POINTS} p
+        JOIN {sql.USABLE_POINTS} c ON c.hand_label NOTNULL AND c.point_id <> p.point_id
+        GROUP BY p.point_id
+    )
+    SELECT point_id, best.id AS neighbour_id, best.l AS neighbour_label, best.d AS distance,
+        best.l = hand_label AS agrees
+    FROM points LEFT JOIN found USING (point_id)
+"""
+
+
 def _in_use(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "points"), centre_set(spark, data_dir, "served")

@@ -10,7 +10,7 @@ from flowtally.functions.records import centre_record, named_record, point_recor
 from flowtally.plans import sql
 from flowtally.sources import delimited
 from flowtally.sources.delimited import ASSIGNMENT, CENTRE, POINT
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import saving_path, scratch_path
 from flowtally.sources.tables import centre_set, read_table
 from flowtally.sources.text import to_folder
 
@@ -18,9 +18,9 @@ _NUMBER = "(NaN|-?Infinity|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)"
 _IS_POINT = f"regexp_full_match(line_text, '{_NUMBER} {_NUMBER}')"
 
 
-def scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_points(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The point files loaded into a typed table, with malformed lines set aside in a quarantine."""
-    output = scratch_path(spark, "point-load")
+    output = saving_path(spark, save_to, "point-load")
     lines = read_table(spark, data_dir, "point_lines")
     return delimited.load_table(lines, POINT, f"{output}/points", f"{output}/quarantine")
 

@@ -13,7 +13,7 @@ from flowtally.clustering.vectors import cluster_vectors, valid_or_null
 from flowtally.operators.keyed import with_unit_count
 from flowtally.operators.side_input import SideInput
 from flowtally.plans import sql
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import saving_path, scratch_path
 from flowtally.sources.tables import centre_set, read_table
 from flowtally.sources.text import to_folder
 
@@ -66,10 +66,10 @@ ORIGIN_CLUSTER_MEANS_SQL = f"""
 """
 
 
-def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_centroids(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The centres after ten rounds from the main start, also saved as a centre file."""
     fitted = kmeans.fit(_points(spark, data_dir), centre_set(spark, data_dir, "main"))
-    kmeans.save_centres(fitted, scratch_path(spark, "centres"))
+    kmeans.save_centres(fitted, saving_path(spark, save_to, "centres"))
     return _by_cluster(fitted)
 
 
@@ -258,18 +258,20 @@ def kmeans_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_cluster(fit_sampled(_usable(spark, data_dir), centre_set(spark, data_dir, "served")))
 
 
-def kmeans_self_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_self_seeded(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """As many centres as are in use, learned from the points alone and saved as a centre file."""
     k = centre_set(spark, data_dir, "served").select("x", "y").distinct().count()
     learned = seeding.fit_self_seeded(_usable(spark, data_dir), k)
-    kmeans.save_centres(learned, scratch_path(spark, "centres"))
+    kmeans.save_centres(learned, saving_path(spark, save_to, "centres"))
     return _by_cluster(learned)
 
 
-def seed_farthest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_farthest_first(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
     """Twelve well-spread points, also saved as a centre file from which a fit can start."""
     seeds = seeding.farthest_first(_usable(spark, data_dir), k=12)
-    kmeans.save_centres(seeds, scratch_path(spark, "centres"))
+    kmeans.save_centres(seeds, saving_path(spark, save_to, "centres"))
     return seeds
 
 
@@ -279,7 +281,7 @@ def cluster_files_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten words that weigh most in each of the archive's eight topics, to name them by."""
+    """Of the archive's 500 most frequent words, the ten that weigh most in each of its topics."""
     return Topics(read_table(spark, data_dir, "text_lines"), k=8, n_words=500).typical_words(10)
 
 

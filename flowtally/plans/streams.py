@@ -193,7 +193,8 @@ RUNNING_WORD_TOTALS_SQL = f"""
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as it is landed, by hour, by a job that is stopped midway and resumed."""
-    return _with_a_stop_midway(spark, data_dir, word_jobs.start_capture).drop("hour")
+    landed = _with_a_stop_midway(spark, data_dir, word_jobs.start_capture, state_weight=0)
+    return landed.drop("hour")
 
 
 LANDED_LINES_SQL = f"""
@@ -363,7 +364,7 @@ CLUSTER_TRAFFIC_SQL = f"""
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres in use as they follow the points day by day, each day halving the past."""
     centres = DriftingCentres(_output(spark), centre_set(spark, data_dir, "served"), decay=0.5)
-    with _replay(spark, data_dir, "points", min_slices=2) as replay:
+    with _replay(spark, data_dir, "points", min_slices=2, state_weight=0) as replay:
         for _ in replay.deliveries():
             centres.catch_up(replay.folder)
     return centres.history().withColumnRenamed("id", "cluster_id")
@@ -393,11 +394,14 @@ def _report(
 
 
 def _with_a_stop_midway(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], Running]
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[DataFrame, str], Running],
+    state_weight: float = 1,
 ) -> DataFrame:
     """Run a job on the first half of the feed, stop it, and start it again on the same output."""
     output = _output(spark)
-    with _replay(spark, data_dir, min_slices=2) as replay:
+    with _replay(spark, data_dir, min_slices=2, state_weight=state_weight) as replay:
         replay.run(start(replay.feed().rows, output), until=replay.midway)
         return replay.run(start(replay.feed().rows, output))
 

@@ -5,12 +5,13 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import usable_points
 from flowtally.clustering.nearest import NO_CLUSTER
 from flowtally.functions.text import PADDING
+from flowtally.operators.side_input import SideRows
 from flowtally.operators.user_functions import flat_map, map_records, reduce_by_key
 from flowtally.plans import sql
 from flowtally.sources.tables import centre_set, read_table, use_all_cores, word_list
@@ -36,7 +37,7 @@ UDF_FLAT_MAP_SQL = f"""
 class StopWordTokenizer:
     """Emits the trimmed comma-separated words of a line that are not in the side input `stop`."""
 
-    def setup(self, side_inputs: Mapping[str, Iterable[Row]]) -> None:
+    def setup(self, side_inputs: Mapping[str, SideRows]) -> None:
         self._stop_words = {row.word.lower() for row in side_inputs["stop"] if row.word is not None}
 
     def __call__(self, line: str | None) -> list[tuple[str]]:
@@ -90,7 +91,7 @@ UDF_MAP_SQL = f"""
 class NearestByCityBlocks:
     """Finds, for arrays of points, the nearest of the side input `centres` by |dx| + |dy|."""
 
-    def setup(self, side_inputs: Mapping[str, Iterable[Row]]) -> None:
+    def setup(self, side_inputs: Mapping[str, SideRows]) -> None:
         self._centres = sorted(side_inputs["centres"], key=lambda centre: centre.id)
 
     def __call__(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +125,46 @@ UDF_RICH_MAP_SQL = f"""
 """
 
 
+class NearestRealPoint:
+    """Goes through the side input `points` for every position: how many, and the nearest one."""
+
+    def setup(self, side_inputs: Mapping[str, SideRows]) -> None:
+        self._points = side_inputs["points"]
+
+    def __call__(self, x: float, y: float) -> tuple[int, int | None, float | None]:
+        n_seen, best = 0, []
+        for batch in self._points.batches():
+            ids, xs, ys = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            with np.errstate(over="ignore", invalid="ignore"):
+                distances = np.sqrt(np.square(xs - x) + np.square(ys - y))
+            n_seen += len(batch)
+            if (least := np.fmin.reduce(distances, initial=math.inf)) < math.inf:
+                best = [min([*best, (float(least), int(ids[distances == least].min()))])]
+        distance, point_id = best[0] if best else (None, None)
+        return n_seen, point_id, distance
+
+
+def udf_large_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row to one, with a side input of any size: the point nearest to each start centre."""
+    return map_records(
+        use_all_cores(centre_set(spark, data_dir, "main")),
+        NearestRealPoint(),
+        "n_seen BIGINT, point_id BIGINT, distance DOUBLE",
+        inputs=["x", "y"],
+        keep=["id", "x", "y"],
+        side_inputs={"points": read_table(spark, data_dir, "points").select("point_id", "x", "y")},
+    )
+
+
+NEAREST_REAL_POINTS_SQL = f"""
+    SELECT id, c.x, c.y, (SELECT count(*) FROM points) AS n_seen, point_id,
+        {sql.distance()} AS distance
+    FROM (SELECT *, row_number() OVER () AS place FROM {sql.centre_set("main")}) c
+    LEFT JOIN points p ON isfinite({sql.distance()})
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, point_id) = 1
+"""
+
+
 def combine_extents(a: tuple, b: tuple) -> tuple:
     """Two records `(n, sum_x, sum_y, reach)` as one: the sums, and the greater reach."""
     return a[0] + b[0], a[1] + b[1], a[2] + b[2], max(a[3], b[3])

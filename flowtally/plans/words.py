@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from flowtally.functions.text import COMMA, pieces, strip_padding
 from flowtally.operators import keyed
 from flowtally.plans import sql
-from flowtally.sources.scratch import scratch_path
+from flowtally.sources.scratch import saving_path, scratch_path
 from flowtally.sources.stored import daily_loads
 from flowtally.sources.tables import read_table, use_all_cores, word_list
-from flowtally.words import reports, sketches
+from flowtally.words import reports, routing, sketches
 from flowtally.words.counting import count_words, listed_words, tokenize
 from flowtally.words.totals import CurrentWordTotals, WordTotals
 
@@ -201,6 +201,36 @@ VOCABULARY_COMPARE_SQL = f"""
 """
 
 
+def route_files_to_folders(
+    spark: SparkSession, data_dir: str, save_to: str | None = None
+) -> DataFrame:
+    """The archive folder that each delivered file most resembles, by the folders' saved counts."""
+    model = saving_path(spark, save_to, "folder-words")
+    routing.save_folder_words(read_table(spark, data_dir, "text_lines"), model)
+    return routing.route(read_table(spark, data_dir, "text_files"), model)
+
+
+MOST_SIMILAR_FOLDERS_SQL = f"""
+    WITH folders AS (
+        SELECT folder, word, count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY folder)) AS w
+        FROM {sql.words_of("text_lines")} WHERE folder NOTNULL GROUP BY folder, word
+    ), files AS (
+        SELECT delivery_id, word, count(*) AS n,
+            count(*) / sqrt(sum(count(*) ** 2) OVER (PARTITION BY delivery_id)) AS w
+        FROM {sql.words_of(sql.lines_of("text_files"))} GROUP BY delivery_id, word
+    ), tied AS (
+        SELECT delivery_id, folder, sum(files.w * folders.w) AS cosine
+        FROM files JOIN folders USING (word) GROUP BY delivery_id, folder
+        QUALIFY max(cosine) OVER (PARTITION BY delivery_id) - cosine <= 1e-12
+    )
+    SELECT delivery_id, coalesce(n, 0)::BIGINT AS n_words, folder, similarity
+    FROM text_files
+    LEFT JOIN (SELECT delivery_id, sum(n) AS n FROM files GROUP BY ALL) USING (delivery_id)
+    LEFT JOIN (SELECT delivery_id, min(folder) AS folder, arg_min(cosine, folder) AS similarity
+               FROM tied GROUP BY delivery_id) USING (delivery_id)
+"""
+
+
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals of all delivered files, built by merging in one day at a time."""
     totals = WordTotals(spark, scratch_path(spark, "word-totals"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.names import quoted
 from flowtally.functions.records import number_text
 from flowtally.sources.files import require_absent
-from flowtally.sources.text import read_lines
+from flowtally.sources.text import read_placed_lines
 
 # A layout names the fields of a line, in order, with their types.
 Layout = Mapping[str, str]
@@ -34,7 +34,7 @@ BAD_NUMBER = "bad_number"
 
 def read_delimited(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read files of the given layout. Empty lines are skipped; a malformed one fails the job."""
-    lines = read_lines(spark, path).withColumn("file", F.col("_metadata.file_path"))
+    lines = read_placed_lines(spark, path).drop("split")
     return parse_lines(lines, layout, strict=True).drop("file")
 
 

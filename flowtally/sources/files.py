@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session can reach."""
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,17 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._system.getContentSummary(self._at("")).getLength()
 
+    def read(self, name: str, n_bytes: int = 2**20) -> bytes:
+        """The first bytes of a file, after unpacking it if Spark would."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._system.getConf()).getCodec(self._at(name))
+        stream = self._system.open(self._at(name))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def make(self, name: str = "") -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._at(name))
@@ -62,6 +75,15 @@ class Folder:
         self.move(draft, name)
 
 
+def python_can_open(uri: str) -> bool:
+    """Whether Arrow reaches a file by itself, so that Python tasks can read it without Spark."""
+    try:
+        system, path = FileSystem.from_uri(uri)
+        return system.get_file_info(path).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output that already exists, before any work is spent on it."""
     if Folder(spark, path).exists():

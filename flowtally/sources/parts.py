@@ -52,8 +52,7 @@ class PartFolder:
 
     def add(self, name: str, writer: DataFrameWriter, subfolders: Iterable[str] = ()) -> None:
         """Write a part unless it is finished already. `subfolders` are made even if left empty."""
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
+        check_part_name(name)
         if self.location(name):
             return
         attempt = f"{name}/{uuid.uuid4().hex}"
@@ -71,6 +70,12 @@ class PartFolder:
         return read_folders(self._spark, self.locations(names), schema)
 
 
+def check_part_name(name: str) -> None:
+    """Refuse a name that would be hidden, or lead out of its folder."""
+    if not _PART_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
+
+
 def divided_by(rows: DataFrame, column: str, n_values: int = 1) -> DataFrameWriter:
     """A Parquet writer with a subfolder for each of about `n_values` values of a column.
 

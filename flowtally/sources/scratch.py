@@ -4,6 +4,7 @@ Everything goes into new, randomly named folders below the shared folder that
 `spark.checkpoint.dir` names. Those folders are the only things that the library ever deletes.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flowtally.session import is_local, settings
 from flowtally.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 # Once a table is written, nothing needs the shuffles that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -23,6 +26,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def saving_path(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a result is saved: the given path, or else a new scratch path, which is logged."""
+    if given is not None:
+        return given
+    path = scratch_path(spark, purpose)
+    logger.warning("No path was given for the %s; saving to %s.", purpose.replace("-", " "), path)
+    return path
+
+
 class TemporaryFolder(Folder):
     """A new folder, removed at the end of its `with` block or else when the application ends."""
 

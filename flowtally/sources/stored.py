@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from flowtally.functions.utc import hour_label, label_of_hour, utc_day
 from flowtally.sources.collection import as_struct
 from flowtally.sources.files import Folder
-from flowtally.sources.parts import PartFolder, copy_divided, divided_by, read_folders
+from flowtally.sources.parts import (
+    PartFolder,
+    check_part_name,
+    copy_divided,
+    divided_by,
+    read_folders,
+)
 from flowtally.sources.scratch import TemporaryFolder
 
 _LOAD_NUMBER = "_load_number"
@@ -54,6 +60,9 @@ class KeyedTable:
     rewrites only the most recent loads, and `read` merges the few parts that are left. After n
     loads there are at most log2(n) + 1 parts and no row was written more often than that, so a
     stream does not pay for the size of the table in every batch.
+
+    A load counts once its numbered note in `_log` names the parts that then make up the table. So
+    neither a merge nor a read lists the table's history.
     """
 
     def __init__(
@@ -70,6 +79,8 @@ class KeyedTable:
             raise ValueError("rows can be deleted only when every load rewrites the table")
         self.path = path
         self._parts = PartFolder(spark, path)
+        self._log = Folder(spark, f"{path}/_log")
+        self._n_loads = 0
         self._schema = as_struct(schema)
         self._rules = rules
         self._keep = keep
@@ -77,11 +88,7 @@ class KeyedTable:
 
     def has(self, load: str) -> bool:
         """Whether a load has been merged in full."""
-        return any(v.load == load and self._parts.location(v.name) for v in self._versions())
-
-    def loads(self) -> set[str]:
-        """The names of all loads that have been merged in full."""
-        return {_Version.parse(name).load for name in self._parts.finished()}
+        return self._is_merged(load, self._current_versions())
 
     def merge(self, load: str, changes: DataFrame, *, unique_keys: bool = False) -> None:
         """Update known keys and insert new ones. A load that was merged before changes nothing.
@@ -89,9 +96,10 @@ class KeyedTable:
         `changes` may repeat a key; its rows are combined by the same rules, in the same shuffle.
         `unique_keys` promises that it does not, which spares the shuffle if nothing is rewritten.
         """
-        if self.has(load):
+        check_part_name(load)
+        current = self._current_versions()
+        if self._is_merged(load, current):
             return
-        current = list(self._current_versions())
         number = current[0].last + 1 if current else 1
         version = _Version(number, number, load)
         layers = [changes.to(self._schema).withColumn(_LOAD_NUMBER, F.lit(number))]
@@ -103,24 +111,32 @@ class KeyedTable:
         is_merged = unique_keys and len(layers) == 1
         rows = layers[0].drop(_LOAD_NUMBER) if is_merged else self._merged(layers)
         self._parts.add_rows(version.name, rows)
+        # The newest note vouches for its own load. An earlier load is remembered by a marker.
+        if current:
+            self._log.make(f"merged/{current[0].load}")
+        parts = [version, *(earlier for earlier in current if earlier.last < version.first)]
+        self._log.publish(str(number), " ".join(part.name for part in parts))
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later loads do not change the returned rows."""
-        current = list(self._current_versions())
+        current = self._current_versions()
         if len(current) > 1:
             return self._merged([self._layer(version) for version in current])
         return self._parts.read(self._schema, [version.name for version in current])
 
-    def _versions(self) -> list[_Version]:
-        return [_Version.parse(name) for name in self._parts.started()]
-
-    def _current_versions(self) -> Iterator[_Version]:
-        """The finished parts that together hold every load once, newest first."""
-        covered_from = float("inf")
-        for version in reversed(self._versions()):
-            if version.last < covered_from and self._parts.location(version.name):
-                covered_from = version.first
-                yield version
+    def _is_merged(self, load: str, current: list[_Version]) -> bool:
+        return bool(current) and (current[0].load == load or self._log.exists(f"merged/{load}"))
+
+    def _current_versions(self) -> list[_Version]:
+        """The parts that together hold every load once, newest first."""
+        stride = 1
+        while stride:
+            if self._log.exists(str(self._n_loads + stride)):
+                self._n_loads, stride = self._n_loads + stride, 2 * stride
+            else:
+                stride //= 2
+        note = self._log.read(str(self._n_loads)).decode() if self._n_loads else ""
+        return list(map(_Version.parse, note.split()))
 
     def _layer(self, version: _Version) -> DataFrame:
         rows = self._parts.read(self._schema, [version.name])

@@ -1,29 +1,57 @@
 """UTF-8 text files as lines, and lines as files or printed output."""
 
+import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from typing import TextIO
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import drop_carriage_return, raw_lines
+from flowtally.functions.text import drop_carriage_return
+from flowtally.sources.collection import from_collection
+from flowtally.sources.files import Folder, python_can_open
 
 # Where a job sends its results: something that takes a DataFrame of one string column.
 LineSink = Callable[[DataFrame], None]
 
+_MARK = "\N{BYTE ORDER MARK}"
+# Looking into this many files takes less time than starting a job for it.
+_FEW_FILES = 64
 
-def read_lines(spark: SparkSession, path: str, *, keep_byte_order_mark: bool = False) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or a folder of files as one row per line, in the column `line_text`.
 
-    Lines end at LF or CRLF; any other CR is an ordinary character. Large files are split among
-    tasks, and a byte order mark that opens a file is dropped. Keeping it takes reading each file
-    in one piece, which only suits files that fit in a task's memory.
+    Lines end at LF or CRLF. All else is ordinary text: any other CR, and also a byte order mark
+    that opens a file. Large files are split among tasks.
     """
-    if keep_byte_order_mark:
-        files = spark.read.text(path, wholetext=True)
-        return as_lines(files.select(F.explode(raw_lines(F.col("value"))).alias("value")))
-    return as_lines(spark.read.text(path, lineSep="\n"))
+    return read_placed_lines(spark, path).select("line_text")
+
+
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of `read_lines`, each with its `file` and the offset of its `split` there."""
+
+    def scan(paths: str | list[str]) -> DataFrame:
+        return spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            drop_carriage_return(F.col("value")).alias("line_text"),
+        )
+
+    lines = scan(path)
+    files = lines.inputFiles()
+    marked = _marked_files(spark, files)
+    if not marked:
+        return lines
+    # Spark's reader drops an opening mark. Only the files that had one take the detour.
+    restored = scan(list(map(_as_pattern, marked))).mapInArrow(_restore_marks, lines.schema)
+    return restored.union(scan([_as_pattern(file) for file in files if file not in marked]))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +61,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     the lines in the file's earlier splits; only those counts, one per split, are put in order.
     """
     # Both sides of the join come from one listing of the files, so their serial numbers agree.
-    lines = read_lines(spark, path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        "line_text",
-    )
+    lines = read_placed_lines(spark, path).withColumn("serial", F.monotonically_increasing_id())
     n_lines = F.count("*")
     lines_before = F.sum(n_lines).over(Window.partitionBy("file").orderBy("split")) - n_lines
     shifts = lines.groupBy("file", "split").agg((lines_before + 1 - F.min("serial")).alias("shift"))
@@ -64,3 +87,37 @@ def print_lines(lines: DataFrame, out: TextIO | None = None) -> None:
     for (line,) in lines.toLocalIterator(prefetchPartitions=True):
         out.write(f"{line}\n")
     out.flush()
+
+
+def _marked_files(spark: SparkSession, files: list[str]) -> set[str]:
+    """The files that open with a byte order mark, told by their first three bytes."""
+    mark = _MARK.encode()
+
+    def is_marked(file: str) -> bool:
+        system, path = FileSystem.from_uri(file)
+        with system.open_input_stream(path) as stream:
+            return stream.read(len(mark)) == mark
+
+    if len(files) > _FEW_FILES and python_can_open(files[0]):
+        listed = from_collection(spark, zip(files), "file STRING")
+        return {file for (file,) in listed.where(F.udf(is_marked, "boolean")("file")).collect()}
+    folder = cache(partial(Folder, spark))
+    places = ((file, *unquote(file).rsplit("/", 1)) for file in files)
+    return {file for file, parent, name in places if folder(parent).read(name, len(mark)) == mark}
+
+
+def _as_pattern(file: str) -> str:
+    """The glob that matches just the file with this URI."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file))
+
+
+def _restore_marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened = set()
+    for batch in batches:
+        opening = pc.if_else(pc.equal(batch["split"], 0), batch["file"], None)
+        prefixes = [""] * len(batch)
+        for file in set(opening.unique().drop_null().to_pylist()) - opened:
+            prefixes[pc.index(opening, file).as_py()] = _MARK
+            opened.add(file)
+        texts = pc.binary_join_element_wise(prefixes, batch["line_text"], "")
+        yield batch.set_column(batch.num_columns - 1, "line_text", texts)

@@ -5,10 +5,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.utc import from_micros
+from flowtally.functions.utc import from_micros, to_micros
 from flowtally.sources.files import Folder
 from flowtally.sources.parts import copy_divided
 from flowtally.sources.scratch import TemporaryFolder
@@ -43,7 +43,7 @@ def replaying(
     with TemporaryFolder(spark, "replay") as work:
         source = path
         if cuts:
-            sliced = capture.withColumn("slice", _slice_number(cuts))
+            sliced = with_slice_number(capture, cuts)
             copy_divided(sliced, "slice", f"{work.path}/waiting", n_values=len(cuts) + 1)
             work.make("delivered")
             source = f"{work.path}/delivered"
@@ -93,19 +93,23 @@ class Replay:
         return main.read()
 
 
+def with_slice_number(capture: DataFrame, cuts: Sequence[datetime]) -> DataFrame:
+    """Add `slice`: how many of the sorted cuts lie before a row's arrival.
+
+    The cuts are one constant array, so the plan grows only by a look-up for each doubling of them.
+    """
+    listed = F.split(F.lit(",".join(str(to_micros(cut)) for cut in cuts)), ",")
+    rows, number = capture.withColumn("slice", F.lit(0)), F.col("slice")
+    for power in reversed(range(len(cuts).bit_length())):
+        cut = F.get(listed.cast("array<bigint>"), number + (2**power - 1))
+        is_past = F.coalesce(F.unix_micros(ARRIVAL) > cut, F.lit(False))
+        rows = rows.withColumn("slice", number + is_past.cast("int") * 2**power)
+    return rows
+
+
 def _even_cuts(capture: DataFrame, n_slices: int) -> list[datetime]:
     if n_slices <= 1:
         return []
     shares = [number / n_slices for number in range(1, n_slices)]
     quantiles = F.percentile_approx(F.unix_micros(ARRIVAL), shares, accuracy=20 * n_slices)
     return [from_micros(cut) for cut in capture.agg(quantiles).first()[0] or []]
-
-
-def _slice_number(cuts: Sequence[datetime], first: int = 0) -> Column:
-    """A binary search for the number of cuts that lie before a row's arrival."""
-    if not cuts:
-        return F.lit(first)
-    half = len(cuts) // 2
-    earlier = _slice_number(cuts[:half], first)
-    later = _slice_number(cuts[half + 1 :], first + half + 1)
-    return F.when(F.col(ARRIVAL) <= cuts[half], earlier).otherwise(later)

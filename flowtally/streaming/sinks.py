@@ -19,7 +19,7 @@ from flowtally.sources.files import Folder
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.stored import KeyedTable
-from flowtally.sources.text import as_lines, print_lines
+from flowtally.sources.text import print_lines, read_lines
 from flowtally.streaming.tuning import stream_settings, trigger_interval
 
 
@@ -90,9 +90,14 @@ def start_batches(rows: DataFrame, path: str, finish: Callable[[DataFrame], Data
 
 
 def start_records(rows: DataFrame, record: Column, path: str) -> Running:
-    """Emit each row as a line of text to the one output `path/lines`; keep it in `path/rows`."""
+    """Emit each row as a line of text to the one output `path/lines`; keep it in `path/rows`.
+
+    The output is a flat folder of finished text files, so any tool reads every line exactly once.
+    """
     stored = PartFolder(rows.sparkSession, f"{path}/rows")
-    lines = PartFolder(rows.sparkSession, f"{path}/lines")
+    lines = PartFolder(rows.sparkSession, f"{path}/_lines")
+    output = Folder(rows.sparkSession, path)
+    output.make("lines")
     schema = _plain(rows)
 
     def emit(batch: DataFrame, number: int) -> None:
@@ -101,6 +106,10 @@ def start_records(rows: DataFrame, record: Column, path: str) -> Running:
         # Most batches of a live stream close no window, and should not litter the output.
         if not closed.isEmpty():
             lines.add(name, closed.select(record).write.format("text"))
+            # A batch that is run again writes nothing anew, and moves only the files that are left.
+            written = lines.location(name).removeprefix(f"{path}/")
+            for file in output.entries(written):
+                output.move(f"{written}/{file}", f"lines/{name}-{file}")
 
     writer = rows.writeStream.foreachBatch(emit)
     return Running(_start(rows, writer, path), lambda: stored.read(schema))
@@ -108,8 +117,7 @@ def start_records(rows: DataFrame, record: Column, path: str) -> Running:
 
 def emitted_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that `start_records` has emitted below `path` so far, as `line_text`."""
-    batches = PartFolder(spark, f"{path}/lines").locations()
-    return as_lines(spark.read.text(batches, lineSep="\n"))
+    return read_lines(spark, f"{path}/lines")
 
 
 def start_printing(rows: DataFrame, record: Column) -> Running:

@@ -54,10 +54,8 @@ def count_words_in_files(
     emit: LineSink = print_lines,
     *,
     delimiters: str = SPACE,
-    keep_byte_order_mark: bool = False,
 ) -> DataFrame:
     """The batch job: count the words of text files, emit each as `(word,count)`, return them."""
-    lines = read_lines(spark, input_path, keep_byte_order_mark=keep_byte_order_mark)
-    counts = materialize(count_words(lines, delimiters))
+    counts = materialize(count_words(read_lines(spark, input_path), delimiters))
     emit(counts.select(tuple_record()))
     return counts

@@ -73,16 +73,16 @@ def count_pairs(lines: DataFrame) -> DataFrame:
     return join_skewed(pairs, totals, "word", "n_pairs").select(*pairs.columns, share)
 
 
-def count_files_with_words(lines: DataFrame) -> int:
-    """The number of different `file_id`s that have at least one word."""
-    return lines.where(has_words("line_text")).select("file_id").distinct().count()
+def count_files(counts: DataFrame) -> int:
+    """The number of different `file_id`s in a table of counts per file."""
+    return counts.select("file_id").distinct().count()
 
 
 def file_word_weights(lines: DataFrame) -> DataFrame:
     """Each file's word counts times ln(files with words / files with this word): tf-idf."""
     counts = materialize(count_words(lines, by=["file_id"]))
     spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
-    weight = F.col("count") * F.log(count_files_with_words(lines) / F.col("n_files"))
+    weight = F.col("count") * F.log(count_files(counts) / F.col("n_files"))
     return join_skewed(counts, spread, "word", "n_files").select(
         *counts.columns, "n_files", weight.alias("weight")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from flowtally.functions.text import as_one_line, words
 from flowtally.functions.utc import utc_day
 from flowtally.operators.keyed import with_unit_count
+from flowtally.operators.side_input import BLOCK_ROWS
+from flowtally.sources.collection import as_struct
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.stored import KeyedTable
 from flowtally.words.counting import tokenize
@@ -43,17 +45,20 @@ class WordTotals:
 class CurrentWordTotals:
     """Totals over the current version of each path, while files are revised or withdrawn.
 
-    A path's current version is its latest delivery, and one without text withdraws it. Each load
-    is first written to a journal, as the versions that it brings in (sign 1) and those that it
-    replaces (sign -1). The totals then add up the journal, so they recover from a stop at any
-    point, and loads may come in any order.
+    A path's current version is its latest delivery, and one without text withdraws it. A load's
+    texts are stored once. A narrow journal then notes the versions that it brings in (sign 1) and
+    those that it replaces (sign -1), each by where its text lies. The totals add up the journal, so
+    they recover from a stop at any point, and loads may come in any order. Earlier texts are read
+    only from the loads that hold a replaced version.
     """
 
-    _JOURNAL = (
-        "file_path STRING, landed_at TIMESTAMP, delivery_id BIGINT, file_text STRING, sign INT"
+    _VERSION = (
+        "file_path STRING, landed_at TIMESTAMP, delivery_id BIGINT, load STRING, row_no BIGINT"
     )
+    _TEXTS, _JOURNAL = f"{_VERSION}, file_text STRING", f"{_VERSION}, sign INT"
 
     def __init__(self, spark: SparkSession, path: str):
+        self._texts = PartFolder(spark, f"{path}/texts")
         self._journal = PartFolder(spark, f"{path}/journal")
         self._table = KeyedTable(
             spark,
@@ -65,23 +70,34 @@ class CurrentWordTotals:
 
     def add(self, load: str, deliveries: DataFrame) -> None:
         """Apply one load. A repeated or interrupted load counts once."""
+        place = {"load": F.lit(load), "row_no": F.monotonically_increasing_id()}
+        self._texts.add_rows(load, deliveries.withColumns(place).to(as_struct(self._TEXTS)))
         if not self._journal.location(load):
-            self._journal.add_rows(load, self._journal_entries(deliveries))
-        for pending in sorted(set(self._journal.finished()) - self._table.loads()):
-            self._table.merge(pending, _signed_counts(self._journal.read(self._JOURNAL, [pending])))
+            self._journal.add_rows(load, self._journal_entries(load))
+        for name in self._journal.started():
+            if not self._table.has(name) and self._journal.location(name):
+                self._table.merge(name, _signed_counts(self._signed_texts(name)))
 
     def read(self) -> DataFrame:
         """The stored totals: each word's `count`, and in `n_files` how many paths hold it."""
         return self._table.read()
 
-    def _journal_entries(self, deliveries: DataFrame) -> DataFrame:
+    def _signed_texts(self, load: str) -> DataFrame:
+        entries = self._journal.read(self._JOURNAL, [load]).select("load", "row_no", "sign")
+        sizes = dict(entries.groupBy("load").count().collect())
+        if sum(sizes.values()) <= BLOCK_ROWS:
+            entries = F.broadcast(entries)
+        return self._texts.read(self._TEXTS, sizes).join(entries, ["load", "row_no"])
+
+    def _journal_entries(self, load: str) -> DataFrame:
+        deliveries = self._texts.read(self._VERSION, [load])
         earlier = (
             self._journal.read(self._JOURNAL)
             .where(F.col("sign") == 1)
             .join(deliveries.select("file_path").distinct(), "file_path", "left_semi")
         )
         # Versions compare by these fields in order, so the greatest is the current one.
-        version = F.struct("landed_at", "delivery_id", "file_text")
+        version = F.struct("landed_at", "delivery_id", "load", "row_no")
         offered, held = F.col("offered"), F.col("held")
         signed = F.array(offered.withField("sign", F.lit(1)), held.withField("sign", F.lit(-1)))
         return (

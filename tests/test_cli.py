@@ -24,8 +24,8 @@ def test_word_count_prints_every_word(tmp_path, capsys):
 def test_kmeans_without_arguments_clusters_the_built_in_points(capsys, caplog):
     main(["kmeans"])
     printed = capsys.readouterr().out.splitlines()
-    assert printed[0] == "(1,9.0 -2.0)"
-    assert [line[1] for line in printed] == sorted("1234" * 10)
+    assert printed[0] == "(1,-14.22 -48.01)"
+    assert [line[1] for line in printed] == list("1423" * 10)
     assert "built-in points" in caplog.text and "built-in centres" in caplog.text
 
 

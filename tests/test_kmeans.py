@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from flowtally.clustering import classifier, grouped, job, kmeans, reports, seeding, tuning
 from flowtally.clustering.resumable import fit_resumably
-from flowtally.clustering.sampled import weighted_sample
+from flowtally.clustering.sampled import fit_sampled, weighted_sample
+from flowtally.clustering.vectors import cluster_vectors
 from flowtally.operators.side_input import SideInput
 from flowtally.sources.delimited import CENTRE, read_delimited
 from flowtally.sources.tables import centre_set, read_table
@@ -111,8 +112,8 @@ def test_a_header_in_either_file_fails_the_run(spark, files, tmp_path, name):
 
 
 def test_only_the_missing_input_falls_back(spark, points, caplog):
-    assigned = job.assign_clusters(spark, points((1, 1), (70, 80)), rounds=1)
-    assert_same_rows(assigned, [(1, 1, 1, 1), (2, 70, 80, 4)])
+    assigned = job.assign_clusters(spark, points((-30, -40), (70, 80)), rounds=1)
+    assert_same_rows(assigned, [(1, -30, -40, 1), (2, 70, 80, 2)])
     assert "built-in centres" in caplog.text and "built-in points" not in caplog.text
 
 
@@ -127,6 +128,38 @@ def test_each_group_is_fitted_as_if_it_were_alone(spark, awkward_dir, cloud, set
     assert_same_rows(fitted.drop("n"), expected)
 
 
+def test_group_models_beyond_one_block_give_the_same_fit(spark, awkward_dir, cloud):
+    start = centre_set(spark, awkward_dir, "main")
+    in_blocks = grouped.fit_per_group(cloud, "origin_id", SideInput(start, 4), 3)
+    assert_same_rows(in_blocks, grouped.fit_per_group(cloud, "origin_id", start, 3))
+
+
+def test_a_vector_model_too_large_to_ship_gives_the_same_clusters(table, monkeypatch):
+    chance = random.Random(5)
+    rows = [(key, [float(chance.randrange(4)) for _ in range(3)]) for key in range(80)]
+    vectors = table("key INT, vector ARRAY<DOUBLE>", [*rows, (80, None)])
+    whole = cluster_vectors(vectors, "key", 3, k=9, rounds=2).collect()
+    monkeypatch.setattr("flowtally.clustering.vectors.MAX_MODEL_NUMBERS", 6)
+    assert_same_rows(cluster_vectors(vectors, "key", 3, k=9, rounds=2), whole)
+
+
+def test_a_sampled_fit_returns_a_final_centre_that_no_point_is_nearest_to(points, centres):
+    four = points((-1.2, 0), (-0.9, 0), (0.9, 0), (1.2, 0))
+    assert_same_rows(
+        fit_sampled(four, centres((1, -2, 0), (2, 0, 0), (3, 2, 0)), rounds=1),
+        [(1, -1.2, 0, 2, 0.09), (2, 0, 0, 0, 0), (3, 1.2, 0, 2, 0.09)],
+    )
+
+
+def test_seeding_gives_the_same_centres_when_they_fill_several_blocks(points, monkeypatch):
+    chance = random.Random(1)
+    many = points(*((chance.randrange(256), chance.randrange(256)) for _ in range(160)))
+    whole = seeding.fit_self_seeded(many, k=100, rounds=1).collect()
+    monkeypatch.setattr(SideInput.__init__, "__defaults__", (90,))
+    assert len(whole) == 100
+    assert_same_rows(seeding.fit_self_seeded(many, k=100, rounds=1), whole)
+
+
 def test_a_sample_is_about_a_tenth_and_keeps_the_point_that_dominates_the_error(spark, centres):
     points = spark.range(100_000).selectExpr("id AS point_id", "if(id = 5, 2e3, sin(id)) x", "0D y")
     sample = weighted_sample(points, centres((1, 0, 0)), fraction=0.1, min_points=5000, seed=0)
@@ -139,9 +172,9 @@ def test_a_sample_is_about_a_tenth_and_keeps_the_point_that_dominates_the_error(
 def test_seeding_stops_when_positions_run_out(points):
     few = points(*[(0, 0)] * 500, (3, 4), (3, 4), (-1, 0))
     picked = [(1, 1, 0, 0, None), (2, 501, 3, 4, 5), (3, 503, -1, 0, 1)]
-    assert_same_rows(seeding.farthest_first(few, k=12), picked)
+    assert_same_rows(seeding.farthest_first(few, k=10**6), picked)
     learned = [(1, -1, 0, 1, 0), (2, 0, 0, 500, 0), (3, 3, 4, 2, 0)]
-    assert_same_rows(seeding.fit_self_seeded(few, k=12), learned)
+    assert_same_rows(seeding.fit_self_seeded(few, k=10**5), learned)
 
 
 def test_silhouettes_of_lone_points_and_lone_clusters_are_zero(points, centres):

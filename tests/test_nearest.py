@@ -4,6 +4,7 @@ import math
 import random
 import subprocess
 import sys
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,8 +13,11 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from flowtally.clustering.nearest import clustered, with_nearest, with_proximity, with_runner_up
+from flowtally.clustering.neighbours import nearest_examples
 from flowtally.clustering.search import PlaneIndex, nearest_by_product, nearest_of_all, searcher
 from flowtally.operators.side_input import BLOCK_ROWS, SideInput
+from flowtally.streaming.feeds import folder_rows
+from flowtally.streaming.sinks import start_table, stopping
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows
 
@@ -82,6 +86,21 @@ def test_a_centre_may_have_the_id_of_no_cluster(points, centres):
     assert_same_rows(found, [(1, 0.0, 0.0, -1, 5.0)])
 
 
+@pytest.mark.parametrize("n_examples, tile_examples", [(1, 5), (120, 2), (120, 1000)])
+def test_the_nearest_example_is_found_across_tiles(points, n_examples, tile_examples):
+    chance = random.Random(n_examples)
+    positions = [(chance.randrange(9) ** 2, chance.randrange(-20, 20)) for _ in range(200)]
+    positions += [(0, 0)] * 100 + [(1e99, -1e99), (-5000, 3), (1e-200, 0)]
+    chance.shuffle(positions)
+    examples, expected = list(enumerate(positions[:n_examples], start=1)), []
+    for number, position in enumerate(positions, start=1):
+        other, distance = plain.nearest(position, [e for e in examples if e[0] != number])
+        expected += [] if distance is None else [(number, distance, other, str(other))]
+    rows = points(*positions)
+    labelled = rows.where(f"point_id <= {n_examples}").selectExpr("*", "string(point_id) AS label")
+    assert_same_rows(nearest_examples(rows, labelled, tile_examples), expected)
+
+
 COORDINATES = st.integers(-5, 5).map(float) | st.floats(-100, 100) | st.floats(-1e300, 1e300)
 POSITIONS = st.lists(st.tuples(COORDINATES, COORDINATES), min_size=8, max_size=80)
 
@@ -103,6 +122,31 @@ def test_the_product_agrees_with_measuring_everything(positions, spots, k, scale
     np.testing.assert_array_equal(index[distance < np.inf], expected[0][distance < np.inf])
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(POSITIONS, POSITIONS, st.integers(1, 60), st.booleans(), st.sampled_from([1.0, 1e-160]))
+def test_the_index_agrees_when_an_id_is_barred(positions, spots, n_ids, is_lifted, scale):
+    chance = np.random.default_rng(n_ids)
+    batch, centres = np.array(positions + spots) * scale, np.array(spots) * scale
+    if is_lifted:
+        centres = np.c_[centres, chance.integers(4, size=len(centres)) * scale]
+        batch = np.c_[batch, chance.random(len(batch)) < 0.1]
+    ids = chance.integers(n_ids, size=len(centres))
+    barred = ids[nearest_of_all(batch, centres)[0]]
+    found = PlaneIndex(centres, ids).nearest(batch, barred)
+    np.testing.assert_array_equal(found, nearest_of_all(batch, centres, ids, barred))
+
+
+@pytest.mark.parametrize("measure", [with_runner_up, partial(with_proximity, radius=2.5)])
+def test_a_stream_is_measured_like_a_batch(spark, scene, tmp_path, measure):
+    points, centres, _, _ = scene
+    points.write.parquet(f"{tmp_path}/in")
+    arriving = folder_rows(spark, f"{tmp_path}/in", points.schema)
+    stream = start_table(measure(arriving, centres), f"{tmp_path}/out")
+    with stopping(stream):
+        stream.catch_up()
+    assert_same_rows(stream.read(), measure(points, centres))
+
+
 def test_a_search_travels_to_executors_that_do_not_have_the_package(tmp_path):
     task = cloudpickle.dumps((searcher(np.arange(200.0).reshape(-1, 2)), np.array([[4.0, 5.0]])))
     run = "import pickle, sys; find, batch = pickle.load(sys.stdin.buffer); print(find(batch)[0])"

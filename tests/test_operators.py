@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from flowtally.operators.iteration import iterate
 from flowtally.operators.keyed import group_sum
 from flowtally.operators.ranking import rank_all
-from flowtally.operators.side_input import SideInput, ship_rows, with_side_input
-from flowtally.operators.skew import ShardedRows, join_skewed
+from flowtally.operators.side_input import SideInput, SideRows
+from flowtally.operators.skew import ShardedRows, join_skewed, look_up
+from tests.awkward import at
 from tests.comparing import assert_same_rows
 
 RECORDS = "`the.word` STRING, amount INT"
@@ -37,22 +38,19 @@ def test_side_input_blocks_are_bounded_and_whole_even_for_equal_rows(spark, n_ro
     assert_same_rows(side.frame, rows)
 
 
-def test_a_side_input_needed_whole_is_measured_in_bytes(spark, lines):
-    with pytest.raises(ValueError, match="over the limit"):
-        with_side_input(spark.range(1), lines("x" * 2000), "side", max_bytes=1000)
-
-
-@pytest.mark.parametrize("max_bytes", [10, 10_000])
-def test_tasks_read_all_shipped_rows_whether_or_not_they_fit_a_broadcast(spark, lines, max_bytes):
-    read = ship_rows(lines("b", None, "a", "b"), max_bytes)
-    seen = F.udf(lambda: ",".join(sorted(str(row.line_text) for row in read())))
-    assert_same_rows(spark.range(2).select(seen()), [("None,a,b,b",)] * 2)
-
-
-@pytest.mark.parametrize("texts", [[], ["b", "a", "b"]])
-def test_every_row_sees_a_whole_side_input_and_stays_one_row(spark, lines, texts):
-    seen = with_side_input(spark.range(3), lines(*texts), "side").select("id", "side.line_text")
-    assert_same_rows(seen, [(number, sorted(texts)) for number in range(3)])
+@pytest.mark.parametrize("max_bytes, is_reachable", [(10_000, True), (-1, True), (-1, False)])
+@pytest.mark.parametrize("n_copies", [0, 3])
+def test_side_rows_are_the_same_on_every_pass_however_they_travel(
+    table, monkeypatch, max_bytes, is_reachable, n_copies
+):
+    monkeypatch.setattr("flowtally.operators.side_input.python_can_open", lambda _: is_reachable)
+    rows = [("a", 2**62 + 1, at(0.5), [1.5]), (None, None, None, None)] * n_copies
+    given = table("word STRING, n BIGINT, seen TIMESTAMP, sizes ARRAY<DOUBLE>", rows)
+    side = SideRows(given, max_bytes, batch_rows=2)
+    assert len(side) == len(rows)
+    assert all(len(batch) <= 2 for batch in side.batches())
+    for _ in range(2):
+        assert_same_rows([(row.word, row.n, row.seen, row.sizes) for row in side], rows)
 
 
 @pytest.mark.parametrize("hot_key", ["7", "null"])
@@ -74,6 +72,13 @@ def test_a_skewed_join_loses_no_row_however_much_is_broadcast(spark, broadcast_b
     assert_same_rows(joined, rows.selectExpr("*", "count(*) OVER (PARTITION BY key)"))
 
 
+@pytest.mark.parametrize("are_few", [False, True])
+def test_a_look_up_keeps_rows_without_a_partner(spark, are_few):
+    rows = spark.range(900).selectExpr("greatest(id, 600) AS key", "id")
+    partners = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(look_up(rows, partners, "key", are_few), rows.join(partners, "key", "left"))
+
+
 def test_ranks_run_on_across_ranges(spark):
     ranked = rank_all(spark.range(1, 1001).repartition(7), [F.desc("id")], "id")
     expected = [(n, 1001 - n, sum(range(n, 1001)), 500_500) for n in range(1, 1001)]

@@ -19,6 +19,7 @@ STATEMENTS = {
     words.word_pair_count: words.WORD_PAIR_COUNT_SQL,
     words.file_word_weights: words.FILE_WORD_WEIGHTS_SQL,
     words.vocabulary_compare: words.VOCABULARY_COMPARE_SQL,
+    words.route_files_to_folders: words.MOST_SIMILAR_FOLDERS_SQL,
     words.word_count_incremental: words.WORD_COUNT_INCREMENTAL_SQL,
     words.word_count_revisions: words.WORD_COUNT_REVISIONS_SQL,
     files.scan_points: files.SCAN_POINTS_SQL,
@@ -29,6 +30,7 @@ STATEMENTS = {
     user_functions.udf_rich_flat_map: user_functions.UDF_RICH_FLAT_MAP_SQL,
     user_functions.udf_map: user_functions.UDF_MAP_SQL,
     user_functions.udf_rich_map: user_functions.UDF_RICH_MAP_SQL,
+    user_functions.udf_large_side_input: user_functions.NEAREST_REAL_POINTS_SQL,
     user_functions.udf_reduce: user_functions.UDF_REDUCE_SQL,
     clusters.point_arithmetic: clusters.POINT_ARITHMETIC_SQL,
     clusters.centre_proximity: clusters.CENTRE_PROXIMITY_SQL,
@@ -42,6 +44,7 @@ STATEMENTS = {
     clusters.cluster_label_agreement: clusters.CLUSTER_LABEL_AGREEMENT_SQL,
     clusters.cluster_totals_merge: clusters.CLUSTER_TOTALS_MERGE_SQL,
     clusters.nearest_centroid_classifier: clusters.NEAREST_CENTROID_CLASSIFIER_SQL,
+    clusters.spread_hand_labels: clusters.NEAREST_LABELLED_NEIGHBOURS_SQL,
     kmeans.counted_assignments: kmeans.COUNTED_ASSIGNMENTS_SQL,
     kmeans.origin_cluster_sums: kmeans.ORIGIN_CLUSTER_SUMS_SQL,
     kmeans.origin_cluster_means: kmeans.ORIGIN_CLUSTER_MEANS_SQL,

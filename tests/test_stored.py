@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowtally.clustering.kmeans import fit
 from flowtally.clustering.maintained import ClusterTotals, PointLabels
 from flowtally.session import settings
+from flowtally.sources.files import Folder
 from flowtally.sources.scratch import TemporaryFolder, cached, scratch_path
 from flowtally.sources.stored import KeyedTable, daily_loads, newest
 from flowtally.sources.tables import SCHEMAS
@@ -64,6 +65,43 @@ def test_files_that_a_read_does_not_use_may_be_retired(spark, table, tmp_path, s
     assert_same_rows(stored.read(), [("word", 4)])
 
 
+def test_a_merge_lists_only_the_parts_that_it_rewrites(spark, table, tmp_path, monkeypatch):
+    def stored():
+        return KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum}, small_loads=True)
+
+    for number in range(9):
+        stored().merge(f"load{number}", table(COUNTS, [("a", 1)]))
+    listed, entries = set(), Folder.entries
+    monkeypatch.setattr(Folder, "entries", lambda f, name="": listed.add(name) or entries(f, name))
+    for load in ("load9", "load3"):
+        stored().merge(load, table(COUNTS, [("a", 1)]))
+    assert {name.rpartition("-")[2] for name in listed} == {"load8", "load9"}
+    assert_same_rows(stored().read(), [("a", 10)])
+
+
+def test_a_part_without_its_note_does_not_count(spark, table, tmp_path, monkeypatch):
+    stored = KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum})
+    stored.merge("first", table(COUNTS, [("a", 1)]))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Folder, "publish", lambda *_: None)
+        stored.merge("second", table(COUNTS, [("a", 10)]))
+    assert_same_rows(stored.read(), [("a", 1)])
+    for load, count in [("third", 100), ("second", 10), ("first", 1)]:
+        stored.merge(load, table(COUNTS, [("a", count)]))
+    assert_same_rows(stored.read(), [("a", 111)])
+
+
+def test_revisions_read_old_texts_only_from_loads_with_a_replaced_version(spark, table, tmp_path):
+    totals = CurrentWordTotals(spark, str(tmp_path))
+    totals.add("first", table(SCHEMAS["text_files"], [(1, "a", at(0), "kept")]))
+    for file in data_files(tmp_path / "texts"):
+        # Corrupted on purpose: any read of it would fail.
+        file.write_text("unreadable")
+    totals.add("second", table(SCHEMAS["text_files"], [(2, "b", at(1), "old")] * 2))
+    totals.add("third", table(SCHEMAS["text_files"], [(3, "b", at(2), "new")]))
+    assert_same_rows(totals.read(), [("kept", 1, 1), ("new", 1, 1)])
+
+
 def test_a_load_name_cannot_leave_the_table(spark, table, tmp_path):
     with pytest.raises(ValueError, match="may hold only"):
         KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum}).merge("../x", table(COUNTS, []))

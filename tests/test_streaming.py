@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowtally.plans import streams
+from flowtally.sources.files import Folder
 from flowtally.sources.parts import PartFolder
 from flowtally.sources.tables import SCHEMAS, read_table, table_path, word_list
 from flowtally.streaming import reports, windows, word_jobs
@@ -20,7 +21,7 @@ from flowtally.streaming.feeds import (
     socket_lines,
 )
 from flowtally.streaming.point_jobs import DriftingCentres, start_cluster_traffic
-from flowtally.streaming.replay import replaying
+from flowtally.streaming.replay import replaying, with_slice_number
 from flowtally.streaming.sinks import (
     emitted_lines,
     run_until_idle,
@@ -154,6 +155,38 @@ def test_a_batch_that_is_run_again_is_not_emitted_again(spark, producer, output,
     assert_same_rows(emitted_lines(spark, output), [("(a,1)",), ("(a,2)",)])
 
 
+def test_any_reader_sees_each_line_once_after_a_stop_amid_emitting(
+    spark, producer, output, tmp_path, monkeypatch
+):
+    def move_only_one(folder, name, new_name, move=Folder.move):
+        if folder.entries("lines"):
+            raise OSError("stopped")
+        move(folder, name, new_name)
+
+    expected = [f"(w{number},1)" for number in range(50)]
+    producer.send((0, ",".join(f"w{number}" for number in range(50))), mark=END_OF_INPUT)
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException, match="stopped"):
+        stopped.setattr(Folder, "move", move_only_one)
+        run_once(word_jobs.start_word_count(producer.folder.feed(), output))
+    for _ in range(2):
+        run_once(word_jobs.start_word_count(producer.folder.feed(), output))
+        forget_last_commit(tmp_path)
+    files = list(tmp_path.glob("output/lines/*.txt"))
+    assert len(files) > 1
+    assert sorted(line for file in files for line in file.read_text().split()) == sorted(expected)
+    assert_same_rows(spark.read.text(f"{output}/lines"), zip(expected))
+
+
+@pytest.mark.parametrize("n_cuts", [0, 1, 7, 8, 3200])
+def test_a_row_s_slice_is_the_number_of_cuts_before_it(table, n_cuts):
+    arrivals = [-1, 0, 1e-6, 6, 6.5, 7, 7.5, 2047.5, 3199, 9999]
+    rows = table("arrived_at TIMESTAMP", zip(map(at, arrivals)))
+    assert_same_rows(
+        with_slice_number(rows, list(map(at, range(n_cuts)))),
+        [(at(seconds), sum(cut < seconds for cut in range(n_cuts))) for seconds in arrivals],
+    )
+
+
 def test_a_batch_that_is_run_again_is_not_merged_again(producer, output, tmp_path):
     producer.send((9, "a, a"))
     run_once(word_jobs.start_running_totals(producer.folder.feed().rows, output))
@@ -273,7 +306,7 @@ def test_a_repeated_idle_batch_does_not_end_the_run_too_early(spark, tmp_path, o
     (tmp_path / "lines/a.txt").write_text("a")
     run()
     assert_same_rows(emitted_lines(spark, output), [("(a,1)",)])
-    assert len(PartFolder(spark, f"{output}/lines").started()) == 1
+    assert len(PartFolder(spark, f"{output}/_lines").started()) == 1
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,13 @@
 """Lines, words and the batch word count."""
 
+import gzip
 import io
 from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowtally import session
 from flowtally.functions.text import COMMA
@@ -59,12 +61,11 @@ def test_counts_equal_those_of_plain_python(lines, texts, trim):
     assert_same_rows(count_words(lines(*texts), COMMA, trim=trim), expected.items())
 
 
-@pytest.mark.parametrize("whole", [False, True])
-def test_lines_end_at_lf_or_crlf_and_never_join_files(spark, tmp_path, whole):
+def test_lines_end_at_lf_or_crlf_and_never_join_files(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes("a b\r\nc\rd\n\nx\N{LINE SEPARATOR}y\r\r\ne".encode())
     (tmp_path / "b.txt").write_bytes(b"f\n")
     (tmp_path / "empty.txt").write_bytes(b"")
-    found = read_lines(spark, str(tmp_path), keep_byte_order_mark=whole)
+    found = read_lines(spark, str(tmp_path))
     expected = ["a b", "c\rd", "", "x\N{LINE SEPARATOR}y\r", "e", "f"]
     assert_same_rows(found, zip(expected))
 
@@ -85,11 +86,24 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, broadc
         assert_same_rows(read_numbered_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_byte_order_mark_is_kept_on_request(spark, tmp_path):
-    (tmp_path / "a.txt").write_text("word", encoding="utf-8-sig")
-    assert_same_rows(read_lines(spark, str(tmp_path)), [("word",)])
-    kept = read_lines(spark, str(tmp_path), keep_byte_order_mark=True)
-    assert_same_rows(kept, [("\N{BYTE ORDER MARK}word",)])
+@pytest.mark.parametrize("few_files", [0, 64])
+def test_a_byte_order_mark_is_kept_and_all_files_stay_splittable(
+    spark, tmp_path, monkeypatch, few_files
+):
+    monkeypatch.setattr("flowtally.sources.text._FEW_FILES", few_files)
+    mark, marked = "\N{BYTE ORDER MARK}", [f"marked {number}" for number in range(300)]
+    (tmp_path / "with [a] mark é 100%.txt").write_text(mark + "\n".join(marked))
+    (tmp_path / "large*.txt").write_text("plain\n" * 1000)
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(f"{mark}{mark}x\n{mark}y".encode()))
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_lines(spark, str(tmp_path))
+        expected = [mark + marked[0], *marked[1:], *["plain"] * 1000, f"{mark}{mark}x", f"{mark}y"]
+        assert_same_rows(found, zip(expected))
+        for word in ("plain", "marked"):
+            tasks = found.withColumn("task", F.spark_partition_id()).collect()
+            assert len({row.task for row in tasks if word in row.line_text}) > 2
+        firsts = read_numbered_lines(spark, str(tmp_path)).where("line_no = 1").select("line_text")
+        assert_same_rows(firsts, zip([mark + marked[0], "plain", f"{mark}{mark}x"]))
 
 
 def test_the_batch_job_emits_what_it_returns(spark, tmp_path):

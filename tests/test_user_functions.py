@@ -108,3 +108,22 @@ def test_reduce_treats_null_nan_and_zero_as_one_key_each(table, tiny_batches, he
     rows = table("n BIGINT, key DOUBLE", [(1, key) for key in keys])
     reduced = reduce_by_key(rows, 1, lambda a, b: (a[0] + b[0],), held_keys=held_keys)
     assert_same_rows(reduced, [(None, 20), (math.nan, 20), (0.0, 40), (1.5, 60), (9.0, 1)])
+
+
+@pytest.mark.parametrize("whole_bytes", [2**20, 100])
+@pytest.mark.parametrize("run", [map_records, flat_map])
+def test_a_kept_side_input_is_whole_for_every_row_at_any_size(spark, monkeypatch, whole_bytes, run):
+    monkeypatch.setattr("flowtally.operators.side_input.WHOLE_BYTES", whole_bytes)
+    gives_one_record = run is map_records
+
+    class CountsGreater:
+        def setup(self, side_inputs):
+            self.side = side_inputs["side"]
+
+        def __call__(self, number):
+            record = len(self.side), sum(row.id > number for row in self.side)
+            return record if gives_one_record else [record]
+
+    rows, sides = spark.range(0, 4, 1, 1), {"side": spark.range(60)}
+    counted = run(rows, CountsGreater(), "n INT, n_greater INT", ["id"], ["id"], sides)
+    assert_same_rows(counted, [(number, 60, 59 - number) for number in range(4)])
