@@ -59,10 +59,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, which then get column pruning and true sizes."""
-    path = f"{TemporaryFolder(rows.sparkSession, 'table').path}/rows"
-    with settings(rows.sparkSession, _DROP_SHUFFLES):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, TemporaryFolder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block. Nothing may read the table after it."""
+    with TemporaryFolder(rows.sparkSession, "table") as folder:
+        yield _store(rows, folder)
 
 
 @contextmanager
@@ -79,6 +83,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    with settings(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Checkpoints are set up along the way."""
     context = spark.sparkContext
