@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the tables of a data folder are views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "3GB", "temp_directory": ""})
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(path.stem)
