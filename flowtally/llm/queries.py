@@ -30,6 +30,15 @@ CONTEXT_TOKENS = 1024
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_PLACED_WORDS_SQL = (
+    "SELECT r, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM docs"
+)
+
+
+def _window_sql(width: int) -> str:
+    """The `width` placed words from a row's on, or null where the text ends before."""
+    words = (f"lead(word, {step}) OVER (PARTITION BY r ORDER BY i)" for step in range(1, width))
+    return " || ' ' || ".join(["word", *words])
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +66,9 @@ WITH docs AS MATERIALIZED (
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 windows AS (
-    SELECT r, i, count(*) OVER (PARTITION BY r, words[i:i + 7]) AS n
-    FROM (SELECT r, words, unnest(range(1, len(words) - 6)) AS i FROM docs)),
+    SELECT r, i, count(*) OVER (PARTITION BY r, words) AS n
+    FROM (SELECT r, i, {_window_sql(8)} AS words FROM ({_PLACED_WORDS_SQL}))
+    WHERE words IS NOT NULL),
 repeats AS (
     SELECT r, count(DISTINCT place) AS n
     FROM (SELECT r, unnest(range(i, i + 8)) AS place FROM windows WHERE n > 1) GROUP BY r)
@@ -88,13 +98,13 @@ REPEATED_PASSAGES_SQL = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS r, doc_id, {_WORDS_SQL} AS words FROM documents),
 windows AS (
-    SELECT r, i, doc_id > min(doc_id) OVER (PARTITION BY words[i:i + 12]) AS is_repeat
-    FROM (SELECT *, unnest(range(1, len(words) - 11)) AS i FROM docs)),
+    SELECT r, i, doc_id > min(doc_id) OVER (PARTITION BY words) AS is_repeat
+    FROM (SELECT r, i, doc_id, {_window_sql(13)} AS words FROM ({_PLACED_WORDS_SQL}))
+    WHERE words IS NOT NULL),
 removed AS (SELECT DISTINCT r, unnest(range(i, i + 13)) AS i FROM windows WHERE is_repeat),
 kept AS (
     SELECT r, count(*) AS n, string_agg(word, ' ' ORDER BY i) AS text
-    FROM (SELECT r, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM docs)
-    ANTI JOIN removed USING (r, i) GROUP BY r)
+    FROM ({_PLACED_WORDS_SQL}) ANTI JOIN removed USING (r, i) GROUP BY r)
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (r)
@@ -192,7 +202,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LICENSE_PHRASES_SQL = r"""
+LICENSE_PHRASES_SQL = rf"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS r, doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -200,10 +210,12 @@ WITH docs AS MATERIALIZED (
     FROM documents),
 places AS (
     SELECT r, i - 1 AS place, CASE
-        WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-        WHEN words[i:i + 2] = ['general', 'public', 'license'] THEN 'gpl'
-        WHEN words[i:i + 2] = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
-    FROM (SELECT r, words, unnest(range(1, len(words))) AS i FROM docs)),
+        WHEN two = 'cc by' THEN 'cc-by'
+        WHEN three = 'general public license' THEN 'gpl'
+        WHEN three = 'all rights reserved' THEN 'reserved' END AS label
+    FROM (
+        SELECT r, i, {_window_sql(2)} AS two, {_window_sql(3)} AS three
+        FROM ({_PLACED_WORDS_SQL}))),
 found AS (
     SELECT r, count(*) AS n, min(place) AS first_word, max(place) AS last_word,
         string_agg(DISTINCT label, ',' ORDER BY label) AS labels
