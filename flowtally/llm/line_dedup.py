@@ -12,12 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.documents import doc_key, let, once, whole_text, words_of
+from flowtally.llm.documents import BLANK_CLASS, doc_key, let, once, whole_text
 from flowtally.operators.skew import join_skewed
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import materialize, materialized
 
 WILDCARD = "<*>"
 
+# Tried only where a word starts, and without backtracking, so that a long word costs one pass.
+_WORD_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -45,11 +48,7 @@ def drop_recurring_lines(
     lines, so nothing vanishes from the corpus; a null id is never the smallest. Repeated rows get
     the same result.
     """
-    lines = _templated_lines(docs, tree)
-    dropped = join_skewed(lines, _recurring(lines, tree), "template_id", "n_lines")
-    if keep_first:
-        dropped = dropped.where("(doc_key.doc_id = first_doc_id) IS NOT TRUE")
-    places = dropped.groupBy("doc_key").agg(F.sort_array(F.collect_set("line_no")).alias("places"))
+    places = _places_to_drop(docs, tree, keep_first)
     texts = docs.select(doc_key(), whole_text()).join(places, "doc_key", "left")
     all_lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     split = texts.select(
@@ -67,14 +66,25 @@ def drop_recurring_lines(
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring `template` with its `n_documents`, `n_lines` and `first_doc_id`."""
-    lines, forms = _parse(docs, tree)
+    lines = _lines_in_full_leaves(docs, tree)
+    forms = _templates(docs, lines, tree)
     texts = forms.select("template_id", "template").distinct()
     recurring = _recurring(_with_template_id(lines, forms), tree)
     return texts.join(recurring, "template_id").drop("template_id")
 
 
-def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    return materialize(_with_template_id(*_parse(docs, tree)))
+def _places_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    lines = _lines_in_full_leaves(docs, tree)
+    # The only form of a leaf is its own template, and its tokens need not be looked at.
+    uniform = lines.where("NOT is_mixed").selectExpr("doc_key", "line_no", "form_id AS template_id")
+    mixed = lines.where("is_mixed")
+    templated = uniform.union(_with_template_id(mixed, _templates(docs, mixed, tree)))
+    with materialized(templated) as stored:
+        dropped = join_skewed(stored, _recurring(stored, tree), "template_id", "n_lines")
+        if keep_first:
+            dropped = dropped.where("(doc_key.doc_id = first_doc_id) IS NOT TRUE")
+        places = F.sort_array(F.collect_set("line_no")).alias("places")
+        return materialize(dropped.groupBy("doc_key").agg(places))
 
 
 def _with_template_id(lines: DataFrame, forms: DataFrame) -> DataFrame:
@@ -92,40 +102,58 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return counted.where(F.col("n_documents") >= tree.min_documents)
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines in leaves that are full enough to matter, and their distinct forms' templates."""
-    descended = _descend(docs, tree.depth)
-    leaves = descended.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    lines = materialize(
-        join_skewed(descended, leaves, "leaf", "count").select(
-            "doc_key", "line_no", "leaf", "form", _identity("form").alias("form_id")
-        )
-    )
-    forms = materialize(lines.groupBy("form_id", "leaf", "form").agg(F.count("*").alias("n_copies")))
-    generalised = forms.join(_votes(forms), "form_id", "left").select(
-        "form_id", "n_copies", _template(tree).alias("template")
+def _lines_in_full_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines, without their texts, whose `leaf` has enough to recur. It `is_mixed` if they vary."""
+    form = F.col("form")
+    n_gaps = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" ")))
+    leaf = F.xxhash64(n_gaps, F.substring_index(form, " ", tree.depth)).alias("leaf")
+    descended = (
+        docs.select(once(doc_key(), F.split(whole_text(), "\n").alias("lines")))
+        .select("doc_key", F.posexplode("lines").alias("line_no", "line"))
+        .select("doc_key", "line_no", once(_form(F.col("line"))))
+        .where(form != "")
+        .select("doc_key", "line_no", leaf, _identity("form").alias("form_id"))
     )
-    return lines, materialize(generalised.withColumn("template_id", _identity("template")))
+    with materialized(descended) as lines:
+        variant = F.xxhash64("form_id")
+        leaves = lines.groupBy("leaf").agg(
+            F.count("*").alias("n_lines"), (F.min(variant) != F.max(variant)).alias("is_mixed")
+        )
+        full = leaves.where(F.col("n_lines") >= tree.min_documents)
+        return materialize(join_skewed(lines, full, "leaf", "n_lines").drop("n_lines"))
+
 
+def _form(line: Column) -> Column:
+    """A line's tokens joined by spaces, with a wildcard for each that has a digit."""
+    spaced = F.regexp_replace(line, f"[{BLANK_CLASS}]+", " ")
+    masked = F.regexp_replace(spaced, _WORD_WITH_DIGIT, WILDCARD)
+    is_plain = ~line.contains("  ") & ~line.rlike(r"[0-9\x09-\x0D]")
+    return F.trim(F.when(is_plain, line).otherwise(masked)).alias("form")
 
-def _descend(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that has words, with its `leaf` and its `form`: its tokens, joined by spaces."""
-    line = F.col("line")
-    masked = F.transform(
-        words_of(line), lambda word: F.when(word.rlike("[0-9]"), WILDCARD).otherwise(word)
+
+def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """For each `form_id` in some whole leaves: its `n_copies`, `template` and `template_id`."""
+    with materialized(_spell_out(docs, lines)) as forms:
+        generalised = forms.join(_votes(forms), "form_id", "left").select(
+            "form_id", "n_copies", once(_template(tree).alias("template"))
+        )
+        return materialize(generalised.withColumn("template_id", _identity("template")))
+
+
+def _spell_out(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each distinct `form` of some lines, read from one document that has it."""
+    samples = lines.groupBy("form_id", "leaf").agg(
+        F.count("*").alias("n_copies"), F.min(F.struct("doc_key", "line_no")).alias("first")
     )
-    tokens = F.when(line.rlike("[0-9]"), masked).otherwise(words_of(line))
+    sample = F.struct("form_id", "leaf", "n_copies", "first.line_no")
+    wanted = samples.groupBy("first.doc_key").agg(F.collect_list(sample).alias("samples"))
     return (
-        docs.select(once(doc_key(), F.split(whole_text(), "\n").alias("lines")))
-        .select("doc_key", F.posexplode("lines").alias("line_no", "line"))
-        .select("doc_key", "line_no", once(tokens.alias("tokens")))
-        .where(F.size("tokens") > 0)
-        .select(
-            "doc_key",
-            "line_no",
-            F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
-            F.array_join("tokens", " ").alias("form"),
-        )
+        docs.select(doc_key(), whole_text())
+        .join(materialize(wanted), "doc_key")
+        .select("samples", once(F.split("text", "\n").alias("lines")))
+        .selectExpr("inline(transform(samples, s -> struct(s AS sample, lines[s.line_no] AS line)))")
+        .select("sample.form_id", "sample.leaf", "sample.n_copies", _form(F.col("line")))
+        .distinct()
     )
 
 
