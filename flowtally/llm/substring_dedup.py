@@ -80,8 +80,9 @@ def _matches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
         .withColumns({"start": F.expr("start + shift"), "n_words": F.lit(width)})
         .withColumn("route", _spread_route())
     )
-    settled = outcomes.where("passage IS NULL")
-    return settled.union(_search(unsettled, width, shard_words)).select("doc_key", "start", "end")
+    # A single window has met all its equals in the second round, so nothing stays unsettled.
+    outcomes = outcomes.union(_search(unsettled, width, shard_words))
+    return outcomes.where("passage IS NULL").select("doc_key", "start", "end")
 
 
 def _search(passages: DataFrame, width: int, shard_words: int) -> DataFrame:
@@ -205,8 +206,7 @@ def _search_shard(shard: pa.Table, width: int) -> pa.Table:
     matched = matched.append_column("end", pa.array(origin + ends[interval], pa.int32()))
 
     # A crowded passage has met only its equals, so its single windows may yet occur elsewhere.
-    is_crowded = shard["n_lanes"].take(rows).to_numpy() > 1
-    is_unsettled = is_crowded & ~is_later & (np.diff(offsets)[passage[rows]] > width)
+    is_unsettled = (shard["n_lanes"].take(rows).to_numpy() > 1) & ~is_later
     both = pa.concat_tables([matched, shard.take(rows[is_unsettled])], promote_options="default")
     key = pc.make_struct(both["owner"], both["text_hash"], field_names=["doc_id", "text_hash"])
     return both.select(["start", "end", "passage", "n_lanes"]).add_column(0, "doc_key", key)
