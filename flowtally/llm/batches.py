@@ -1,17 +1,42 @@
 """Working on many texts at once inside a task, in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowtally.session import is_set, shuffle_partitions
+
 # Working arrays take a few dozen times this much. A longer text is a slice by itself.
 SLICE_BYTES = 2**21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for long rows. Unless the session sets a batch size, it is set to a slice's.
+
+    By default Spark would hold thousands of texts outside its heap, and the worker a copy of them.
+    """
+    if not is_set(rows.sparkSession, _BATCH_BYTES):
+        rows.sparkSession.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
+def dealt_out(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a `number` from 0, with the groups dealt to the tasks in turn."""
+    n_tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
 
 def map_slices(
     rows: DataFrame,
@@ -31,7 +56,7 @@ def map_slices(
             columns = [_as_arrow(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*(part[name] for name in passed_names), *columns], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -45,8 +70,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def even_ranges(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Consecutive index ranges that weigh less than `limit` without their last item."""
-    starts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // limit)).tolist()
-    return list(zip(starts, [*starts[1:], len(weights)]))
+    return list(pairwise(run_offsets(offsets_of(weights)[:-1] // limit).tolist()))
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -69,6 +93,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return is_new
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, not copied, and the texts' offsets in them."""
     texts = texts.cast(pa.large_binary())
@@ -110,5 +139,10 @@ def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def items_of(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `lists_of`, for numbers."""
+    return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
+
+
 def _as_arrow(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

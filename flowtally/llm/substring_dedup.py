@@ -4,32 +4,28 @@ A word goes if it lies in a window of consecutive words that also occurs in a do
 smaller `doc_id`. Windows are judged on the input, not on what is left of it.
 
 Streaming every document past every shard would be quadratic, so shards are defined by content. A
-window's anchor is the least hash among its short word runs (Schleimer et al., 2003). Equal windows
-have equal anchors, and neighbouring windows mostly do. So a document falls into passages, one per
-anchor, and each goes to its anchor's shard, unless the anchor occurs only once. Every shard indexes
-its passages and streams them through the index. Hashes only route; matches are found on the words.
+document falls into passages, one for each of its `anchors`, and each goes to its anchor's shard,
+unless the anchor occurs only once. Every shard indexes its passages and streams them through the
+index. Hashes only route; matches are found on the words.
 
 A crowded anchor would overload its shard. Its passages are spread by their own words and over
 several lanes, which settles the many that repeat as a whole. The rest go round once more, window by
 window.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from flowtally.llm import batches as arrays
-from flowtally.llm.documents import doc_key, once, whole_text, window_starts, words_of
+from flowtally.llm.anchors import DOC_KEY, shared_runs
+from flowtally.llm.documents import doc_key, once, whole_text, window_starts
 from flowtally.llm.fm_index import FmIndex
-from flowtally.operators.skew import join_skewed
-from flowtally.session import shuffle_partitions
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import materialize, materialized
 
 WINDOW_WORDS = 13
 # The words that a shard is meant to hold. While it is indexed, each takes about 100 bytes.
@@ -37,13 +33,9 @@ SHARD_WORDS = 500_000
 
 # An anchor is crowded if its passages would fill more than this part of a shard.
 _ANCHORS_PER_SHARD = 256
-_ANCHORS = "row BIGINT, anchor BIGINT, start INT, n_windows INT"
-_OUTCOMES = (
-    "doc_key STRUCT<doc_id: BIGINT, text_hash: BIGINT>, start INT, end INT, "
-    "passage STRING, n_lanes BIGINT"
-)
+_PASSAGES = f"{DOC_KEY}, anchor BIGINT, start INT, count BIGINT, n_words INT, passage STRING"
+_OUTCOMES = f"{DOC_KEY}, start INT, end INT, passage STRING, n_lanes BIGINT"
 _RESULT = "n_words LONG, n_removed LONG, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def remove_repeated_passages(
@@ -60,15 +52,16 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs a word, not {window_words}")
     texts = docs.select(doc_key(), whole_text())
     matches = _matches(texts.where("doc_key.doc_id IS NOT NULL"), window_words, shard_words)
-    found = matches.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    intervals = F.collect_set(F.struct("start", "end")).alias("found")
+    # Spark splits the rows of a much repeated document only in a join of two plain tables.
+    found = materialize(matches.groupBy("doc_key").agg(intervals))
     marked = texts.join(found, "doc_key", "left").select("doc_key.doc_id", "text", "found")
     return arrays.map_slices(marked, _cut_out, _RESULT, reads=("text", "found"))
 
 
 def _matches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
     """Intervals of words, which may overlap, that an earlier document has."""
-    crowd = max(shard_words // (_ANCHORS_PER_SHARD * width), 2)
-    outcomes = _search(_passages(texts, width, crowd), width, shard_words)
+    outcomes = _search(_passages(texts, width, shard_words), width, shard_words)
     words = F.col("words")
     windows = F.transform(
         window_starts(words, width), lambda at: F.array_join(F.slice(words, at, width), " ")
@@ -87,23 +80,22 @@ def _matches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
 
 def _search(passages: DataFrame, width: int, shard_words: int) -> DataFrame:
     """Bring passages to their shards. Each outcome is a match, or else an unsettled `passage`."""
-    passages = materialize(passages)
-    n_words = passages.agg(F.sum("n_words")).first()[0] or 0
-    n_shards = n_words // shard_words + passages.sparkSession.sparkContext.defaultParallelism
-    streamed = passages.selectExpr(
-        "passage", "route", "doc_key.doc_id AS owner", "doc_key.text_hash", "start", "n_lanes"
-    )
-    # The copies of a crowded passage lie in several lanes, and each lane must index the earliest.
-    lanes = streamed.where("n_lanes > 1").groupBy("passage", "route")
-    earliest = lanes.agg(F.min(F.min("owner")).over(Window.partitionBy("passage")).alias("owner"))
-    return materialize(
-        streamed.unionByName(earliest, allowMissingColumns=True)
-        .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
-        .drop("route")
-        .repartitionById(min(n_shards, shuffle_partitions(passages.sparkSession)), "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, width), _OUTCOMES)
-    )
+    with materialized(passages) as stored:
+        n_words = stored.agg(F.sum("n_words")).first()[0] or 0
+        n_shards = n_words // shard_words + stored.sparkSession.sparkContext.defaultParallelism
+        streamed = stored.selectExpr(
+            "passage", "route", "doc_key.doc_id AS owner", "doc_key.text_hash", "start", "n_lanes"
+        )
+        # The copies of a crowded passage lie in several lanes, and each must index the earliest.
+        first_owner = F.min(F.min("owner")).over(Window.partitionBy("passage")).alias("owner")
+        earliest = streamed.where("n_lanes > 1").groupBy("passage", "route").agg(first_owner)
+        routed = (
+            streamed.unionByName(earliest, allowMissingColumns=True)
+            .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
+            .drop("route")
+        )
+        shards = arrays.dealt_out(routed, "shard", n_shards)
+        return materialize(shards.applyInArrow(lambda rows: _search_shard(rows, width), _OUTCOMES))
 
 
 def _spread_route() -> Column:
@@ -111,69 +103,36 @@ def _spread_route() -> Column:
     return F.xxhash64("passage", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_lanes"))
 
 
-def _passages(texts: DataFrame, width: int, crowd: int) -> DataFrame:
-    """The passages whose anchor occurs twice. At most about `crowd` of them share a `route`."""
-    # Rows whose hashes collide would only send some more of their own passages.
-    keyed = texts.withColumn("row", F.xxhash64("doc_key"))
-    anchors = materialize(
-        keyed.select("row", "text").mapInArrow(lambda rows: _anchor(rows, width), _ANCHORS)
-    )
-    shared = anchors.groupBy("anchor").count().where("count > 1")
-    wanted = (
-        join_skewed(anchors, shared, "anchor", "count")
-        .withColumn("n_lanes", F.ceil(F.col("count") / crowd))
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("anchor", "start", "n_windows", "n_lanes")).alias("runs"))
-    )
-
-    def cut(run: Column) -> Column:
-        n_words = run["n_windows"] + width - 1
-        passage = F.array_join(F.slice("words", run["start"] + 1, n_words), " ")
-        return run.withField("n_words", n_words).withField("passage", passage)
-
+def _passages(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
+    """The passages whose anchor occurs twice. Those of one `route` are a small part of a shard."""
+    wanted = texts.join(shared_runs(texts, width, shard_words), "doc_key")
+    crowd = max(shard_words // (_ANCHORS_PER_SHARD * width), 2)
     return (
-        keyed.join(wanted, "row")
-        .select("doc_key", "runs", once(words_of(F.col("text")).alias("words")))
-        .select("doc_key", F.inline(F.transform("runs", cut)))
+        arrays.map_batches(wanted, lambda rows: _cut_passages(rows, width), _PASSAGES)
+        .withColumn("n_lanes", F.ceil(F.col("count") / crowd))
         .withColumn("route", F.coalesce(F.when(F.col("n_lanes") > 1, _spread_route()), "anchor"))
-        .drop("anchor", "n_windows")
+        .drop("anchor", "count")
     )
 
 
-def _anchor(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of consecutive windows that share an anchor."""
-    # Shorter grams would recur by chance, and longer ones would make the runs short.
-    gram_words = (width + 2) // 3
+def _cut_passages(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for part in arrays.slices(batches):
         words, offsets = arrays.split_words(part["text"])
-        row, start = arrays.spread(np.maximum(np.diff(offsets) - width + 1, 0))
-        if not len(row):
-            continue
-        coded = words.cast(pa.large_binary()).dictionary_encode()
-        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)[coded.indices.to_numpy()]
-        grams = _fold(hashes, gram_words, lambda so_far, more: so_far * _ODD_MULTIPLIER + more)
-        anchors = _fold(grams, width - gram_words + 1, np.minimum)[offsets[row] + start]
-        heads = np.flatnonzero(arrays.run_starts(anchors) | (start == 0))
-        # In periodic text one anchor could last for ever, so long runs are cut.
-        _, place = arrays.spread(np.diff(heads, append=len(row)))
-        heads = np.flatnonzero(place % width == 0)
+        row = arrays.spread(part["runs"].value_lengths().to_numpy())[0]
+        runs = pa.RecordBatch.from_struct_array(part["runs"].flatten())
+        n_words = runs["n_windows"].to_numpy() + (width - 1)
+        run, place = arrays.spread(n_words)
+        picked = words.take((offsets[row] + runs["start"].to_numpy())[run] + place)
         yield pa.record_batch(
             {
-                "row": part["row"].take(row[heads]),
-                "anchor": anchors[heads].view(np.int64),
-                "start": start[heads].astype(np.int32),
-                "n_windows": np.diff(heads, append=len(row)).astype(np.int32),
+                "doc_key": part["doc_key"].take(row),
+                **{name: runs[name] for name in ("anchor", "start", "count")},
+                "n_words": n_words,
+                "passage": arrays.join_words(picked, arrays.offsets_of(n_words)),
             }
         )
 
 
-def _fold(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every `width` consecutive values."""
-    n_results = len(values) - width + 1
-    return reduce(combine, (values[at : at + n_results] for at in range(width)))
-
-
 def _search_shard(shard: pa.Table, width: int) -> pa.Table:
     """Index a shard's distinct passages, and stream its rows through the index."""
     coded = shard["passage"].combine_chunks().dictionary_encode()
