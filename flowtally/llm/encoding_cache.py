@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,7 @@ class EncodingCache:
     """The ids of recently seen pieces. A piece that goes unused for a generation is forgotten."""
 
     def __init__(
-        self,
-        encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        generation_entries: int = GENERATION_ENTRIES,
+        self, encode: Callable[[str], Sequence[int]], generation_entries: int = GENERATION_ENTRIES
     ):
         self._encode = encode
         self._generation_entries = generation_entries
@@ -46,14 +44,13 @@ class EncodingCache:
     def _packed_ids(self, pieces: list[str]) -> list[bytes]:
         if len(self._recent) >= self._generation_entries:
             self._recent, self._older = {}, self._recent
-        packed = list(map(self._recent.get, pieces))
-        absent = [at for at, ids in enumerate(packed) if ids is None]
-        for at in absent:
-            packed[at] = self._older.pop(pieces[at], None)
-        unseen = [at for at in absent if packed[at] is None]
-        for at, ids in zip(unseen, self._encode([pieces[at] for at in unseen]), strict=True):
-            packed[at] = array("i", ids).tobytes()
-        self._recent.update(
-            (pieces[at], packed[at]) for at in absent if len(pieces[at]) <= MAX_CACHED_CHARACTERS
-        )
-        return packed
+        cached = zip(pieces, list(map(self._recent.get, pieces)))
+        return [self._fetch(piece) if ids is None else ids for piece, ids in cached]
+
+    def _fetch(self, piece: str) -> bytes:
+        ids = self._older.pop(piece, None)
+        if ids is None:
+            ids = array("i", self._encode(piece)).tobytes()
+        if len(piece) <= MAX_CACHED_CHARACTERS:
+            self._recent[piece] = ids
+        return ids

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.names import quoted
-from flowtally.llm.batches import offsets_of, slices, spread, texts_of
+from flowtally.llm.batches import map_batches, offsets_of, slices, spread, texts_of
 from flowtally.llm.documents import doc_id, whole_text
 from flowtally.llm.pretokens import PretokenEncoder
 from flowtally.operators.side_input import broadcast_object
@@ -90,7 +90,7 @@ def cut_pieces(
                 }
             )
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
+    return map_batches(docs.select(doc_id(), whole_text()), cut, _PIECES)
 
 
 def assign_slots(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -9,7 +9,7 @@ tokenizer parts them itself. So encoding the pieces one by one gives the ids of
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,9 @@ _KIND_OF_CATEGORY = {"L": _LETTER, "N": _NUMBER, "P": _OTHER, "S": _OTHER}
 # Beyond the basic plane every character is unsure, like this last one in it.
 _LAST_CLASSIFIED = 0xFFFF
 
+# Words that all supported tokenizers keep in one piece, and spell out letter by letter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+
 # The steps of a tokenizer file that the cuts are known to suit, by the settings that matter.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPLITTING_STEPS = (
@@ -53,7 +56,6 @@ class PretokenEncoder:
             raise ValueError(f"{path} does not split texts in a supported way")
         self._specials = [token["content"].encode() for token in settings["added_tokens"]]
         self._kinds = np.fromiter(map(_kind, map(chr, range(_LAST_CLASSIFIED + 1))), np.uint8)
-        self._tokenizer: Tokenizer | None = None
         self._cache: EncodingCache | None = None
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -73,10 +75,7 @@ class PretokenEncoder:
     def ids(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens end to end, and the pre-tokens' offsets in them."""
         if self._cache is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            self._cache = EncodingCache(self._encode_each)
+            self._cache = EncodingCache(_encoding_function(Tokenizer.from_str(self._definition)))
         return self._cache.ids(pretokens)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +84,6 @@ class PretokenEncoder:
         ids, offsets = self.ids(pretokens)
         return ids, offsets[text_offsets]
 
-    def _encode_each(self, pretokens: list[str]) -> Iterator[list[int]]:
-        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in pretokens)
-
     def _kinds_by_byte(self, data: np.ndarray) -> np.ndarray:
         kinds = self._kinds.take(data)
         wide = np.flatnonzero(data >= 0x80)
@@ -98,6 +94,27 @@ class PretokenEncoder:
         return kinds
 
 
+def _encoding_function(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A pre-token's ids. Plain words go straight to the merges, which takes a third of the time."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def spelled(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    is_plain, merge = _PLAIN_WORD.fullmatch, tokenizer.model.tokenize
+    letters = filter(is_plain, map(chr, range(ord("я") + 1)))
+    spelling = {ord(letter): spelled(letter) for letter in letters} | {ord(" "): spelled(" a")[:-1]}
+
+    def encode(pretoken: str) -> list[int]:
+        if is_plain(pretoken):
+            return [token.id for token in merge(pretoken.translate(spelling))]
+        return tokenizer.encode(pretoken, add_special_tokens=False).ids
+
+    return encode
+
+
 def _kind(character: str) -> int:
     then, now = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
     if character.isspace() or then == "Zs":
@@ -119,5 +136,6 @@ def _is_supported(settings: dict) -> bool:
         any(is_among(step, _SPLITTING_STEPS) for step in steps)
         and all(is_among(step, _SPLITTING_STEPS + _HARMLESS_STEPS) for step in steps)
         and not any(token[option] for token in settings["added_tokens"] for option in reach_beyond)
+        and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )

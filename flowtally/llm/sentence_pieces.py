@@ -60,7 +60,7 @@ class PieceModel:
         """The ids of each text, without begin and end ids."""
         if self._cache is None:
             self._encoder = BacktrackingEncoder(self._ids, self._scores)
-            self._cache = EncodingCache(lambda stretches: map(self._encode_stretch, stretches))
+            self._cache = EncodingCache(self._encode_stretch)
         data, offsets = bytes_of(pc.replace_substring(texts, _SPACE_MARK, " "))
         # Every text that is not empty gets a space in front.
         has_text = np.diff(offsets) > 0

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from flowtally.llm import queries
+from flowtally.llm.batches import lists_of
 from flowtally.llm.encoding_cache import EncodingCache, tokenizer_path
 from flowtally.llm.pretokens import PretokenEncoder
 from flowtally.llm.token_counts import LengthTable, count_tokens, frequent_lengths
@@ -75,9 +76,9 @@ def test_the_table_holds_the_frequent_pretokens_and_never_changes_a_count(docs,
 def test_the_cache_keeps_what_is_in_use_and_forgets_the_rest():
     encoded = []
 
-    def encode(pieces):
-        encoded.extend(pieces)
-        return [list(piece.encode()) for piece in pieces]
+    def encode(piece):
+        encoded.append(piece)
+        return list(piece.encode())
 
     cache = EncodingCache(encode, generation_entries=2)
     for other in "bcdb":
@@ -86,6 +87,14 @@ def test_the_cache_keeps_what_is_in_use_and_forgets_the_rest():
     assert encoded == ["a", "bb", "cc", "dd", "bb"]
 
 
+@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
+def test_every_letter_of_plain_words_is_spelled_as_the_library_does(name):
+    letters = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+    texts = [f"{letter} {letter}e a{letter}{letter}" for letter in letters]
+    ids = lists_of(*PretokenEncoder(tokenizer_path(name)).encode(pa.array(texts)))
+    assert ids.to_pylist() == library_ids(tokenizer_path(name), texts)
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused(path, tmp_path):
     settings = json.loads(Path(path).read_text())
     settings["pre_tokenizer"]["use_regex"] = False
