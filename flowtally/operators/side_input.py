@@ -4,9 +4,9 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import chain, starmap
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyarrow.parquet import ParquetFile
 from pyspark import Broadcast, SparkFiles, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowtally.sources.collection import from_collection, to_values
-from flowtally.sources.files import python_can_open
+from flowtally.sources.files import arrow_location, python_can_open
 from flowtally.sources.parts import read_folders
 from flowtally.sources.scratch import TemporaryFolder, materialize
 
@@ -161,8 +161,8 @@ def _read_files(
     files: list[str], is_reachable: bool, layout: pa.Schema, batch_rows: int
 ) -> Iterator[pa.RecordBatch]:
     for file in files:
-        place = file if is_reachable else SparkFiles.get(file.rpartition("/")[2])
-        system, path = FileSystem.from_uri(place)
+        place = file if is_reachable else Path(SparkFiles.get(file.rpartition("/")[2])).as_uri()
+        system, path = arrow_location(place)
         with ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us") as reader:
             yield from (batch.cast(layout) for batch in reader.iter_batches(batch_rows))
 

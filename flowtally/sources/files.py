@@ -1,5 +1,8 @@
 """Folder operations on any file system that the session can reach."""
 
+import string
+from urllib.parse import quote
+
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -75,10 +78,15 @@ class Folder:
         self.move(draft, name)
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for one of Spark's URIs, which are not limited to ASCII."""
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def python_can_open(uri: str) -> bool:
     """Whether Arrow reaches a file by itself, so that Python tasks can read it without Spark."""
     try:
-        system, path = FileSystem.from_uri(uri)
+        system, path = arrow_location(uri)
         return system.get_file_info(path).is_file
     except (OSError, pa.ArrowException):
         return False

@@ -9,13 +9,12 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import drop_carriage_return
 from flowtally.sources.collection import from_collection
-from flowtally.sources.files import Folder, python_can_open
+from flowtally.sources.files import Folder, arrow_location, python_can_open
 
 # Where a job sends its results: something that takes a DataFrame of one string column.
 LineSink = Callable[[DataFrame], None]
@@ -94,13 +93,14 @@ def _marked_files(spark: SparkSession, files: list[str]) -> set[str]:
     mark = _MARK.encode()
 
     def is_marked(file: str) -> bool:
-        system, path = FileSystem.from_uri(file)
+        system, path = arrow_location(file)
         with system.open_input_stream(path) as stream:
             return stream.read(len(mark)) == mark
 
     if len(files) > _FEW_FILES and python_can_open(files[0]):
         listed = from_collection(spark, zip(files), "file STRING")
-        return {file for (file,) in listed.where(F.udf(is_marked, "boolean")("file")).collect()}
+        marked = listed.where(F.udf(is_marked, "boolean", useArrow=False)("file"))
+        return {file for (file,) in marked.collect()}
     folder = cache(partial(Folder, spark))
     places = ((file, *unquote(file).rsplit("/", 1)) for file in files)
     return {file for file, parent, name in places if folder(parent).read(name, len(mark)) == mark}
