@@ -111,7 +111,7 @@ def _best_start(spark: SparkSession, summary: list[Row], k: int, seed: int) -> l
         return [(x, y) for x, y, _ in summary[:k]]
     table = np.array(summary)
 
-    @F.udf("error DOUBLE, centres ARRAY<ARRAY<DOUBLE>>")
+    @F.udf("error DOUBLE, centres ARRAY<ARRAY<DOUBLE>>", useArrow=False)
     def trial(number: int) -> tuple[float, list[list[float]]]:
         return _fit_summary(table[:, :2], table[:, 2], k, np.random.default_rng([seed, number]))
 

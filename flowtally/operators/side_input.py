@@ -3,7 +3,7 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
-from itertools import chain, starmap
+from itertools import chain, islice, starmap
 from pathlib import Path
 
 import pyarrow as pa
@@ -127,6 +127,10 @@ class SideRows:
             self._kept = list(rows)
         return iter(self._kept) if self._is_small else rows
 
+    def __getitem__(self, place: int) -> Row:
+        """One row. It is reached by a pass from the start, so loop where many are needed."""
+        return next(islice(self, range(len(self))[place], None))
+
     def batches(self) -> Iterator[pa.RecordBatch]:
         """A pass in Arrow batches, which is many times faster than one row by row."""
         yield from self._read()
