@@ -41,6 +41,7 @@ RULES = {
     "bullet_list": "100 * n_bullet_lines > 90 * n_lines",
     "cut_off_lines": "100 * n_ellipsis_lines > 30 * n_lines",
     "broken_encoding": "100 * n_replacements > word_chars",
+    "stuttering": "100 * n_doubled_words > 30 * n_words",
 }
 BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -79,6 +80,7 @@ PROSE_POLICY = Policy(
         "bullet_list",
         "cut_off_lines",
         "broken_encoding",
+        "stuttering",
     ),
 )
 
@@ -187,7 +189,8 @@ def _measurements(text: Column, words: Column, lines: Column) -> dict[str, Colum
         "n_capitals": count(r"\p{Lu}"),
         "n_bullet_lines": lines_where(lambda line: line.rlike(r"^\s*[-*•‣◦]\s")),
         "n_ellipsis_lines": lines_where(trails_off),
-        "n_replacements": count("�"),
+        "n_replacements": F.when(text.contains("�"), count("�")).otherwise(0),
+        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     }
 
 

@@ -35,6 +35,7 @@ def test_each_rule_catches_its_own_junk(docs):
         "bullet_list": "\n".join(f"- {prose(n, 6)}" for n in range(8)),
         "cut_off_lines": "\n".join(f"{prose(n, 9)}... " for n in range(8)),
         "broken_encoding": " ".join(clean).replace("a", "�"),
+        "stuttering": " ".join(f"{word} {word} {word}" for word in clean),
     }
     assert list(junk) == list(BITS)
     ledger = quality.build_ledger(docs(prose(1, 20), *junk.values()))
