@@ -52,6 +52,13 @@ class _OpenSequences(NamedTuple):
     size: int
 
 
+def pack_sequences(
+    docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
+    """The training sequences that hold all documents, as `assemble_sequences` returns them."""
+    return assemble_sequences(pack_documents(docs, tokenizer, capacity, end_id))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
