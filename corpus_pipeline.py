@@ -5,6 +5,8 @@ the last return the columns of `documents`. Null and short texts go in the first
 rows in the second; an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.llm.exact_dedup import drop_copies
@@ -12,7 +14,7 @@ from flowtally.llm.quality import keep_passing
 from flowtally.llm.queries import packing_manifest, read_documents
 from flowtally.llm.secret_scan import redact_secrets
 from flowtally.llm.simhash import drop_near_duplicates
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import materialize, materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +55,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, handing results on as Parquet tables."""
     *cleaning, (_, finish) = STAGES
     docs = read_documents(spark, sf_dir)
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return finish(spark, docs, sf_dir)
+    with ExitStack() as tables:
+        for _, stage in cleaning:
+            # A stage's table is removed as soon as the next one is written.
+            with tables.pop_all():
+                docs = tables.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(finish(spark, docs, sf_dir))
