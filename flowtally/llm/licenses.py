@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flowtally.llm.documents import doc_key, once, whole_text, window_starts
 from flowtally.llm.license_templates import TEMPLATES, Template
 from flowtally.sources.collection import from_collection
+from flowtally.sources.scratch import materialize
 
 GRAM_WORDS = 3
 MIN_SCORE = 0.8
@@ -55,17 +56,15 @@ def scan_licenses(
     if sum(len(template.text) for template in templates) <= BROADCAST_CHARACTERS:
         places = F.broadcast(places)
     grams = _document_grams(docs, sorted({min(gram_words, len(words)) for words in wordings}))
+    hits = grams.join(places, F.xxhash64("gram") == F.xxhash64("template_gram"), "left")
     # Each row's heading, which has no gram, rides along. So rows without hits need no second scan.
-    hits = grams.join(places, F.xxhash64("gram") == F.xxhash64("template_gram"), "left").where(
-        "gram IS NULL OR template IS NOT NULL"
+    found = materialize(hits.where("gram IS NULL OR template IS NOT NULL"))
+    spans = _verify(_merge_diagonals(_vote(found.where("gram IS NOT NULL"))))
+    per_document = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    headings = found.where("gram IS NULL").select("doc_key", "n_words")
+    return headings.join(materialize(per_document), "doc_key", "left").select(
+        "doc_key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
-    per_document = (
-        _verify(_merge_diagonals(_vote(hits)))
-        .groupBy("doc_key", "n_words")
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sum("n_rows").alias("n_rows"))
-    )
-    repeated = per_document.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return repeated.select("doc_key.doc_id", "n_words", "spans")
 
 
 def _template_words(template: Template) -> list[str]:
@@ -115,10 +114,8 @@ def _vote(hits: DataFrame) -> DataFrame:
     """One row per diagonal. It has at most one hit for each place in its template."""
     same_words = F.col("gram") == F.col("template_gram")
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
-    return hits.groupBy("doc_key", "n_words", "template", diagonal).agg(
-        F.collect_set(F.when(same_words, F.struct("at", "template_at"))).alias("votes"),
-        F.count_if(F.isnull("gram")).alias("n_rows"),
-    )
+    votes = F.collect_set(F.when(same_words, F.struct("at", "template_at"))).alias("votes")
+    return hits.groupBy("doc_key", "template", diagonal).agg(votes)
 
 
 def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
@@ -127,14 +124,12 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     banded = diagonals.withColumn("is_apart", is_apart).withColumn(
         "band", F.count_if("is_apart").over(along)
     )
-    return banded.groupBy("doc_key", "n_words", "template", "band").agg(
-        F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
-        F.sum("n_rows").alias("n_rows"),
-    )
+    votes = F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes")
+    return banded.groupBy("doc_key", "template", "band").agg(votes)
 
 
 def _verify(bands: DataFrame) -> DataFrame:
-    """Give each band its `span`, or null if too few of the template's words stand in order."""
+    """The `span` of each band in which enough of the template's words stand in order."""
     template = F.col("template")
 
     def chain_at(hit: Column, matched: Column) -> Column:
@@ -157,4 +152,4 @@ def _verify(bands: DataFrame) -> DataFrame:
         score.alias("score"),
     )
     is_found = first.isNotNull() & (score >= template["min_score"])
-    return bands.select("*", once(chain.alias("chain"))).withColumn("span", F.when(is_found, span))
+    return bands.select("*", once(chain.alias("chain"))).where(is_found).withColumn("span", span)
