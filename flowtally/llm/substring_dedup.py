@@ -84,16 +84,17 @@ def _search(passages: DataFrame, width: int, shard_words: int) -> DataFrame:
         n_words = stored.agg(F.sum("n_words")).first()[0] or 0
         n_shards = n_words // shard_words + stored.sparkSession.sparkContext.defaultParallelism
         streamed = stored.selectExpr(
-            "passage", "route", "doc_key.doc_id AS owner", "doc_key.text_hash", "start", "n_lanes"
+            f"int(pmod(xxhash64(route), {n_shards})) AS shard",
+            "passage",
+            "doc_key.doc_id AS owner",
+            "doc_key.text_hash",
+            "start",
+            "n_lanes",
         )
-        # The copies of a crowded passage lie in several lanes, and each must index the earliest.
+        # The copies of a crowded passage lie in several shards, and each must index the earliest.
         first_owner = F.min(F.min("owner")).over(Window.partitionBy("passage")).alias("owner")
-        earliest = streamed.where("n_lanes > 1").groupBy("passage", "route").agg(first_owner)
-        routed = (
-            streamed.unionByName(earliest, allowMissingColumns=True)
-            .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)).cast("int"))
-            .drop("route")
-        )
+        earliest = streamed.where("n_lanes > 1").groupBy("passage", "shard").agg(first_owner)
+        routed = streamed.unionByName(earliest, allowMissingColumns=True)
         shards = arrays.dealt_out(routed, "shard", n_shards)
         return materialize(shards.applyInArrow(lambda rows: _search_shard(rows, width), _OUTCOMES))
 
