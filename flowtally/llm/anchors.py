@@ -10,7 +10,7 @@ adds up the lists and answers them. However frequent an anchor is, it is in each
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -39,8 +39,8 @@ def shared_runs(texts: DataFrame, width: int, block_anchors: int) -> DataFrame:
     A run has its `anchor`, the `start` of its first window, its `n_windows`, and the `count` of
     runs with that anchor. A task holds about `block_anchors` anchors at a time.
     """
-    anchoring = arrays.map_batches(texts, lambda rows: _anchor(rows, width, block_anchors), _ANCHORED)
-    with materialized(anchoring) as anchored:
+    anchor = partial(_anchor, width=width, block_anchors=block_anchors)
+    with materialized(arrays.map_batches(texts, anchor, _ANCHORED)) as anchored:
         n_anchors = anchored.agg(F.sum(F.size("n_windows"))).first()[0] or 0
         n_buckets = n_anchors // block_anchors + texts.sparkSession.sparkContext.defaultParallelism
         questions = arrays.map_batches(
@@ -116,8 +116,9 @@ def _ask(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.Recor
 
 def _answer(questions: pa.Table) -> pa.Table:
     anchors, offsets = arrays.items_of(questions["anchors"])
+    counts = arrays.items_of(questions["counts"])[0]
     distinct = np.unique(anchors, return_inverse=True)[1]
-    totals = np.bincount(distinct, arrays.items_of(questions["counts"])[0]).astype(np.int64)[distinct]
+    totals = np.bincount(distinct, counts).astype(np.int64)[distinct]
     is_shared = totals > 1
     offsets = arrays.offsets_of(is_shared)[offsets]
     return pa.table(

@@ -73,7 +73,7 @@ def _stars(links: np.ndarray) -> pa.RecordBatch:
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one."""
-    ends = edges.selectExpr("inline(array(struct(node AS id, 1 AS up), struct(root AS id, 0 AS up)))")
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, up)")
     roles = ends.groupBy("id").agg(F.max("up").alias("has_root"), F.count("*").alias("degree"))
     return roles.where("has_root = 1 AND degree > 1").count() == 0
 

@@ -1,8 +1,8 @@
 """A compressed index over one shard's passages, searched with many patterns at once.
 
-The index of Ferragina and Manzini (2000) keeps no text and no suffix array, only the Burrows-Wheeler
-transform in a wavelet tree. A second tree holds the owner of each suffix, to tell the earliest
-document in which a pattern occurs.
+The index of Ferragina and Manzini (2000) keeps no text and no suffix array, only the
+Burrows-Wheeler transform in a wavelet tree. A second tree holds the owner of each suffix, to tell
+the earliest document in which a pattern occurs.
 """
 
 import numpy as np
@@ -29,7 +29,7 @@ class BitVector:
 
 
 class WaveletTree:
-    """Numbers as one bit vector per binary digit, in the pointerless layout of Claude et al. (2015).
+    """Numbers as one bit vector per binary digit, laid out as a wavelet matrix.
 
     Ranges are arrays of two rows: the starts, and the ends, which are exclusive.
     """
@@ -69,7 +69,8 @@ class FmIndex:
         suffixes = _suffix_array(text)
         self._size = len(text)
         self._preceding = WaveletTree(text[suffixes - 1])
-        self._owners = WaveletTree(np.repeat(owners.astype(np.int32), np.diff(offsets) + 1)[suffixes])
+        owner_at = np.repeat(owners.astype(np.int32), np.diff(offsets) + 1)
+        self._owners = WaveletTree(owner_at[suffixes])
         counts = np.bincount(text)
         constants = self._preceding.descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
         self._bucket_shifts = offsets_of(counts)[:-1] - constants

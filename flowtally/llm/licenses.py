@@ -95,7 +95,7 @@ def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
     def grams(width: int) -> Column:
         def gram(start: Column) -> Column:
-            return F.concat_ws(" ", *(F.col("words")[start + step] for step in range(-1, width - 1)))
+            return F.concat_ws(" ", *(F.element_at("words", start + step) for step in range(width)))
 
         return F.transform(window_starts(F.col("words"), width), gram)
 

@@ -103,7 +103,7 @@ def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _lines_in_full_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines, without their texts, whose `leaf` has enough to recur. It `is_mixed` if they vary."""
+    """The lines whose `leaf` has enough to recur, without texts. It `is_mixed` if they vary."""
     form = F.col("form")
     n_gaps = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" ")))
     leaf = F.xxhash64(n_gaps, F.substring_index(form, " ", tree.depth)).alias("leaf")
@@ -142,6 +142,10 @@ def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFra
 
 def _spell_out(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each distinct `form` of some lines, read from one document that has it."""
+
+    def with_line(sample: Column) -> Column:
+        return sample.withField("line", F.col("lines")[sample["line_no"]])
+
     samples = lines.groupBy("form_id", "leaf").agg(
         F.count("*").alias("n_copies"), F.min(F.struct("doc_key", "line_no")).alias("first")
     )
@@ -151,15 +155,15 @@ def _spell_out(docs: DataFrame, lines: DataFrame) -> DataFrame:
         docs.select(doc_key(), whole_text())
         .join(materialize(wanted), "doc_key")
         .select("samples", once(F.split("text", "\n").alias("lines")))
-        .selectExpr("inline(transform(samples, s -> struct(s AS sample, lines[s.line_no] AS line)))")
-        .select("sample.form_id", "sample.leaf", "sample.n_copies", _form(F.col("line")))
+        .select(F.inline(F.transform("samples", with_line)))
+        .select("form_id", "leaf", "n_copies", _form(F.col("line")))
         .distinct()
     )
 
 
 def _votes(forms: DataFrame) -> DataFrame:
     """For each form, the places where other forms of its leaf agree, with how many have it so."""
-    tokens = forms.select("form_id", "leaf", F.posexplode(F.split("form", " ")).alias("at", "token"))
+    tokens = forms.selectExpr("form_id", "leaf", "posexplode(split(form, ' ')) AS (at, token)")
     fields = tokens.select("form_id", "at", F.xxhash64("leaf", "at", "token").alias("field"))
     shared = fields.groupBy("field").agg(F.count("*").alias("support")).where("support > 1")
     strongest_first = F.sort_array(F.collect_list(F.struct("support", "at")), asc=False)

@@ -91,7 +91,7 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word windows of earlier documents."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 REPEATED_PASSAGES_SQL = f"""

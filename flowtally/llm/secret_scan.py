@@ -24,7 +24,8 @@ from flowtally.llm.secret_features import N_FEATURES, Tokens
 # Each kind's pattern, whose last group is the secret, and the fewest characters that one has.
 PATTERNS = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         8,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -115,7 +116,8 @@ def fit_tagger(examples: Iterable[Example]) -> Crf:
     for origin, (text, spans) in zip(tokens.byte_offsets, examples):
         for span in spans:
             start, end = (origin + len(text[:place].encode()) for place in span)
-            inside = tags[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end)]
+            first = tokens.ends.searchsorted(start, "right")
+            inside = tags[first : tokens.starts.searchsorted(end)]
             inside[:1], inside[1:] = BEGIN, INSIDE
     return fit_crf(list(tokens.features()), tokens.offsets, tags, N_FEATURES)
 

@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document has too (Lee et al., 2022), with an FM-index per shard.
+"""Removing passages that an earlier document has (Lee et al., 2022), with an FM-index per shard.
 
 A word goes if it lies in a window of consecutive words that also occurs in a document with a
 smaller `doc_id`. Windows are judged on the input, not on what is left of it.

@@ -104,7 +104,8 @@ def test_tags_are_the_best_of_all_paths(seed):
 
 def test_training_follows_the_slope_of_the_likelihood():
     draw = np.random.default_rng(0)
-    features, offsets, tags = [draw.integers(3, size=7)], np.array([0, 4, 5, 7]), draw.integers(3, size=7)
+    features, tags = [draw.integers(3, size=7)], draw.integers(3, size=7)
+    offsets = np.array([0, 4, 5, 7])
 
     def likelihood(parameters):
         crf, total = Crf(*parameters), 0
@@ -116,19 +117,22 @@ def test_training_follows_the_slope_of_the_likelihood():
 
     at, nudge = draw.normal(size=(2, 3, 3)), draw.normal(size=(2, 3, 3)) * 1e-6
     slopes = np.array(likelihood_slopes(Crf(*at), features, offsets, tags))
-    assert likelihood(at + nudge) - likelihood(at - nudge) == pytest.approx(2 * (slopes * nudge).sum())
+    rise = likelihood(at + nudge) - likelihood(at - nudge)
+    assert rise == pytest.approx(2 * (slopes * nudge).sum())
 
 
 def test_a_tagger_can_be_trained_on_a_labelled_table(table, docs):
     rows = [(f"pin {n * 7919 % 9000 + 1000} {prose(n, 6)}", [(4, 8)]) for n in range(200)]
-    labelled = table("text STRING, spans ARRAY<STRUCT<start: INT, end: INT>>", [*rows, (None, None)])
+    schema = "text STRING, spans ARRAY<STRUCT<start: INT, end: INT>>"
+    labelled = table(schema, [*rows, (None, None)])
     tagger = secret_scan.train_tagger(labelled, max_rows=150)
     (row,) = secret_scan.find_secrets(docs("pin 4821 opens it"), tagger).collect()
     assert row.spans == [("tagged", 4, 8)]
 
 
 def test_redaction_replaces_overlapping_spans_once(table):
-    rows = [(1, f'é token = "{"ab" * 20}" and AKIA{"Z2" * 8}.', 0), (2, "clean", 99), (3, None, None)]
+    leaking = f'é token = "{"ab" * 20}" and AKIA{"Z2" * 8}.'
+    rows = [(1, leaking, 0), (2, "clean", 99), (3, None, None)]
     assert_same_rows(
         secret_scan.redact_secrets(table("doc_id INT, text STRING, n_chars INT", rows)),
         [(1, 'é token = "[REDACTED]" and [REDACTED].', 38), *rows[1:]],

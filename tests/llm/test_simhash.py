@@ -23,7 +23,8 @@ def fingerprint(text):
 
 def all_links(values, max_distance):
     distinct = set(values)
-    return [(a, b) for a in distinct for b in distinct if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    pairs = ((a, b) for a in distinct for b in distinct)
+    return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
 
 
 def roots_of(links):
@@ -67,7 +68,8 @@ def test_the_join_connects_what_all_links_would(table, max_distance, layout, blo
         return value ^ sum(1 << bit for bit in draw.sample(range(among), n_bits))
 
     for origin in [draw.getrandbits(64) for _ in range(400)]:
-        values |= {origin, flipped(origin, draw.randint(max(max_distance - 1, 1), max_distance + 1))}
+        n_flips = draw.randint(max(max_distance - 1, 1), max_distance + 1)
+        values |= {origin, flipped(origin, n_flips)}
     values |= {flipped(origin, draw.randint(0, 9), among=20) for _ in range(300)}
     values = list(map(signed, values))
     points = table("fingerprint BIGINT", [(value,) for value in values])

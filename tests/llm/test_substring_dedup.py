@@ -44,8 +44,9 @@ def test_only_whole_windows_of_smaller_ids_are_removed(numbered):
     first, second = prose(1, 13), prose(2, 13)
     almost = " ".join(words(first)[:12])
     rows = [(7, f"x {first}\ty {second}"), (3, f"{first} {first}"), (5, f"{almost} z {second}")]
+    cleaned = remove_repeated_passages(numbered(rows))
     assert_same_rows(
-        remove_repeated_passages(numbered(rows)).select("doc_id", "removed.start", "removed.end", "text"),
+        cleaned.select("doc_id", "removed.start", "removed.end", "text"),
         [(7, [1, 15], [14, 28], "x y"), (3, [], [], rows[1][1]), (5, [], [], rows[2][1])],
     )
 
