@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from flowtally.llm.batches import bytes_of, lists_of, map_slices, offsets_of, slices
+from flowtally.llm.batches import bytes_of, lists_of, map_batches, map_slices, offsets_of, slices
 from flowtally.llm.documents import doc_id, whole_text
 from flowtally.llm.pretokens import PretokenEncoder
 from flowtally.operators.side_input import broadcast_object
@@ -26,6 +26,8 @@ MAX_KEY_BYTES = 15
 
 _SUMMARY = "pretokens ARRAY<STRING>, counts ARRAY<BIGINT>"
 _SUMMARIES_PER_TASK = 16
+# What a task has seen less often than this is not worth handing on.
+_MIN_COUNT = 3
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -112,11 +114,11 @@ def frequent_lengths(docs: DataFrame, tokenizer: str, entries: int = TABLE_ENTRI
         rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
         return _summary(([column.flatten() for column in row.columns] for row in rows), entries)
 
-    summaries = docs.select(whole_text()).mapInArrow(summarise, _SUMMARY)
+    summaries = map_batches(docs.select(whole_text()), summarise, _SUMMARY)
     n_tasks = max(shuffle_partitions(docs.sparkSession), 2)
     while n_tasks > 1:
         n_tasks = -(-n_tasks // _SUMMARIES_PER_TASK)
-        summaries = summaries.repartition(n_tasks).mapInArrow(merge, _SUMMARY)
+        summaries = map_batches(summaries.repartition(n_tasks), merge, _SUMMARY)
     frequent = summaries.toArrow()["pretokens"].combine_chunks().flatten()
     return LengthTable(frequent, np.diff(encoder.ids(frequent)[1]))
 
@@ -137,5 +139,6 @@ def _summary(tallies: Iterable[list[pa.Array]], entries: int) -> Iterator[pa.Rec
             held = [leaders(held)]
     if held:
         top = leaders(held)
+        top = top.filter(pc.greater_equal(top["counts"], _MIN_COUNT))
         columns = [lists_of(column.combine_chunks(), offsets_of([len(top)])) for column in top]
         yield pa.record_batch(columns, top.column_names)
