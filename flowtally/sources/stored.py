@@ -124,6 +124,13 @@ class KeyedTable:
             return self._merged([self._layer(version) for version in current])
         return self._parts.read(self._schema, [version.name for version in current])
 
+    def superseded(self) -> list[str]:
+        """The folders that later loads have replaced. Remove them once earlier readers are done."""
+        current = self._current_versions()
+        versions = map(_Version.parse, self._parts.started())
+        old = (v for v in versions if v.last <= self._n_loads and v not in current)
+        return [f"{self.path}/{version.name}" for version in old]
+
     def _is_merged(self, load: str, current: list[_Version]) -> bool:
         return bool(current) and (current[0].load == load or self._log.exists(f"merged/{load}"))
 

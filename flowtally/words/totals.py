@@ -41,6 +41,10 @@ class WordTotals:
         """The stored totals."""
         return self._table.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier totals, which no later load or read needs."""
+        return self._table.superseded()
+
 
 class CurrentWordTotals:
     """Totals over the current version of each path, while files are revised or withdrawn.
@@ -82,6 +86,10 @@ class CurrentWordTotals:
         """The stored totals: each word's `count`, and in `n_files` how many paths hold it."""
         return self._table.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier totals, which no later load or read needs."""
+        return self._table.superseded()
+
     def _signed_texts(self, load: str) -> DataFrame:
         entries = self._journal.read(self._JOURNAL, [load]).select("load", "row_no", "sign")
         sizes = dict(entries.groupBy("load").count().collect())

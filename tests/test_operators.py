@@ -100,3 +100,11 @@ def test_iteration_runs_exactly_so_often_and_keeps_plans_short(spark):
 def test_iteration_needs_a_round(spark, rounds):
     with pytest.raises(ValueError, match="at least one round"):
         iterate(spark.range(1), doubled, rounds)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1000])
+def test_side_rows_are_indexed_like_a_list(spark, max_bytes):
+    side = SideRows(spark.range(5), max_bytes, batch_rows=2)
+    assert [side[place] for place in range(-5, 5)] == [*side, *side]
+    with pytest.raises(IndexError):
+        side[5]

@@ -114,7 +114,8 @@ def test_a_point_at_exactly_three_spreads_is_no_outlier(run):
     # Both spreads are 1: 9 over nine points, and 16 over sixteen.
     points = spots((104, 0), *[(100, 0)] * 15, (0, 3), *[(0, 0)] * 8, (50, 50), (None, 0))
     centres = served((1, 0, 0), (2, 100, 0), (3, 50, 50))
-    assert_same_rows(run(clusters.cluster_outliers, points=points, centroids=centres), [(1, 2, 4, 4)])
+    outliers = run(clusters.cluster_outliers, points=points, centroids=centres)
+    assert_same_rows(outliers, [(1, 2, 4, 4)])
 
 
 def test_a_margin_of_exactly_one_is_close_to_the_border(run):
@@ -146,7 +147,8 @@ def test_ten_steps_towards_the_median(run):
 def test_the_tenth_round_is_run(spark):
     vectors = read_table(spark, tables_folder("sf0.01"), "embeddings")
     points = vectors.selectExpr("int(vec_id + 1) AS id", "embedding[0] AS x", "embedding[1] AS y")
-    fitted = fit(points, points.where("id <= 4")).selectExpr("id", "round(x, 6)", "round(y, 6)", "n")
+    start = points.where("id <= 4")
+    fitted = fit(points, start).selectExpr("id", "round(x, 6)", "round(y, 6)", "n")
     assert_same_rows(
         fitted,
         [

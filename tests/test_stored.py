@@ -1,5 +1,6 @@
 """Stored tables count every load once, whatever is repeated or interrupted."""
 
+import shutil
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from flowtally.clustering.kmeans import fit
 from flowtally.clustering.maintained import ClusterTotals, PointLabels
 from flowtally.session import settings
 from flowtally.sources.files import Folder
-from flowtally.sources.scratch import TemporaryFolder, cached, scratch_path
+from flowtally.sources.scratch import TemporaryFolder, cached, materialized, scratch_path
 from flowtally.sources.stored import KeyedTable, daily_loads, newest
 from flowtally.sources.tables import SCHEMAS
 from flowtally.streaming.backfill import WindowCounts
@@ -42,6 +43,30 @@ def test_a_repeated_or_interrupted_load_counts_once(spark, table, tmp_path, smal
     assert_same_rows(stored().read(), [("a", 1), ("b", 10), (None, 4)])
 
 
+@pytest.mark.parametrize("small_loads, n_superseded", [(False, 2), (True, 1)])
+def test_a_table_does_without_its_superseded_parts(
+    spark, table, tmp_path, small_loads, n_superseded
+):
+    def stored():
+        return KeyedTable(spark, str(tmp_path), COUNTS, {"count": F.sum}, small_loads=small_loads)
+
+    for load in "abc":
+        stored().merge(load, table(COUNTS, [("all", 1), (load, 1)]))
+    assert len(stored().superseded()) == n_superseded
+    for folder in stored().superseded():
+        shutil.rmtree(folder)
+    for load in "ad":
+        stored().merge(load, table(COUNTS, [("all", 1), (load, 1)]))
+    assert_same_rows(stored().read(), [("all", 4), *((load, 1) for load in "abcd")])
+
+
+def test_a_table_for_one_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as numbers:
+        file = Folder(spark, numbers.inputFiles()[0])
+        assert numbers.count() == 3 and file.exists()
+    assert not file.exists()
+
+
 def test_small_loads_are_rewritten_only_a_few_times(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), COUNTS, {"count": newest}, small_loads=True)
     for number in range(7):
