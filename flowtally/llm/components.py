@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.operators.skew import join_skewed
-from flowtally.sources.scratch import materialize
+from flowtally.sources.scratch import materialize, materialized
 
 EDGES = "node BIGINT, root BIGINT"
 # The most edges that a task holds at a time.
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         )
         if _is_settled(stars):
             return stars
-        edges = materialize(_small_star(materialize(_large_star(stars))))
+        with materialized(_large_star(stars)) as moved:
+            edges = materialize(_small_star(moved))
 
 
 def contracted(

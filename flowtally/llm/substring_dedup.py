@@ -73,7 +73,7 @@ def _matches(texts: DataFrame, width: int, shard_words: int) -> DataFrame:
         .withColumns({"start": F.expr("start + shift"), "n_words": F.lit(width)})
         .withColumn("route", _spread_route())
     )
-    # A single window has met all its equals in the second round, so nothing stays unsettled.
+    # A single window has met all its equals in the second search, so nothing stays unsettled.
     outcomes = outcomes.union(_search(unsettled, width, shard_words))
     return outcomes.where("passage IS NULL").select("doc_key", "start", "end")
 
