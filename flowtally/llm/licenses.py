@@ -62,7 +62,8 @@ def scan_licenses(
     spans = _verify(_merge_diagonals(_vote(found.where("gram IS NOT NULL"))))
     per_document = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     headings = found.where("gram IS NULL").select("doc_key", "n_words")
-    return headings.join(materialize(per_document), "doc_key", "left").select(
+    # Spans compress so well that Spark would take a large table of them for one to broadcast.
+    return headings.join(materialize(per_document).hint("merge"), "doc_key", "left").select(
         "doc_key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
