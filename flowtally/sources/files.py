@@ -1,6 +1,8 @@
 """Folder operations on any file system that the session can reach."""
 
 import string
+from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -58,6 +60,12 @@ class Folder:
         finally:
             stream.close()
 
+    def chunks(self, name: str, n_bytes: int = 2**20) -> Iterator[bytes]:
+        """All bytes of a file as they are stored, `n_bytes` at a time."""
+        with closing(self._system.open(self._at(name))) as stream:
+            while chunk := stream.readNBytes(n_bytes):
+                yield bytes(chunk)
+
     def make(self, name: str = "") -> None:
         """Create a subfolder and its parents."""
         self._system.mkdirs(self._at(name))

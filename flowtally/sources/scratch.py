@@ -8,7 +8,8 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ logger = logging.getLogger(__name__)
 # Once a table is written, nothing needs the shuffles that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet. What is written there is kept."""
@@ -48,7 +51,8 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *_) -> None:
         recursive = True
-        self._system.delete(self._at(""), recursive)
+        if self._system.delete(self._at(""), recursive):
+            self._system.cancelDeleteOnExit(self._at(""))
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -58,8 +62,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, which then get column pruning and true sizes."""
-    return _store(rows, TemporaryFolder(rows.sparkSession, "table"))
+    """Compute rows once for several readers, which then get column pruning and true sizes.
+
+    The table lasts as long as the `scratch_scope` around the call, or else as the application.
+    """
+    folder = TemporaryFolder(rows.sparkSession, "table")
+    if (scope := _innermost_scope.get()) is not None:
+        scope.enter_context(folder)
+    return _store(rows, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of a block, remove the intermediate tables that this thread wrote within it.
+
+    DataFrames that operators returned in the block may read those tables, so save them before.
+    """
+    with ExitStack() as scope:
+        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        yield
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """UTF-8 text files as lines, and lines as files or printed output."""
 
+import codecs
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.text import drop_carriage_return
 from flowtally.sources.collection import from_collection
 from flowtally.sources.files import Folder, arrow_location, python_can_open
+from flowtally.sources.scratch import TemporaryFolder
 
 # Where a job sends its results: something that takes a DataFrame of one string column.
 LineSink = Callable[[DataFrame], None]
@@ -81,13 +83,25 @@ def to_folder(path: str) -> LineSink:
 
 
 def print_lines(lines: DataFrame, out: TextIO | None = None) -> None:
-    """A sink for the terminal. It prints every line in full, fetching a partition at a time."""
+    """A sink for the terminal. It prints every line in full and in order; a null line is empty.
+
+    All tasks write their lines to the shared folder at once. From there they are copied out a
+    mebibyte at a time, so no partition has to fit in the memory of the printing process.
+    """
     out = out or sys.stdout
-    for (line,) in lines.toLocalIterator(prefetchPartitions=True):
-        out.write(f"{line}\n")
+    with TemporaryFolder(lines.sparkSession, "printed") as spool:
+        lines.write.text(f"{spool.path}/lines", compression="none")
+        for name in sorted(spool.entries("lines"), key=_writing_order):
+            out.writelines(codecs.iterdecode(spool.chunks(f"lines/{name}"), "utf-8", "replace"))
     out.flush()
 
 
+def _writing_order(name: str) -> tuple[int, int]:
+    """The number of the task that wrote a part file, and the file's number within that task."""
+    numbers = re.findall(r"\d+", name)
+    return int(numbers[0]), int(numbers[-1])
+
+
 def _marked_files(spark: SparkSession, files: list[str]) -> set[str]:
     """The files that open with a byte order mark, told by their first three bytes."""
     mark = _MARK.encode()

@@ -119,3 +119,11 @@ def test_printing_leaves_nothing_out(lines):
     out = io.StringIO()
     print_lines(lines(*texts), out)
     assert out.getvalue().splitlines() == texts
+
+
+def test_printing_keeps_the_order_and_characters_that_straddle_chunks(spark):
+    long_line = F.concat_ws(" ", "id", F.repeat(F.lit("漢"), 50_000))
+    out = io.StringIO()
+    with session.settings(spark, {"spark.sql.files.maxRecordsPerFile": "9"}):
+        print_lines(spark.range(0, 36, 1, 3).select(long_line), out)
+    assert out.getvalue() == "".join(f"{number} {'漢' * 50_000}\n" for number in range(36))
