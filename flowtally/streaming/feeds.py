@@ -90,6 +90,10 @@ class DropFolder:
         ticks = marks.select(F.timestamp_micros(F.col("value").cast("bigint")).alias("tick"))
         return Feed(reader.parquet(self._path), ticks)
 
+    def rows(self) -> DataFrame:
+        """A new stream of the rows without their clock, which takes a backlog batch by batch."""
+        return folder_rows(self._spark, self._path, self._schema)
+
 
 def folder_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the rows of the Parquet files that appear in a folder."""

@@ -72,7 +72,7 @@ class DriftingCentres:
         return self._saved.read(self._SAVED)
 
     def _land(self, source: DropFolder) -> DataFrame:
-        points = usable_points(source.feed().rows).select("x", "y", utc_day(ARRIVAL).alias("day"))
+        points = usable_points(source.rows()).select("x", "y", utc_day(ARRIVAL).alias("day"))
         landing = start_table(points, self._landed.path, partition_by=["day"])
         with stopping(landing):
             landing.catch_up()

@@ -111,6 +111,15 @@ def test_a_file_moved_in_with_an_old_date_is_still_read(spark, tmp_path, output)
         assert_same_rows(current(stream), [("new",), ("old",)])
 
 
+def test_rows_without_a_clock_take_a_backlog_in_several_batches(producer, output, monkeypatch):
+    monkeypatch.setattr("flowtally.streaming.feeds.batch_bytes", lambda _: 1)
+    for second in range(3):
+        producer.send((second, "a"))
+    stream = start_table(producer.folder.rows(), output)
+    assert_same_rows(run_once(stream), [(at(second), "a") for second in range(3)])
+    assert max(batch.numInputRows for batch in stream.query.recentProgress) == 1
+
+
 def test_trimmed_counts_are_printed_as_named_records(producer, capsys):
     producer.send((0, " a, ,A"), mark=END_OF_INPUT)
     run_once(word_jobs.start_word_count(producer.folder.feed(), trim=True))
