@@ -6,6 +6,7 @@ are aggregated before they are shuffled, so no task ever gathers a node's neighb
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.operators.skew import join_skewed
-from flowtally.sources.scratch import materialize, materialized
+from flowtally.sources.scratch import materialize, materialized, scratch_scope
 
 EDGES = "node BIGINT, root BIGINT"
 # The most edges that a task holds at a time.
@@ -25,18 +26,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     Those least nodes have no row themselves.
     """
-    edges = materialize(edges.select("node", "root"))
-    while True:
-        n_tasks = edges.count() // task_edges + 1
-        # Ranges keep most of a star together, and yet cut one that is too large for a task.
-        placed = edges.repartitionByRange(n_tasks, "root", "node") if n_tasks > 1 else edges
-        stars = materialize(
-            placed.coalesce(n_tasks).mapInArrow(lambda rows: _contract(rows, task_edges), EDGES)
-        )
-        if _is_settled(stars):
-            return stars
-        with materialized(_large_star(stars)) as moved:
-            edges = materialize(_small_star(moved))
+    with ExitStack() as tables:
+        edges = tables.enter_context(materialized(edges.select("node", "root")))
+        while not _is_settled(stars := materialize(_stars_by_task(edges, task_edges))):
+            with tables.pop_all(), scratch_scope():
+                hooked = _small_star(materialize(_large_star(stars)))
+                edges = tables.enter_context(materialized(hooked))
+        return stars
 
 
 def contracted(
@@ -54,6 +50,13 @@ def contracted(
         yield _stars(np.concatenate(held, axis=1))
 
 
+def _stars_by_task(edges: DataFrame, task_edges: int) -> DataFrame:
+    n_tasks = edges.count() // task_edges + 1
+    # Ranges keep most of a star together, and yet cut one that is too large for a task.
+    placed = edges.repartitionByRange(n_tasks, "root", "node") if n_tasks > 1 else edges
+    return placed.coalesce(n_tasks).mapInArrow(lambda rows: _contract(rows, task_edges), EDGES)
+
+
 def _contract(batches: Iterable[pa.RecordBatch], task_edges: int) -> Iterator[pa.RecordBatch]:
     links = ((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
     return contracted(links, task_edges)
