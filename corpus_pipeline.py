@@ -14,7 +14,7 @@ from flowtally.llm.quality import keep_passing
 from flowtally.llm.queries import packing_manifest, read_documents
 from flowtally.llm.secret_scan import redact_secrets
 from flowtally.llm.simhash import drop_near_duplicates
-from flowtally.sources.scratch import materialize, materialized
+from flowtally.sources.scratch import materialize, materialized, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, handing results on as Parquet tables."""
-    *cleaning, (_, finish) = STAGES
     docs = read_documents(spark, sf_dir)
     with ExitStack() as tables:
-        for _, stage in cleaning:
-            # A stage's table is removed as soon as the next one is written.
-            with tables.pop_all():
+        for _, stage in STAGES:
+            # Once a stage's result is written, its input and its working tables are removed.
+            with tables.pop_all(), scratch_scope():
                 docs = tables.enter_context(materialized(stage(spark, docs, sf_dir)))
-        return materialize(finish(spark, docs, sf_dir))
+        return materialize(docs)
