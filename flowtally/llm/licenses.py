@@ -3,13 +3,16 @@
 Every run of a few words in a document is joined by its hash to the places where templates have it.
 A copied notice puts many hits on one diagonal: document place minus template place. An inserted or
 missing word moves the rest to a neighbouring diagonal, so those are merged into a band. A band is
-verified on the words themselves, in order. Texts are read once and never shuffled; only hits are.
+verified on the words themselves, in order, from the start of each of its diagonals. Texts are read
+once and never shuffled; only hits are.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
+import math
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,7 +35,7 @@ BROADCAST_CHARACTERS = 2**21
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _TEMPLATE_GRAMS = (
     "template STRUCT<number: INT, label: STRING, exact: BOOLEAN, length: INT, width: INT, "
-    "drift: INT, min_score: DOUBLE>, template_at INT, template_gram STRING"
+    "drift: INT, min_score: DOUBLE, max_votes: INT>, template_at INT, template_gram STRING"
 )
 
 
@@ -46,9 +49,12 @@ def scan_licenses(
 
     A span has `start` and `end` (words from 0, end exclusive), its template's `label` and `exact`,
     and a `score`: the words matched in order, over the length of the template or of the span,
-    whichever is longer. Spans may overlap. A null or empty text has none, a null id is like any
-    other, and repeated rows get the same result.
+    whichever is longer. Spans may overlap, but of a template's spans with one end only the best is
+    given. A null or empty text has none, a null id is like any other, and repeated rows get the
+    same result.
     """
+    if not 0 < min_score <= 1:
+        raise ValueError(f"the least score must be above 0 and at most 1, not {min_score}")
     wordings = [_template_words(template) for template in templates]
     if not wordings or not all(wordings):
         raise ValueError("templates are needed, and each must have a word")
@@ -85,9 +91,12 @@ def _template_grams(
         length, width = len(words), min(gram_words, len(words))
         strict = template.exact or length < MIN_INEXACT_WORDS
         # A drift well below the length keeps two notices that follow each other apart.
-        tolerance = (0, 1.0) if strict else (min(MAX_DRIFT, length // 3), float(min_score))
-        facts = (number, template.label, template.exact, length, width, *tolerance)
-        rows += [(facts, at, " ".join(words[at : at + width])) for at in range(length - width + 1)]
+        drift, least = (0, 1.0) if strict else (min(MAX_DRIFT, length // 3), float(min_score))
+        grams = [" ".join(words[at : at + width]) for at in range(length - width + 1)]
+        # A longer span would score too low, and each place in it votes once for every equal gram.
+        max_votes = math.ceil(length / least) * max(Counter(grams).values())
+        facts = (number, template.label, template.exact, length, width, drift, least, max_votes)
+        rows += [(facts, at, gram) for at, gram in enumerate(grams)]
     return from_collection(spark, rows, _TEMPLATE_GRAMS)
 
 
@@ -112,11 +121,12 @@ def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _vote(hits: DataFrame) -> DataFrame:
-    """One row per diagonal. It has at most one hit for each place in its template."""
+    """One row per diagonal, with at most one hit for each template place. The first `opens` it."""
     same_words = F.col("gram") == F.col("template_gram")
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
-    votes = F.collect_set(F.when(same_words, F.struct("at", "template_at"))).alias("votes")
-    return hits.groupBy("doc_key", "template", diagonal).agg(votes)
+    in_order = F.sort_array(F.collect_set(F.when(same_words, F.struct("at", "template_at"))))
+    votes = F.transform(in_order, lambda hit, place: hit.withField("opens", place == 0))
+    return hits.groupBy("doc_key", "template", diagonal).agg(votes.alias("votes"))
 
 
 def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
@@ -130,27 +140,43 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
 
 
 def _verify(bands: DataFrame) -> DataFrame:
-    """The `span` of each band in which enough of the template's words stand in order."""
+    """Each `span` in which enough of a template's words stand in order.
+
+    A band may open with stray hits, as from a heading, or hold several notices. So a chain is tried
+    from every diagonal, and of the chains that run into each other the best one stays.
+    """
+    chains = F.transform("votes", lambda hit, place: F.when(hit["opens"], _span_from(hit, place)))
+    return (
+        bands.select("doc_key", "template", F.explode(chains).alias("span"))
+        .where("span.score >= template.min_score")
+        .groupBy("doc_key", "template.number", "span.end")
+        .agg(F.max_by("span", F.struct("span.score", "span.start")).alias("span"))
+    )
+
+
+def _span_from(first: Column, place: Column) -> Column:
+    """The span of the chain that starts with the hit at a place in a band's `votes`."""
     template = F.col("template")
 
     def chain_at(hit: Column, matched: Column) -> Column:
         return F.struct(hit.alias("last"), matched.alias("matched"))
 
     def extend(chain: Column, hit: Column) -> Column:
-        steps = (hit[place] - chain["last"][place] for place in ("at", "template_at"))
-        gain = F.least(template["width"], *steps)
-        return F.when(gain > 0, chain_at(hit, chain["matched"] + gain)).otherwise(chain)
-
-    first = F.get("votes", 0)
-    chain = F.aggregate("votes", chain_at(first, template["width"]), extend)
-    start, end = first["at"], F.col("chain.last.at") + template["width"]
-    score = F.col("chain.matched") / F.greatest(template["length"], end - start)
-    span = F.struct(
-        start.alias("start"),
-        end.alias("end"),
-        "template.label",
-        "template.exact",
-        score.alias("score"),
-    )
-    is_found = first.isNotNull() & (score >= template["min_score"])
-    return bands.select("*", once(chain.alias("chain"))).where(is_found).withColumn("span", span)
+        step, template_step = (hit[name] - chain["last"][name] for name in ("at", "template_at"))
+        gain = F.least(template["width"], step, template_step)
+        follows = (gain > 0) & (F.abs(step - template_step) <= template["drift"])
+        return F.when(follows, chain_at(hit, chain["matched"] + gain)).otherwise(chain)
+
+    def as_span(chain: Column) -> Column:
+        start, end = first["at"], chain["last"]["at"] + template["width"]
+        score = chain["matched"] / F.greatest(template["length"], end - start)
+        return F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            template["label"].alias("label"),
+            template["exact"].alias("exact"),
+            score.alias("score"),
+        )
+
+    within_reach = F.slice("votes", place + 1, template["max_votes"])
+    return F.aggregate(within_reach, chain_at(first, template["width"]), extend, as_span)

@@ -49,11 +49,32 @@ def test_neighbouring_diagonals_join_into_one_span(docs, monkeypatch, broadcast_
     ]
 
 
+def test_words_of_a_notice_that_stand_just_before_it_do_not_hide_it(docs):
+    headings = NOTICE[3:8], NOTICE[:5], NOTICE[:3] * 2_000
+    texts = [" ".join(heading + NOTICE[:30]) for heading in headings]
+    assert spans_of(docs(*texts), [Template("own", " ".join(NOTICE[:30]))]) == [
+        [("own", len(heading), len(heading) + 30, 1.0)] for heading in headings
+    ]
+
+
+def test_a_refrain_does_not_fuse_notices_that_follow_each_other(docs):
+    notice = " ".join(f"{prose(n, 3)} you may not" for n in range(5))
+    assert spans_of(docs(f"{notice} {notice}"), [Template("own", notice)]) == [
+        [("own", 0, 30, 1.0), ("own", 30, 60, 1.0)]
+    ]
+
+
 def test_one_word_tells_short_notices_apart(docs):
     (spans,) = spans_of(docs("under the GNU General Public License, version 3."))
     assert {label for label, *_ in spans} == {"gpl", "gpl-3.0"}
 
 
+@pytest.mark.parametrize("min_score", [0, 1.1])
+def test_the_least_score_must_be_a_share(docs, min_score):
+    with pytest.raises(ValueError, match="least score"):
+        scan_licenses(docs("text"), min_score=min_score)
+
+
 def test_a_template_needs_words(docs):
     with pytest.raises(ValueError, match="must have a word"):
         scan_licenses(docs("text"), [Template("none", "...")])
