@@ -8,7 +8,7 @@ ledger. Everything here is built from Spark SQL functions.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -211,7 +211,20 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated), covered))
 
     full, all_starts = F.lit(REPEAT_WINDOW), window_starts(words, REPEAT_WINDOW)
-    return let(F.transform(all_starts, lambda start: F.xxhash64(window(start))), count)
+    return let(_window_hashes(words), count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash for each window. Words are hashed once, and runs of them are doubled from there."""
+
+    def doubled(hashes: Column, run: int) -> Column:
+        later = F.slice(hashes, run + 1, F.size(hashes))
+        return F.transform(later, lambda its, at: F.shiftleft(hashes[at], 4 * run).bitwiseXOR(its))
+
+    hashes = F.transform(words, lambda word: F.crc32(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, run=2**power))
+    return hashes
 
 
 def _with_shared_key(starts: Column, key: Callable[[Column], Column]) -> Column:

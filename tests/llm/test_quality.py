@@ -1,5 +1,7 @@
 """The ledger of quality rules, its policies and its ablations."""
 
+from zlib import crc32
+
 import pytest
 
 from flowtally.llm import quality, queries
@@ -52,6 +54,13 @@ def test_exactly_thirty_percent_of_repeated_words_pass(docs):
     ]
 
 
+def test_windows_that_only_hash_alike_are_no_repeats(docs):
+    one, other, rest = "plumless", "buckeroo", prose(1, 7)
+    assert crc32(one.encode()) == crc32(other.encode())
+    ledger = quality.build_ledger(docs(f"{one} {rest} {other} {rest}", f"{one} {rest} " * 2))
+    assert_same_rows(ledger.select("doc_id", "n_repeat_words"), [(0, 0), (1, 16)])
+
+
 def test_ablations_and_policy_changes_come_from_the_stored_ledger(spark, docs, tmp_path):
     texts = prose(1, 30), prose(2, 5), prose(3, 6).upper(), prose(4, 7).upper(), prose(5, 8)
     quality.build_ledger(docs(*texts), str(tmp_path / "ledger"))
