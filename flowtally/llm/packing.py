@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.names import quoted
@@ -32,6 +32,7 @@ _RUNS = (
     "length BIGINT, first_rank BIGINT, n_slots BIGINT, first_sequence BIGINT, per_sequence BIGINT, "
     "first_offset BIGINT"
 )
+_CELL_RULES = "length BIGINT, n_cells BIGINT, by_serial BOOLEAN"
 _CELLS_PER_TASK = 8
 
 
@@ -103,10 +104,13 @@ def cut_pieces(
 def assign_slots(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add `sequence_id` and `offset` to rows that have `doc_id`, `piece` and `length`.
 
-    Sequences are numbered from 0 and filled without gaps. Repeated rows each get a slot.
+    Sequences are numbered from 0 and filled without gaps. Rows that agree in all three columns,
+    as with null or repeated ids, each get a slot, in any order.
     """
     kept = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    stored = materialize(pieces.select("length", F.struct(*map(quoted, kept)).alias("row")))
+    row, serial = F.struct(*map(quoted, kept)), F.monotonically_increasing_id()
+    # Once written down, the serial number orders tied rows alike in every attempt at a task.
+    stored = materialize(pieces.select("length", row.alias("row"), serial.alias("serial")))
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     runs = from_collection(pieces.sparkSession, plan_slots(histogram, capacity), _RUNS)
     return (
@@ -165,23 +169,35 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[SlotRun]:
 
 
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add `rank`, from 0. A frequent length is hashed into cells, which are numbered side by side.
-
-    There is one cell per length and a few more per task, so their counts may be collected.
-    """
+    """Add `rank`, from 0. A frequent length is hashed into cells, numbered side by side."""
     spark = pieces.sparkSession
     cell_rows = sum(histogram.values()) // (_CELLS_PER_TASK * shuffle_partitions(spark)) + 1
-    widths = [(length, -(-count // cell_rows)) for length, count in histogram.items()]
-    n_cells = from_collection(spark, widths, "length BIGINT, n_cells BIGINT")
-    cell = F.pmod(F.xxhash64("row.doc_id", "row.piece"), "n_cells")
-    celled = pieces.join(F.broadcast(n_cells), "length").withColumn("cell", cell)
+    widths = {length: -(-count // cell_rows) for length, count in histogram.items()}
+    celled, sizes = _deal_into_cells(pieces, widths, by_serial=set())
+    # Pieces that share an id hash alike, and may fill one cell beyond a task's share.
+    if crowded := {length for length, _, count in sizes if count > _CELLS_PER_TASK * cell_rows}:
+        celled, sizes = _deal_into_cells(pieces, widths, by_serial=crowded)
 
     starts, seen = [], Counter()
-    for length, number, count in sorted(celled.groupBy("length", "cell").count().collect()):
+    for length, number, count in sizes:
         starts.append((length, number, seen[length]))
         seen[length] += count
     before = from_collection(spark, starts, "length BIGINT, cell BIGINT, n_before BIGINT")
-    within = Window.partitionBy("length", "cell").orderBy("row.doc_id", "row.piece")
+    within = Window.partitionBy("length", "cell").orderBy("row.doc_id", "row.piece", "serial")
     return celled.join(F.broadcast(before), ["length", "cell"]).select(
         "length", "row", (F.col("n_before") + F.row_number().over(within) - 1).alias("rank")
     )
+
+
+def _deal_into_cells(
+    pieces: DataFrame, widths: Mapping[int, int], by_serial: set[int]
+) -> tuple[DataFrame, list[Row]]:
+    """The pieces with their `cell`, and the length, number and size of every cell, in order.
+
+    There is one cell per length and a few more per task, so their sizes may be collected.
+    """
+    rules = [(length, width, length in by_serial) for length, width in widths.items()]
+    rules = from_collection(pieces.sparkSession, rules, _CELL_RULES)
+    key = F.expr("if(by_serial, xxhash64(serial), xxhash64(row.doc_id, row.piece))")
+    celled = pieces.join(F.broadcast(rules), "length").withColumn("cell", F.pmod(key, "n_cells"))
+    return celled, sorted(celled.groupBy("length", "cell").count().collect())

@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowtally.llm import packing, queries
 from flowtally.llm.encoding_cache import tokenizer_path
+from flowtally.session import settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose
 
@@ -81,6 +83,28 @@ def test_a_hot_length_is_placed_alike_however_it_is_partitioned(spark):
     assert gapless_fills(slots) == best_fit_decreasing([row.length for row in pieces.collect()], 20)
 
 
+@pytest.mark.parametrize("shared_id", ["NULL", "5"])
+def test_pieces_that_share_an_id_are_spread_over_the_tasks(spark, shared_id):
+    pieces = spark.range(4000).selectExpr(
+        f"bigint({shared_id}) AS doc_id", "0 AS piece", "7 AS length", "id"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = packing.assign_slots(pieces, 20).withColumn("task", F.spark_partition_id())
+        rows = placed.collect()
+    assert max(Counter(row.task for row in rows).values()) < 2000
+    assert sorted(row.id for row in rows) == list(range(4000))
+    assert gapless_fills((row.sequence_id, row.offset, row.length) for row in rows) == [14] * 2000
+
+
+def test_tied_pieces_take_their_slots_in_the_order_of_storing_and_not_of_reading(spark):
+    # Later partitions make larger files, which Spark reads first.
+    pieces = spark.range(0, 600, numPartitions=12).selectExpr(
+        "id % 100 AS doc_id", "0 AS piece", "7 AS length", "repeat('x', id) AS ids", "id"
+    )
+    placed = packing.assign_slots(pieces, 20).orderBy("doc_id", "sequence_id", "offset")
+    assert [row.id for row in placed.collect()] == sorted(range(600), key=lambda n: n % 100)
+
+
 def test_sequences_hold_the_ids_of_their_documents(docs, ids_of):
     texts = [prose(seed, seed) for seed in range(12)]
     placed = packing.pack_documents(docs(*texts), tokenizer_path(queries.PACKING_TOKENIZER), 64)
