@@ -65,10 +65,12 @@ def tie_breaker(docs: DataFrame) -> Column:
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `docs` for each `doc_key` in `keys`."""
+    # Stored keys have nullable fields. If the join had to cast to that, it would shuffle again.
+    key = doc_key().cast(keys.schema["doc_key"].dataType).alias("doc_key")
     repeats = Window.partitionBy("doc_key").orderBy(tie_breaker(docs))
     # Spark applies the rank filter before the shuffle too, so a much repeated row is no hot key.
     return (
-        docs.select(doc_key(), boxed(docs))
+        docs.select(key, boxed(docs))
         .withColumn("place", F.row_number().over(repeats))
         .where("place = 1")
         .join(keys.select("doc_key"), "doc_key", "left_semi")

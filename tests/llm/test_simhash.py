@@ -11,6 +11,7 @@ from flowtally.llm import queries
 from flowtally.llm.components import EDGES, connected_components
 from flowtally.llm.popcount_join import N_AXES, embed, grid_layouts, near_links
 from flowtally.llm.simhash import drop_near_duplicates
+from flowtally.session import settings
 from tests.comparing import assert_same_rows
 
 
@@ -98,3 +99,10 @@ def test_components_of_chains_and_hubs(table, task_edges):
     links += zip(nodes[340::2], nodes[341::2])
     components = connected_components(table(EDGES, links), task_edges)
     assert_same_rows(components, stars_of(links).items())
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, docs, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(docs("a b c", "a b c", "d e f")).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in step and "doc#" in step for step in steps) == 1
