@@ -6,10 +6,10 @@ Everything goes into new, randomly named folders below the shared folder that
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,18 @@ logger = logging.getLogger(__name__)
 # Once a table is written, nothing needs the shuffles that led to it.
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_innermost_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+class _Scopes(threading.local):
+    """A thread's open scopes. Code that is pickled for a task takes none of them along."""
+
+    def __init__(self):
+        self.open: list[ExitStack] = []
+
+    def __reduce__(self) -> tuple:
+        return threading.local, ()
+
+
+_scopes = _Scopes()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -67,8 +78,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table lasts as long as the `scratch_scope` around the call, or else as the application.
     """
     folder = TemporaryFolder(rows.sparkSession, "table")
-    if (scope := _innermost_scope.get()) is not None:
-        scope.enter_context(folder)
+    if _scopes.open:
+        _scopes.open[-1].enter_context(folder)
     return _store(rows, folder)
 
 
@@ -79,7 +90,8 @@ def scratch_scope() -> Iterator[None]:
     DataFrames that operators returned in the block may read those tables, so save them before.
     """
     with ExitStack() as scope:
-        scope.callback(_innermost_scope.reset, _innermost_scope.set(scope))
+        _scopes.open.append(scope)
+        scope.callback(_scopes.open.pop)
         yield
 
 
