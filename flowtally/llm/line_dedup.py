@@ -31,7 +31,7 @@ class TemplateTree:
     # The share of a line's tokens that must stay fixed for the others to be generalised.
     min_fixed_percent: int = 70
     # Documents in which a template must occur. Rows equal in id and text are one document.
-    min_documents: int = 3
+    min_documents: int = 2
 
     def __post_init__(self):
         if self.depth < 1 or not 0 < self.min_fixed_percent <= 100 or self.min_documents < 2:

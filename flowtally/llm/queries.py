@@ -177,7 +177,7 @@ def sentence_piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template three documents have; the first keeps them."""
+    """Each document without the lines whose template another one has too; the first keeps them."""
     cleaned = drop_recurring_lines(read_documents(spark, data_dir))
     n_dropped = F.size("dropped_lines").cast("bigint").alias("n_dropped")
     return cleaned.select("doc_id", "n_lines", n_dropped, "text")

@@ -66,10 +66,25 @@ def test_a_line_must_recur_across_documents(docs):
     corpus = docs("menu\nmenu\nmenu\nhome", "menu\nhome", " home\r")
     assert_same_rows(
         drop_recurring_lines(corpus, keep_first=False).select("doc_id", "text"),
+        [(0, ""), (1, ""), (2, "")],
+    )
+    lenient = TemplateTree(min_documents=3)
+    assert_same_rows(
+        drop_recurring_lines(corpus, lenient, keep_first=False).select("doc_id", "text"),
         [(0, "menu\nmenu\nmenu"), (1, "menu"), (2, "")],
     )
 
 
+def test_report_drops_what_exactly_two_documents_share(spark, docs, tmp_path):
+    long, footer = prose(1, 60), "Last edited by {} on 1 May, all times local"
+    texts = [f"{long}\n{footer.format('Ash')}", f"own\n{long}", footer.format("Bo"), "echo\necho"]
+    docs(*texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(
+        queries.without_boilerplate(spark, str(tmp_path)),
+        [(0, 2, 0, texts[0]), (1, 2, 1, "own"), (2, 1, 1, ""), (3, 2, 0, texts[3])],
+    )
+
+
 def test_a_tree_needs_a_depth():
     with pytest.raises(ValueError, match="not a usable tree"):
         TemplateTree(depth=0)
