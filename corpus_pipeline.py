@@ -8,10 +8,13 @@ rows in the second; an empty table stays empty.
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowtally.llm.encoding_cache import tokenizer_path
 from flowtally.llm.exact_dedup import drop_copies
+from flowtally.llm.packing import pack_documents
 from flowtally.llm.quality import keep_passing
-from flowtally.llm.queries import packing_manifest, read_documents
+from flowtally.llm.queries import PACKING_TOKENIZER, read_documents
 from flowtally.llm.secret_scan import redact_secrets
 from flowtally.llm.simhash import drop_near_duplicates
 from flowtally.sources.scratch import materialize, materialized, scratch_scope
@@ -38,8 +41,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_manifest(docs)
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    A piece keeps its token `ids`, as little-endian 32-bit numbers, and their checksum `ids_crc32`.
+    `flowtally.llm.packing.assemble_sequences` turns the pieces into one row per sequence.
+    """
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).select(
+        *("doc_id", "piece", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("sequence_id", "offset", "ids"),
+    )
 
 
 STAGES = [
