@@ -2,18 +2,21 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.clustering.kmeans import usable_points
-from flowtally.clustering.nearest import NO_CLUSTER
+from flowtally.clustering.nearest import NO_CLUSTER, PLANE
 from flowtally.functions.text import PADDING
 from flowtally.operators.side_input import SideRows
 from flowtally.operators.user_functions import flat_map, map_records, reduce_by_key
 from flowtally.plans import sql
+from flowtally.sources.scratch import materialize
 from flowtally.sources.tables import centre_set, read_table, use_all_cores, word_list
 
 
@@ -125,34 +128,53 @@ UDF_RICH_MAP_SQL = f"""
 """
 
 
-class NearestRealPoint:
-    """Goes through the side input `points` for every position: how many, and the nearest one."""
-
-    def setup(self, side_inputs: Mapping[str, SideRows]) -> None:
-        self._points = side_inputs["points"]
-
-    def __call__(self, x: float, y: float) -> tuple[int, int | None, float | None]:
-        n_seen, best = 0, []
-        for batch in self._points.batches():
-            ids, xs, ys = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            with np.errstate(over="ignore", invalid="ignore"):
-                distances = np.sqrt(np.square(xs - x) + np.square(ys - y))
-            n_seen += len(batch)
+def nearest_real_points(points: pa.RecordBatch, centres: pa.RecordBatch) -> pa.RecordBatch:
+    """For each centre's `place`: how many of these points it has seen, and the nearest one."""
+    xs, ys = (points[axis].to_numpy(zero_copy_only=False) for axis in PLANE)
+    point_ids, nearest = [], []
+    with np.errstate(over="ignore", invalid="ignore"):
+        for x, y in zip(*(centres[axis].to_numpy(zero_copy_only=False) for axis in PLANE)):
+            distances = np.sqrt(np.square(xs - x) + np.square(ys - y))
+            point_id = distance = None
             if (least := np.fmin.reduce(distances, initial=math.inf)) < math.inf:
-                best = [min([*best, (float(least), int(ids[distances == least].min()))])]
-        distance, point_id = best[0] if best else (None, None)
-        return n_seen, point_id, distance
+                tied = points["point_id"].filter(distances == least)
+                point_id, distance = pc.min(tied).as_py(), float(least)
+            point_ids.append(point_id)
+            nearest.append(distance)
+    return pa.record_batch(
+        {
+            "place": centres["place"],
+            "n_seen": np.full(len(centres), len(points), np.int64),
+            "point_id": pa.array(point_ids, pa.int64()),
+            "distance": pa.array(nearest, pa.float64()),
+        }
+    )
 
 
 def udf_large_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row to one, with a side input of any size: the point nearest to each start centre."""
-    return map_records(
-        use_all_cores(centre_set(spark, data_dir, "main")),
-        NearestRealPoint(),
-        "n_seen BIGINT, point_id BIGINT, distance DOUBLE",
-        inputs=["x", "y"],
-        keep=["id", "x", "y"],
-        side_inputs={"points": read_table(spark, data_dir, "points").select("point_id", "x", "y")},
+    """Batch by batch, with a side input of any size: the point nearest to each start centre.
+
+    Each task searches its own points for all centres, and Spark reduces what the tasks found. Every
+    centre row gets a result, repeated ones too. The smallest id wins a tie, and a null id loses it.
+    """
+    given = centre_set(spark, data_dir, "main")
+    # Once written down, a row's number is the same for the search and for the join.
+    centres = materialize(given.withColumn("place", F.monotonically_increasing_id()))
+    side = SideRows(centres)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (nearest_real_points(batch, block) for batch in batches for block in side.batches())
+
+    points = use_all_cores(read_table(spark, data_dir, "points").select("point_id", "x", "y"))
+    candidate = F.struct("distance", F.isnull("point_id").alias("has_no_id"), "point_id")
+    best = F.min(F.when(F.isnotnull("distance"), candidate)).alias("best")
+    found = (
+        points.mapInArrow(search, "place BIGINT, n_seen BIGINT, point_id BIGINT, distance DOUBLE")
+        .groupBy("place")
+        .agg(F.sum("n_seen").alias("n_seen"), best)
+    )
+    return centres.join(found, "place", "left").selectExpr(
+        "id", "x", "y", "coalesce(n_seen, 0) AS n_seen", "best.point_id", "best.distance"
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from flowtally.clustering.kmeans import fit
-from flowtally.plans import clusters, kmeans, streams, words
+from flowtally.plans import clusters, kmeans, streams, user_functions, words
 from flowtally.sources.delimited import CENTRE, read_delimited
 from flowtally.sources.tables import SCHEMAS, read_table
 from tests.awkward import at, write_rows
@@ -165,3 +165,25 @@ def test_centres_are_saved_where_asked_or_where_the_log_says(spark, awkward_dir,
     assert_same_rows(read_delimited(spark, f"{tmp_path}/centres", CENTRE), fitted)
     kmeans.kmeans_centroids(spark, awkward_dir)
     assert_same_rows(read_delimited(spark, caplog.records[-1].args[-1], CENTRE), fitted)
+
+
+def test_tasks_divide_the_points_in_the_search_for_the_nearest(run):
+    points = spots((None, 0), (1e200, 0), (3, 4), (-3, 4), (4, 3), (0, -5), (20, 1), (50, 50))
+    centres = [(1, 0, 0), (1, 0, 0), (1, 20, 0), (2, math.nan, 0)]
+    main = [("main", *centre) for centre in centres]
+    found = run(user_functions.udf_large_side_input, points=points, centroids=main)
+    nearest = [(3, 5), (3, 5), (7, 1), (None, None)]
+    assert_same_rows(found, [(*centre, 8, *best) for centre, best in zip(centres, nearest)])
+    # Spark can split only what the plan scans, and a side input is no part of the plan.
+    assert any(file.endswith("points.parquet") for file in found.inputFiles())
+
+
+def test_a_point_without_an_id_loses_a_tie_for_the_nearest(run):
+    points = [(None, 1, at(0), 5, 0, None), *spots((3, 4))]
+    found = run(user_functions.udf_large_side_input, points=points, centroids=[("main", 1, 0, 0)])
+    assert_same_rows(found, [(1, 0, 0, 2, 1, 5)])
+
+
+def test_a_centre_keeps_its_row_without_any_points(run):
+    found = run(user_functions.udf_large_side_input, points=[], centroids=[("main", 1, 0, 0)])
+    assert_same_rows(found, [(1, 0, 0, 0, None, None)])
