@@ -129,7 +129,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: how many each pattern finds, and where all of them lie."""
+    """The secrets in each document: how many each pattern finds, and where all of them lie.
+
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -138,7 +141,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -43,16 +43,20 @@ Span = tuple[str, int, int]
 _SPANS = "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
 
-def find_secrets(docs: DataFrame, tagger: Crf | None = None) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: Crf | None = None, *, whole_matches: bool = False
+) -> DataFrame:
     """For every row: `doc_id` and its `spans`, ordered by start and then as in `KINDS`.
 
     A span has a `kind`, and a `start` and an exclusive `end` in code points. Spans of different
     kinds may overlap, but a tagged span that lies within a pattern's is left out. A null or empty
     text has none. Rows are scanned one by one, so null and repeated ids make no difference.
+
+    The span of an assignment is its value; with `whole_matches`, it starts at the keyword.
     """
     tagger = tagger or default_tagger()
     texts = docs.select(doc_id(), whole_text())
-    return map_slices(texts, lambda part: [secret_spans(part, tagger)], _SPANS)
+    return map_slices(texts, lambda part: [secret_spans(part, tagger, whole_matches)], _SPANS)
 
 
 def redact_secrets(
@@ -122,14 +126,15 @@ def fit_tagger(examples: Iterable[Example]) -> Crf:
     return fit_crf(list(tokens.features()), tokens.offsets, tags, N_FEATURES)
 
 
-def secret_spans(texts: pa.Array, tagger: Crf) -> list[list[Span]]:
+def secret_spans(texts: pa.Array, tagger: Crf, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of each text, as `find_secrets` returns them."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         # Arrow's automaton names the few texts that are worth a search for positions.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (match.span(1) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= shortest]
+            for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                if len(match[1]) >= shortest:
+                    found[row].append((kind, *match.span(0 if whole_matches else 1)))
     for row, start, end in tagged_spans(texts, tagger):
         found[row].append((TAGGED, start, end))
     return [_in_order(spans) if spans else spans for spans in found]

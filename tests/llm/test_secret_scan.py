@@ -20,11 +20,11 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 def pattern_spans(text):
     kinds = {
-        "assign": ((m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)), 8),
-        "access": ((m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)), 16),
-        "hex": ((m.span() for m in re.finditer("[0-9a-f]+", text)), 32),
+        "assign": (m for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8),
+        "access": (m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
+        "hex": (m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32),
     }
-    spans = [(k, a, b) for k, (found, least) in kinds.items() for a, b in found if b - a >= least]
+    spans = [(kind, *match.span()) for kind, matches in kinds.items() for match in matches]
     return [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda s: s[1])]
 
 
@@ -51,6 +51,18 @@ def test_report_matches_the_patterns(spark, corpus):
     assert_same_rows(found, expected)
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    texts = [f'🙂 Token = "{"0f" * 16}"', f"password=1234567 api_key:AKIA{'B' * 12}"]
+    pq.write_table(pa.table({"doc_id": [1, 2], "text": texts}), tmp_path / "documents.parquet")
+    assert_same_rows(
+        queries.secret_report(spark, str(tmp_path)).drop("spans"),
+        [
+            (1, 1, 0, 1, hex_digest("assign:2:43,hex:11:43")),
+            (2, 1, 1, 0, hex_digest("assign:17:41,access:25:41")),
+        ],
+    )
+
+
 def test_patterns_at_their_limits():
     def by_patterns(text):
         return [found for found in secrets_in(text) if found[0] != "tagged"]
