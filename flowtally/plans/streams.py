@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import COMMA, has_words
-from flowtally.functions.utc import from_micros
+from flowtally.functions.utc import MINUTE, from_micros
 from flowtally.plans import sql
 from flowtally.sources.scratch import scratch_path
 from flowtally.sources.tables import SCHEMAS, centre_set, read_table, table_path, word_list
@@ -207,8 +207,11 @@ LANDED_LINES_SQL = f"""
 def stream_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five seconds, the trimmed word counts of the last thirty."""
     length = timedelta(seconds=30)
-    with _replay(spark, data_dir, state_weight=length / windows.WINDOW) as replay:
-        counts = windows.sliding_word_count(replay.feed().timed(), length, trim=True)
+    # A replay closes windows slice by slice anyway, so those of a minute can share their state.
+    # A line then lies in two bundles at most.
+    with _replay(spark, data_dir, state_weight=2) as replay:
+        lines, bundle = replay.feed().timed(), MINUTE // windows.WINDOW
+        counts = windows.sliding_word_count(lines, length, trim=True, bundle=bundle)
         return replay.run(start_table(counts, _output(spark)))
 
 

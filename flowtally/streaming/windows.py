@@ -51,15 +51,53 @@ def windowed_word_count(
 
 
 def sliding_word_count(
-    lines: DataFrame, length: timedelta, slide: timedelta = WINDOW, *, trim: bool = False
+    lines: DataFrame,
+    length: timedelta,
+    slide: timedelta = WINDOW,
+    *,
+    trim: bool = False,
+    bundle: int = 1,
 ) -> DataFrame:
     """Word counts in windows of `length`, one of which starts every `slide`.
 
-    Words are counted per slide first, so that counts are copied into the overlapping windows and
-    single occurrences are not.
+    By default, words are counted per slide first, so that counts are copied into the overlapping
+    windows and single occurrences are not.
+
+    A stream's time goes mostly into its rows of state. With a `bundle` above 1, so many consecutive
+    windows share one row per word, and are emitted together when the last of them closes. That
+    gives the same counts for far less work, but up to `bundle - 1` slides later.
     """
     if length % slide:
         raise ValueError("a sliding window must be a whole number of slides long")
-    panes = tokenize(lines, COMMA, trim=trim).groupBy(tumbling(slide), "word").count()
+    if bundle < 1:
+        raise ValueError("a bundle must have at least one window")
+    words = tokenize(lines, COMMA, trim=trim)
+    if bundle > 1:
+        return _bundled_count(words, length, slide, bundle)
+    panes = words.groupBy(tumbling(slide), "word").count()
     window = F.window("window", interval(length), interval(slide))
     return with_bounds(panes.groupBy(window, "word").agg(F.sum("count").alias("count")))
+
+
+def _bundled_count(words: DataFrame, length: timedelta, slide: timedelta, bundle: int) -> DataFrame:
+    """Group by the stretch of time that a bundle covers, with a counter for each of its windows."""
+    period = bundle * slide
+    stretch = F.window(ARRIVAL, interval(period - slide + length), interval(period))
+    width, step = (span // timedelta(microseconds=1) for span in (length, slide))
+    origin, offset = F.unix_micros("window.start"), F.col("offset")
+    counters = (F.count_if(offset.between(n * step, n * step + width - 1)) for n in range(bundle))
+    start = origin + F.col("place").cast("bigint") * step
+    return (
+        words.select(ARRIVAL, "word", stretch)
+        .withColumn("offset", F.unix_micros(ARRIVAL) - origin)
+        .groupBy("window", "word")
+        .agg(F.array(*counters).alias("counts"))
+        .select("window", "word", F.posexplode("counts").alias("place", "count"))
+        .where(F.col("count") > 0)
+        .select(
+            F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + width).alias("window_end"),
+            "word",
+            "count",
+        )
+    )

@@ -351,6 +351,42 @@ def test_a_large_capture_is_replayed_in_slices_with_little_state(
     assert max(held) < stream.read().count() / 4
 
 
+def test_replayed_sliding_windows_share_their_state(spark, tmp_path, monkeypatch):
+    started = []
+
+    def start(*arguments):
+        started.append(start_table(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(streams, "start_table", start)
+    rows = [(second, 1, 9999, at(second), None, "a") for second in range(0, 120, 5)]
+    write_rows(tmp_path / "feed_lines.parquet", SCHEMAS["feed_lines"], rows)
+    counts = streams.stream_sliding_word_count(spark, str(tmp_path))
+    assert_matches_sql(counts, streams.SLIDING_WORD_COUNT_SQL, str(tmp_path))
+    states = [state for batch in started[0].query.recentProgress for state in batch.stateOperators]
+    # The 29 windows start in three different minutes.
+    assert sum(state.numRowsUpdated for state in states) == 3
+
+
+def test_a_bundle_of_windows_is_emitted_once_when_its_last_closes(producer, output):
+    def run():
+        lines, length = producer.folder.feed().timed(), timedelta(seconds=10)
+        return run_once(start_table(windows.sliding_word_count(lines, length, bundle=2), output))
+
+    producer.send((0, "a,a"), (5, "a"), mark=at(14))
+    first = [(at(-5), at(5), "a", 2)]
+    assert_same_rows(run(), first)
+    producer.send((14.999999, "a"), (15, "a"), mark=at(15))
+    assert_same_rows(run(), [*first, (at(0), at(10), "a", 3), (at(5), at(15), "a", 2)])
+
+
+@pytest.mark.parametrize("seconds, bundle", [(5, 3), (30, 2), (30, 7)])
+def test_sliding_counts_do_not_depend_on_the_bundle(spark, awkward_dir, seconds, bundle):
+    lines, length = read_table(spark, awkward_dir, "feed_lines"), timedelta(seconds=seconds)
+    bundled = windows.sliding_word_count(lines, length, bundle=bundle)
+    assert_same_rows(bundled, windows.sliding_word_count(lines, length))
+
+
 def test_a_watch_list_too_long_to_broadcast_gives_equal_counts(spark, awkward_dir, replay, output):
     watched = word_list(spark, awkward_dir, "watch")
     counts = reports.watchlist_counts(replay.feed().timed(), watched, broadcast_bytes=0)
