@@ -16,6 +16,7 @@ from flowtally.streaming.feeds import ARRIVAL
 from flowtally.words.counting import tokenize
 
 WINDOW = timedelta(seconds=5)
+WINDOW_TIME = "window_time"
 
 
 def tumbling(size: timedelta = WINDOW, time: str = ARRIVAL) -> Column:
@@ -28,6 +29,15 @@ def window_end(time: Column | str, size: timedelta = WINDOW) -> Column:
     return period_start(time, size) + size
 
 
+def with_window_time(rows: DataFrame, size: timedelta = WINDOW, time: str = ARRIVAL) -> DataFrame:
+    """The rows that have a time, each with `window_time`: the last instant of its tumbling window.
+
+    As a grouping key it takes a quarter of the bytes of `window`, and closes at the same watermark.
+    """
+    windowed = rows.withColumn(WINDOW_TIME, tumbling(size, time))
+    return windowed.withColumn(WINDOW_TIME, F.window_time(WINDOW_TIME))
+
+
 def with_bounds(grouped: DataFrame) -> DataFrame:
     """Replace the column `window` by `window_start` and `window_end`."""
     bounds = ["window.start AS window_start", "window.end AS window_end"]
@@ -47,7 +57,11 @@ def windowed_word_count(
 ) -> DataFrame:
     """The `count` of each comma-separated `word` per window."""
     words = tokenize(lines, COMMA, trim=trim)
-    return with_bounds(words.groupBy(tumbling(size, time), "word").count())
+    if lines.isStreaming:
+        # The saved state of running counts is keyed by `window`, and resumes under no other key.
+        return with_bounds(words.groupBy(tumbling(size, time), "word").count())
+    counts = with_window_time(words, size, time).groupBy(WINDOW_TIME, "word").count()
+    return with_bounds(counts.select(tumbling(size, WINDOW_TIME), "word", "count"))
 
 
 def sliding_word_count(

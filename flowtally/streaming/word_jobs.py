@@ -24,7 +24,7 @@ from flowtally.streaming.sinks import (
     start_tables,
     start_upserts,
 )
-from flowtally.streaming.windows import WINDOW, windowed_sum, windowed_word_count
+from flowtally.streaming.windows import WINDOW, WINDOW_TIME, windowed_sum, windowed_word_count
 from flowtally.words.counting import tokenize
 
 
@@ -86,7 +86,9 @@ def start_distinct_line_count(feed: Feed, output: str) -> Running:
     The only state is the lines of open windows. A window's lines leave it in the same micro-batch,
     so their words are counted there and then.
     """
-    return start_batches(distinct_lines(feed.timed()), output, windowed_word_count)
+    # Counting needs only a line's window. Unused, its arrival is neither shuffled nor stored.
+    lines = distinct_lines(feed.timed()).select(WINDOW_TIME, "line_text")
+    return start_batches(lines, output, lambda batch: windowed_word_count(batch, time=WINDOW_TIME))
 
 
 def start_top_words(feed: Feed, output: str, k: int = 3) -> Running:

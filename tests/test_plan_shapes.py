@@ -13,6 +13,7 @@ from flowtally.clustering.unrolled import MAX_COORDINATES
 from flowtally.operators.skew import ShardedRows
 from flowtally.plans import clusters, files, kmeans, streams, words
 from flowtally.sources.tables import read_table
+from flowtally.streaming.windows import windowed_word_count
 
 
 def plan(rows, mode="simple"):
@@ -47,6 +48,11 @@ def test_scans_read_only_the_columns_they_need(spark, awkward_dir):
     assert "struct<x:double,y:double>" in plan(kmeans.kmeans_step(spark, awkward_dir))
 
 
+def test_a_batch_of_counts_is_shuffled_with_one_instant_for_its_window(spark, awkward_dir):
+    text = plan(windowed_word_count(read_table(spark, awkward_dir, "feed_lines")))
+    assert text.count("Exchange") == text.count("hashpartitioning(window_time#") == 1
+
+
 def test_stop_words_are_looked_up_after_counting(spark, awkward_dir):
     text = plan(words.top_words(spark, awkward_dir))
     assert text.index("Join") < text.index("HashAggregate")

@@ -258,6 +258,38 @@ def test_repeats_are_recognised_across_restarts(spark, tmp_path, output):
     assert_same_rows(run(), [(at(0), at(5), "a", 2)])
 
 
+def test_repeats_share_a_window_an_id_and_a_text(spark, tmp_path, output):
+    producer = Producer(spark, tmp_path / "input", f"{LINES}, line_id BIGINT")
+    stream = word_jobs.start_distinct_line_count(producer.folder.feed(), output)
+    first = [(at(0), at(5), "a", 3), (at(0), at(5), "b", 1), (at(0), at(5), "c", 1)]
+    with stopping(stream):
+        producer.send((0, "a,A", 1), (1, None, 2), (1, ",", 3), (2, "c", None), mark=at(4.999999))
+        assert current(stream).isEmpty()
+        producer.send((4.999999, "a,A", 1), (3, "a,b", 1), (3, "c", None), (4, "", 4), mark=at(5))
+        assert_same_rows(current(stream), first)
+        producer.send((5, "a,A", 1), (0, "a,A", 1), (4, "late", 5), mark=END_OF_INPUT)
+        assert_same_rows(current(stream), [*first, (at(5), at(10), "a", 2)])
+
+
+def test_repeats_are_found_without_shuffling_bounds_or_arrivals(replay, output, capsys):
+    stream = word_jobs.start_distinct_line_count(replay.feed(), output)
+    replay.run(stream)
+    stream.query.explain()
+    text = capsys.readouterr().out
+    assert text.count("Exchange") == text.count("hashpartitioning(window_time#") == 1
+    assert "min(" not in text
+
+
+@pytest.mark.parametrize("size", [timedelta(microseconds=1), windows.WINDOW, timedelta(days=1)])
+def test_a_batch_is_counted_in_sparks_own_windows(table, size):
+    before_1970 = at(-at(1.5).timestamp())
+    instants = None, before_1970, at(-0.000001), at(0), at(0), at(4.999999), at(5)
+    lines = table(LINES, [(instant, "a") for instant in instants])
+    expected = lines.groupBy(windows.tumbling(size), F.col("line_text").alias("word")).count()
+    counts = windows.windowed_word_count(lines, size=size)
+    assert sorted(counts.collect()) == sorted(windows.with_bounds(expected).collect())
+
+
 def test_a_row_that_the_first_watermark_would_drop_fails_the_stream(producer, output):
     producer.send((-at(60).timestamp(), "a"), mark=END_OF_INPUT)
     with pytest.raises(StreamingQueryException, match="before 1970"):
