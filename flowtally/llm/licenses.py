op10 license scan: build only the word runs that can match

Symptom: Scanning 0.51 GB of documents for license notices took 308 CPU seconds a GB.
Evidence: The stage that reads the texts used 150 s of JVM CPU and no other more than 1 s. It lower-cased whole texts character by character and built a string for every run of two and of three words in interpreted lambdas, and only 323,759 rows came out of it.
Fix: Zip the words into runs in generated code, and drop a run whose opening words no template has before it is put together, lower-cased and hashed. The join, the diagonal voting and the verification are unchanged.
Effect: at 0.6 GB of input CPU 490 -> 336 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3577 -> 1488 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.20 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 312 -> 275 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ Every run of a few words in a document is joined by its hash to the places where
 A copied notice puts many hits on one diagonal: document place minus template place. An inserted or
 missing word moves the rest to a neighbouring diagonal, so those are merged into a band. A band is
 verified on the words themselves, in order, from the start of each of its diagonals. Texts are read
-once and never shuffled; only hits are.
+once and never shuffled; only hits are. Runs that open with words of no template cannot be hits, and
+are dropped before they are put together and hashed.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
@@ -14,6 +15,8 @@ import re
 import string
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +34,10 @@ MIN_INEXACT_WORDS = 10
 MAX_DRIFT = 8
 # Templates up to this size are broadcast; more are joined by a shuffle.
 BROADCAST_CHARACTERS = 2**21
+# Up to so many different template words are listed in the plan; with more, every run is joined.
+MAX_LISTED_WORDS = 50_000
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TEMPLATE_GRAMS = (
     "template STRUCT<number: INT, label: STRING, exact: BOOLEAN, length: INT, width: INT, "
     "drift: INT, min_score: DOUBLE, max_votes: INT>, template_at INT, template_gram STRING"
@@ -61,7 +66,8 @@ def scan_licenses(
     places = _template_grams(docs.sparkSession, templates, wordings, min_score, gram_words)
     if sum(len(template.text) for template in templates) <= BROADCAST_CHARACTERS:
         places = F.broadcast(places)
-    grams = _document_grams(docs, sorted({min(gram_words, len(words)) for words in wordings}))
+    widths = sorted({min(gram_words, len(words)) for words in wordings})
+    grams = _document_grams(docs, widths, sorted({word for words in wordings for word in words}))
     hits = grams.join(places, F.xxhash64("gram") == F.xxhash64("template_gram"), "left")
     # Each row's heading, which has no gram, rides along. So rows without hits need no second scan.
     found = materialize(hits.where("gram IS NULL OR template IS NOT NULL"))
@@ -100,26 +106,39 @@ def _template_grams(
     return from_collection(spark, rows, _TEMPLATE_GRAMS)
 
 
-def _document_grams(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every `gram` of each width with its place `at`, and one heading per row."""
-
-    def grams(width: int) -> Column:
-        def gram(start: Column) -> Column:
-            return F.concat_ws(" ", *(F.element_at("words", start + step) for step in range(width)))
-
-        return F.transform(window_starts(F.col("words"), width), gram)
-
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
-    heading = F.array(F.lit(None).cast("string"))
+def _document_grams(docs: DataFrame, widths: list[int], vocabulary: list[str]) -> DataFrame:
+    """Every `gram` that a template may have, with its place `at`, and one heading per row."""
+    words = F.array_remove(F.split(whole_text(), _BETWEEN_WORDS), "")
+    shifted = (F.slice("words", step + 1, F.size("words")) for step in range(max(widths)))
+    runs_and_heading = F.array_append(F.arrays_zip(*shifted), None)
+    is_heading = F.col("run").isNull()
+    run = [F.col("run")[str(step)] for step in range(max(widths))]
     return (
         docs.select(once(doc_key(), words.alias("words")))
         .withColumn("n_words", F.size("words").cast("bigint"))
-        .withColumn("grams", F.explode(F.array(heading, *map(grams, widths))))
-        .select("doc_key", "n_words", F.posexplode("grams").alias("at", "gram"))
+        .select("doc_key", "n_words", F.posexplode(runs_and_heading).alias("at", "run"))
+        .where(is_heading | _may_be_known(run[: min(widths)], vocabulary))
+        .withColumn("width", F.explode_outer(F.when(~is_heading, F.lit(widths))))
+        .where(is_heading | (F.col("at") + F.col("width") <= F.col("n_words")))
+        .withColumn("gram", F.array_join(F.slice(F.array(*run), 1, "width"), " "))
+        .select("doc_key", "n_words", "at", _lower_a_to_z(F.col("gram")).alias("gram"))
     )
 
 
+def _may_be_known(words: Sequence[Column], vocabulary: list[str]) -> Column:
+    """Whether all words are in the vocabulary; always true if that is too large to be listed."""
+    if len(vocabulary) > MAX_LISTED_WORDS:
+        return F.lit(True)
+    return reduce(and_, (_lower_a_to_z(word).isin(vocabulary) for word in words))
+
+
+def _lower_a_to_z(text: Column) -> Column:
+    # On ASCII text `lower` does the same as `translate`, and is several times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(translated)
+
+
 def _vote(hits: DataFrame) -> DataFrame:
     """One row per diagonal, with at most one hit for each template place. The first `opens` it."""
     same_words = F.col("gram") == F.col("template_gram")

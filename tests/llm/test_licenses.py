@@ -69,6 +69,40 @@ def test_one_word_tells_short_notices_apart(docs):
     assert {label for label, *_ in spans} == {"gpl", "gpl-3.0"}
 
 
+def test_only_runs_that_open_with_template_words_are_joined(docs):
+    text = docs(f"{prose(1, 50)} All RIGHTS reserved, all {prose(2, 50)}")
+    grams = licenses._document_grams(text, [2, 3], ["all", "reserved", "rights"])
+    assert sorted(grams.dropna().select("at", "gram").collect()) == [
+        (50, "all rights"),
+        (50, "all rights reserved"),
+        (51, "rights reserved"),
+        (51, "rights reserved all"),
+        (52, "reserved all"),
+        (52, f"reserved all {prose(2, 50).split()[0]}"),
+    ]
+
+
+@pytest.mark.parametrize("max_listed_words", [1_000, 0])
+def test_only_a_to_z_lose_their_case(docs, monkeypatch, max_listed_words):
+    monkeypatch.setattr(licenses, "MAX_LISTED_WORDS", max_listed_words)
+    templates = [Template("fr", "Été libre à tous"), Template("one", "Kopimi")]
+    texts = "x ÉTé LIBRE-à_Tous", "été libre à tous", "\N{KELVIN SIGN}opimi", "@KOPIMI[kopimi"
+    assert spans_of(docs(*texts), templates) == [
+        [("fr", 1, 5, 1.0)],
+        [],
+        [],
+        [("one", 0, 1, 1.0), ("one", 1, 2, 1.0)],
+    ]
+
+
+def test_odd_rows_each_keep_their_own_result(numbered):
+    rows = [(None, "CC BY"), (None, None), (1, ""), (2, " .\0"), (3, "cc"), (3, "by cc by")]
+    scanned = scan_licenses(numbered([*rows, rows[-1]])).select("doc_id", "n_words", "spans.start")
+    expected = [(None, 2, [0]), (None, 0, []), (1, 0, []), (2, 0, []), (3, 1, []), (3, 3, [1])]
+    found = map(tuple, scanned.collect())
+    assert sorted(found, key=repr) == sorted([*expected, expected[-1]], key=repr)
+
+
 @pytest.mark.parametrize("min_score", [0, 1.1])
 def test_the_least_score_must_be_a_share(docs, min_score):
     with pytest.raises(ValueError, match="least score"):
