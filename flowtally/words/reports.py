top_words_per_file: shuffle short files once, as lines

Symptom: Ranking each file's words shuffled 86 MB, written and read, for an archive of 0.03 GB.
Evidence: Short files repeat few words, so 1.2M lines became 4.1M partial counts (64 MB). Dealt out by word, each file then sent its leaders from every partition to the ranking (1.3M rows, 22 MB).
Fix: Measure the files first, gather the lines by file, and count and rank them in place. A file above a quarter of a task's share is still spread by word, and so is an archive of mostly long files, whose counts are smaller than its lines. No table is broadcast.
Effect: at 1 GB of input CPU 429 -> 429 s, shuffle 0.94 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.62 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 1721 -> 1186 s, shuffle 7.76 -> 2.83 GB, spill 2.85 -> 0.00 GB, read 1.74 -> 3.74 GB, longest task 60 -> 11 s, peak JVM execution memory of a task 1174 -> 302 MB; with hot keys, at 1 GB of input CPU 332 -> 450 s, shuffle 0.94 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.62 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -1,14 +1,28 @@
 """Reports built on exact word counts. Ties between words go by code point order."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import has_words, words
 from flowtally.operators.ranking import Order, rank_all, top, top_per_group
 from flowtally.operators.skew import join_skewed
-from flowtally.sources.scratch import materialize
+from flowtally.session import shuffle_partitions
+from flowtally.sources.scratch import cached, materialize
 from flowtally.words.counting import count_words, listed_words
 
+# A few thousand words of prose repeat so little that their counts take more bytes than the lines.
+SHORT_FILE_BYTES = 2**16
+# What a shuffled line takes besides its text.
+_LINE_OVERHEAD = 32
+# Gathered lines get a task for so many bytes, up to several tasks for each shuffle partition. Each
+# holds partial and final counts at once, and so must have fewer words than a partition of counts.
+_TASK_BYTES = 2**19
+_TASKS_PER_PARTITION = 3
+# Gathered files are several times smaller than a task's share, so hashing deals them out evenly.
+_FILES_PER_TASK = 4
+
 
 def most_frequent_first() -> Order:
     """The order of every word ranking."""
@@ -24,9 +38,34 @@ def top_words(lines: DataFrame, stop_list: DataFrame, k: int = 100) -> DataFrame
 
 
 def top_words_per_file(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The `k` most frequent words of each `file_id`."""
-    ranked = top_per_group(count_words(lines, by=["file_id"]), "file_id", most_frequent_first(), k)
-    return ranked.select("file_id", "rank", "word", "count")
+    """The `k` most frequent words of each `file_id`. `lines` is read more than once."""
+    ranked = (
+        top_per_group(count_words(part, by=["file_id"]), "file_id", most_frequent_first(), k)
+        for part in _divide_by_file_size(lines)
+    )
+    return reduce(DataFrame.unionByName, ranked).select("file_id", "rank", "word", "count")
+
+
+def _divide_by_file_size(lines: DataFrame) -> list[DataFrame]:
+    """The lines of large files where they are, and the lines of all others gathered by file.
+
+    Gathered files are counted and ranked with no further shuffle. Large ones would swamp a task, so
+    their counts are spread by word; there are at most a few of them per task, whatever the data.
+    If most of the other text is not in short files, its counts are the lesser shuffle too, and the
+    lines stay in one part.
+    """
+    max_tasks = _TASKS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
+    file_id, size = F.col("file_id"), F.col("size")
+    line_size = F.coalesce(F.octet_length("line_text"), F.lit(0)) + _LINE_OVERHEAD
+    with cached(lines.groupBy(file_id).agg(F.sum(line_size).alias("size")).dropna()) as files:
+        short_size = F.when(size <= SHORT_FILE_BYTES, size)
+        total, in_short_files = files.agg(F.sum(size), F.sum(short_size)).fillna(0).first()
+        n_tasks = min(total // _TASK_BYTES + 1, max_tasks)
+        large = dict(files.where(size > total / (_FILES_PER_TASK * n_tasks)).collect())
+    if in_short_files <= (total - sum(large.values())) / 2:
+        return [lines]
+    is_large = file_id.isNull() | file_id.isin(list(large))
+    return [lines.where(is_large), lines.where(~is_large).repartition(n_tasks, file_id)]
 
 
 def rank_coverage(lines: DataFrame) -> DataFrame:
